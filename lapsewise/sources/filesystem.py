@@ -1,0 +1,47 @@
+"""The few file operations that DataFrames lack, on any file system that Spark is set up to reach."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def escape_glob(path: str) -> str:
+    """Keep Spark's readers, which take patterns, from seeing one in a plain path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _open(spark, path)
+    return system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, with its scheme."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in ``folder`` that match ``pattern``, in text order."""
+    system, location = _open(spark, f"{escape_glob(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files at or below ``path``."""
+    system, location = _open(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create a new, empty file."""
+    system, location = _open(spark, path)
+    system.create(location, False).close()
+
+
+def _open(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
