@@ -48,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--input", required=True, help="folder of tables or deliveries")
     shared.add_argument("--output", help="folder for the result and its reports")
     shared.add_argument("--master", help="Spark master, if not run through spark-submit")
-    shared.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="Spark setting")
+    shared.add_argument("--conf", type=_setting, action="append", default=[], help="Spark setting, as NAME=VALUE")
     shared.add_argument("--show", type=int, default=25, metavar="N", help="rows of the result to print")
 
     parser = argparse.ArgumentParser(prog="lapsewise", description="Churn analytics for health insurers.")

@@ -139,7 +139,9 @@ def risk_table(sources: Sources, *also: str) -> DataFrame:
     return with_risk_score(holder_facts(sources).select(*sources.key, *RISK_SIGNALS, *also))
 
 
-def with_churn_label(scored: DataFrame, key: Sequence[str], std: float = NOISE_STD, seed: int = DEFAULT_SEED) -> DataFrame:
+def with_churn_label(
+    scored: DataFrame, key: Sequence[str], std: float = NOISE_STD, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Add ``noise``, the median ``threshold`` of risk plus noise, and a ``churnlabel`` of 1 above it."""
     noisy = scored.withColumn("noise", gaussian_noise(key, std, seed))
     return median_split(noisy, F.col("risk_score") + F.col("noise"), threshold="threshold", flag=LABEL)
@@ -152,4 +154,7 @@ def feature_table(sources: Sources) -> DataFrame:
 
 
 def _parsed(df: DataFrame, numbers: Sequence[str], flags: Sequence[str]) -> list[Column]:
-    return [number_in(df, name, 0.0).alias(name) for name in numbers] + [flag_in(df, name).alias(name) for name in flags]
+    return [
+        *(number_in(df, name, 0.0).alias(name) for name in numbers),
+        *(flag_in(df, name).alias(name) for name in flags),
+    ]

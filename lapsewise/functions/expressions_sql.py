@@ -6,6 +6,9 @@ from collections.abc import Callable, Iterable
 
 SPACE = r"[\t-\r\x{85}\pZ]"
 
+# The five primes of the XXH64 specification.
+XXH64_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+
 
 def each(template: str | Callable[[str], str], names: Iterable[str], separator: str = ", ") -> str:
     """A list with one piece per name, made by a function or by putting the name in for ``{0}``."""
@@ -76,11 +79,7 @@ def standardised(column: str, table: str) -> str:
 
 def uniform_draw(key: str, seed: int, purpose: int) -> str:
     """``draws.uniform`` for one integer key, which takes XXH64 over three 64-bit words."""
-    # The five primes of the XXH64 specification.
-    p1, p2, p3, p4, p5 = (
-        f"{prime}::UHUGEINT"
-        for prime in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
-    )
+    p1, p2, p3, p4, p5 = (f"{prime}::UHUGEINT" for prime in XXH64_PRIMES)
     word = f"{2**64}::UHUGEINT"
     steps = (
         f"x * {p2} % {word}",

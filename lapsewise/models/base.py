@@ -10,7 +10,6 @@ from typing import ClassVar
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lapsewise.functions.draws import DEFAULT_SEED, Purpose, random_bits
 from lapsewise.functions.names import as_column
@@ -25,7 +24,8 @@ PREDICTION = "prediction"
 VECTOR, WEIGHT = "_features", "_weight"
 
 # Trainers run hundreds of short passes, so a task needs enough rows to be worth scheduling.
-MIN_ROWS_PER_SHARD = 5_000
+MIN_ROWS_PER_SHARD = 2_500
+MIN_ROWS_PER_LIGHT_TASK = 40_000
 MAX_ROWS_PER_SHARD = 2_000_000
 
 
@@ -40,13 +40,20 @@ class TrainingSet:
     n_shards: int
 
     @classmethod
-    def of(cls, df: DataFrame, features: Sequence[str], label: str, key: Sequence[str]) -> TrainingSet:
+    def of(
+        cls,
+        df: DataFrame,
+        features: Sequence[str],
+        label: str,
+        key: Sequence[str],
+        class_rows: Mapping[int, int] | None = None,
+    ) -> TrainingSet:
         """Shuffle the rows by a hash of their unique ``key``; ValueError unless classes 0 and 1 both occur.
 
         Bootstrap samples and mini-batches follow the row order, so fixing that order makes a seeded
-        fit repeat itself however the input was stored.
+        fit repeat itself however the input was stored. Passing known ``class_rows`` saves counting them.
         """
-        class_rows = class_counts(df, label)
+        class_rows = {value: size for value, size in (class_rows or class_counts(df, label)).items() if size}
         if set(class_rows) != {0, 1}:
             raise ValueError(f"Training needs both classes, 0 and 1, and no other; found {list(class_rows)}.")
         n_rows = sum(class_rows.values())
@@ -66,9 +73,13 @@ class TrainingSet:
         """The number of training rows."""
         return sum(self.class_rows.values())
 
-    def weighted_vectors(self, class_weights: Mapping[int, float]) -> DataFrame:
-        """The rows as MLlib wants them: feature vector, label and weight."""
-        return with_vector(self.rows, self.features).withColumn(WEIGHT, by_class(self.label, class_weights))
+    def weighted_vectors(self, class_weights: Mapping[int, float], light_passes: bool = False) -> DataFrame:
+        """The rows as MLlib wants them: feature vector, label and weight.
+
+        For a solver whose many passes do little work per row, ``light_passes`` merges small shards.
+        """
+        rows = self.rows.coalesce(math.ceil(self.n_rows / MIN_ROWS_PER_LIGHT_TASK)) if light_passes else self.rows
+        return with_vector(rows, self.features).withColumn(WEIGHT, by_class(self.label, class_weights))
 
 
 class Classifier(ABC):

@@ -59,5 +59,5 @@ def train_logistic(training: TrainingSet, max_iterations: int = MAX_ITERATIONS)
         maxIter=max_iterations,
         tol=TOLERANCE,
     )
-    fitted = estimator.fit(training.weighted_vectors(balanced_weights(training.class_rows)))
+    fitted = estimator.fit(training.weighted_vectors(balanced_weights(training.class_rows), light_passes=True))
     return LogisticModel(dict(zip(training.features, fitted.coefficients.toArray().tolist())), fitted.intercept)

@@ -58,8 +58,8 @@ class Holdout:
     def of_training_table(cls, table: DataFrame) -> Holdout:
         """Hold out a fifth of a saved training table. Every column but ``churn`` is a feature."""
         split = split_keyless(table)
-        train = split.train()
-        return cls(split, TrainingSet.of(train, select_features(table, TARGET), TARGET, key=train.columns))
+        train, features = split.train(), select_features(table, TARGET)
+        return cls(split, TrainingSet.of(train, features, TARGET, train.columns, split.train_rows))
 
     def thresholds(self, name: str, model: Classifier) -> Thresholds:
         """The model's test scores, swept for ROC measures under ``model_name``."""

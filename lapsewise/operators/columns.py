@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 from lapsewise.functions.names import ColumnOrName, as_column, as_columns
 from lapsewise.functions.numbers import finite, safe_ratio, to_number
 from lapsewise.functions.text import normalize_name
+from lapsewise.runtime import array_literal
 
 # A text column is numeric when strictly more than this share of all its rows are numbers.
 NUMERIC_SHARE = 0.8
@@ -52,16 +53,15 @@ def null_missing(df: DataFrame) -> DataFrame:
     return df.withColumns({field.name: finite(field.name).cast(field.dataType) for field in floating})
 
 
-def per_column(df: DataFrame, columns: Sequence[str], **aggregates) -> DataFrame:
+def per_column(df: DataFrame, columns: Sequence[str], **aggregates: Callable[[Column], Column]) -> DataFrame:
     """One row per column, with ``column_name`` and each aggregate of it, all from a single pass.
 
     Each keyword names a function from a column to an aggregate. An empty table still gives every row.
     """
-    rows = [
-        F.struct(F.lit(name).alias("column_name"), *(of(column).alias(label) for label, of in aggregates.items()))
-        for name, column in zip(columns, as_columns(columns))
-    ]
-    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    inputs = as_columns(columns)
+    totals = df.agg(*(F.array(*map(aggregate, inputs)).alias(label) for label, aggregate in aggregates.items()))
+    zipped = F.arrays_zip(array_literal(columns, "string"), *aggregates)
+    return totals.select(F.inline(zipped).alias("column_name", *aggregates))
 
 
 def wins_numeric_vote(n_numbers: ColumnOrName, n_rows: ColumnOrName, share: float = NUMERIC_SHARE) -> Column:
@@ -71,10 +71,11 @@ def wins_numeric_vote(n_numbers: ColumnOrName, n_rows: ColumnOrName, share: floa
 
 def numeric_vote(df: DataFrame, share: float = NUMERIC_SHARE) -> DataFrame:
     """For each text column, how many rows are numbers, whether that is enough, and what converting loses."""
+    n_rows = F.count("*")
     counts = per_column(
         df,
         text_columns(df),
-        n_rows=lambda _: F.count("*"),
+        n_rows=lambda _: n_rows,
         n_values=F.count,
         n_numbers=lambda column: F.count(to_number(column)),
     )

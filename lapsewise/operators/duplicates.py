@@ -56,7 +56,8 @@ def number_copies(df: DataFrame) -> DataFrame:
     """
     columns = as_columns(df.columns)
     last, start = F.col(GROUP_ROWS) - 1, F.col("_chunk_start")
-    chunks = distinct_rows(df).withColumn("_chunk_start", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK))))
+    starts = F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK))
+    chunks = distinct_rows(df).withColumn("_chunk_start", F.explode(starts))
     copies = F.sequence(start, F.least(start + (COPIES_PER_CHUNK - 1), last))
     spread = chunks.repartition(shuffle_partitions(df.sparkSession), *columns, start)
     return spread.select(*columns, F.explode(copies).alias(COPY_NO))

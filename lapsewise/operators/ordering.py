@@ -11,7 +11,7 @@ import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.names import ColumnOrName, as_column, as_columns
@@ -23,8 +23,7 @@ ROWS_PER_RANGE = 4_000_000
 MAX_RANGES = 65_536
 SAMPLES_PER_RANGE = 32
 
-_RANGE = "_range"
-_PIECE = "_piece"
+_KEY, _RANGE, _PIECE = "_key", "_range", "_piece"
 
 
 @dataclass(frozen=True)
@@ -91,7 +90,7 @@ def _links_between_ranges(
     Each cut divides at most one group, so this has under ``2 * MAX_RANGES`` rows, however many
     groups there are.
     """
-    group, place = as_columns(by), F.struct(*as_columns(order)) if len(order) > 1 else as_column(order[0])
+    group, place = as_columns(by), _sort_key(order)
     pieces = ranged.groupBy(_RANGE, *group).agg(
         *(F.sum(name).alias(f"_{name}_sum") for name in counts),
         *(F.min_by(name, place).alias(f"_{name}_first") for name in counts),
@@ -115,18 +114,23 @@ def _cut_into_ranges(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, in
     wanted = min(max(shuffle_partitions(df.sparkSession), n_rows // ROWS_PER_RANGE), MAX_RANGES)
     stride = max(1, n_rows // (wanted * SAMPLES_PER_RANGE))
 
-    key = F.struct(*(column.alias(f"k{i}") for i, column in enumerate(as_columns(order))))
+    keyed, key = df.withColumn(_KEY, _sort_key(order)), F.col(_KEY)
     sample = F.sort_array(F.collect_set(key))
-    cuts = df.where(F.pmod(F.xxhash64(key), F.lit(stride)) == 0).agg(
-        F.filter(sample, lambda _, i: (i > 0) & (i % SAMPLES_PER_RANGE == 0)).alias("cuts")
+    cuts = keyed.where(F.pmod(F.xxhash64(key), F.lit(stride)) == 0).agg(
+        F.slice(F.filter(sample, lambda _, i: i % SAMPLES_PER_RANGE == 0), 2, wanted - 1).alias("cuts")
     )
-    kept = F.slice("cuts", 1, wanted - 1)
-    n_cuts, cuts_json = cuts.select(F.size(kept), F.to_json(kept)).collect()[0]
+    n_cuts, cuts_json = cuts.select(F.size("cuts"), F.to_json("cuts")).collect()[0]
     bounds = F.from_json(F.lit(cuts_json), cuts.schema["cuts"].dataType)
 
-    # A binary search for the number of cuts at or below the key.
-    steps = array_literal((1 << bit for bit in reversed(range(n_cuts.bit_length()))), "int")
-    passed = F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) <= key, at + step).otherwise(at)
-    )
-    return df.withColumn(_RANGE, passed), n_cuts + 1
+    # A binary search for the number of cuts at or below the key, unrolled so that Spark can compile it.
+    ranged, passed = keyed.withColumn(_RANGE, F.lit(0)), F.col(_RANGE)
+    for bit in reversed(range(n_cuts.bit_length())):
+        further = passed + (1 << bit)
+        ranged = ranged.withColumn(_RANGE, F.when(F.try_element_at(bounds, further) <= key, further).otherwise(passed))
+    return ranged.drop(_KEY), n_cuts + 1
+
+
+def _sort_key(order: Sequence[str]) -> Column:
+    if len(order) == 1:
+        return as_column(order[0])
+    return F.struct(*(column.alias(f"k{i}") for i, column in enumerate(as_columns(order))))

@@ -28,7 +28,8 @@ class Summary(NamedTuple):
 
 def profile_table(df: DataFrame) -> DataFrame:
     """One row per column: its place from 1, the table's row count and the column's missing values."""
-    counts = per_column(null_missing(df), df.columns, n_rows=lambda _: F.count("*"), n_values=F.count)
+    n_rows = F.count("*")
+    counts = per_column(null_missing(df), df.columns, n_rows=lambda _: n_rows, n_values=F.count)
     place = F.array_position(array_literal(df.columns, "string"), F.col("column_name"))
     return counts.select(
         "column_name",

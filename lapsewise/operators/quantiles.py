@@ -2,8 +2,8 @@
 
 Spark's ``median`` and ``percentile`` gather every distinct value of a group in one task. Here a
 whole column is searched with histograms instead: count the values per bin, find the bin that holds
-the wanted rank, and look only into that bin next. Each pass shuffles a bounded number of bins, and
-nothing is sorted. Coarse data takes one pass, and no column of doubles takes more than about five.
+the wanted rank, and look only into that bin next, until it is small enough to sort. Each pass shuffles
+a bounded number of bins. Coarse data takes one pass, and a trillion distinct values about four.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from lapsewise.operators.ordering import accumulate
 from lapsewise.runtime import array_literal, checkpoint
 
 BINS_PER_DOUBLING = 32
-BINS_PER_ZOOM = 4096
+BINS_PER_ZOOM = 2_048
+MAX_SORTED_VALUES = 200_000
 
 
 class _Bin(NamedTuple):
@@ -44,6 +45,11 @@ class _Search(NamedTuple):
             return self.within.low
         return self.within.high if self.rank == self.within.size - 1 else None
 
+    @property
+    def needs_zoom(self) -> bool:
+        """Whether the answer is still among too many values to sort."""
+        return self.value is None and self.within.size > MAX_SORTED_VALUES
+
 
 def exact_quantiles(df: DataFrame, values: Mapping[str, Column], share: float) -> dict[str, float | None]:
     """For each named expression, its value at 0-based place ``share * (n - 1)``, interpolated linearly.
@@ -67,13 +73,13 @@ def exact_quantiles(df: DataFrame, values: Mapping[str, Column], share: float) -
             place = share * (sum(b.size for b in bins) - 1)
             fractions[name] = place % 1
             searches += [_locate(name, bins, math.floor(place)), _locate(name, bins, math.ceil(place))]
-    while any(search.value is None for search in searches):
+    while any(search.needs_zoom for search in searches):
         searches = _zoom(df, values, searches)
+    found = _finish(df, values, searches)
 
     quantiles = dict.fromkeys(values)
-    for below, above in zip(searches[::2], searches[1::2]):
-        fraction = fractions[below.column] if below.value != above.value else 0
-        quantiles[below.column] = below.value * (1 - fraction) + above.value * fraction
+    for (name, fraction), below, above in zip(fractions.items(), found[::2], found[1::2]):
+        quantiles[name] = below if below == above else below * (1 - fraction) + above * fraction
     return quantiles
 
 
@@ -96,13 +102,26 @@ def grouped_quantile(df: DataFrame, column: str, share: float, by: Sequence[str]
 
 
 def _zoom(df: DataFrame, values: Mapping[str, Column], searches: list[_Search]) -> list[_Search]:
-    """Narrow every unfinished search to one of the equal-width parts of its bin, in one pass."""
-    targets = list(dict.fromkeys((s.column, s.within) for s in searches if s.value is None))
-    inside = [F.when(values[name].cast("double").between(b.low, b.high), values[name]) for name, b in targets]
+    """Narrow every search that needs it to one of the equal-width parts of its bin, in one pass."""
+    targets = list(dict.fromkeys((s.column, s.within) for s in searches if s.needs_zoom))
     low = F.get(array_literal((b.low for _, b in targets), "double"), F.col("probe"))
     width = F.get(array_literal((b.high - b.low for _, b in targets), "double"), F.col("probe"))
-    parts = dict(zip(targets, _histograms(df, inside, [F.floor((F.col("value") - low) / width * BINS_PER_ZOOM)])))
-    return [_locate(s.column, parts[s.column, s.within], s.rank) if s.value is None else s for s in searches]
+    part = F.floor((F.col("value") - low) / width * BINS_PER_ZOOM)
+    parts = dict(zip(targets, _histograms(df, [_inside(values[name], b) for name, b in targets], [part])))
+    return [_locate(s.column, parts[s.column, s.within], s.rank) if s.needs_zoom else s for s in searches]
+
+
+def _finish(df: DataFrame, values: Mapping[str, Column], searches: list[_Search]) -> list[float]:
+    """Every search's answer. Those still open get it from one pass that sorts their small bins."""
+    unsolved = [search for search in searches if search.value is None]
+    picks = [F.get(F.sort_array(F.collect_list(_inside(values[s.column], s.within))), s.rank) for s in unsolved]
+    picked = dict(zip(unsolved, df.agg(*picks).collect()[0])) if unsolved else {}
+    return [picked.get(search, search.value) for search in searches]
+
+
+def _inside(value: Column, within: _Bin) -> Column:
+    number = value.cast("double")
+    return F.when(number.between(within.low, within.high), number)
 
 
 def _histograms(df: DataFrame, probes: list[Column], bin_key: list[Column]) -> list[list[_Bin]]:

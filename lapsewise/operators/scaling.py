@@ -43,10 +43,11 @@ def minmax_scale(df: DataFrame, columns: Sequence[str], suffix: str = "") -> Dat
     """Scale columns to lie from 0 to 1. Gaps count as 0 before the range is taken; a constant gives 0."""
     values = {name: number_in(df, name, 0.0) for name in columns}
     filled = df.select(*(value.alias(name) for name, value in values.items()))
-    ranges = per_column(filled, columns, low=F.min, high=F.max).collect()
-    return df.withColumns(
-        {name + suffix: F.lit(0.0) if low == high else (values[name] - low) / (high - low) for name, low, high in ranges}
-    )
+    scaled = {
+        name + suffix: F.lit(0.0) if low == high else (values[name] - low) / (high - low)
+        for name, low, high in per_column(filled, columns, low=F.min, high=F.max).collect()
+    }
+    return df.withColumns(scaled)
 
 
 def fit_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:

@@ -52,7 +52,8 @@ def exact_roc_auc(spark: SparkSession, source: str, output: str | None = None) -
 
 def approx_roc_auc(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Estimate each model's ROC AUC to within 0.002 from sketches, without sorting its scores."""
-    return deliver(output, "auc_estimates", estimates.approx_roc_auc(_judged(spark, source), OUTCOME, SCORE, by=[MODEL]))
+    areas = estimates.approx_roc_auc(_judged(spark, source), OUTCOME, SCORE, by=[MODEL])
+    return deliver(output, "auc_estimates", areas)
 
 
 def best_f1_threshold(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

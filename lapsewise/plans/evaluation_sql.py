@@ -58,7 +58,8 @@ GROUP BY ALL
 
 CROSS_ENTROPY = f"""
 WITH {JUDGED}, foreseen AS (SELECT model_name, if(observed_churn = 1, score, 1 - score) AS q FROM judged)
-SELECT model_name, count(*) AS n_scores, avg(-ln(greatest(q, 1e-15))) AS mean_loss, count(*) FILTER (q < 1e-15) AS n_clipped
+SELECT model_name, count(*) AS n_scores, avg(-ln(greatest(q, 1e-15))) AS mean_loss,
+    count(*) FILTER (q < 1e-15) AS n_clipped
 FROM foreseen GROUP BY model_name
 """
 
@@ -78,7 +79,8 @@ areas AS (
     SELECT model_name, sum(observed_churn)::BIGINT AS n_positive, sum(1 - observed_churn)::BIGINT AS n_negative, {_AUC}
     FROM (SELECT *, {_mid_rank("model_name")} FROM judged) GROUP BY model_name
 )
-SELECT *, CASE WHEN roc_auc IS NOT NULL THEN rank() OVER (ORDER BY roc_auc DESC NULLS LAST)::INT END AS auc_rank FROM areas
+SELECT *, CASE WHEN roc_auc IS NOT NULL THEN rank() OVER (ORDER BY roc_auc DESC NULLS LAST)::INT END AS auc_rank
+FROM areas
 """
 
 BEST_THRESHOLDS = f"""
@@ -103,7 +105,8 @@ WITH latest AS (
     QUALIFY row_number() OVER (PARTITION BY model_name, policy_id ORDER BY scored_at DESC NULLS LAST, score_id DESC) = 1
 ),
 running AS (SELECT policy_id, coalesce(agent, 'unknown') AS agent FROM policies WHERE churnlabel IS NULL)
-SELECT model_name, agent, row_number() OVER (PARTITION BY model_name, agent ORDER BY score DESC, policy_id)::INT AS risk_rank,
+SELECT model_name, agent,
+    row_number() OVER (PARTITION BY model_name, agent ORDER BY score DESC, policy_id)::INT AS risk_rank,
     policy_id, score
 FROM latest JOIN running USING (policy_id)
 QUALIFY risk_rank <= 5

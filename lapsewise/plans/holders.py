@@ -81,7 +81,8 @@ def zip_by_position(spark: SparkSession, source: str, output: str | None = None)
 def city_tiers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Normalise each policyholder's city, count who shares it, and bin that count into a tier."""
     people = read_table(spark, source, "policyholders")
-    return deliver(output, "city_tiers", holders.with_city_tier(people.select(ROW_NO, holders.city_name(people)), [ROW_NO]))
+    cities = people.select(ROW_NO, holders.city_name(people))
+    return deliver(output, "city_tiers", holders.with_city_tier(cities, [ROW_NO]))
 
 
 def risk_signals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -93,7 +94,7 @@ def risk_signals(spark: SparkSession, source: str, output: str | None = None) ->
 def risk_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Scale the five risk signals to their ranges and weigh them into one score per policyholder."""
     scored = holders.risk_table(table_sources(spark, source))
-    return deliver(output, "risk_scores", scored.select(ROW_NO, *(f"{name}_scaled" for name in RISK_SIGNALS), "risk_score"))
+    return deliver(output, "risk_scores", scored.drop(*RISK_SIGNALS))
 
 
 def synthetic_churn_label(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -17,14 +17,17 @@ from lapsewise.operators.guards import RISK_SIGNALS
 from lapsewise.sources.datasets import MEDICAL, PLANS
 
 _NUMBERED = """
-holder AS (SELECT row_no, row_number() OVER (ORDER BY row_no) - 1 AS row_position, * EXCLUDE (row_no) FROM policyholders),
+holder AS (
+    SELECT row_no, row_number() OVER (ORDER BY row_no) - 1 AS row_position, * EXCLUDE (row_no) FROM policyholders
+),
 med AS (SELECT row_number() OVER (ORDER BY row_no) - 1 AS row_position, * FROM medical_records),
 quote AS (SELECT row_number() OVER (ORDER BY row_no) - 1 AS row_position, * FROM plan_quotes)
 """
 
 _ALIGNED = f"""{_NUMBERED},
 turns AS (
-    SELECT *, row_position % (SELECT count(*) FROM med) AS med_turn, row_position % (SELECT count(*) FROM quote) AS quote_turn
+    SELECT *, row_position % (SELECT count(*) FROM med) AS med_turn,
+        row_position % (SELECT count(*) FROM quote) AS quote_turn
     FROM holder
 ),
 aligned AS (
@@ -58,7 +61,8 @@ scored AS (
 _LABELLED = f"""{_SCORED},
 noisy AS (
     SELECT row_no, risk_score,
-        sqrt(-2 * ln({uniform_draw("row_no", 42, 1)})) * cos(2 * pi() * {uniform_draw("row_no", 42, 2)}) * 0.2e0 AS noise
+        sqrt(-2 * ln({uniform_draw("row_no", 42, 1)}))
+            * cos(2 * pi() * {uniform_draw("row_no", 42, 2)}) * 0.2e0 AS noise
     FROM scored
 ),
 halved AS (SELECT *, (SELECT median(risk_score + noise) FROM noisy) AS threshold FROM noisy),

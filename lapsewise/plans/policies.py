@@ -46,7 +46,8 @@ def policy_model_table(spark: SparkSession, source: str, output: str | None = No
 
 def churn_by_segment(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Show observed churn overall and by channel, plan, region and family cover."""
-    return deliver(output, "churn_by_segment", segment_churn(*read_tables(spark, source, "policies", "premium_profiles")))
+    policies, profiles = read_tables(spark, source, "policies", "premium_profiles")
+    return deliver(output, "churn_by_segment", segment_churn(policies, profiles))
 
 
 def class_balance_weights(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -64,7 +65,8 @@ def class_balance_weights(spark: SparkSession, source: str, output: str | None =
 def stratified_policy_split(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Assign labelled policies to training and test, 80/20, with exact class quotas and repeatably."""
     split = stratified_split(_outcomes(spark, source), LABEL, [POLICY_ID])
-    return deliver(output, "policy_split", split.rows.withColumn("class_train_rows", by_class(LABEL, split.train_rows, "long")))
+    quota = by_class(LABEL, split.train_rows, "long")
+    return deliver(output, "policy_split", split.rows.withColumn("class_train_rows", quota))
 
 
 def policy_logistic_coefficients(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -118,5 +120,5 @@ def _outcomes(spark: SparkSession, source: str) -> DataFrame:
 def _learn_and_score(spark: SparkSession, source: str, trainer: Trainer) -> tuple[Classifier, DataFrame]:
     table = prepare_policies(labelled(policy_features(spark, source)))
     split = stratified_split(table.rows, LABEL, [POLICY_ID])
-    model = trainer(TrainingSet.of(split.train(), table.features, LABEL, [POLICY_ID]))
+    model = trainer(TrainingSet.of(split.train(), table.features, LABEL, [POLICY_ID], split.train_rows))
     return model, model.score(split.rows).select(POLICY_ID, LABEL, SUBSET, PROBABILITY, PREDICTION)

@@ -12,7 +12,8 @@ sizes AS (SELECT *, sum(class_rows) OVER () AS n, n - (n + 4) // 5 AS t FROM cla
 shares AS (SELECT *, t * class_rows // n AS whole, t * class_rows % n AS remainder FROM sizes),
 quotas AS (
     SELECT label, class_rows,
-        (whole + (row_number() OVER (ORDER BY remainder DESC, label) <= t - sum(whole) OVER ())::INT)::BIGINT AS train_rows
+        row_number() OVER (ORDER BY remainder DESC, label) <= t - sum(whole) OVER () AS gets_spare_place,
+        (whole + gets_spare_place::INT)::BIGINT AS train_rows
     FROM shares
 )
 """

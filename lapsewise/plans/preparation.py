@@ -39,7 +39,9 @@ def save_training_table(sources: Sources, location: str) -> ModelTable:
 def prepare_model_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Make the feature table complete, numeric and standardised, after checking target and leakage."""
     table = model_table(table_sources(spark, source))
-    return deliver(output, "model_table", table.rows, feature_statistics=table.statistics, feature_codes=table.category_codes)
+    return deliver(
+        output, "model_table", table.rows, feature_statistics=table.statistics, feature_codes=table.category_codes
+    )
 
 
 def export_training_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -17,12 +17,22 @@ from lapsewise.operators.duplicates import dropped_rows
 from lapsewise.operators.estimates import approx_distinct_texts, approx_medians, approx_quantile
 from lapsewise.operators.profiling import profile_table
 from lapsewise.runtime import checkpoint, concurrently, local_table
-from lapsewise.sources.datasets import HANDBOOK, MEDICAL, PLANS, POLICYHOLDERS, RECORD_KEY, Dataset, files_of, read_delivery
+from lapsewise.sources.datasets import (
+    HANDBOOK,
+    MEDICAL,
+    PLANS,
+    POLICYHOLDERS,
+    RECORD_KEY,
+    Dataset,
+    files_of,
+    read_delivery,
+)
 from lapsewise.sources.decoding import OK, decode_shapes, rejected_files
 from lapsewise.sources.register import is_csv, open_register
 from lapsewise.sources.tables import ROW_NO, read_table, read_tables
 from lapsewise.sources.versions import deliver
 
+RAW_TABLES = ("policyholders", "medical_records", "plan_quotes", "policies", "premium_profiles", "insurance_claims")
 DELIVERY_SUMMARY_SCHEMA = (
     "dataset string, files_read bigint, files_rejected bigint, rows_before bigint, rows_after bigint,"
     " cells_filled bigint, n_sheets bigint"
@@ -31,9 +41,8 @@ DELIVERY_SUMMARY_SCHEMA = (
 
 def profile_sources(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """List the columns of the raw tables with row counts and missing values."""
-    names = ("policyholders", "medical_records", "plan_quotes", "policies", "premium_profiles", "insurance_claims")
-    profiles = [profile_table(table) for table in read_tables(spark, source, *names)]
-    return deliver(output, "source_profile", _by_table(names, profiles))
+    profiles = [profile_table(table) for table in read_tables(spark, source, *RAW_TABLES)]
+    return deliver(output, "source_profile", _by_table(RAW_TABLES, profiles))
 
 
 def clean_policyholders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -127,8 +136,8 @@ def approx_claim_summary(spark: SparkSession, source: str, output: str | None =
     """Summarise current claim amounts per claim type by mean, deviation and an estimated 90th percentile."""
     versions = read_table(spark, source, "insurance_claims")
     claims = current_claims(versions.select("claim_id", "updated_at", "claim_type", "claim_amount"))
-    by_type = claims.where(F.col("claim_amount").isNotNull()).groupBy(normalize_category("claim_type").alias("claim_type"))
-    summary = by_type.agg(
+    priced = claims.where(F.col("claim_amount").isNotNull())
+    summary = priced.groupBy(normalize_category("claim_type").alias("claim_type")).agg(
         F.count("*").alias("n_claims"),
         F.avg("claim_amount").alias("amount_mean"),
         F.stddev_pop("claim_amount").alias("amount_std"),

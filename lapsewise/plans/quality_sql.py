@@ -1,6 +1,7 @@
 """The results of the profiling and cleaning jobs in DuckDB's SQL."""
 
 from lapsewise.functions.expressions_sql import each, family, flag, mode, number, present
+from lapsewise.plans.quality import RAW_TABLES
 from lapsewise.sources.datasets import MEDICAL, PLANS, POLICYHOLDERS, Dataset
 
 _UNION = "\nUNION ALL "
@@ -12,7 +13,7 @@ def _rows(table: str, layout: Dataset) -> str:
     content = each("{0}", layout.numbers + layout.texts)
     return f"""
     {table}_rows AS (SELECT row_no, {", ".join(values)} FROM {table}),
-    {table}_kept AS (SELECT min(row_no) AS row_no, {content}, count(*) AS group_rows FROM {table}_rows GROUP BY {content})
+    {table}_kept AS (SELECT min(row_no) AS row_no, {content}, count(*) AS group_rows FROM {table}_rows GROUP BY ALL)
     """
 
 
@@ -61,12 +62,11 @@ def _voted(name: str) -> str:
     FROM plan_quotes"""
 
 
-_PROFILED_TABLES = ("policyholders", "medical_records", "plan_quotes", "policies", "premium_profiles", "insurance_claims")
 _PLAN_NUMBERS = ("age", "oi", "monthly_premium", "policy_tier_encoded", "provider_type_encoded", "deductible")
 
 POLICYHOLDER_ROWS = _rows("policyholders", POLICYHOLDERS)
 
-SOURCE_PROFILE = each(_profiled, _PROFILED_TABLES, _UNION)
+SOURCE_PROFILE = each(_profiled, RAW_TABLES, _UNION)
 
 CLEAN_POLICYHOLDERS = _cleaned("policyholders", POLICYHOLDERS)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -117,16 +118,26 @@ def files_of(register: DataFrame, *datasets: str) -> DataFrame:
     return register.where(F.col("dataset").isin(*datasets))
 
 
-def read_delivery(register: DataFrame, dataset: Dataset, reused: bool = False) -> Delivery:
-    """Decode a dataset's files.
+def read_deliveries(register: DataFrame, datasets: Sequence[Dataset]) -> list[Delivery]:
+    """Decode the files of several datasets once, in one pass over the register.
 
-    Say ``reused`` if the result will be read more than once. The files are then decoded only once,
-    and their blocks dealt evenly, so that one large file does not weigh on one task afterwards.
+    The blocks are dealt out evenly, so that one large file does not weigh on one task afterwards.
     """
-    blocks = decode_tables(files_of(register, dataset.name), expected=is_csv() == dataset.in_csv)
+    n_tasks = shuffle_partitions(register.sparkSession)
+    blocks = checkpoint(_decode(register, datasets).repartition(n_tasks, "file_id", "block_no"))
+    return [Delivery(dataset, files_of(blocks, dataset.name)) for dataset in datasets]
+
+
+def read_delivery(register: DataFrame, dataset: Dataset, reused: bool = False) -> Delivery:
+    """Decode one dataset's files. Unless they will be ``reused``, CSV files stream through unstored."""
     if reused or not dataset.in_csv:
-        blocks = checkpoint(blocks.repartition(shuffle_partitions(register.sparkSession), "file_id", "block_no"))
-    return Delivery(dataset, blocks)
+        return read_deliveries(register, [dataset])[0]
+    return Delivery(dataset, _decode(register, [dataset]))
+
+
+def _decode(register: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    wants_csv = F.col("dataset").isin([dataset.name for dataset in datasets if dataset.in_csv])
+    return decode_tables(files_of(register, *(dataset.name for dataset in datasets)), expected=is_csv() == wants_csv)
 
 
 def _apply_numeric_votes(records: DataFrame, columns: tuple[str, ...]) -> DataFrame:

@@ -64,6 +64,10 @@ def rejected_files(blocks: DataFrame) -> DataFrame:
 def _decode(files: DataFrame, expected: Column, decoder: Decoder, fields: str) -> DataFrame:
     schema = StructType.fromDDL(f"{_FILE_FIELDS}, {fields}")
     work = files.select(*FILE_COLUMNS, "file_bytes", is_csv().alias("is_csv"), expected.alias("expected"))
+    # Decoding costs far more than scanning, so a register too small to fill the cluster is dealt out first.
+    n_cores = files.sparkSession.sparkContext.defaultParallelism
+    if work.rdd.getNumPartitions() < n_cores:
+        work = work.repartition(n_cores, "file_id")
     return work.mapInArrow(partial(_decode_batches, decoder, to_arrow_schema(schema)), schema)
 
 

@@ -9,11 +9,13 @@ from __future__ import annotations
 import csv
 import io
 import itertools
-import lzma
 import re
+import string
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
+from lzma import LZMAError
 from typing import NamedTuple
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
@@ -26,7 +28,8 @@ _ROW, _CELL, _VALUE, _INLINE, _TEXT, _ENTRY = (NAMESPACE + tag for tag in ("row"
 
 _MAX_INT = 2**31 - 1
 _STRING_INDEX = re.compile(r"\s*\+?[0-9]{1,18}\s*")
-_DAMAGE = (BadZipFile, EOFError, LookupError, OSError, RuntimeError, ValueError, lzma.LZMAError, struct.error, zlib.error)
+# What zipfile and its codecs raise, depending on where an archive is damaged.
+_DAMAGE = (BadZipFile, EOFError, LookupError, OSError, RuntimeError, ValueError, LZMAError, struct.error, zlib.error)
 
 
 class UnreadableFile(Exception):
@@ -70,6 +73,7 @@ class Workbook:
     """An XLSX archive whose sheets and shared strings are all well-formed."""
 
     def __init__(self, data: bytes):
+        self._column_index = cache(column_index)
         try:
             self._archive = ZipFile(io.BytesIO(data))
             members = set(self._archive.namelist())
@@ -122,7 +126,7 @@ class Workbook:
                 value = cell.findtext(f"{_INLINE}/{_TEXT}", raw)
             case _:
                 value = raw
-        return Cell(column_index(cell.get("r", "")), cell_type, raw or None, value)
+        return Cell(self._column_index(cell.get("r", "").rstrip(string.digits)), cell_type, raw or None, value)
 
 
 def column_index(reference: str) -> int:

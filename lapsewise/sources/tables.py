@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise.runtime import concurrently
 from lapsewise.sources import filesystem
 
 # The column that gives the row order of the three sources without a shared key.
@@ -24,4 +27,4 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
     """Several tables from one folder, in the order named."""
-    return [read_table(spark, source, name) for name in names]
+    return concurrently(spark, [partial(read_table, spark, source, name) for name in names])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.runtime import concurrently, workspace
-from lapsewise.sources.datasets import RECORD_DATASETS, Dataset, Delivery, files_of, read_delivery
+from lapsewise.sources.datasets import RECORD_DATASETS, Delivery, read_deliveries
 from lapsewise.sources.decoding import MISSING, OK
 from lapsewise.sources.register import REGISTER_TABLE
 from lapsewise.streaming.runner import catch_up, stream_table
@@ -24,18 +24,16 @@ def stream_file_ingest(spark: SparkSession, source: str, output: str | None = No
     ledger, quarantine = AppendTable(spark, f"{folder}/ledger"), AppendTable(spark, f"{folder}/quarantine")
 
     def load_batch(register: DataFrame, batch_id: int) -> None:
-        def load(dataset: Dataset) -> Delivery:
-            delivery = read_delivery(register, dataset, reused=True)
-            AppendTable(spark, f"{folder}/{dataset.name}").append(delivery.records(), batch_id)
-            return delivery
+        def load(delivery: Delivery) -> None:
+            AppendTable(spark, f"{folder}/{delivery.dataset.name}").append(delivery.records(), batch_id)
 
-        deliveries = concurrently(spark, [partial(load, dataset) for dataset in RECORD_DATASETS])
+        deliveries = read_deliveries(register, RECORD_DATASETS)
+        concurrently(spark, [partial(load, delivery) for delivery in deliveries])
         quarantine.append(reduce(DataFrame.unionByName, map(Delivery.rejected, deliveries)), batch_id)
         # The ledger comes last, so it never names a file whose records are not yet there.
         ledger.append(_ledger_entries(reduce(DataFrame.unionByName, map(Delivery.files, deliveries))), batch_id)
 
-    arriving = files_of(stream_table(spark, source, REGISTER_TABLE), *(dataset.name for dataset in RECORD_DATASETS))
-    catch_up(arriving, folder, load_batch)
+    catch_up(stream_table(spark, source, REGISTER_TABLE), folder, load_batch)
     return ledger.read()
 
 

@@ -21,7 +21,8 @@ from lapsewise.streaming.sinks import KeyedTable
 def stream_distinct_policyholders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep one row per distinct policyholder: the first in source order, even if it arrives last."""
     people = stream_table(spark, source, "policyholders")
-    return _keep_current(distinct_rows(people, [ROW_NO]), other_columns(people, [ROW_NO]), output, "distinct_policyholders")
+    content = other_columns(people, [ROW_NO])
+    return _keep_current(distinct_rows(people, [ROW_NO]), content, output, "distinct_policyholders")
 
 
 def stream_city_tiers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -21,7 +21,10 @@ SCALER_STATISTICS = f"WITH {POLICYHOLDER_ROWS} {each(_COLUMN_STATISTICS, POLICYH
 
 DAILY_METRICS = f"""
 WITH {JUDGED},
-counts AS (SELECT model_name, scored_at::DATE AS score_day, {OUTCOME_COUNTS} FROM judged WHERE scored_at IS NOT NULL GROUP BY ALL)
+counts AS (
+    SELECT model_name, scored_at::DATE AS score_day, {OUTCOME_COUNTS}
+    FROM judged WHERE scored_at IS NOT NULL GROUP BY ALL
+)
 SELECT *, {ACCURACY}, {F1} FROM counts
 """
 

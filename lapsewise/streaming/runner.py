@@ -17,7 +17,9 @@ DEFAULT_BATCH_BYTES = 256 << 30
 
 # State grows with the number of keys, so it is kept off the heap and checkpointed as changes only.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -52,8 +54,8 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     the shuffle, and a row is new while the first and last batch that held it have the same timestamp.
     """
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*as_columns(stream.columns)).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
-    return seen.where("_new").drop("_new")
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return stamped.groupBy(*as_columns(stream.columns)).agg(is_new.alias("_new")).where("_new").drop("_new")
 
 
 @contextmanager

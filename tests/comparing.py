@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lapsewise.runtime import checkpoint
 
 
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -40,6 +45,19 @@ def column(df: DataFrame, name: str, order: str = "id") -> list:
     return [row[name] for row in sorted(df.collect(), key=lambda row: row[order])]
 
 
+def largest_partition_share(df: DataFrame) -> float:
+    """The share of all rows that the busiest task of the last stage produces."""
+    sizes = [n for _, n in checkpoint(df).groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def _sorted(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     rows = [tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
     inexact = {i for row in rows for i, value in enumerate(row) if isinstance(value, float)}
