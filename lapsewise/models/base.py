@@ -16,7 +16,7 @@ from lapsewise.functions.names import as_column
 from lapsewise.operators.metrics import predict
 from lapsewise.operators.profiling import class_counts
 from lapsewise.operators.weights import by_class
-from lapsewise.runtime import checkpoint
+from lapsewise.runtime import checkpoint, tasks_for
 
 PROBABILITY = "churn_probability"
 PREDICTION = "prediction"
@@ -56,9 +56,7 @@ class TrainingSet:
         class_rows = {value: size for value, size in (class_rows or class_counts(df, label)).items() if size}
         if set(class_rows) != {0, 1}:
             raise ValueError(f"Training needs both classes, 0 and 1, and no other; found {list(class_rows)}.")
-        n_rows = sum(class_rows.values())
-        n_busy_cores = min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_SHARD))
-        n_shards = max(n_busy_cores, math.ceil(n_rows / MAX_ROWS_PER_SHARD))
+        n_shards = tasks_for(df.sparkSession, sum(class_rows.values()), MIN_ROWS_PER_SHARD, MAX_ROWS_PER_SHARD)
 
         drawn = df.select(
             *(as_column(name).cast("double").alias(name) for name in features),

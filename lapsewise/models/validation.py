@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions.names import as_column
+from lapsewise.functions.names import as_column, as_columns
 from lapsewise.models.base import PROBABILITY, Classifier, TrainingSet
 from lapsewise.models.logistic import train_logistic
 from lapsewise.models.network import train_neural_net
@@ -83,6 +83,13 @@ class Holdout:
         return reduce(DataFrame.unionByName, cards)
 
 
+def single_feature_auc(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Each prepared feature's exact ``roc_auc`` as a score, and ``best_auc``, that of its better direction."""
+    stacked = df.unpivot(as_column(label), as_columns(features), "feature", "value")
+    areas, area = Thresholds.of(stacked, label, "value", by=["feature"]).roc_auc(), F.col("roc_auc")
+    return areas.select("feature", area, F.greatest(area, 1 - area).alias("best_auc"))
+
+
 def cross_validate(
     df: DataFrame, features: Sequence[str], label: str, key: Sequence[str], n_folds: int = 5
 ) -> DataFrame:

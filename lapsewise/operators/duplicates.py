@@ -18,7 +18,7 @@ from lapsewise.runtime import checkpoint, shuffle_partitions
 
 GROUP_ROWS = "group_rows"
 COPY_NO = "copy_no"
-COPIES_PER_CHUNK = 10_000
+MIN_COPIES_PER_CHUNK = 1_000
 
 
 def distinct_rows(df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
@@ -56,9 +56,10 @@ def number_copies(df: DataFrame) -> DataFrame:
     """
     columns = as_columns(df.columns)
     last, start = F.col(GROUP_ROWS) - 1, F.col("_chunk_start")
-    starts = F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK))
-    chunks = distinct_rows(df).withColumn("_chunk_start", F.explode(starts))
-    copies = F.sequence(start, F.least(start + (COPIES_PER_CHUNK - 1), last))
+    size = F.greatest(F.lit(MIN_COPIES_PER_CHUNK), F.ceil(F.sqrt(GROUP_ROWS)))
+    chunks = distinct_rows(df).withColumn("_chunk_start", F.explode(F.sequence(F.lit(0), last, size)))
+    copies = F.sequence(start, F.least(start + size - 1, last))
+    # With a stated number of tasks, Spark does not merge them because the chunks look small.
     spread = chunks.repartition(shuffle_partitions(df.sparkSession), *columns, start)
     return spread.select(*columns, F.explode(copies).alias(COPY_NO))
 

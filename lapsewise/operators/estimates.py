@@ -19,6 +19,7 @@ QUANTILE_ACCURACY = 5_000
 # 2**14 registers give distinct counts a standard error of 0.8%, and small counts next to none.
 DISTINCT_SKETCH_BITS = 14
 AUC_QUANTILES = 1_000
+SKETCHES_PER_CORE = 2
 
 
 def approx_quantile(value: ColumnOrName, share: float) -> Column:
@@ -29,7 +30,7 @@ def approx_quantile(value: ColumnOrName, share: float) -> Column:
 def approx_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the exact number of present values and an estimate of their median (0 if none)."""
     return per_column(
-        df,
+        _in_few_tasks(df),
         columns,
         n_values=lambda column: F.count(finite(column)),
         median_estimate=lambda column: F.coalesce(approx_quantile(column, 0.5), F.lit(0.0)),
@@ -38,7 +39,8 @@ def approx_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def approx_median_split(df: DataFrame, value: ColumnOrName, threshold: str, flag: str) -> DataFrame:
     """``scaling.flag_above`` at an estimate of the median, which is fixed once for all rows."""
-    return flag_above(df, value, df.agg(approx_quantile(value, 0.5)).collect()[0][0], threshold, flag)
+    median = _in_few_tasks(df).agg(approx_quantile(value, 0.5)).collect()[0][0]
+    return flag_above(df, value, median, threshold, flag)
 
 
 def approx_distinct_texts(df: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def approx_distinct_texts(df: DataFrame) -> DataFrame:
         hashed = F.when(column.isNotNull(), F.xxhash64(column))
         return F.least(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)), F.count(column))
 
-    return per_column(df, text_columns(df), n_values=F.count, distinct_estimate=distinct_estimate)
+    return per_column(_in_few_tasks(df), text_columns(df), n_values=F.count, distinct_estimate=distinct_estimate)
 
 
 def approx_roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -83,3 +85,8 @@ def approx_roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()
             area_under_curve().alias("auc_estimate"),
         )
     )
+
+
+def _in_few_tasks(df: DataFrame) -> DataFrame:
+    """One task merges the sketches of all others, so their number follows the cluster, not the data."""
+    return df.coalesce(SKETCHES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism)

@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.names import ColumnOrName, as_column, as_columns
-from lapsewise.runtime import array_literal, shuffle_partitions
+from lapsewise.runtime import array_literal, tasks_for
 
 POSITION = "row_position"
 
-ROWS_PER_RANGE = 4_000_000
+MIN_ROWS_PER_RANGE, MAX_ROWS_PER_RANGE = 2_000, 4_000_000
 MAX_RANGES = 65_536
 SAMPLES_PER_RANGE = 32
 
@@ -111,7 +111,7 @@ def _links_between_ranges(
 def _cut_into_ranges(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     """Add each row's range number, which never falls as its key rises, and count the ranges."""
     n_rows = df.count()
-    wanted = min(max(shuffle_partitions(df.sparkSession), n_rows // ROWS_PER_RANGE), MAX_RANGES)
+    wanted = min(tasks_for(df.sparkSession, n_rows, MIN_ROWS_PER_RANGE, MAX_ROWS_PER_RANGE), MAX_RANGES)
     stride = max(1, n_rows // (wanted * SAMPLES_PER_RANGE))
 
     keyed, key = df.withColumn(_KEY, _sort_key(order)), F.col(_KEY)

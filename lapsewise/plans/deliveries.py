@@ -10,7 +10,7 @@ from lapsewise.runtime import checkpoint, local_table
 from lapsewise.sources import datasets
 from lapsewise.sources.csv_files import describe_columns, describe_headers
 from lapsewise.sources.datasets import Dataset, files_of, read_delivery
-from lapsewise.sources.decoding import decode_tables, rejected_files
+from lapsewise.sources.decoding import decode_shapes, decode_tables, rejected_files
 from lapsewise.sources.inspection import dataset_inventory, gate_training_files
 from lapsewise.sources.register import is_csv, open_register
 from lapsewise.sources.tables import ROW_NO, read_table
@@ -23,6 +23,12 @@ def source_inventory(spark: SparkSession, source: str, output: str | None = None
     return deliver(output, "inventory", dataset_inventory(open_register(spark, source)))
 
 
+def rejected_deliveries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """List every file that is missing, unreadable or not in its dataset's format, so that it can be asked for again."""
+    in_format = F.coalesce(is_csv() == datasets.wants_csv(), F.lit(True))
+    return deliver(output, "rejected_deliveries", rejected_files(decode_shapes(open_register(spark, source), in_format)))
+
+
 def read_policyholder_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Read all policyholder CSV files into one typed table, whatever their header spelling and order."""
     return _read_records(spark, source, output, datasets.POLICYHOLDERS)

@@ -20,7 +20,7 @@ from lapsewise.models.base import PREDICTION, PROBABILITY, Classifier, TrainingS
 from lapsewise.models.network import train_neural_net
 from lapsewise.models.scorer import Scorer
 from lapsewise.models.trees import train_boosted_trees, train_forest
-from lapsewise.models.validation import Trainer, cross_validate
+from lapsewise.models.validation import Trainer, cross_validate, single_feature_auc
 from lapsewise.operators.profiling import class_counts
 from lapsewise.operators.splitting import SUBSET, stratified_split
 from lapsewise.operators.weights import balanced_weights, by_class, positive_weights
@@ -69,6 +69,12 @@ def stratified_policy_split(spark: SparkSession, source: str, output: str | None
     return deliver(output, "policy_split", split.rows.withColumn("class_train_rows", quota))
 
 
+def policy_feature_auc(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Measure how well each feature alone ranks observed churn: the bar for a model, and near 1 a sign of leakage."""
+    table = prepare_policies(labelled(policy_features(spark, source)))
+    return deliver(output, "policy_feature_auc", single_feature_auc(table.rows, table.features, LABEL))
+
+
 def policy_logistic_coefficients(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Fit the class-balanced logistic regression to all labelled policies, and report what drives churn."""
     scorer = fit_policy_scorer(checkpoint(labelled(policy_features(spark, source))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -48,6 +49,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
+    """How many tasks should share some rows: one per core, as far as the limits on a task's rows allow."""
+    n_busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / min_rows))
+    return max(n_busy_cores, math.ceil(n_rows / max_rows), 1)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

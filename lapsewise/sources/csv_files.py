@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lapsewise.functions.names import ColumnOrName, as_column
 from lapsewise.functions.numbers import matches_stripped, to_number
@@ -87,11 +90,15 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"There is no CSV file at {path}")
+    read = partial(spark.read.csv, filesystem.escape_glob(path), escape='"', multiLine=multiline)
     try:
-        reader = spark.read.options(header=True, enforceSchema=False, escape='"', multiLine=multiline)
-        texts = normalize_columns(reader.csv(filesystem.escape_glob(path)))
+        texts = normalize_columns(read(header=True, enforceSchema=False))
         if not texts.columns:
             raise RuntimeError(f"The CSV file at {path} has no header.")
+        # Spark drops the fields beyond its schema without a word, so look for them in a spare column.
+        widened = read(schema=StructType([*texts.schema, StructField("Spare Field", StringType())]), header=False)
+        if not widened.where(as_column("Spare Field").isNotNull()).isEmpty():
+            raise RuntimeError(f"The CSV file at {path} has records with more fields than its header.")
         values = texts.withColumns({name: field_value(name) for name in texts.columns})
         types = per_column(
             values,

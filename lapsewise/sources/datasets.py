@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import to_number
 from lapsewise.functions.text import strict_name
 from lapsewise.operators.columns import wins_numeric_vote
 from lapsewise.operators.joins import lookup
-from lapsewise.runtime import checkpoint, shuffle_partitions
+from lapsewise.runtime import checkpoint
 from lapsewise.sources.csv_files import field_value
 from lapsewise.sources.decoding import decode_tables, rejected_files
 from lapsewise.sources.register import FILE_COLUMNS, is_csv
@@ -113,6 +113,13 @@ class Delivery:
         return self.blocks.groupBy(*FILE_COLUMNS, "status").agg(n_records.alias("n_records"))
 
 
+def wants_csv() -> Column:
+    """Whether a file's dataset comes as CSV rather than as workbooks; null for a dataset not known here."""
+    dataset = F.col("dataset")
+    in_csv = dataset.isin(POLICYHOLDERS.name, MEDICAL.name, LABELLED)
+    return F.when(in_csv, True).when(dataset.isin(PLANS.name, HANDBOOK), False)
+
+
 def files_of(register: DataFrame, *datasets: str) -> DataFrame:
     """The part of a register that belongs to the named datasets."""
     return register.where(F.col("dataset").isin(*datasets))
@@ -123,8 +130,7 @@ def read_deliveries(register: DataFrame, datasets: Sequence[Dataset]) -> list[De
 
     The blocks are dealt out evenly, so that one large file does not weigh on one task afterwards.
     """
-    n_tasks = shuffle_partitions(register.sparkSession)
-    blocks = checkpoint(_decode(register, datasets).repartition(n_tasks, "file_id", "block_no"))
+    blocks = checkpoint(_decode(register, datasets).repartition("file_id", "block_no"))
     return [Delivery(dataset, files_of(blocks, dataset.name)) for dataset in datasets]
 
 
@@ -136,8 +142,8 @@ def read_delivery(register: DataFrame, dataset: Dataset, reused: bool = False) -
 
 
 def _decode(register: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    wants_csv = F.col("dataset").isin([dataset.name for dataset in datasets if dataset.in_csv])
-    return decode_tables(files_of(register, *(dataset.name for dataset in datasets)), expected=is_csv() == wants_csv)
+    in_csv = F.col("dataset").isin([dataset.name for dataset in datasets if dataset.in_csv])
+    return decode_tables(files_of(register, *(dataset.name for dataset in datasets)), expected=is_csv() == in_csv)
 
 
 def _apply_numeric_votes(records: DataFrame, columns: tuple[str, ...]) -> DataFrame:

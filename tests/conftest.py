@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from lapsewise.operators import ordering
 from lapsewise.operators.joins import BROADCAST_LIMIT_SETTING
 from lapsewise.session import build_session
 from tests.odd_tables import write_odd_tables
@@ -61,6 +62,13 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def many_ranges(monkeypatch):
+    """Makes even a few hundred rows too many to order in one task."""
+    monkeypatch.setattr(ordering, "MAX_ROWS_PER_RANGE", 90)
+    monkeypatch.setattr(ordering, "SAMPLES_PER_RANGE", 4)
+
+
 @pytest.fixture
 def no_broadcast(settings):
     """Makes every table count as too large to broadcast."""

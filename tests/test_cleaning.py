@@ -4,7 +4,6 @@ from math import inf, nan
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewise.operators import duplicates
 from lapsewise.operators.cleaning import clean_table
 from lapsewise.operators.columns import infer_numeric, normalize_columns, numeric_vote, prefix_columns
 from lapsewise.operators.duplicates import drop_duplicate_rows, dropped_rows, latest_rows, number_copies
@@ -61,10 +60,9 @@ def test_the_smallest_key_of_several_columns_is_kept_whole(spark):
     assert_rows(drop_duplicate_rows(df, ["file", "record"]), [(1, 9, "a")])
 
 
-def test_many_copies_are_numbered_by_several_tasks(spark, monkeypatch):
-    monkeypatch.setattr(duplicates, "COPIES_PER_CHUNK", 7)
-    numbered = number_copies(local_table(spark, [("hot",)] * 600 + [(None,)] * 2, "text string"))
-    assert_rows(numbered, [("hot", i) for i in range(600)] + [(None, 0), (None, 1)])
+def test_many_copies_are_numbered_by_several_tasks(spark):
+    numbered = number_copies(local_table(spark, [("hot",)] * 60_001 + [(None,)] * 2, "text string"))
+    assert_rows(numbered, [("hot", i) for i in range(60_001)] + [(None, 0), (None, 1)])
     assert largest_partition_share(numbered) < 0.45
 
 

@@ -55,6 +55,15 @@ def test_inventory(spark, tables, files):
     assert_rows(deliveries.source_inventory(spark, tables), expected)
 
 
+def test_rejected_deliveries(spark, tables, files):
+    expected = [
+        (file["file_id"], file["file_path"])
+        for file in files
+        if file["parsed"] is None or file["is_csv"] == (file["dataset"] in ("plans", "handbook"))
+    ]
+    assert_rows(deliveries.rejected_deliveries(spark, tables).dropna().select("file_id", "file_path"), expected)
+
+
 @pytest.mark.parametrize(
     "job, dataset",
     [

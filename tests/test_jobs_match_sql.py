@@ -70,7 +70,8 @@ def test_on_ordinary_tables(spark, small_tables, job):
 
 
 @every_job
-def test_on_odd_tables_without_broadcasts_and_with_output(spark, odd_tables, no_broadcast, tmp_path, job):
+@pytest.mark.usefixtures("no_broadcast", "many_ranges")
+def test_on_odd_tables_with_an_output_folder(spark, odd_tables, tmp_path, job):
     assert_matches_sql(job(spark, odd_tables, str(tmp_path)), SQL_OF[job], odd_tables)
 
 

@@ -13,7 +13,7 @@ from lapsewise.sources.training_table import read_training_table
 from lapsewise.sources.versions import read_published
 from lapsewise.streaming.scores import stream_score_policies
 from tests import brute_force
-from tests.comparing import duckdb_over
+from tests.comparing import assert_rows, duckdb_over
 
 pytestmark = pytest.mark.slow
 
@@ -72,10 +72,26 @@ def test_the_network_improves_over_its_25_epochs(spark, saved_table):
     assert len({row.n_train for row in history}) == 1
 
 
-def test_importances_cover_the_six_features(spark, small_tables):
-    rows = training.rank_feature_importance(spark, small_tables).collect()
-    assert {row.feature for row in rows} == set(FEATURES)
-    assert sum(row.importance for row in rows) == pytest.approx(1)
+def test_the_networks_curve_climbs_from_corner_to_corner(spark, saved_table):
+    curve = sorted((row.fpr, row.tpr) for row in training.network_roc_points(spark, saved_table).collect())
+    false_rates, true_rates = zip(*curve)
+    assert (curve[0], curve[-1]) == ((0, 0), (1, 1)) and list(true_rates) == sorted(true_rates)
+    assert np.trapezoid(true_rates, false_rates) > 0.6
+
+
+def test_importances_cover_the_six_features(spark, small_tables, saved_table):
+    unweighted = training.rank_feature_importance(spark, small_tables)
+    for ranking in (unweighted, training.balanced_forest_importance(spark, saved_table)):
+        importances = dict(ranking.select("feature", "importance").collect())
+        assert set(importances) == set(FEATURES)
+        assert sum(importances.values()) == pytest.approx(1)
+
+
+def test_single_feature_areas_agree_with_counting_pairs(spark, odd_tables):
+    known = prepared_policies(odd_tables).query("churnlabel in (0, 1)")
+    areas = {name: brute_force.pairwise_auc(known.churnlabel.to_numpy(int), known[name]) for name in POLICY_FEATURES}
+    expected = [(name, area, max(area, 1 - area)) for name, area in areas.items()]
+    assert_rows(policies.policy_feature_auc(spark, odd_tables), expected)
 
 
 def test_a_stopped_study_resumes_from_its_table_without_the_files(spark, small_tables, tmp_path, monkeypatch):

@@ -33,12 +33,14 @@ def training(spark):
     return TrainingSet.of(as_table(spark, *planted(1, 6_000)), FEATURES, "churn", ["id"])
 
 
-def held_out_auc(spark, model) -> float:
+def assert_learned_the_rule(spark, model) -> None:
+    """On new rows the model ranks almost as well as the planted rule, and it scores equal rows equally."""
     features, labels = planted(2, 1_000)
     twice = as_table(spark, np.tile(features, (2, 1)), np.tile(labels, 2)).repartition(3)
     scores = column(model.score(twice), "churn_probability")
     assert scores[:1_000] == scores[1_000:] and 0 <= min(scores) and max(scores) <= 1
-    return brute_force.pairwise_auc(labels, scores[:1_000])
+    ceiling = brute_force.pairwise_auc(labels, features[:, 0] + np.abs(features[:, 1]))
+    assert brute_force.pairwise_auc(labels, scores[:1_000]) > ceiling - 0.02
 
 
 def test_training_needs_both_classes(spark):
@@ -63,14 +65,14 @@ def test_logistic_regression_reaches_the_minimum_of_its_objective(training):
 
 def test_a_forest_learns_and_ranks_the_planted_features(spark, training):
     model = train_forest(training, n_trees=20)
-    assert held_out_auc(spark, model) > 0.95
+    assert_learned_the_rule(spark, model)
     ranked = model.importances(spark)
     assert column(ranked, "feature", order="importance_rank") == FEATURES
     assert column(ranked, "importance", order="importance_rank")[-1] == 0
 
 
 def test_boosted_trees_learn_the_planted_features(spark, training):
-    assert held_out_auc(spark, train_boosted_trees(training, rounds=5)) > 0.95
+    assert_learned_the_rule(spark, train_boosted_trees(training, rounds=5))
 
 
 def test_equal_importances_rank_by_name(spark):
@@ -80,7 +82,7 @@ def test_equal_importances_rank_by_name(spark):
 
 def test_the_network_learns_from_every_row_of_every_shard(spark, training):
     model = train_neural_net(training, epochs=4)
-    assert held_out_auc(spark, model) > 0.95
+    assert_learned_the_rule(spark, model)
     assert [epoch[:2] for epoch in model.epochs] == [(1, 6_000), (2, 6_000), (3, 6_000), (4, 6_000)]
     assert model.epochs[-1].mean_loss < model.epochs[0].mean_loss
 
