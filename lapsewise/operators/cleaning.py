@@ -90,6 +90,6 @@ def clean_table(df: DataFrame, key: Sequence[str] = ()) -> Cleaned:
 
     log.info("Removed %d duplicates from %d rows of %d columns", rows_before - rows_after, rows_before, len(content))
     for audit in audits:
-        log.info("%s: %d missing before, %d after", audit.column_name, audit.missing_before, audit.missing_after)
+        log.info("%s", audit)
     rows = fill_categories(fill_numbers(kept.drop(GROUP_ROWS), means), modes)
     return Cleaned(rows, rows_before, rows_after, audits)

@@ -26,7 +26,8 @@ def source_inventory(spark: SparkSession, source: str, output: str | None = None
 def rejected_deliveries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """List every file that is missing, unreadable or not in its dataset's format, so that it can be asked for again."""
     in_format = F.coalesce(is_csv() == datasets.wants_csv(), F.lit(True))
-    return deliver(output, "rejected_deliveries", rejected_files(decode_shapes(open_register(spark, source), in_format)))
+    shapes = decode_shapes(open_register(spark, source), expected=in_format)
+    return deliver(output, "rejected_deliveries", rejected_files(shapes))
 
 
 def read_policyholder_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from lapsewise.models.validation import Trainer, cross_validate, single_feature_
 from lapsewise.operators.profiling import class_counts
 from lapsewise.operators.splitting import SUBSET, stratified_split
 from lapsewise.operators.weights import balanced_weights, by_class, positive_weights
-from lapsewise.runtime import checkpoint, workspace
+from lapsewise.runtime import checkpoint, fill_cores, workspace
 from lapsewise.sources.tables import read_table, read_tables
 from lapsewise.sources.versions import deliver
 
@@ -127,4 +127,5 @@ def _learn_and_score(spark: SparkSession, source: str, trainer: Trainer) -> tupl
     table = prepare_policies(labelled(policy_features(spark, source)))
     split = stratified_split(table.rows, LABEL, [POLICY_ID])
     model = trainer(TrainingSet.of(split.train(), table.features, LABEL, [POLICY_ID], split.train_rows))
-    return model, model.score(split.rows).select(POLICY_ID, LABEL, SUBSET, PROBABILITY, PREDICTION)
+    scored = model.score(fill_cores(split.rows, POLICY_ID))
+    return model, scored.select(POLICY_ID, LABEL, SUBSET, PROBABILITY, PREDICTION)

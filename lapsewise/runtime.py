@@ -55,6 +55,12 @@ def tasks_for(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) ->
     return max(n_busy_cores, math.ceil(n_rows / max_rows), 1)
 
 
+def fill_cores(df: DataFrame, key: str) -> DataFrame:
+    """Before work that is costly per row, deal out a table that has fewer partitions than there are cores."""
+    n_cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n_cores, key) if df.rdd.getNumPartitions() < n_cores else df
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

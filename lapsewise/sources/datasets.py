@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import to_number
 from lapsewise.functions.text import strict_name
-from lapsewise.operators.columns import wins_numeric_vote
+from lapsewise.operators.columns import infer_numeric, wins_numeric_vote
 from lapsewise.operators.joins import lookup
 from lapsewise.runtime import checkpoint
 from lapsewise.sources.csv_files import field_value
@@ -21,6 +21,8 @@ RECORD_KEY = ("file_id", "record_no")
 HANDBOOK = "handbook"
 LABELLED = "labelled"
 
+MAX_COLUMNS = 1_000
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -80,25 +82,26 @@ class Delivery:
     dataset: Dataset
     blocks: DataFrame
 
-    def records(self) -> DataFrame:
-        """One row per record, keyed by ``file_id`` and ``record_no`` (from 1), with the dataset's columns.
+    def fields(self) -> DataFrame:
+        """One row per record, keyed by ``file_id`` and ``record_no`` (from 1), with each column's raw text.
 
         A column takes the leftmost field whose header has its strict name, and is null without one.
         """
-        dataset = self.dataset
-        columns = dataset.numbers + dataset.texts
+        columns = self.dataset.numbers + self.dataset.texts
         # Headers are matched once per block, not once per record.
-        names = self.blocks.withColumn("names", F.transform("header", strict_name))
-        places = F.array(*(F.array_position("names", column).cast("int") - 1 for column in columns))
-        rows = names.select("file_id", "rows_before", "rows", places.alias("places")).select(
-            "file_id", "rows_before", "places", F.posexplode("rows").alias("place", "fields")
-        )
-        fields = rows.select(
+        places = F.array(*(F.array_position("names", column) - 1 for column in columns)).cast("array<int>")
+        matched = self.blocks.withColumn("names", F.transform("header", strict_name)).withColumn("places", places)
+        rows = matched.select("file_id", "rows_before", "places", F.posexplode("rows").alias("place", "fields"))
+        return rows.select(
             "file_id",
             (F.col("rows_before") + F.col("place") + 1).alias("record_no"),
             *(F.get("fields", F.get("places", i)).alias(column) for i, column in enumerate(columns)),
         )
-        typed = fields.withColumns({column: to_number(column) for column in dataset.numbers})
+
+    def records(self) -> DataFrame:
+        """``fields`` with the dataset's numbers parsed, and gaps as null by the rules of its format."""
+        dataset = self.dataset
+        typed = self.fields().withColumns({column: to_number(column) for column in dataset.numbers})
         if dataset.in_csv:
             return typed.withColumns({column: field_value(column) for column in dataset.texts})
         return _apply_numeric_votes(typed, dataset.texts)
@@ -141,6 +144,21 @@ def read_delivery(register: DataFrame, dataset: Dataset, reused: bool = False) -
     return Delivery(dataset, _decode(register, [dataset]))
 
 
+def read_first_sheets(register: DataFrame, name: str) -> DataFrame:
+    """Read the first sheets of a dataset whose columns are not known in advance.
+
+    The table gets every strict name that occurs in a header, in the order of its leftmost place.
+    Columns that are mostly numbers over all workbooks together become doubles.
+    """
+    blocks = read_delivery(register, Dataset(name, in_csv=False)).blocks
+    headers = blocks.select(F.posexplode(F.transform("header", strict_name)).alias("place", "name"))
+    names = headers.where(~F.col("name").isin("", *RECORD_KEY)).groupBy("name").agg(F.min("place").alias("place"))
+    columns = tuple(row.name for row in names.orderBy("place", "name").limit(MAX_COLUMNS + 1).collect())
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"The workbooks of {name} have over {MAX_COLUMNS} different column names.")
+    return infer_numeric(Delivery(Dataset(name, in_csv=False, texts=columns), blocks).fields())
+
+
 def _decode(register: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     in_csv = F.col("dataset").isin([dataset.name for dataset in datasets if dataset.in_csv])
     return decode_tables(files_of(register, *(dataset.name for dataset in datasets)), expected=is_csv() == in_csv)

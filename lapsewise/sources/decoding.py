@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lapsewise.runtime import fill_cores
 from lapsewise.sources.formats import UnreadableFile, Workbook, csv_rows
 from lapsewise.sources.register import FILE_COLUMNS, is_csv
 
@@ -64,11 +65,7 @@ def rejected_files(blocks: DataFrame) -> DataFrame:
 def _decode(files: DataFrame, expected: Column, decoder: Decoder, fields: str) -> DataFrame:
     schema = StructType.fromDDL(f"{_FILE_FIELDS}, {fields}")
     work = files.select(*FILE_COLUMNS, "file_bytes", is_csv().alias("is_csv"), expected.alias("expected"))
-    # Decoding costs far more than scanning, so a register too small to fill the cluster is dealt out first.
-    n_cores = files.sparkSession.sparkContext.defaultParallelism
-    if work.rdd.getNumPartitions() < n_cores:
-        work = work.repartition(n_cores, "file_id")
-    return work.mapInArrow(partial(_decode_batches, decoder, to_arrow_schema(schema)), schema)
+    return fill_cores(work, "file_id").mapInArrow(partial(_decode_batches, decoder, to_arrow_schema(schema)), schema)
 
 
 def _decode_batches(decoder: Decoder, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

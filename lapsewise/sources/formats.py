@@ -129,8 +129,8 @@ class Workbook:
         return Cell(self._column_index(cell.get("r", "").rstrip(string.digits)), cell_type, raw or None, value)
 
 
-def column_index(reference: str) -> int:
-    """The 0-based column of a cell reference such as ``AB12``; 0 if it has no letters."""
-    letters = re.findall("[A-Za-z]", reference)
+def column_index(address: str) -> int:
+    """The 0-based column of a cell address such as ``AB12``; 0 if it has no letters."""
+    letters = re.findall("[A-Za-z]", address)
     number = sum((int(letter, 36) - 9) * 26**place for place, letter in enumerate(reversed(letters)))
     return min(number - 1, _MAX_INT) if letters else 0

@@ -13,7 +13,9 @@ from zipfile import BadZipFile, ZipFile
 import numpy as np
 import pyarrow.parquet as pq
 
-GAPS = set(",NA,N/A,n/a,#N/A,#NA,#N/A N/A,<NA>,NULL,null,None,NaN,nan,-NaN,-nan,1.#IND,-1.#IND,1.#QNAN,-1.#QNAN".split(","))
+GAPS = set(
+    ",NA,N/A,n/a,#N/A,#NA,#N/A N/A,<NA>,NULL,null,None,NaN,nan,-NaN,-nan,1.#IND,-1.#IND,1.#QNAN,-1.#QNAN".split(",")
+)
 
 
 def table(folder: str, name: str) -> list[dict]:
@@ -75,7 +77,7 @@ def parse_workbook(data: bytes) -> dict[str, list[list[tuple]]] | None:
     entries = parts.pop("xl/sharedStrings.xml", minidom.Document()).getElementsByTagName("si")
     strings = {str(i): _text(entry.getElementsByTagName("t")) for i, entry in enumerate(entries)}
     return {
-        name: [[_cell(cell, strings) for cell in row.getElementsByTagName("c")] for row in part.getElementsByTagName("row")]
+        name: [[_cell(c, strings) for c in row.getElementsByTagName("c")] for row in part.getElementsByTagName("row")]
         for name, part in parts.items()
     }
 

@@ -67,6 +67,7 @@ HOLDERS_CSV = (
     '41,5.5,Yes, Pune ,98,"said ""later"",\r\nthen hung up"'
 ).encode()
 
+MEDICAL_CSV = "PremiumPrice₹ ,Diabetes?,Blood-Pressure-Problems\n9000,1,0\nn/a,x\n9000,1,0\n".encode()
 LONG_NOTE_CSV = b"age,agent_note\n33," + b"x" * 200_000 + b"\n"
 MANY_BLOCKS_CSV = b"income_lpa,age,city\n" + b"".join(b"%d,%d,t%d\n" % (i % 9, i % 70, i % 400) for i in range(2_345))
 
@@ -83,7 +84,7 @@ DELIVERIES = [
     ("policyholders", "policyholders/wide.csv", b"age,city\n1,ok\n2,a,b\n"),
     ("policyholders", "policyholders/lost.csv", None),
     ("policyholders", "policyholders/export.csv.xlsx", workbook({1: text_rows(["age"], ["3"])})),
-    ("medical", "medical/a.csv", "PremiumPrice₹ ,Diabetes?,Blood-Pressure-Problems\n9000,1,0\nn/a,x\n9000,1,0\n".encode()),
+    ("medical", "medical/a.csv", MEDICAL_CSV),
     ("medical", "medical/b.csv", b"\n\nanychronicdiseases,premiumprice\n1,31000\n0,inf\n"),
     ("plans", "plans/a.xlsx", workbook({2: text_rows(["age"], ["1"]), 10: PLAN_SHEET})),
     ("plans", "plans/four in five.xlsx", workbook({1: text_rows(["oi"], ["1"], ["2"], ["3"], ["4"], ["none"])})),

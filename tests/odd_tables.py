@@ -19,7 +19,8 @@ TYPED_NUMBERS = ["0", "1", "2", " 52 ", "+2", "3.", ".5", "1.2E1", "\t7\xa0", "-
 NOT_NUMBERS = [None, "", " ", "1,250", "1d", "0x1", "nan", "inf", "1e999", "٣"]
 ANSWERS = ["True", " yes\n", "NO", "false", "1", "0", "2", "maybe", "", None]
 PRODUCTS = ["Family Pool", " multiFAMILY ", "solo", "", None]
-CITIES = [" Pune", "PUNE\xa0", "Cafe\u0301", "Café", "a  b", "nan", " NaN ", "", " ", None, "Unknown", "\U0001f3e0", "\uff5e"]
+CITIES = [" Pune", "PUNE\xa0", "Cafe\u0301", "Café", "a  b", "\U0001f3e0", "\uff5e"]
+NO_CITIES = ["nan", " NaN ", "", " ", None, "Unknown"]
 POLICY_IDS = [f"HP{i:012d}" for i in range(150)]
 
 
@@ -72,7 +73,7 @@ def _policyholders(draw: random.Random) -> list[dict]:
         "height_m": [None, 1.7],
         "income_lpa": [None, nan, inf, 0.0, -1.0, 1e9, *(draw.uniform(1, 30) for _ in range(40))],
         "smoker": ANSWERS,
-        "city": [*CITIES * 3, *(f"town {i}" for i in range(120))],
+        "city": [*(CITIES + NO_CITIES) * 3, *(f"town {i}" for i in range(120))],
         "occupation": ["10", "2", "B", "a", "", None],
         "agent_note": [None, None, "", 'said "no",\nthen left', "n" * 30_000 + "a", "n" * 30_000 + "b"],
     }
@@ -153,9 +154,10 @@ def _insurance_claims(draw: random.Random) -> list[dict]:
 
 
 def _score_log(draw: random.Random) -> list[dict]:
+    around_midnight = [datetime(2024, 3, 1, 23, 59) + timedelta(minutes=i) for i in range(3)]
     shared = {
         "policy_id": [*POLICY_IDS, *POLICY_IDS[-1:] * 70, None, "HP-orphan"],
-        "scored_at": [None, *(datetime(2024, 3, 1, 23, 59) + timedelta(minutes=i) for i in range(3)), datetime(2021, 1, 1)],
+        "scored_at": [None, datetime(2021, 1, 1), *around_midnight],
     }
     models = {
         "smooth": (400, [draw.random() for _ in range(900)], [0, 1]),

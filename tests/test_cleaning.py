@@ -93,7 +93,11 @@ def test_cleaning_fills_from_the_kept_rows_and_says_what_it_did(spark):
     assert_rows(cleaned.rows, [(1, 1.0, "b", None), (3, 4.0, "a", None), (4, 2.5, "a", None)])
     assert_rows(
         cleaned.audit(),
-        [("net_pay.", 5, 3, 2, 1, 0, 2.5, None), ("text", 5, 3, 2, 1, 0, None, "a"), ("empty", 5, 3, 5, 0, 3, None, None)],
+        [
+            ("net_pay.", 5, 3, 2, 1, 0, 2.5, None),
+            ("text", 5, 3, 2, 1, 0, None, "a"),
+            ("empty", 5, 3, 5, 0, 3, None, None),
+        ],
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.plans import deliveries, holders, holders_sql, quality
-from lapsewise.sources.datasets import MEDICAL, PLANS, POLICYHOLDERS
+from lapsewise.sources.datasets import MEDICAL, PLANS, POLICYHOLDERS, read_first_sheets
 from lapsewise.sources.inspection import dataset_inventory
 from lapsewise.sources.register import open_register, register_paths
 from lapsewise.sources.versions import read_published
@@ -86,6 +86,13 @@ def test_each_workbook_votes_on_its_own_columns(spark, odd_tables, no_broadcast)
     assert {row.oi for row in plans if row.file_id == 150} == {"2", None}
 
 
+def test_first_sheets_can_be_read_without_knowing_their_columns(spark, odd_tables):
+    table = read_first_sheets(open_register(spark, odd_tables).where("file_path = 'plans/a.xlsx'"), "plans")
+    numbers = [(name, "double") for name in ("age", "oi", "monthly_premium")]
+    assert table.dtypes[2:] == [*numbers, ("recommended_policy", "string"), ("deductible", "string")]
+    assert_rows(table.where("record_no = 2"), [(130, 2, None, -1.0, 900.0, "solo", "waived")])
+
+
 def test_headers(spark, tables, files):
     expected = [
         (file_id, position, header, light(header), strict(header), list(map(strict, rows[0])).count(strict(header)) > 1)
@@ -129,8 +136,9 @@ def test_handbook_figures_and_their_summary(spark, tables, files):
     of_all, of_typed = summary([row[-2] for row in figures]), summary([row[-2] for row in figures if row[-1]])
     assert_rows(deliveries.handbook_numbers(spark, tables), figures)
     assert_rows(deliveries.handbook_summary(spark, tables), [("all", *of_all), ("typed", *of_typed)])
-    people = [(row["row_no"], row["age"], row["city"], *of_all[1:]) for row in brute_force.table(tables, "policyholders")]
-    assert_rows(deliveries.attach_handbook_summary(spark, tables), people)
+    people = brute_force.table(tables, "policyholders")
+    expected = [(person["row_no"], person["age"], person["city"], *of_all[1:]) for person in people]
+    assert_rows(deliveries.attach_handbook_summary(spark, tables), expected)
 
 
 def test_training_extracts_get_the_first_verdict_that_applies(spark, tables, files):
@@ -144,8 +152,8 @@ def test_training_extracts_get_the_first_verdict_that_applies(spark, tables, fil
             bad, missing = sum(v is not None and number(v) is None for v in values), values.count(None)
         leaked = sorted(set(names) & {"premium", "smoker", "diabetes", "chronic_disease", "pre_existing_conditions"})
         gaps = sum(values.count(None) for values in columns)
-        faults = {"no_target": not target, "leakage": leaked, "bad_target": bad, "incomplete": missing or gaps, "ok": True}
-        verdict = next(name for name, applies in faults.items() if applies)
+        faults = {"no_target": not target, "leakage": leaked, "bad_target": bad, "incomplete": missing or gaps}
+        verdict = next((name for name, applies in faults.items() if applies), "ok")
         expected.append((file_id, len(rows) - 1, target, len(columns), ",".join(leaked), bad, missing, gaps, verdict))
     assert_rows(deliveries.training_file_gate(spark, tables), expected)
 
@@ -168,10 +176,13 @@ def test_cleaning_deliveries_publishes_tables_and_rejected_files(spark, tables,
 
 def test_features_from_files_are_those_of_the_records_in_delivery_order(spark, tables, files, tmp_path):
     for name, dataset in {"policyholders": POLICYHOLDERS, "medical_records": MEDICAL, "plan_quotes": PLANS}.items():
-        columns = dataset.numbers + dataset.texts
-        rows = [{"row_no": (r[0] << 32) + r[1], **dict(zip(columns, r[2:]))} for r in brute_force.records(files, dataset)]
-        types = [(column, pa.float64() if column in dataset.numbers else pa.string()) for column in columns]
-        pq.write_table(pa.Table.from_pylist(rows, pa.schema([("row_no", pa.int64()), *types])), tmp_path / f"{name}.parquet")
+        fields = [(n, pa.float64()) for n in dataset.numbers] + [(t, pa.string()) for t in dataset.texts]
+        schema = pa.schema([("row_no", pa.int64()), *fields])
+        rows = [
+            dict(zip(schema.names, [(file_id << 32) + record_no, *values]))
+            for file_id, record_no, *values in brute_force.records(files, dataset)
+        ]
+        pq.write_table(pa.Table.from_pylist(rows, schema), tmp_path / f"{name}.parquet")
 
     features = holders.churn_features_from_files(spark, tables)
     row_no = (F.shiftleft("file_id", 32) + F.col("record_no")).alias("row_no")

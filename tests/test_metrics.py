@@ -79,7 +79,7 @@ def test_estimated_areas_per_model(spark, odd_tables):
 
 def test_distinct_estimates_count_empty_text_but_not_null(spark):
     text = F.col("id").cast("string")
-    df = spark.range(100_000).select(text.alias("ids"), F.lit("").alias("blank"), F.when(F.lit(False), text).alias("none"))
+    df = spark.range(100_000).select(text, F.lit(""), F.when(F.lit(False), text)).toDF("ids", "blank", "none")
     estimates = {name: tuple(counts) for name, *counts in approx_distinct_texts(df).collect()}
     assert estimates == {"ids": (100_000, pytest.approx(100_000, rel=0.03)), "blank": (100_000, 1), "none": (0, 0)}
 

@@ -120,7 +120,8 @@ def test_logistic_jobs_agree_with_newtons_method(spark, request, tables, tmp_pat
     assert terms == pytest.approx(dict(zip([*POLICY_FEATURES, "intercept"], solution)), abs=1e-5)
 
     table["probability"] = 1 / (1 + np.exp(-features_of(table) @ solution[:-1] - solution[-1]))
-    for job, expected in [(policies.score_open_policies, table[table.churnlabel.isna()]), (stream_score_policies, table)]:
+    running = table[table.churnlabel.isna()]
+    for job, expected in [(policies.score_open_policies, running), (stream_score_policies, table)]:
         rows = job(spark, folder, str(tmp_path)).collect()
         assert len(rows) == len(expected)
         assert dict(row[:2] for row in rows) == pytest.approx(expected.probability.to_dict(), abs=1e-4)

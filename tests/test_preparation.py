@@ -38,7 +38,9 @@ def test_frequencies_count_null_as_a_value(spark):
     assert column(frequency_encode(numbered(spark, ["a", None, "b", None], "string"), "x", "n"), "n") == [1, 2, 1, 2]
 
 
-@pytest.mark.parametrize("values, expected", [([10.0, 20.0, None, nan], [0.5, 1, 0, 0]), ([7.0, 7.0], [0, 0]), ([], [])])
+@pytest.mark.parametrize(
+    "values, expected", [([10.0, 20.0, None, nan], [0.5, 1, 0, 0]), ([7.0, 7.0], [0, 0]), ([], [])]
+)
 def test_range_scaling_counts_gaps_as_zero(spark, values, expected):
     assert column(minmax_scale(numbered(spark, values, "double"), ["x"]), "x") == expected
 

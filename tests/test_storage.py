@@ -59,11 +59,14 @@ def test_a_csv_file_gets_strict_names_and_the_narrowest_types(spark, tmp_path):
     text = 'Age ,Income (LPA),Smoker?,Joined,Note\n41,5,TRUE,2024-01-02,"a ""b"",\nc"\n -2 ,NA,false\n'
     (tmp_path / "people.csv").write_text(text, encoding="utf-8-sig")
     people = read_csv(spark, str(tmp_path / "people.csv"))
-    assert people.schema.simpleString() == "struct<age:bigint,income_lpa:double,smoker:boolean,joined:string,note:string>"
+    assert people.columns == ["age", "income_lpa", "smoker", "joined", "note"]
+    assert [kind for _, kind in people.dtypes] == ["bigint", "double", "boolean", "string", "string"]
     assert_rows(people, [(41, 5.0, True, "2024-01-02", 'a "b",\nc'), (-2, None, False, None, None)])
 
 
-@pytest.mark.parametrize("texts", [[""], ["a,b\n1,2,3\n"], ["a,b\n1,2\n", "b,c\n1,2\n"]], ids=["empty", "wide", "mixed"])
+@pytest.mark.parametrize(
+    "texts", [[""], ["a,b\n1,2,3\n"], ["a,b\n1,2\n", "b,c\n1,2\n"]], ids=["empty", "wide", "mixed"]
+)
 def test_unreadable_csv_names_its_path(spark, tmp_path, texts):
     for i, text in enumerate(texts):
         (tmp_path / f"{i}.csv").write_text(text)
