@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from lapsewise.functions.names import ColumnOrName, as_column
-from lapsewise.functions.text import WHITE_SPACE, fold, strip
+from lapsewise.functions.text import fold, strip
 
 # The words that mean 1 in a yes/no column. Every other word, "false" and "no" included, means 0.
 TRUE_WORDS = ("true", "yes")
 
 # Narrower than Spark's cast, which also takes "1d", "0x1p3", "nan" and "inf".
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+# Most numbers are like this: unpadded and too short to overflow, so they can be cast as they are.
+_TIDY_NUMBER = r"\A-?[0-9]{1,18}+(?:\.[0-9]++)?\z"
+_PADDING = r"\p{IsWhite_Space}*+"
 
 
 def matches_stripped(column: ColumnOrName, pattern: str) -> Column:
     """Whether the whole text, padding aside, matches the regular expression."""
-    return as_column(column).rlike(rf"\A[{WHITE_SPACE}]*+(?:{pattern})[{WHITE_SPACE}]*+\z")
+    return as_column(column).rlike(rf"\A{_PADDING}(?:{pattern}){_PADDING}\z")
 
 
 def finite(column: ColumnOrName) -> Column:
@@ -32,7 +35,9 @@ def finite(column: ColumnOrName) -> Column:
 
 def to_number(column: ColumnOrName, default: float | None = None) -> Column:
     """The finite decimal number that a text spells, padding aside, or else ``default``."""
-    return _or_default(F.when(matches_stripped(column, _NUMBER), finite(strip(column))), default)
+    text = as_column(column)
+    tidy = F.when(text.rlike(_TIDY_NUMBER), text.cast("double"))
+    return _or_default(tidy.when(matches_stripped(text, _NUMBER), finite(strip(text))), default)
 
 
 def to_flag(column: ColumnOrName) -> Column:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise.filesystem import escape_glob
 from lapsewise.models.base import TrainingSet
 from lapsewise.models.logistic import TERMS_SCHEMA, LogisticModel, train_logistic
 from lapsewise.operators.preparation import Preparation
@@ -40,5 +41,5 @@ class Scorer:
     def load(cls, spark: SparkSession, location: str) -> Scorer:
         """The scorer last saved at ``location``; FileNotFoundError if there is none."""
         folder = Versions(spark, location).latest()
-        terms = spark.read.schema(TERMS_SCHEMA).parquet(f"{folder}/terms")
+        terms = spark.read.schema(TERMS_SCHEMA).parquet(f"{escape_glob(folder)}/terms")
         return cls(Preparation.load(spark, folder), LogisticModel.from_terms(terms))

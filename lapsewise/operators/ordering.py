@@ -111,25 +111,26 @@ def _links_between_ranges(
 def _cut_into_ranges(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     """Add each row's range number, which never falls as its key rises, and count the ranges."""
     n_rows = df.count()
-    wanted = min(tasks_for(df.sparkSession, n_rows, MIN_ROWS_PER_RANGE, MAX_ROWS_PER_RANGE), MAX_RANGES)
-    if wanted == 1:
+    n_ranges = min(tasks_for(df.sparkSession, n_rows, MIN_ROWS_PER_RANGE, MAX_ROWS_PER_RANGE), MAX_RANGES)
+    if n_ranges == 1:
         return df.withColumn(_RANGE, F.lit(0)), 1
-    stride = max(1, n_rows // (wanted * SAMPLES_PER_RANGE))
+    stride = max(1, n_rows // (n_ranges * SAMPLES_PER_RANGE))
 
     keyed, key = df.withColumn(_KEY, _sort_key(order)), F.col(_KEY)
-    sample = F.sort_array(F.collect_set(key))
-    cuts = keyed.where(F.pmod(F.xxhash64(key), F.lit(stride)) == 0).agg(
-        F.slice(F.filter(sample, lambda _, i: i % SAMPLES_PER_RANGE == 0), 2, wanted - 1).alias("cuts")
+    sampled = keyed.where(F.pmod(F.xxhash64(key), F.lit(stride)) == 0)
+    sample = sampled.agg(F.sort_array(F.collect_set(key)).alias("keys"))
+    evenly = F.transform(
+        F.sequence(F.lit(1), F.lit(n_ranges - 1)), lambda i: F.get("keys", (i / n_ranges * F.size("keys")).cast("int"))
     )
-    n_cuts, cuts_json = cuts.select(F.size("cuts"), F.to_json("cuts")).collect()[0]
-    bounds = F.from_json(F.lit(cuts_json), cuts.schema["cuts"].dataType)
+    cuts_json = sample.select(F.to_json(evenly)).collect()[0][0]
+    cuts = F.from_json(F.lit(cuts_json), sample.schema["keys"].dataType)
 
     # A binary search for the number of cuts at or below the key, unrolled so that Spark can compile it.
     ranged, passed = keyed.withColumn(_RANGE, F.lit(0)), F.col(_RANGE)
-    for bit in reversed(range(n_cuts.bit_length())):
+    for bit in reversed(range((n_ranges - 1).bit_length())):
         further = passed + (1 << bit)
-        ranged = ranged.withColumn(_RANGE, F.when(F.try_element_at(bounds, further) <= key, further).otherwise(passed))
-    return ranged.drop(_KEY), n_cuts + 1
+        ranged = ranged.withColumn(_RANGE, F.when(F.try_element_at(cuts, further) <= key, further).otherwise(passed))
+    return ranged.drop(_KEY), n_ranges
 
 
 def _sort_key(order: Sequence[str]) -> Column:

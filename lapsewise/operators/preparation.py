@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise.filesystem import escape_glob
 from lapsewise.functions.names import as_column
 from lapsewise.operators.columns import null_missing, numeric_columns
 from lapsewise.operators.encoding import CODES_SCHEMA, Categories, Codebook
@@ -65,7 +66,7 @@ class Preparation:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Preparation:
         """Read what ``save`` wrote."""
-        statistics = spark.read.schema(STATISTICS_SCHEMA).parquet(f"{folder}/statistics")
+        statistics = spark.read.schema(STATISTICS_SCHEMA).parquet(f"{escape_glob(folder)}/statistics")
         rows = sorted(statistics.collect(), key=lambda row: row.feature_position)
         categories = {
             row.feature: Categories(row.fill_text, row.n_categories, row.categories)
@@ -73,7 +74,7 @@ class Preparation:
             if row.fill_text is not None
         }
         has_table = any(column.listed is None for column in categories.values())
-        table = spark.read.schema(CODES_SCHEMA).parquet(f"{folder}/codes") if has_table else None
+        table = spark.read.schema(CODES_SCHEMA).parquet(f"{escape_glob(folder)}/codes") if has_table else None
         return cls(
             features=[row.feature for row in rows],
             medians={row.feature: row.fill_number for row in rows if row.feature not in categories},

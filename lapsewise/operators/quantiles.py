@@ -113,10 +113,14 @@ def _zoom(df: DataFrame, values: Mapping[str, Column], searches: list[_Search])
 
 def _finish(df: DataFrame, values: Mapping[str, Column], searches: list[_Search]) -> list[float]:
     """Every search's answer. Those still open get it from one pass that sorts their small bins."""
-    unsolved = [search for search in searches if search.value is None]
-    picks = [F.get(F.sort_array(F.collect_list(_inside(values[s.column], s.within))), s.rank) for s in unsolved]
-    picked = dict(zip(unsolved, df.agg(*picks).collect()[0])) if unsolved else {}
-    return [picked.get(search, search.value) for search in searches]
+    answers = {search: search.value for search in searches}
+    unsolved = [search for search, answer in answers.items() if answer is None]
+    if unsolved:
+        rank = F.get(array_literal((search.rank for search in unsolved), "int"), F.col("probe"))
+        bins = _stack(df, [_inside(values[search.column], search.within) for search in unsolved]).groupBy("probe")
+        picked = bins.agg(F.get(F.sort_array(F.collect_list("value")), rank))
+        answers.update({unsolved[probe]: answer for probe, answer in picked.collect()})
+    return [answers[search] for search in searches]
 
 
 def _inside(value: Column, within: _Bin) -> Column:
@@ -124,11 +128,16 @@ def _inside(value: Column, within: _Bin) -> Column:
     return F.when(number.between(within.low, within.high), number)
 
 
+def _stack(df: DataFrame, probes: list[Column]) -> DataFrame:
+    """Every finite ``value`` of several expressions, each marked with the number of its ``probe``."""
+    stacked = df.select(F.posexplode(F.array(*(p.cast("double") for p in probes))).alias("probe", "value"))
+    return stacked.where(F.abs("value") < math.inf)
+
+
 def _histograms(df: DataFrame, probes: list[Column], bin_key: list[Column]) -> list[list[_Bin]]:
     """The occupied bins of each probe's finite values, in ascending order."""
-    stacked = df.select(F.posexplode(F.array(*(p.cast("double") for p in probes))).alias("probe", "value"))
     counted = (
-        stacked.where(F.abs("value") < math.inf)
+        _stack(df, probes)
         .groupBy("probe", *bin_key)
         .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
     )

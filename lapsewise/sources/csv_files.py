@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lapsewise import filesystem
 from lapsewise.functions.names import ColumnOrName, as_column
 from lapsewise.functions.numbers import matches_stripped, to_number
 from lapsewise.functions.text import light_name, strict_name, strip
 from lapsewise.operators.columns import normalize_columns, per_column
-from lapsewise.sources import filesystem
 from lapsewise.sources.decoding import decode_shapes, decode_tables
 from lapsewise.sources.register import is_csv
 

@@ -13,9 +13,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise import filesystem
 from lapsewise.operators.joins import lookup
 from lapsewise.runtime import local_table
-from lapsewise.sources import filesystem
 from lapsewise.sources.tables import has_table, read_table
 
 REGISTER_TABLE = "source_files"

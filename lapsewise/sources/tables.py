@@ -6,8 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise import filesystem
 from lapsewise.runtime import concurrently
-from lapsewise.sources import filesystem
 
 # The column that gives the row order of the three sources without a shared key.
 ROW_NO = "row_no"

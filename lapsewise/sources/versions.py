@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.sources import filesystem
+from lapsewise import filesystem
 
 log = logging.getLogger(__name__)
 

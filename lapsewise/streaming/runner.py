@@ -8,8 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.filesystem import escape_glob
 from lapsewise.functions.names import as_columns
-from lapsewise.sources.filesystem import escape_glob
 from lapsewise.sources.tables import read_table
 
 BATCH_BYTES_SETTING = "spark.lapsewise.maxBytesPerBatch"

@@ -11,9 +11,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise import filesystem
 from lapsewise.operators.duplicates import latest_rows
 from lapsewise.operators.joins import restrict
-from lapsewise.sources import filesystem
 from lapsewise.sources.versions import Versions
 
 MIN_BATCHES_PER_SNAPSHOT = 8

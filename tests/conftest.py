@@ -25,7 +25,8 @@ SMALL_SESSION = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", SMALL_SESSION)
+    """Four cores, and a second attempt for a task that fails, as on a cluster."""
+    session = build_session("local[4, 2]", SMALL_SESSION)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
