@@ -15,14 +15,14 @@ def valid_scores(score_log: DataFrame) -> DataFrame:
     return score_log.where(F.col(SCORE).between(0.0, 1.0))
 
 
-def judged_scores(score_log: DataFrame) -> DataFrame:
+def observed_scores(score_log: DataFrame) -> DataFrame:
     """The valid scores whose outcome is known, repeats still included."""
     return valid_scores(score_log).where(F.col(OUTCOME).isin(0, 1))
 
 
-def distinct_judged_scores(score_log: DataFrame, *also: str) -> DataFrame:
+def distinct_observed_scores(score_log: DataFrame, *also: str) -> DataFrame:
     """Model, score, outcome and the columns in ``also``, once per ``score_id``.
 
     Rows with one id are copies, so a hashed ``distinct`` does the work without sorting.
     """
-    return judged_scores(score_log).select("score_id", MODEL, SCORE, OUTCOME, *also).distinct()
+    return observed_scores(score_log).select("score_id", MODEL, SCORE, OUTCOME, *also).distinct()

@@ -1,4 +1,4 @@
-"""Judging classifiers on rows that they were not fitted on."""
+"""Evaluating classifiers on rows that they were not fitted on."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs that judge the models of the score log against observed outcomes, counting each score once."""
+"""Jobs that evaluate the models of the score log against observed outcomes, counting each score once."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.features.holders import LABEL
 from lapsewise.features.policies import POLICY_ID
-from lapsewise.features.scores import MODEL, OUTCOME, SCORE, distinct_judged_scores, valid_scores
+from lapsewise.features.scores import MODEL, OUTCOME, SCORE, distinct_observed_scores, valid_scores
 from lapsewise.functions.text import UNKNOWN
 from lapsewise.operators import estimates
 from lapsewise.operators.duplicates import latest_rows
@@ -22,19 +22,19 @@ POLICIES_PER_AGENT = 5
 
 def classification_metrics(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Report each model's accuracy, precision, recall and F1, predicting churn above one half."""
-    report = classification_report(_judged(spark, source), OUTCOME, predict(SCORE), by=[MODEL])
+    report = classification_report(_observed(spark, source), OUTCOME, predict(SCORE), by=[MODEL])
     return deliver(output, "model_metrics", report)
 
 
 def confusion_counts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Give each model's full confusion matrix, predicting churn from one half upwards."""
-    predicted = _judged(spark, source).withColumn("predicted_churn", predict(SCORE, inclusive=True))
+    predicted = _observed(spark, source).withColumn("predicted_churn", predict(SCORE, inclusive=True))
     return deliver(output, "confusion_counts", confusion_matrix(predicted, OUTCOME, "predicted_churn", by=[MODEL]))
 
 
 def score_cross_entropy(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Measure each model's mean binary cross-entropy."""
-    return deliver(output, "cross_entropy", log_loss(_judged(spark, source), OUTCOME, SCORE, by=[MODEL]))
+    return deliver(output, "cross_entropy", log_loss(_observed(spark, source), OUTCOME, SCORE, by=[MODEL]))
 
 
 def roc_points(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def exact_roc_auc(spark: SparkSession, source: str, output: str | None = None) -
 
 def approx_roc_auc(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Estimate each model's ROC AUC to within 0.002 from sketches, without sorting its scores."""
-    areas = estimates.approx_roc_auc(_judged(spark, source), OUTCOME, SCORE, by=[MODEL])
+    areas = estimates.approx_roc_auc(_observed(spark, source), OUTCOME, SCORE, by=[MODEL])
     return deliver(output, "auc_estimates", areas)
 
 
@@ -62,9 +62,9 @@ def best_f1_threshold(spark: SparkSession, source: str, output: str | None = Non
 
 
 def metrics_by_channel(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Judge every model separately in each sales channel, to show where it is weak."""
+    """Evaluate every model separately in each sales channel, to show where it is weak."""
     score_log, policies = read_tables(spark, source, "score_log", "policies")
-    scores = distinct_judged_scores(score_log, POLICY_ID)
+    scores = distinct_observed_scores(score_log, POLICY_ID)
     placed = lookup(scores, policies.select(POLICY_ID, "channel"), [POLICY_ID], spread_by=["score_id"])
     cards = Thresholds.of(placed.fillna({"channel": UNKNOWN}), OUTCOME, SCORE, by=[MODEL, "channel"]).scorecard()
     return deliver(output, "channel_metrics", cards.select(MODEL, "channel", "n_scores", "accuracy", "f1", "roc_auc"))
@@ -81,9 +81,9 @@ def top_risk_per_agent(spark: SparkSession, source: str, output: str | None = No
     return deliver(output, "agent_call_lists", ranked.where(F.col("risk_rank") <= POLICIES_PER_AGENT))
 
 
-def _judged(spark: SparkSession, source: str) -> DataFrame:
-    return distinct_judged_scores(read_table(spark, source, "score_log"))
+def _observed(spark: SparkSession, source: str) -> DataFrame:
+    return distinct_observed_scores(read_table(spark, source, "score_log"))
 
 
 def _thresholds(spark: SparkSession, source: str) -> Thresholds:
-    return Thresholds.of(_judged(spark, source), OUTCOME, SCORE, by=[MODEL])
+    return Thresholds.of(_observed(spark, source), OUTCOME, SCORE, by=[MODEL])

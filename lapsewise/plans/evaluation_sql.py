@@ -2,7 +2,7 @@
 
 from lapsewise.functions.expressions_sql import ratio
 
-JUDGED = "judged AS (SELECT DISTINCT * FROM score_log WHERE score BETWEEN 0 AND 1 AND observed_churn IN (0, 1))"
+OBSERVED = "observed AS (SELECT DISTINCT * FROM score_log WHERE score BETWEEN 0 AND 1 AND observed_churn IN (0, 1))"
 
 OUTCOME_COUNTS = """
 count(*) FILTER (observed_churn = 1 AND score > 0.5) AS tp, count(*) FILTER (observed_churn = 0 AND score > 0.5) AS fp,
@@ -19,10 +19,10 @@ _AUC = """
     / nullif(sum(observed_churn) * sum(1 - observed_churn), 0) AS roc_auc
 """
 
-_CANDIDATES = f"""{JUDGED},
+_CANDIDATES = f"""{OBSERVED},
 steps AS (
     SELECT model_name, score AS threshold, sum(observed_churn) AS ones, sum(1 - observed_churn) AS zeros
-    FROM judged GROUP BY ALL
+    FROM observed GROUP BY ALL
 ),
 candidates AS (
     SELECT *, sum(ones) OVER downwards::BIGINT AS tp, sum(zeros) OVER downwards::BIGINT AS fp,
@@ -40,24 +40,24 @@ def _mid_rank(group: str) -> str:
 
 
 MODEL_METRICS = f"""
-WITH {JUDGED}, counts AS (SELECT model_name, count(*) AS n_scores, {OUTCOME_COUNTS} FROM judged GROUP BY model_name)
+WITH {OBSERVED}, counts AS (SELECT model_name, count(*) AS n_scores, {OUTCOME_COUNTS} FROM observed GROUP BY model_name)
 SELECT model_name, n_scores, {ACCURACY}, {_PRECISION_RECALL}, {F1} FROM counts
 """
 
 CONFUSION_COUNTS = f"""
-WITH {JUDGED},
+WITH {OBSERVED},
 cells AS (
     SELECT model_name, unnest([0, 0, 1, 1]) AS observed_churn, unnest([0, 1, 0, 1]) AS predicted_churn
-    FROM (SELECT DISTINCT model_name FROM judged)
+    FROM (SELECT DISTINCT model_name FROM observed)
 )
 SELECT model_name, observed_churn, predicted_churn, count(score_id) AS n_scores
-FROM cells LEFT JOIN (SELECT *, (score >= 0.5)::INT AS predicted_churn FROM judged)
+FROM cells LEFT JOIN (SELECT *, (score >= 0.5)::INT AS predicted_churn FROM observed)
     USING (model_name, observed_churn, predicted_churn)
 GROUP BY ALL
 """
 
 CROSS_ENTROPY = f"""
-WITH {JUDGED}, foreseen AS (SELECT model_name, if(observed_churn = 1, score, 1 - score) AS q FROM judged)
+WITH {OBSERVED}, foreseen AS (SELECT model_name, if(observed_churn = 1, score, 1 - score) AS q FROM observed)
 SELECT model_name, count(*) AS n_scores, avg(-ln(greatest(q, 1e-15))) AS mean_loss,
     count(*) FILTER (q < 1e-15) AS n_clipped
 FROM foreseen GROUP BY model_name
@@ -74,10 +74,10 @@ SELECT model_name, threshold, fp, tp, fp / nullif(all_zeros, 0) AS fpr, tp / nul
 """
 
 ROC_AUC = f"""
-WITH {JUDGED},
+WITH {OBSERVED},
 areas AS (
     SELECT model_name, sum(observed_churn)::BIGINT AS n_positive, sum(1 - observed_churn)::BIGINT AS n_negative, {_AUC}
-    FROM (SELECT *, {_mid_rank("model_name")} FROM judged) GROUP BY model_name
+    FROM (SELECT *, {_mid_rank("model_name")} FROM observed) GROUP BY model_name
 )
 SELECT *, CASE WHEN roc_auc IS NOT NULL THEN rank() OVER (ORDER BY roc_auc DESC NULLS LAST)::INT END AS auc_rank
 FROM areas
@@ -90,8 +90,10 @@ QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY f1 DESC, threshold D
 """
 
 CHANNEL_METRICS = f"""
-WITH {JUDGED},
-placed AS (SELECT judged.*, coalesce(channel, 'unknown') AS channel FROM judged LEFT JOIN policies USING (policy_id)),
+WITH {OBSERVED},
+placed AS (
+    SELECT observed.*, coalesce(channel, 'unknown') AS channel FROM observed LEFT JOIN policies USING (policy_id)
+),
 counts AS (
     SELECT model_name, channel, count(*) AS n_scores, {OUTCOME_COUNTS}, {_AUC}
     FROM (SELECT *, {_mid_rank("model_name, channel")} FROM placed) GROUP BY model_name, channel

@@ -1,7 +1,7 @@
 """What the incremental jobs' tables hold once all rows have arrived, in DuckDB's SQL."""
 
 from lapsewise.functions.expressions_sql import each
-from lapsewise.plans.evaluation_sql import ACCURACY, F1, JUDGED, OUTCOME_COUNTS
+from lapsewise.plans.evaluation_sql import ACCURACY, F1, OBSERVED, OUTCOME_COUNTS
 from lapsewise.plans.holders_sql import CITY_TIERS
 from lapsewise.plans.policies_sql import POLICY_FEATURE_TABLE
 from lapsewise.plans.quality_sql import POLICYHOLDER_ROWS
@@ -20,10 +20,10 @@ CURRENT_TIERS = f"SELECT DISTINCT city_name, city_rows, city_tier FROM ({CITY_TI
 SCALER_STATISTICS = f"WITH {POLICYHOLDER_ROWS} {each(_COLUMN_STATISTICS, POLICYHOLDERS.numbers, 'UNION ALL')}"
 
 DAILY_METRICS = f"""
-WITH {JUDGED},
+WITH {OBSERVED},
 counts AS (
     SELECT model_name, scored_at::DATE AS score_day, {OUTCOME_COUNTS}
-    FROM judged WHERE scored_at IS NOT NULL GROUP BY ALL
+    FROM observed WHERE scored_at IS NOT NULL GROUP BY ALL
 )
 SELECT *, {ACCURACY}, {F1} FROM counts
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.features.policies import POLICY_ID, claim_counts, labelled, policy_feature_table, profile_columns
-from lapsewise.features.scores import MODEL, OUTCOME, SCORE, judged_scores
+from lapsewise.features.scores import MODEL, OUTCOME, SCORE, observed_scores
 from lapsewise.models.base import PREDICTION, PROBABILITY
 from lapsewise.models.scorer import Scorer
 from lapsewise.operators.joins import restrict
@@ -32,7 +32,7 @@ def stream_daily_metrics(spark: SparkSession, source: str, output: str | None =
             counts = both.groupBy(*key).agg(*(F.sum(cell).alias(cell) for cell in CELLS))
         days.upsert(counts.select("*", accuracy(), f1()), batch_id)
 
-    dated = judged_scores(stream_table(spark, source, "score_log")).where(F.col("scored_at").isNotNull())
+    dated = observed_scores(stream_table(spark, source, "score_log")).where(F.col("scored_at").isNotNull())
     scores = dated.select(
         "score_id", MODEL, F.col("scored_at").cast("date").alias("score_day"), OUTCOME, predict(SCORE).alias(PREDICTION)
     )
