@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -76,7 +75,9 @@ class TrainingSet:
 
         For a solver whose many passes do little work per row, ``light_passes`` merges small shards.
         """
-        rows = self.rows.coalesce(math.ceil(self.n_rows / MIN_ROWS_PER_LIGHT_TASK)) if light_passes else self.rows
+        rows = self.rows
+        if light_passes:
+            rows = rows.coalesce(tasks_for(rows.sparkSession, self.n_rows, MIN_ROWS_PER_LIGHT_TASK, MAX_ROWS_PER_SHARD))
         return with_vector(rows, self.features).withColumn(WEIGHT, by_class(self.label, class_weights))
 
 

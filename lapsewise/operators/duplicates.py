@@ -59,8 +59,10 @@ def number_copies(df: DataFrame) -> DataFrame:
     size = F.greatest(F.lit(MIN_COPIES_PER_CHUNK), F.ceil(F.sqrt(GROUP_ROWS)))
     chunks = distinct_rows(df).withColumn("_chunk_start", F.explode(F.sequence(F.lit(0), last, size)))
     copies = F.sequence(start, F.least(start + size - 1, last))
-    # With a stated number of tasks, Spark does not merge them because the chunks look small.
-    spread = chunks.repartition(shuffle_partitions(df.sparkSession), *columns, start)
+    # The chunks look small, so Spark would merge their tasks unless told that they grow back to the input's size.
+    spark = df.sparkSession
+    n_tasks = max(min(df.rdd.getNumPartitions(), shuffle_partitions(spark)), spark.sparkContext.defaultParallelism)
+    spread = chunks.repartition(n_tasks, *columns, start)
     return spread.select(*columns, F.explode(copies).alias(COPY_NO))
 
 

@@ -112,8 +112,6 @@ def _cut_into_ranges(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, in
     """Add each row's range number, which never falls as its key rises, and count the ranges."""
     n_rows = df.count()
     n_ranges = min(tasks_for(df.sparkSession, n_rows, MIN_ROWS_PER_RANGE, MAX_ROWS_PER_RANGE), MAX_RANGES)
-    if n_ranges == 1:
-        return df.withColumn(_RANGE, F.lit(0)), 1
     stride = max(1, n_rows // (n_ranges * SAMPLES_PER_RANGE))
 
     keyed, key = df.withColumn(_KEY, _sort_key(order)), F.col(_KEY)

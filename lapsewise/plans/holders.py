@@ -49,7 +49,7 @@ def churn_features_from_files(spark: SparkSession, source: str, output: str | No
     """Build the feature table straight from delivered CSV files and workbooks."""
     sources, rejected = delivered_sources(spark, source)
     features = holders.feature_table(sources).drop(POSITION)
-    return deliver(output, "delivered_features", features, rejected_files=lambda: rejected)
+    return deliver(output, "delivered_features", features, rejected_sources=lambda: rejected)
 
 
 def feature_table_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -50,9 +50,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def tasks_for(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
-    """How many tasks should share some rows: one per core, as far as the limits on a task's rows allow."""
+    """How many tasks should share some rows: one per core, as far as the limits on a task's rows allow.
+
+    There are at least two, so that a small table runs the same plan as a large one.
+    """
     n_busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / min_rows))
-    return max(n_busy_cores, math.ceil(n_rows / max_rows), 1)
+    return max(n_busy_cores, math.ceil(n_rows / max_rows), 2)
 
 
 def fill_cores(df: DataFrame, key: str) -> DataFrame:

@@ -122,8 +122,8 @@ def test_claim_summaries_use_each_claims_latest_version(spark, tables):
         assert_rank_error(amounts[row.claim_type], row.p90_estimate, 0.9)
 
 
-def test_the_estimated_risk_split_has_one_threshold_near_the_median(spark, medium_tables):
-    rows = holders.approx_risk_split(spark, medium_tables).collect()
+def test_the_estimated_risk_split_has_one_threshold_near_the_median(spark, tables):
+    rows = holders.approx_risk_split(spark, tables).collect()
     (threshold,) = {row.threshold for row in rows}
     assert_rank_error([row.risk_score for row in rows], threshold, 0.5)
     assert all(row.high_risk == (row.risk_score > threshold) for row in rows)

@@ -79,8 +79,8 @@ def test_the_networks_curve_climbs_from_corner_to_corner(spark, saved_table):
     assert np.trapezoid(true_rates, false_rates) > 0.6
 
 
-def test_importances_cover_the_six_features(spark, small_tables, saved_table):
-    unweighted = training.rank_feature_importance(spark, small_tables)
+def test_importances_cover_the_six_features(spark, odd_tables, saved_table):
+    unweighted = training.rank_feature_importance(spark, odd_tables)
     for ranking in (unweighted, training.balanced_forest_importance(spark, saved_table)):
         importances = dict(ranking.select("feature", "importance").collect())
         assert set(importances) == set(FEATURES)
@@ -94,18 +94,19 @@ def test_single_feature_areas_agree_with_counting_pairs(spark, odd_tables):
     assert_rows(policies.policy_feature_auc(spark, odd_tables), expected)
 
 
-def test_a_stopped_study_resumes_from_its_table_without_the_files(spark, small_tables, tmp_path, monkeypatch):
+def test_a_stopped_study_resumes_from_its_table_without_the_files(spark, odd_tables, tmp_path, monkeypatch):
     def stop(_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Holdout, "of_training_table", stop)
-        training.churn_study_from_files(spark, small_tables, str(tmp_path))
+        training.churn_study_from_files(spark, odd_tables, str(tmp_path))
 
     rows = training.churn_study_from_files(spark, str(tmp_path / "nowhere"), str(tmp_path)).collect()
-    files = brute_force.readable(brute_force.parsed_files(small_tables), is_csv=True, dataset="policyholders")
+    files = brute_force.readable(brute_force.parsed_files(odd_tables), is_csv=True, dataset="policyholders")
     assert sorted(row.model_name for row in rows) == ["boosted", "forest", "logistic", "network"]
     assert len({row.tp + row.fn for row in rows}) == 1
+    assert read_published(spark, f"{tmp_path}/rejected_sources").count() == 9
     for row in rows:
         assert_consistent(row, sum(len(records) - 1 for _, records in files))
 
@@ -140,11 +141,28 @@ def test_policy_models_beat_every_single_feature_on_held_out_rows(spark, medium_
     assert brute_force.pairwise_auc(labels, scores) > single
 
 
-def test_cross_validation_holds_out_every_policy_once(spark, medium_tables):
-    known = prepared_policies(medium_tables).dropna()
-    folds = sorted(policies.cross_validate_logistic(spark, medium_tables).collect())
+def test_odd_policies_are_all_scored_on_the_published_split(spark, odd_tables):
+    scores = policies.policy_network_scores(spark, odd_tables).collect()
+    split = policies.stratified_policy_split(spark, odd_tables)
+    assert_rows([row[:3] for row in scores], split.drop("class_train_rows"))
+    assert all(0 <= row.churn_probability <= 1 and row.prediction == (row.churn_probability >= 0.5) for row in scores)
+
+
+def checked_folds(spark, folder):
+    """The folds of a cross-validation in which every labelled policy was held out once."""
+    labels = prepared_policies(folder).query("churnlabel in (0, 1)").churnlabel
+    folds = sorted(policies.cross_validate_logistic(spark, folder).collect())
     assert [fold.fold for fold in folds] == [1, 2, 3, 4, 5]
-    assert {fold.n_train + fold.n_test for fold in folds} == {sum(fold.n_test for fold in folds)} == {len(known)}
-    assert [fold.n_test_positive for fold in folds] == [len(range(i, int(known.churnlabel.sum()), 5)) for i in range(5)]
+    assert {fold.n_train + fold.n_test for fold in folds} == {sum(fold.n_test for fold in folds)} == {len(labels)}
+    assert [fold.n_test_positive for fold in folds] == [len(range(i, int(labels.sum()), 5)) for i in range(5)]
+    return folds
+
+
+def test_cross_validation_finds_more_than_any_single_feature(spark, medium_tables):
+    known = prepared_policies(medium_tables).dropna()
     single = brute_force.best_single_feature_auc(known.churnlabel.to_numpy(int), features_of(known))
-    assert np.mean([fold.roc_auc for fold in folds]) > single
+    assert np.mean([fold.roc_auc for fold in checked_folds(spark, medium_tables)]) > single
+
+
+def test_cross_validation_finds_nothing_in_random_labels(spark, odd_tables):
+    assert np.mean([fold.roc_auc for fold in checked_folds(spark, odd_tables)]) < 0.7
