@@ -44,27 +44,28 @@ def lookup(
 ) -> DataFrame:
     """Left-join ``table`` to ``facts``, in which one key may hold any share of the rows.
 
-    Nulls match each other. A small table is broadcast. With a large one, the facts of busy keys are
-    spread over several tasks by a hash of ``spread_by`` (all columns by default), which should tell
-    the rows of one key apart. Both inputs may be read twice.
+    Nulls match each other. A small table is broadcast, and a large one goes through
+    ``salted_lookup``. Both inputs may be read twice.
     """
-    types = dict(facts.dtypes), dict(table.dtypes)
-    mismatched = [name for name in on if types[0][name] != types[1][name]]
-    if mismatched:
-        raise TypeError(f"Join columns differ in type: {mismatched}")
-
-    keys = list(on)
     if fits_broadcast(table):
-        table = F.broadcast(table)
-    else:
-        ways = _ways_to_spread(facts, on)
-        facts = facts.withColumn(_SALT, F.pmod(F.hash(*as_columns(spread_by or facts.columns)), ways))
-        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1))).hint("merge")
-        keys.append(_SALT)
-
-    aliases = {name: f"_key{i}" for i, name in enumerate(keys)}
-    matches = [as_column(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return facts.join(table.withColumnsRenamed(aliases), matches, "left").drop(_SALT, *aliases.values())
+        _require_same_types(facts, table, on)
+        return _left_join(facts, F.broadcast(table), on)
+    return salted_lookup(facts, table, on, spread_by)
+
+
+def salted_lookup(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str] | None = None
+) -> DataFrame:
+    """``lookup`` for a table that grows with the facts, and so is never broadcast.
+
+    The facts of busy keys are spread over several tasks by a hash of ``spread_by`` (all columns by
+    default), which should tell the rows of one key apart. The facts are read twice.
+    """
+    _require_same_types(facts, table, on)
+    ways = _ways_to_spread(facts, on)
+    facts = facts.withColumn(_SALT, F.pmod(F.hash(*as_columns(spread_by or facts.columns)), ways))
+    table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1))).hint("merge")
+    return _left_join(facts, table, [*on, _SALT]).drop(_SALT)
 
 
 def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -72,6 +73,19 @@ def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(broadcast_if_small(keys), keys.columns, "left_semi")
 
 
+def _require_same_types(facts: DataFrame, table: DataFrame, on: Sequence[str]) -> None:
+    types = dict(facts.dtypes), dict(table.dtypes)
+    mismatched = [name for name in on if types[0][name] != types[1][name]]
+    if mismatched:
+        raise TypeError(f"Join columns differ in type: {mismatched}")
+
+
+def _left_join(facts: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    aliases = {name: f"_key{i}" for i, name in enumerate(on)}
+    matches = [as_column(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    return facts.join(table.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())
+
+
 def _ways_to_spread(facts: DataFrame, on: Sequence[str]) -> Column:
     """For each key, the number of tasks that should share its facts.
 
