@@ -54,8 +54,9 @@ class Layout:
             "parquet.block.size": str(self.row_group_bytes),
             "parquet.page.size": str(self.page_bytes),
             "parquet.page.row.count.limit": str(self.page_rows),
+            # Documents differ a thousandfold in length, so sizes are checked every few rows.
             "parquet.page.size.row.check.min": "1",
-            "parquet.page.size.row.check.max": "64",
+            "parquet.page.size.row.check.max": "4",
         }
 
 
