@@ -83,11 +83,14 @@ def test_forty_even_shards(spark, medium_tables):
     assert max(totals.values()) < 1.01 * min(totals.values())
 
 
-def test_the_mixture_meets_the_domain_weights(spark, medium_tables, tmp_path):
+def test_the_mixture_follows_the_domain_weights_as_far_as_two_epochs_allow(spark, medium_tables, tmp_path):
     picks = queries.source_mixture(spark, medium_tables, str(tmp_path))
-    quotas = dict(read_published(spark, f"{tmp_path}/mixture_plan").groupBy("domain").sum("quota").collect())
-    shares = {domain: quota / sum(quotas.values()) for domain, quota in quotas.items()}
-    assert shares == pytest.approx({"bulk": 0.2, "core": 0.5, "general": 0.3}, abs=1e-4)
+    domains = read_published(spark, f"{tmp_path}/mixture_plan").groupBy("domain")
+    supplies, quotas = (dict(domains.sum(name).collect()) for name in ("supply", "quota"))
+    budget = sum(supplies.values())
+    bulk = min(budget / 5, 2 * supplies["bulk"])
+    rest = budget - bulk
+    assert quotas == pytest.approx({"bulk": bulk, "core": rest * 5 / 8, "general": rest * 3 / 8}, abs=1)
     assert all(n_tokens >= quotas[domain] for domain, n_tokens in picks.groupBy("domain").sum("n_tokens").collect())
 
 
