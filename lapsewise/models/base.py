@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.ml.feature import VectorAssembler
@@ -15,28 +17,31 @@ from lapsewise.functions.names import as_column
 from lapsewise.operators.metrics import predict
 from lapsewise.operators.profiling import class_counts
 from lapsewise.operators.weights import by_class
-from lapsewise.runtime import checkpoint, tasks_for
+from lapsewise.runtime import checkpoint
 
 PROBABILITY = "churn_probability"
 PREDICTION = "prediction"
 
-VECTOR, WEIGHT = "_features", "_weight"
+VECTOR, WEIGHT, _DRAW = "_features", "_weight", "_draw"
 
 # Trainers run hundreds of short passes, so a task needs enough rows to be worth scheduling.
-MIN_ROWS_PER_SHARD = 2_500
-MIN_ROWS_PER_LIGHT_TASK = 40_000
+MIN_ROWS_PER_SHARD = 1_000
+MIN_ROWS_PER_LIGHT_TASK = 16_000
 MAX_ROWS_PER_SHARD = 2_000_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Complete numeric features and a 0/1 label, checkpointed in evenly mixed shards."""
+    """Complete numeric features and a 0/1 label.
 
-    rows: DataFrame
+    Bootstrap samples and mini-batches follow the shards and the order within them. Both are derived from
+    the rows alone, so a seed gives one model however the input was stored and whatever the cluster's size.
+    """
+
+    unordered: DataFrame
     features: list[str]
     label: str
     class_rows: dict[int, int]
-    n_shards: int
 
     @classmethod
     def of(
@@ -47,40 +52,55 @@ class TrainingSet:
         key: Sequence[str],
         class_rows: Mapping[int, int] | None = None,
     ) -> TrainingSet:
-        """Shuffle the rows by a hash of their unique ``key``; ValueError unless classes 0 and 1 both occur.
+        """Give the rows an order by a hash of their unique ``key``; ValueError unless classes 0 and 1 both occur.
 
-        Bootstrap samples and mini-batches follow the row order, so fixing that order makes a seeded
-        fit repeat itself however the input was stored. Passing known ``class_rows`` saves counting them.
+        ``df`` may be read several times. Passing known ``class_rows`` saves counting them.
         """
         class_rows = {value: size for value, size in (class_rows or class_counts(df, label)).items() if size}
         if set(class_rows) != {0, 1}:
             raise ValueError(f"Training needs both classes, 0 and 1, and no other; found {list(class_rows)}.")
-        n_shards = tasks_for(df.sparkSession, sum(class_rows.values()), MIN_ROWS_PER_SHARD, MAX_ROWS_PER_SHARD)
-
         drawn = df.select(
             *(as_column(name).cast("double").alias(name) for name in features),
             as_column(label),
-            random_bits(key, DEFAULT_SEED, Purpose.SHUFFLE).alias("_draw"),
+            random_bits(key, DEFAULT_SEED, Purpose.SHUFFLE).alias(_DRAW),
         )
-        rows = checkpoint(drawn.repartition(n_shards, "_draw").sortWithinPartitions("_draw").drop("_draw"))
-        return cls(rows, list(features), label, class_rows, n_shards)
+        return cls(drawn, list(features), label, class_rows)
 
     @property
     def n_rows(self) -> int:
         """The number of training rows."""
         return sum(self.class_rows.values())
 
-    def weighted_vectors(self, class_weights: Mapping[int, float], light_passes: bool = False) -> DataFrame:
-        """The rows as MLlib wants them: feature vector, label and weight.
+    @property
+    def n_shards(self) -> int:
+        """The number of shards in ``rows``."""
+        return _count_shards(self.n_rows, MIN_ROWS_PER_SHARD)
 
-        For a solver whose many passes do little work per row, ``light_passes`` merges small shards.
-        """
-        rows = self.rows
-        if light_passes:
-            rows = rows.coalesce(tasks_for(rows.sparkSession, self.n_rows, MIN_ROWS_PER_LIGHT_TASK, MAX_ROWS_PER_SHARD))
+    @property
+    def n_light_tasks(self) -> int:
+        """The smaller number of tasks that suits a solver whose many passes do little work per row."""
+        return _count_shards(self.n_rows, MIN_ROWS_PER_LIGHT_TASK)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows in ``n_shards`` shards, stored on first use."""
+        return self.dealt(self.n_shards)
+
+    def dealt(self, n_shards: int) -> DataFrame:
+        """The rows checkpointed in evenly mixed shards, each in its fixed order."""
+        order = [_DRAW, *map(as_column, [*self.features, self.label])]
+        return checkpoint(self.unordered.repartition(n_shards, _DRAW).sortWithinPartitions(*order).drop(_DRAW))
+
+    def weighted_vectors(self, rows: DataFrame, class_weights: Mapping[int, float]) -> DataFrame:
+        """Some layout of the rows as MLlib wants them: feature vector, label and weight."""
         return with_vector(rows, self.features).withColumn(WEIGHT, by_class(self.label, class_weights))
 
 
+def _count_shards(n_rows: int, min_rows: int) -> int:
+    """Shards grow alike in number and in size, until they reach their largest size."""
+    return max(math.ceil(math.sqrt(n_rows / min_rows)), math.ceil(n_rows / MAX_ROWS_PER_SHARD), 2)
+
+
 class Classifier(ABC):
     """A fitted model."""
 

@@ -59,5 +59,7 @@ def train_logistic(training: TrainingSet, max_iterations: int = MAX_ITERATIONS)
         maxIter=max_iterations,
         tol=TOLERANCE,
     )
-    fitted = estimator.fit(training.weighted_vectors(balanced_weights(training.class_rows), light_passes=True))
+    # The minimum does not depend on the order of the rows, so they need no shuffle and no copy.
+    rows = training.unordered.coalesce(training.n_light_tasks)
+    fitted = estimator.fit(training.weighted_vectors(rows, balanced_weights(training.class_rows)))
     return LogisticModel(dict(zip(training.features, fitted.coefficients.toArray().tolist())), fitted.intercept)

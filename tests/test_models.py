@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
 from lapsewise.models import network
 from lapsewise.models.base import TrainingSet
@@ -75,6 +76,26 @@ def test_boosted_trees_learn_the_planted_features(spark, training):
     assert_learned_the_rule(spark, train_boosted_trees(training, rounds=5))
 
 
+@pytest.mark.slow
+def test_all_200_boosting_rounds_grow_a_tree(spark):
+    few_rows = TrainingSet.of(as_table(spark, *planted(1, 1_000)), FEATURES, "churn", ["id"])
+    trees = train_boosted_trees(few_rows).ensemble.trees
+    assert len(trees) == 200
+    assert all(1 <= tree.depth <= 6 for tree in trees)
+
+
+def test_a_seed_gives_one_model_on_any_cluster(spark, monkeypatch, settings):
+    def scores(n_cores: int) -> list[list[float]]:
+        table = as_table(spark, *planted(1, 6_000)).repartition(n_cores)
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        settings("spark.sql.shuffle.partitions", str(n_cores))
+        rows = TrainingSet.of(table, FEATURES, "churn", ["id"])
+        models = train_forest(rows, n_trees=5), train_boosted_trees(rows, rounds=2), train_neural_net(rows, epochs=1)
+        return [column(model.score(table.where("id < 300").coalesce(1)), "churn_probability") for model in models]
+
+    assert np.array(scores(2)) == pytest.approx(np.array(scores(16)), abs=1e-12)
+
+
 def test_equal_importances_rank_by_name(spark):
     expected = [("c", 0.5, 1, 1.0, 1 / 3), ("a", 0.25, 2, 0.5, 1 / 3), ("b", 0.25, 3, 0.5, 1 / 3)]
     assert_rows(rank_importances(spark, {"b": 0.25, "c": 0.5, "a": 0.25}), expected)
