@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from lapsewise.operators.guards import RISK_SIGNALS
 from lapsewise.operators.ordering import POSITION
 from lapsewise.operators.profiling import preview, profile_table
 from lapsewise.operators.quantiles import grouped_quantile
-from lapsewise.runtime import concurrently
-from lapsewise.sources.datasets import RECORD_DATASETS, RECORD_KEY, Dataset, read_delivery
+from lapsewise.sources.datasets import RECORD_DATASETS, RECORD_KEY, Delivery, read_deliveries
+from lapsewise.sources.decoding import report_rejected
 from lapsewise.sources.register import open_register
 from lapsewise.sources.tables import ROW_NO, read_table, read_tables
 from lapsewise.sources.versions import deliver
@@ -28,16 +28,11 @@ def table_sources(spark: SparkSession, source: str) -> Sources:
     return Sources(*read_tables(spark, source, "policyholders", "medical_records", "plan_quotes"), key=[ROW_NO])
 
 
-def delivered_sources(spark: SparkSession, source: str) -> tuple[Sources, DataFrame]:
-    """The three sources from delivered files, in order of delivery, and the files that were set aside."""
-    register = open_register(spark, source)
-
-    def read(dataset: Dataset) -> tuple[DataFrame, DataFrame]:
-        delivery = read_delivery(register, dataset, reused=True)
-        return delivery.records(), delivery.rejected()
-
-    records, rejected = zip(*concurrently(spark, [partial(read, dataset) for dataset in RECORD_DATASETS]))
-    return Sources(*records, key=RECORD_KEY), reduce(DataFrame.unionByName, rejected)
+def delivered_sources(register: DataFrame, output: str | None) -> Sources:
+    """The three sources from delivered files, in order of delivery. Files that are set aside are reported."""
+    deliveries = read_deliveries(register, RECORD_DATASETS)
+    report_rejected(reduce(DataFrame.unionByName, map(Delivery.rejected, deliveries)), output, "rejected_sources")
+    return Sources(*map(Delivery.records, deliveries), key=RECORD_KEY)
 
 
 def churn_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -47,9 +42,8 @@ def churn_features(spark: SparkSession, source: str, output: str | None = None)
 
 def churn_features_from_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build the feature table straight from delivered CSV files and workbooks."""
-    sources, rejected = delivered_sources(spark, source)
-    features = holders.feature_table(sources).drop(POSITION)
-    return deliver(output, "delivered_features", features, rejected_sources=lambda: rejected)
+    sources = delivered_sources(open_register(spark, source), output)
+    return deliver(output, "delivered_features", holders.feature_table(sources).drop(POSITION))
 
 
 def feature_table_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -64,7 +64,7 @@ def describe_headers(register: DataFrame) -> DataFrame:
 
 def describe_columns(register: DataFrame) -> DataFrame:
     """One row per header field of every readable CSV file, with its gaps and the type its values suggest."""
-    blocks = decode_tables(register.where(is_csv()), expected=F.lit(True))
+    blocks = decode_tables(register.where(is_csv()), expected=F.lit(True)).repartition("file_id", "block_no")
     records = blocks.select("file_id", "header", F.explode_outer("rows").alias("fields"))
     cells = records.select("file_id", "fields", F.posexplode("header").alias("place", "header")).select(
         "file_id",
@@ -108,10 +108,11 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
         ).collect()
     except (Py4JJavaError, PySparkException) as error:
         raise RuntimeError(f"The CSV file at {path} cannot be read.") from error
-    return values.withColumns({name: _convert(as_column(name), kind, longest) for name, kind, longest in types})
+    return values.withColumns({name: convert(as_column(name), kind, longest) for name, kind, longest in types})
 
 
-def _convert(value: Column, kind: str, longest: int | None) -> Column:
+def convert(value: Column, kind: str, longest: int | None) -> Column:
+    """Text as the type that ``inferred_type`` named. The ``longest`` value decides how wide an integer is."""
     if kind == "integer" and longest <= 38:
         return strip(value).cast("long" if longest <= 18 else "decimal(38, 0)")
     if kind in ("integer", "double"):

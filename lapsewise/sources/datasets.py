@@ -10,19 +10,17 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import to_number
 from lapsewise.functions.text import strict_name
-from lapsewise.operators.columns import infer_numeric, wins_numeric_vote
+from lapsewise.operators.columns import wins_numeric_vote
 from lapsewise.operators.joins import lookup
 from lapsewise.runtime import checkpoint
 from lapsewise.sources.csv_files import field_value
-from lapsewise.sources.decoding import decode_tables, rejected_files
+from lapsewise.sources.decoding import decode_tables, rejected_files, spread_out, with_records
 from lapsewise.sources.register import FILE_COLUMNS, is_csv
 
 RECORD_KEY = ("file_id", "record_no")
 HANDBOOK = "handbook"
 LABELLED = "labelled"
 
-MAX_COLUMNS = 1_000
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -91,12 +89,8 @@ class Delivery:
         # Headers are matched once per block, not once per record.
         places = F.array(*(F.array_position("names", column) - 1 for column in columns)).cast("array<int>")
         matched = self.blocks.withColumn("names", F.transform("header", strict_name)).withColumn("places", places)
-        rows = matched.select("file_id", "rows_before", "places", F.posexplode("rows").alias("place", "fields"))
-        return rows.select(
-            "file_id",
-            (F.col("rows_before") + F.col("place") + 1).alias("record_no"),
-            *(F.get("fields", F.get("places", i)).alias(column) for i, column in enumerate(columns)),
-        )
+        values = (F.get("fields", F.get("places", i)).alias(column) for i, column in enumerate(columns))
+        return with_records(matched).select(*RECORD_KEY, *values)
 
     def records(self) -> DataFrame:
         """``fields`` with the dataset's numbers parsed, and gaps as null by the rules of its format."""
@@ -129,39 +123,11 @@ def files_of(register: DataFrame, *datasets: str) -> DataFrame:
 
 
 def read_deliveries(register: DataFrame, datasets: Sequence[Dataset]) -> list[Delivery]:
-    """Decode the files of several datasets once, in one pass over the register.
-
-    The blocks are dealt out evenly, so that one large file does not weigh on one task afterwards.
-    """
-    blocks = checkpoint(_decode(register, datasets).repartition("file_id", "block_no"))
-    return [Delivery(dataset, files_of(blocks, dataset.name)) for dataset in datasets]
-
-
-def read_delivery(register: DataFrame, dataset: Dataset, reused: bool = False) -> Delivery:
-    """Decode one dataset's files. Unless they will be ``reused``, CSV files stream through unstored."""
-    if reused or not dataset.in_csv:
-        return read_deliveries(register, [dataset])[0]
-    return Delivery(dataset, _decode(register, [dataset]))
-
-
-def read_first_sheets(register: DataFrame, name: str) -> DataFrame:
-    """Read the first sheets of a dataset whose columns are not known in advance.
-
-    The table gets every strict name that occurs in a header, in the order of its leftmost place.
-    Columns that are mostly numbers over all workbooks together become doubles.
-    """
-    blocks = read_delivery(register, Dataset(name, in_csv=False)).blocks
-    headers = blocks.select(F.posexplode(F.transform("header", strict_name)).alias("place", "name"))
-    names = headers.where(~F.col("name").isin("", *RECORD_KEY)).groupBy("name").agg(F.min("place").alias("place"))
-    columns = tuple(row.name for row in names.orderBy("place", "name").limit(MAX_COLUMNS + 1).collect())
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"The workbooks of {name} have over {MAX_COLUMNS} different column names.")
-    return infer_numeric(Delivery(Dataset(name, in_csv=False, texts=columns), blocks).fields())
-
-
-def _decode(register: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """Decode the files of several datasets, and no others, in one pass over the register."""
     in_csv = F.col("dataset").isin([dataset.name for dataset in datasets if dataset.in_csv])
-    return decode_tables(files_of(register, *(dataset.name for dataset in datasets)), expected=is_csv() == in_csv)
+    files = files_of(register, *(dataset.name for dataset in datasets))
+    blocks = spread_out(decode_tables(files, expected=is_csv() == in_csv))
+    return [Delivery(dataset, files_of(blocks, dataset.name)) for dataset in datasets]
 
 
 def _apply_numeric_votes(records: DataFrame, columns: tuple[str, ...]) -> DataFrame:

@@ -8,8 +8,9 @@ start, so a large file never becomes one large row and needs no window to number
 from __future__ import annotations
 
 import itertools
+import logging
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 import pyarrow as pa
@@ -18,16 +19,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lapsewise.runtime import fill_cores
-from lapsewise.sources.formats import UnreadableFile, Workbook, csv_rows
-from lapsewise.sources.register import FILE_COLUMNS, is_csv
+from lapsewise.runtime import checkpoint, fill_cores, workspace
+from lapsewise.sources.folders import Folder
+from lapsewise.sources.formats import Content, UnreadableFile, Workbook, csv_rows, csv_shape
+from lapsewise.sources.register import file_columns, is_csv
+from lapsewise.sources.versions import publish
+
+log = logging.getLogger(__name__)
 
 OK, MISSING, UNREADABLE, WRONG_FORMAT, NO_SHEETS = "ok", "missing", "unreadable", "wrong_format", "no_sheets"
+NO_SHEETS_REASON = "the workbook has no sheets"
 
 ROWS_PER_BLOCK = 1_000
 ROWS_PER_BATCH = 10_000
+REJECTED_FILES_LOGGED = 20
 
-_FILE_FIELDS = "file_id bigint, dataset string, file_path string, block_no int, status string, reason string"
+_BLOCK_FIELDS = "block_no int, status string, reason string"
 _TABLE_FIELDS = "header array<string>, rows_before bigint, rows array<array<string>>"
 _CELL_FIELDS = (
     "sheet string, rows_before bigint,"
@@ -36,15 +43,17 @@ _CELL_FIELDS = (
 _SHAPE_FIELDS = "header array<string>, n_rows bigint, sheets array<struct<sheet string, n_rows bigint>>"
 
 Block = dict[str, Any]
-Decoder = Callable[[bytes, bool], Iterator[Block]]
+Decoder = Callable[[Content, bool], Iterator[Block]]
 
 
-def decode_tables(files: DataFrame, expected: Column) -> DataFrame:
+def decode_tables(files: DataFrame, expected: Column, unnamed_columns: bool = False) -> DataFrame:
     """CSV files and first sheets as blocks of ``rows`` of text, each with the file's ``header``.
 
+    ``unnamed_columns`` keeps the columns of a sheet that lie in a gap of its header.
+
     Here and below, files for which ``expected`` is false are set aside as being in the wrong format.
     """
-    return _decode(files, expected, _table_blocks, _TABLE_FIELDS)
+    return _decode(files, expected, partial(_table_blocks, unnamed_columns=unnamed_columns), _TABLE_FIELDS)
 
 
 def decode_cells(files: DataFrame) -> DataFrame:
@@ -57,24 +66,58 @@ def decode_shapes(files: DataFrame, expected: Column) -> DataFrame:
     return _decode(files, expected, _shape, _SHAPE_FIELDS)
 
 
+def spread_out(blocks: DataFrame) -> DataFrame:
+    """Decode once, and deal the blocks out evenly, so that one large file does not weigh on one task afterwards."""
+    return checkpoint(blocks.repartition("file_id", "block_no"))
+
+
+def with_records(blocks: DataFrame) -> DataFrame:
+    """One row per record of a table's blocks, with its ``fields`` and its ``record_no`` from 1."""
+    rows = blocks.select("*", F.posexplode("rows").alias("row_place", "fields"))
+    return rows.withColumn("record_no", F.col("rows_before") + F.col("row_place") + 1).drop("rows", "row_place")
+
+
 def rejected_files(blocks: DataFrame) -> DataFrame:
     """The files that were set aside, with path, status and reason."""
-    return blocks.where(F.col("status") != OK).select(*FILE_COLUMNS, "status", "reason")
+    return blocks.where(F.col("status") != OK).select(*file_columns(blocks), "status", "reason")
 
 
-def _decode(files: DataFrame, expected: Column, decoder: Decoder, fields: str) -> DataFrame:
-    schema = StructType.fromDDL(f"{_FILE_FIELDS}, {fields}")
-    work = files.select(*FILE_COLUMNS, "file_bytes", is_csv().alias("is_csv"), expected.alias("expected"))
-    return fill_cores(work, "file_id").mapInArrow(partial(_decode_batches, decoder, to_arrow_schema(schema)), schema)
+def report_rejected(rejected: DataFrame, output: str | None, name: str) -> None:
+    """Publish the list of files that were set aside under ``name``, and log it if it is short.
+
+    Without ``output``, a list too long for the log goes to the shared folder.
+    """
+    some = rejected.orderBy("file_id").limit(REJECTED_FILES_LOGGED + 1).collect()
+    is_long = len(some) > REJECTED_FILES_LOGGED
+    location = f"{workspace(rejected.sparkSession, output)}/{name}"
+    if is_long or output is not None:
+        publish(rejected, location)
+    if is_long:
+        log.warning("Over %d files were set aside; they are listed in %s", REJECTED_FILES_LOGGED, location)
+    else:
+        for file in some:
+            log.warning("Set aside %s: %s", file.file_path, file.reason)
 
 
-def _decode_batches(decoder: Decoder, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending, weight = [], 0
+def _decode(files: DataFrame, expected: Column, decoder: Decoder, fields: str) -> DataFrame:
+    identity = files.select(*file_columns(files)).schema
+    schema = StructType([*identity, *StructType.fromDDL(f"{_BLOCK_FIELDS}, {fields}")])
+    contents = [name for name in ("file_bytes", "folder") if name in files.columns]
+    work = files.select(*identity.names, *contents, is_csv().alias("is_csv"), expected.alias("expected"))
+    decode = partial(_decode_batches, decoder, identity.names, to_arrow_schema(schema))
+    return fill_cores(work, "file_id").mapInArrow(decode, schema)
+
+
+def _decode_batches(
+    decoder: Decoder, identity: list[str], schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    pending, weight, folders = [], 0, cache(Folder)
     for batch in batches:
         for file in batch.to_pylist():
-            identity = {name: file[name] for name in FILE_COLUMNS}
-            for block_no, block in enumerate(_file_blocks(decoder, file)):
-                pending.append({**identity, "block_no": block_no, "status": OK, **block})
+            data = folders(file["folder"]).content(file["file_path"]) if file.get("folder") else file["file_bytes"]
+            shared = {name: file[name] for name in identity}
+            for block_no, block in enumerate(_file_blocks(decoder, data, file["is_csv"], file["expected"])):
+                pending.append({**shared, "block_no": block_no, "status": OK, **block})
                 weight += 1 + len(block.get("rows", ()))
                 if weight >= ROWS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(pending, schema)
@@ -83,29 +126,29 @@ def _decode_batches(decoder: Decoder, schema: pa.Schema, batches: Iterable[pa.Re
         yield pa.RecordBatch.from_pylist(pending, schema)
 
 
-def _file_blocks(decoder: Decoder, file: dict[str, Any]) -> Iterator[Block]:
-    if file["file_bytes"] is None:
+def _file_blocks(decoder: Decoder, data: Content | None, as_csv: bool, expected: bool) -> Iterator[Block]:
+    if data is None:
         yield {"status": MISSING, "reason": "it is registered but was not delivered"}
-    elif not file["expected"]:
-        yield {"status": WRONG_FORMAT, "reason": f"a {'workbook' if file['is_csv'] else 'CSV file'} was expected"}
+    elif not expected:
+        yield {"status": WRONG_FORMAT, "reason": f"a {'workbook' if as_csv else 'CSV file'} was expected"}
     else:
         try:
-            yield from decoder(file["file_bytes"], file["is_csv"])
+            yield from decoder(data, as_csv)
         except UnreadableFile as damage:
             yield {"status": UNREADABLE, "reason": str(damage)}
 
 
-def _table_blocks(data: bytes, as_csv: bool) -> Iterator[Block]:
+def _table_blocks(data: Content, as_csv: bool, unnamed_columns: bool) -> Iterator[Block]:
     if as_csv:
         rows = csv_rows(data)
     elif (workbook := Workbook(data)).sheets:
-        rows = workbook.table(workbook.sheets[0])
+        rows = workbook.table(workbook.sheets[0], unnamed_columns)
     else:
-        return iter([{"status": NO_SHEETS, "reason": "the workbook has no sheets"}])
+        return iter([{"status": NO_SHEETS, "reason": NO_SHEETS_REASON}])
     return _in_blocks(rows, header=next(rows, []))
 
 
-def _cell_blocks(data: bytes, _as_csv: bool) -> Iterator[Block]:
+def _cell_blocks(data: Content, _as_csv: bool) -> Iterator[Block]:
     workbook = Workbook(data)
     if not workbook.sheets:
         yield {}
@@ -113,12 +156,12 @@ def _cell_blocks(data: bytes, _as_csv: bool) -> Iterator[Block]:
         yield from _in_blocks(workbook.rows(sheet), sheet=sheet)
 
 
-def _shape(data: bytes, as_csv: bool) -> Iterator[Block]:
+def _shape(data: Content, as_csv: bool) -> Iterator[Block]:
     if as_csv:
-        rows = csv_rows(data)
-        yield {"header": next(rows), "n_rows": sum(1 for _ in rows)}
+        header, n_rows = csv_shape(data)
+        yield {"header": header, "n_rows": n_rows}
     else:
-        workbook = Workbook(data)
+        workbook = Workbook(data, counting=True)
         yield {"sheets": [(sheet, workbook.count_rows(sheet)) for sheet in workbook.sheets]}
 
 

@@ -1,7 +1,7 @@
 """Splitting one file's bytes into rows of text, on an executor. What the text means is left to Spark.
 
 A damaged file must yield no rows at all, so each reader checks the whole file first and then streams
-it. Beside the file's bytes and a workbook's shared strings, it holds one row at a time.
+it. Beside a workbook's shared strings, it holds one row at a time.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ import re
 import string
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from lzma import LZMAError
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -25,6 +25,10 @@ SHEET_PREFIX = "xl/worksheets/sheet"
 SHARED_STRINGS = "xl/sharedStrings.xml"
 NAMESPACE = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _ROW, _CELL, _VALUE, _INLINE, _TEXT, _ENTRY = (NAMESPACE + tag for tag in ("row", "c", "v", "is", "t", "si"))
+SHEET_COLUMNS = 16_384
+
+# A file's bytes, or a function that opens it.
+Content = bytes | Callable[[], BinaryIO]
 
 _MAX_INT = 2**31 - 1
 _STRING_INDEX = re.compile(r"\s*\+?[0-9]{1,18}\s*")
@@ -45,41 +49,54 @@ class Cell(NamedTuple):
     cell_value: str
 
 
-def csv_rows(data: bytes) -> Iterator[list[str]]:
-    """The header and then the records of a UTF-8 CSV file, without empty lines."""
-    width, fields = None, []
+def csv_shape(data: Content) -> tuple[list[str], int]:
+    """Check a UTF-8 CSV file, and return its header and the number of its records."""
+    header, fields, n_lines = [], [], 0
     try:
         for fields in _csv_reader(data):
-            width = width or len(fields)
-            if len(fields) > width:
-                raise UnreadableFile(f"a record has {len(fields)} fields, but the header has {width}")
+            header, n_lines = header or fields, n_lines + bool(fields)
+            if len(fields) > len(header):
+                raise UnreadableFile(f"a record has {len(fields)} fields, but the header has {len(header)}")
     except UnicodeDecodeError as error:
         raise UnreadableFile("the text is not valid UTF-8") from error
     if fields:
         raise UnreadableFile("a quoted field is never closed")
-    if not width:
+    if not header:
         raise UnreadableFile("there is no header")
+    return header, n_lines - 1
+
+
+def csv_rows(data: Content) -> Iterator[list[str]]:
+    """The header and then the records of a UTF-8 CSV file, without empty lines."""
+    csv_shape(data)
     return filter(None, _csv_reader(data))
 
 
-def _csv_reader(data: bytes) -> Iterator[list[str]]:
+def _csv_reader(data: Content) -> Iterator[list[str]]:
     """The reader ends on an extra empty line, which only an unclosed quote can swallow."""
     csv.field_size_limit(_MAX_INT)
-    lines = io.TextIOWrapper(io.BytesIO(data), encoding="utf-8-sig", newline="")
+    lines = io.TextIOWrapper(_open(data), encoding="utf-8-sig", newline="")
     return csv.reader(itertools.chain(lines, ["\n"]))
 
 
+def _open(data: Content) -> BinaryIO:
+    return io.BytesIO(data) if isinstance(data, bytes) else data()
+
+
 class Workbook:
     """An XLSX archive whose sheets and shared strings are all well-formed."""
 
-    def __init__(self, data: bytes):
+    def __init__(self, data: Content, counting: bool = False):
+        """``counting`` checks the sheets by counting their rows, which is slower but may spare a second pass."""
+        self._row_counts: dict[str, int] = {}
         self._column_index = cache(column_index)
         try:
-            self._archive = ZipFile(io.BytesIO(data))
+            self._archive = ZipFile(_open(data))
             members = set(self._archive.namelist())
             self.sheets = sorted(member for member in members if member.startswith(SHEET_PREFIX))
+            check = self.count_rows if counting else self._check
             for sheet in self.sheets:
-                self._check(sheet)
+                check(sheet)
             entries = self._elements(SHARED_STRINGS, _ENTRY) if SHARED_STRINGS in members else ()
             self._strings = ["".join(run.text or "" for run in entry.iter(_TEXT)) for entry in entries]
         except ElementTree.ParseError as error:
@@ -89,19 +106,26 @@ class Workbook:
 
     def count_rows(self, sheet: str) -> int:
         """The number of the sheet's rows, with or without cells."""
-        return sum(1 for _ in self._elements(sheet, _ROW))
+        if sheet not in self._row_counts:
+            self._row_counts[sheet] = sum(1 for _ in self._elements(sheet, _ROW))
+        return self._row_counts[sheet]
 
     def rows(self, sheet: str) -> Iterator[list[Cell]]:
         """The sheet's rows as they are stored, with or without cells."""
         for row in self._elements(sheet, _ROW):
             yield [self._cell(cell) for cell in row.findall(_CELL)]
 
-    def table(self, sheet: str) -> Iterator[list[str]]:
-        """The rows that have cells, each laid out under the cells of the first, with gaps as empty text."""
+    def table(self, sheet: str, unnamed_columns: bool = False) -> Iterator[list[str]]:
+        """The rows that have cells, each laid out under the cells of the first, with gaps as empty text.
+
+        With ``unnamed_columns``, the gaps in the first row count as columns too.
+        """
         columns = None
         for row in filter(None, self.rows(sheet)):
             values = {cell.column_index: cell.cell_value for cell in row}
-            columns = columns or sorted(values)
+            columns = columns or (range(max(values) + 1) if unnamed_columns else sorted(values))
+            if len(columns) > SHEET_COLUMNS:
+                raise UnreadableFile("its header reaches beyond the last column that a sheet can have")
             yield [values.get(column, "") for column in columns]
 
     def _check(self, member: str) -> None:

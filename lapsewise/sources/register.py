@@ -1,24 +1,27 @@
 """The register of delivered files.
 
-A register has one row per file, with ``file_id`` (unique, in order of delivery), ``dataset``,
-``file_path`` and ``file_bytes``, which is null for a file that is registered but missing. All file
-jobs start from one, wherever the bytes are kept.
+A register has one row per file, with ``file_id`` (unique, in order of delivery), ``dataset`` and
+``file_path``. A table also holds the ``file_bytes``, null for a file that is registered but missing. For
+plain files it names their ``folder`` instead, and only the task that decodes a file opens it, so a job
+reads no file that it has filtered out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from urllib.parse import unquote
+from functools import cache, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise import filesystem
-from lapsewise.operators.joins import lookup
-from lapsewise.runtime import local_table
+from lapsewise.operators.ordering import POSITION, number_rows
+from lapsewise.runtime import local_table, tasks_for
+from lapsewise.sources.folders import MAX_PATHS_PER_TASK, Folder, list_files
 from lapsewise.sources.tables import has_table, read_table
 
-REGISTER_TABLE = "source_files"
+REGISTER_TABLE, PARTNER_TABLE = "source_files", "partner_files"
 REGISTER_LIST = "register.csv"
 
 FILE_COLUMNS = ("file_id", "dataset", "file_path")
@@ -30,6 +33,11 @@ def is_csv() -> Column:
     return F.col("file_path").rlike(r"(?i)\.csv\z")
 
 
+def file_columns(files: DataFrame) -> list[str]:
+    """``FILE_COLUMNS``, after ``table_name`` if the files come from several registers."""
+    return [name for name in ("table_name", *FILE_COLUMNS) if name in files.columns]
+
+
 def open_register(spark: SparkSession, source: str) -> DataFrame:
     """The register of the folder ``source``, from the first of these that it holds.
 
@@ -46,46 +54,61 @@ def open_register(spark: SparkSession, source: str) -> DataFrame:
     return register_folder(spark, source)
 
 
+def open_registers(spark: SparkSession, source: str) -> DataFrame:
+    """The insurer's own files and the partners' uploads together, told apart by ``table_name``.
+
+    ``source_files`` and ``partner_files`` are each a table or a subfolder of ``source``. With neither,
+    ``source`` itself holds the insurer's own.
+    """
+    registers = {}
+    for name in (REGISTER_TABLE, PARTNER_TABLE):
+        if has_table(spark, source, name):
+            registers[name] = read_table(spark, source, name)
+        elif filesystem.exists(spark, f"{source}/{name}"):
+            registers[name] = open_register(spark, f"{source}/{name}")
+    registers = registers or {REGISTER_TABLE: open_register(spark, source)}
+    named = (register.withColumn("table_name", F.lit(name)) for name, register in registers.items())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+
+
 def register_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Register every file below ``folder/<dataset>/``, numbered from 1 in text order of its path."""
-    contents, paths = _scan(spark, folder)
-    in_datasets = [path for path in paths if "/" in path]
-    entries = [(i, path.partition("/")[0], path) for i, path in enumerate(in_datasets, start=1)]
-    return _attach_bytes(local_table(spark, entries, ENTRY_SCHEMA), contents, paths)
+    """Register every file below ``folder/<dataset>/``, whatever its name, numbered from 1 in text order of path."""
+    paths = list_files(spark, _located(spark, folder)).where(F.col("file_path").contains("/"))
+    numbered = number_rows(paths, ["file_path"])
+    described = {"file_id": F.col(POSITION) + 1, "dataset": F.substring_index("file_path", "/", 1)}
+    return register_entries(numbered.rows.withColumns(described), folder, numbered.count)
 
 
 def register_paths(spark: SparkSession, paths: Mapping[str, str], folder: str) -> DataFrame:
     """Register one file per dataset name, each given by its path relative to ``folder``."""
     entries = [(i, dataset, path) for i, (dataset, path) in enumerate(paths.items(), start=1)]
-    return register_entries(local_table(spark, entries, ENTRY_SCHEMA), folder)
+    return register_entries(local_table(spark, entries, ENTRY_SCHEMA), folder, len(entries))
+
+
+def register_entries(entries: DataFrame, folder: str, n_files: int | None = None) -> DataFrame:
+    """Register a table of ``FILE_COLUMNS`` whose paths are relative to ``folder``, dealt out for decoding."""
+    spark = entries.sparkSession
+    located = entries.select(*FILE_COLUMNS, F.lit(_located(spark, folder)).alias("folder"))
+    return located.repartition(tasks_for(spark, n_files or entries.count(), 1, MAX_PATHS_PER_TASK), "file_id")
+
+
+def fingerprint(register: DataFrame) -> str:
+    """A short text that changes when a file is added, removed, renumbered or altered.
+
+    Plain files are not read for this: their size and time of last change stand for their content.
+    """
 
+    @F.arrow_udf("string")
+    def stamps(folders: pa.Array, paths: pa.Array) -> pa.Array:
+        opened, files = cache(Folder), zip(folders.to_pylist(), paths.to_pylist())
+        return pa.array([opened(folder).stamp(path) for folder, path in files], pa.string())
 
-def register_entries(entries: DataFrame, folder: str) -> DataFrame:
-    """Add the bytes to a table of ``FILE_COLUMNS`` whose paths are relative to ``folder``."""
-    return _attach_bytes(entries.select(*FILE_COLUMNS), *_scan(entries.sparkSession, folder))
+    content = stamps("folder", "file_path") if "folder" in register.columns else F.col("file_bytes")
+    combined = register.agg(F.bit_xor(F.xxhash64(*FILE_COLUMNS, content))).collect()[0][0]
+    return f"{(combined or 0) % 2**64:016x}"
 
 
-def _scan(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
-    """The contents of a folder's files by relative path, and those paths from Spark's own listing."""
+def _located(spark: SparkSession, folder: str) -> str:
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"There is no folder of deliveries at {folder}")
-    root = filesystem.qualified(spark, folder).rstrip("/") + "/"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(filesystem.escape_glob(root))
-    contents = files.select(
-        F.substr("path", F.lit(len(root) + 1)).alias("file_path"), F.col("content").alias("file_bytes")
-    )
-    depth = len(_segments(root))
-    return contents, sorted("/".join(_segments(unquote(uri))[depth:]) for uri in files.inputFiles())
-
-
-def _segments(path: str) -> list[str]:
-    return [segment for segment in path.split("/") if segment]
-
-
-def _attach_bytes(entries: DataFrame, contents: DataFrame, paths: list[str]) -> DataFrame:
-    """The entries travel to the bytes, so that the bytes are not shuffled."""
-    found = lookup(contents, entries, ["file_path"], spread_by=["file_path"]).where(F.col("file_id").isNotNull())
-    # Spark's scan gives no row for a file of length 0, so only the listing tells empty from missing.
-    empty = local_table(entries.sparkSession, ((path, b"") for path in paths), "file_path string, file_bytes binary")
-    not_found = entries.join(contents.select("file_path"), "file_path", "left_anti").join(empty, "file_path", "left")
-    return found.unionByName(not_found).select(*FILE_COLUMNS, "file_bytes")
+    return filesystem.qualified(spark, folder)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import matches_stripped
 from lapsewise.functions.text import strip
-from lapsewise.runtime import checkpoint
-from lapsewise.sources.decoding import decode_cells, decode_shapes, rejected_files
+from lapsewise.sources.decoding import decode_cells, decode_shapes, rejected_files, spread_out
 from lapsewise.sources.register import is_csv
 
 CELL_KEY = ("file_id", "sheet", "row_index", "cell_index")
@@ -55,10 +54,9 @@ class Workbooks:
         return rejected_files(self.blocks)
 
 
-def read_workbooks(files: DataFrame, reused: bool = False) -> Workbooks:
-    """Decode a register's workbooks; only once, however often they are read, if ``reused`` is set."""
-    blocks = decode_cells(files)
-    return Workbooks(checkpoint(blocks) if reused else blocks)
+def read_workbooks(files: DataFrame) -> Workbooks:
+    """Decode a register's workbooks once, however often they are read afterwards."""
+    return Workbooks(spread_out(decode_cells(files)))
 
 
 def sheet_row_counts(register: DataFrame) -> DataFrame:
