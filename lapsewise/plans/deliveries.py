@@ -9,10 +9,12 @@ from lapsewise.operators.profiling import attach_summary, numeric_summary
 from lapsewise.runtime import checkpoint, local_table
 from lapsewise.sources import datasets
 from lapsewise.sources.csv_files import describe_columns, describe_headers
-from lapsewise.sources.datasets import Dataset, files_of, read_delivery
-from lapsewise.sources.decoding import decode_shapes, decode_tables, rejected_files
+from lapsewise.sources.datasets import Dataset, files_of, read_deliveries
+from lapsewise.sources.decoding import NO_SHEETS, NO_SHEETS_REASON, decode_shapes, rejected_files, report_rejected
+from lapsewise.sources.extracts import decode_extracts
 from lapsewise.sources.inspection import dataset_inventory, gate_training_files
-from lapsewise.sources.register import is_csv, open_register
+from lapsewise.sources.loose_tables import CELL_KEY, LooseTables
+from lapsewise.sources.register import REGISTER_TABLE, is_csv, open_register, open_registers
 from lapsewise.sources.tables import ROW_NO, read_table
 from lapsewise.sources.versions import deliver
 from lapsewise.sources.workbooks import Workbooks, read_workbooks, sheet_row_counts
@@ -24,9 +26,13 @@ def source_inventory(spark: SparkSession, source: str, output: str | None = None
 
 
 def rejected_deliveries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """List every file that is missing, unreadable or not in its dataset's format, so that it can be asked for again."""
+    """List every file that its dataset's reader sets aside, with the reason, so that it can be asked for again."""
     in_format = F.coalesce(is_csv() == datasets.wants_csv(), F.lit(True))
     shapes = decode_shapes(open_register(spark, source), expected=in_format)
+    # A handbook without sheets merely has no figures, but a plan workbook needs its first one.
+    lacks_sheet = (F.col("dataset") == datasets.PLANS.name) & (F.array_size("sheets") == 0)
+    fault = {"status": NO_SHEETS, "reason": NO_SHEETS_REASON}
+    shapes = shapes.withColumns({name: F.when(lacks_sheet, text).otherwise(F.col(name)) for name, text in fault.items()})
     return deliver(output, "rejected_deliveries", rejected_files(shapes))
 
 
@@ -45,6 +51,46 @@ def read_plan_workbooks(spark: SparkSession, source: str, output: str | None = N
     return _read_records(spark, source, output, datasets.PLANS)
 
 
+def read_any_csv(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    file_id: int | None = None,
+    table_name: str = REGISTER_TABLE,
+) -> DataFrame:
+    """Read all CSV files, own and partners', whatever their columns, into one row per typed cell.
+
+    With ``file_id``, return that one file of ``table_name`` as a table with its own columns and types.
+    """
+    tables = LooseTables.of_csv_files(_chosen_files(spark, source, file_id, table_name))
+    report_rejected(tables.rejected(), output, "rejected_csv_files")
+    if file_id is not None:
+        return deliver(output, f"{table_name}_{file_id}", tables.table(file_id, table_name))
+    return deliver(output, "csv_cells", tables.cells())
+
+
+def read_any_workbook(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    file_id: int | None = None,
+    table_name: str = REGISTER_TABLE,
+) -> DataFrame:
+    """Read the first sheet of all workbooks, own and partners', typing each column by its own workbook's vote.
+
+    With ``file_id``, return that one workbook of ``table_name`` as a table with its own columns and types.
+    """
+    tables = LooseTables.of_workbooks(_chosen_files(spark, source, file_id, table_name))
+    report_rejected(tables.rejected(), output, "rejected_first_sheets")
+    if file_id is not None:
+        return deliver(output, f"{table_name}_{file_id}", tables.table(file_id, table_name))
+    is_numeric = (F.col("column_type") == "double").alias("is_numeric")
+    cells = tables.cells().select(*CELL_KEY, "column_name", is_numeric, "number_value", "text_value")
+    return deliver(output, "first_sheet_cells", cells)
+
+
 def infer_csv_schemas(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Infer each CSV file's column types and count its gaps, to show where deliveries disagree."""
     return deliver(output, "csv_schemas", describe_columns(open_register(spark, source)))
@@ -57,8 +103,9 @@ def normalize_headers(spark: SparkSession, source: str, output: str | None = Non
 
 def workbook_cells(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Decode every sheet of every workbook into one long table of cells."""
-    workbooks = read_workbooks(open_register(spark, source).where(~is_csv()), reused=output is not None)
-    return deliver(output, "workbook_cells", workbooks.cells(), rejected_workbooks=workbooks.rejected)
+    workbooks = read_workbooks(open_register(spark, source).where(~is_csv()))
+    report_rejected(workbooks.rejected(), output, "rejected_workbooks")
+    return deliver(output, "workbook_cells", workbooks.cells())
 
 
 def workbook_sheet_rows(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -68,43 +115,47 @@ def workbook_sheet_rows(spark: SparkSession, source: str, output: str | None = N
 
 def handbook_numbers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Extract every numeric-looking cell from the market handbooks, which have no fixed layout."""
-    handbook = _handbook(spark, source, reused=output is not None)
-    return deliver(output, "handbook_numbers", handbook.numbers(), rejected_handbook=handbook.rejected)
+    return deliver(output, "handbook_numbers", _handbook(spark, source, output).numbers())
 
 
 def handbook_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Summarise the handbooks' figures, once for all of them and once for cells typed as numbers."""
-    handbook = _handbook(spark, source, reused=output is not None)
-    figures = checkpoint(handbook.numbers().select("figure", "typed_number"))
+    figures = checkpoint(_handbook(spark, source, output).numbers().select("figure", "typed_number"))
     scopes = {"all": F.col("figure"), "typed": F.when(F.col("typed_number"), F.col("figure"))}
     summary = local_table(
         spark,
         ((scope, *statistics) for scope, statistics in numeric_summary(figures, scopes).items()),
         "cell_scope string, n_values bigint, figure_mean double, figure_std double, figure_p90 double",
     )
-    return deliver(output, "handbook_summary", summary, rejected_handbook=handbook.rejected)
+    return deliver(output, "handbook_summary", summary)
 
 
 def attach_handbook_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Add the handbooks' market-wide mean, deviation and 90th percentile to every policyholder."""
     holders = read_table(spark, source, "policyholders").select(ROW_NO, "age", "city")
-    figures = checkpoint(_handbook(spark, source).numbers().select("figure"))
+    figures = checkpoint(_handbook(spark, source, output).numbers().select("figure"))
     return deliver(output, "holders_with_market", attach_summary(holders, figures, "figure", "handbook_numeric_"))
 
 
 def training_file_gate(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Check each branch's training extract for a target, leaked risk signals, worded targets and gaps."""
-    blocks = decode_tables(files_of(open_register(spark, source), datasets.LABELLED), expected=is_csv())
-    if output is not None:
-        blocks = checkpoint(blocks)
-    verdicts = gate_training_files(blocks)
-    return deliver(output, "extract_verdicts", verdicts, rejected_labelled=lambda: rejected_files(blocks))
+    blocks = decode_extracts(open_register(spark, source))
+    report_rejected(rejected_files(blocks), output, "rejected_labelled")
+    return deliver(output, "extract_verdicts", gate_training_files(blocks))
 
 
 def _read_records(spark: SparkSession, source: str, output: str | None, dataset: Dataset) -> DataFrame:
-    delivery = read_delivery(open_register(spark, source), dataset, reused=output is not None)
-    return deliver(output, dataset.name, delivery.records(), **{f"rejected_{dataset.name}": delivery.rejected})
+    (delivery,) = read_deliveries(open_register(spark, source), [dataset])
+    report_rejected(delivery.rejected(), output, f"rejected_{dataset.name}")
+    return deliver(output, dataset.name, delivery.records())
+
+
+def _handbook(spark: SparkSession, source: str, output: str | None) -> Workbooks:
+    handbook = read_workbooks(files_of(open_register(spark, source), datasets.HANDBOOK))
+    report_rejected(handbook.rejected(), output, "rejected_handbook")
+    return handbook
 
 
-def _handbook(spark: SparkSession, source: str, reused: bool = False) -> Workbooks:
-    return read_workbooks(files_of(open_register(spark, source), datasets.HANDBOOK), reused)
+def _chosen_files(spark: SparkSession, source: str, file_id: int | None, table_name: str) -> DataFrame:
+    files = open_registers(spark, source)
+    return files if file_id is None else files.where((files.table_name == table_name) & (files.file_id == file_id))

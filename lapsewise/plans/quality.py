@@ -12,7 +12,7 @@ from lapsewise.features.holders import parse_plans
 from lapsewise.features.policies import current_claims
 from lapsewise.functions.text import normalize_category
 from lapsewise.operators.cleaning import Cleaned, clean_table
-from lapsewise.operators.columns import infer_numeric, numeric_columns, numeric_vote
+from lapsewise.operators.columns import infer_numeric, numeric_columns, numeric_vote, text_columns
 from lapsewise.operators.duplicates import dropped_rows
 from lapsewise.operators.estimates import approx_distinct_texts, approx_medians, approx_quantile
 from lapsewise.operators.profiling import profile_table
@@ -23,12 +23,12 @@ from lapsewise.sources.datasets import (
     PLANS,
     POLICYHOLDERS,
     RECORD_KEY,
-    Dataset,
     files_of,
-    read_delivery,
+    read_deliveries,
 )
-from lapsewise.sources.decoding import OK, decode_shapes, rejected_files
-from lapsewise.sources.register import is_csv, open_register
+from lapsewise.sources.decoding import OK, decode_shapes, rejected_files, report_rejected
+from lapsewise.sources.loose_tables import LooseTables
+from lapsewise.sources.register import is_csv, open_register, open_registers
 from lapsewise.sources.tables import ROW_NO, read_table, read_tables
 from lapsewise.sources.versions import deliver
 
@@ -72,18 +72,15 @@ def duplicate_policyholders(spark: SparkSession, source: str, output: str | None
 def clean_and_validate_deliveries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Clean both CSV datasets across their files, check that the workbooks open, and summarise each dataset."""
     register = open_register(spark, source)
-
-    def clean(dataset: Dataset) -> tuple[DataFrame, Cleaned]:
-        delivery = read_delivery(register, dataset, reused=True)
-        return delivery.blocks, clean_table(delivery.records(), RECORD_KEY)
+    deliveries = read_deliveries(register, [POLICYHOLDERS, MEDICAL])
 
     def open_workbooks() -> DataFrame:
         return checkpoint(decode_shapes(files_of(register, PLANS.name, HANDBOOK), expected=~is_csv()))
 
-    (holder_blocks, holders), (medical_blocks, medical), workbooks = concurrently(
-        spark, [partial(clean, POLICYHOLDERS), partial(clean, MEDICAL), open_workbooks]
-    )
-    blocks = holder_blocks.unionByName(medical_blocks).unionByName(workbooks, allowMissingColumns=True)
+    cleanings = [partial(clean_table, delivery.records(), RECORD_KEY) for delivery in deliveries]
+    holders, medical, workbooks = concurrently(spark, [*cleanings, open_workbooks])
+    blocks = deliveries[0].blocks.unionByName(deliveries[1].blocks).unionByName(workbooks, allowMissingColumns=True)
+    report_rejected(rejected_files(blocks), output, "rejected_files")
     is_read = F.col("status") == OK
     per_dataset = blocks.where(F.col("block_no") == 0).groupBy("dataset")
     counted = per_dataset.agg(F.count_if(is_read), F.count_if(~is_read), F.sum(F.array_size("sheets")))
@@ -103,25 +100,47 @@ def clean_and_validate_deliveries(spark: SparkSession, source: str, output: str
         clean_delivered_policyholders=lambda: holders.rows,
         clean_delivered_medical=lambda: medical.rows,
         delivery_audit=lambda: _by_table(list(cleaned), [table.audit() for table in cleaned.values()]),
-        rejected_files=lambda: rejected_files(blocks),
     )
 
 
+def clean_any_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Clean every CSV file on its own, whatever its columns: drop repeated records, then fill the gaps."""
+    tables = LooseTables.of_csv_files(open_registers(spark, source))
+    report_rejected(tables.rejected(), output, "rejected_csv_files")
+    cleaned = tables.cleaned()
+    return deliver(output, "clean_csv_cells", cleaned.cells, csv_cleaning_audit=lambda: cleaned.audit)
+
+
 def numeric_column_vote(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Decide which text columns of the plan source are numeric, by the share of rows that are numbers."""
     plans = read_table(spark, source, "plan_quotes")
     return deliver(output, "numeric_vote", numeric_vote(plans), typed_plan_quotes=lambda: infer_numeric(plans))
 
 
+def typed_plan_quotes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Convert the plan source's columns that win the numeric vote, and leave the others as text.
+
+    The published ``typed_plan_quotes`` has each column in its voted type. The result has a number and a
+    text column for each, one of them null throughout, so that its schema does not depend on the data.
+    """
+    plans = read_table(spark, source, "plan_quotes")
+    typed, pairs = infer_numeric(plans), []
+    for name in text_columns(plans):
+        number, text = (F.lit(None), F.col(name)) if name in text_columns(typed) else (F.col(name), F.lit(None))
+        pairs += [number.cast("double").alias(f"{name}_number"), text.cast("string").alias(f"{name}_text")]
+    return deliver(output, "plan_quote_values", typed.select(ROW_NO, *pairs), typed_plan_quotes=lambda: typed)
+
+
 def parse_plan_quotes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn the plan source's hand-typed cells into numbers and flags."""
     return deliver(output, "parsed_plan_quotes", parse_plans(read_table(spark, source, "plan_quotes"), [ROW_NO]))
 
 
 def approx_fill_medians(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Estimate the median fill value of every numeric source column in a single pass."""
+    """Estimate the median fill value of every numeric source column from sketches."""
     names = ("policyholders", "medical_records")
-    medians = [approx_medians(table, numeric_columns(table, [ROW_NO])) for table in read_tables(spark, source, *names)]
+    tables = read_tables(spark, source, *names)
+    medians = concurrently(spark, [partial(approx_medians, table, numeric_columns(table, [ROW_NO])) for table in tables])
     return deliver(output, "median_estimates", _by_table(names, medians))
 
 

@@ -62,6 +62,11 @@ def _voted(name: str) -> str:
     FROM plan_quotes"""
 
 
+def _typed(name: str) -> str:
+    wins = f"5 * count({number(name)}) OVER () > 4 * count(*) OVER ()"
+    return f"if({wins}, {number(name)}, NULL) AS {name}_number, if({wins}, NULL, {name}) AS {name}_text"
+
+
 _PLAN_NUMBERS = ("age", "oi", "monthly_premium", "policy_tier_encoded", "provider_type_encoded", "deductible")
 
 POLICYHOLDER_ROWS = _rows("policyholders", POLICYHOLDERS)
@@ -87,6 +92,8 @@ QUALIFY row_no > kept_row_no
 
 NUMERIC_VOTE = each(_voted, PLANS.texts, _UNION)
 
+TYPED_PLAN_QUOTES = f"SELECT row_no, {each(_typed, PLANS.texts)} FROM plan_quotes"
+
 PARSED_PLAN_QUOTES = f"""
 SELECT row_no, {each(lambda name: f"{number(name)} AS {name}", _PLAN_NUMBERS)},
     {flag("pre_existing_conditions")} AS pre_existing_conditions,

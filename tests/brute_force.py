@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import re
+from collections import Counter
 from pathlib import Path
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
@@ -66,6 +67,19 @@ def csv_columns(rows: list[list[str]]) -> list[list[str | None]]:
     return [[r[i] if i < len(r) and r[i] not in GAPS else None for r in rows[1:]] for i in range(len(rows[0]))]
 
 
+def column_type(values: list[str | None]) -> str:
+    if values and all(value and re.fullmatch("[+-]?[0-9]+", value.strip()) for value in values):
+        return "integer"
+    if values and all(value is None or number(value) is not None for value in values):
+        return "double"
+    return "boolean" if values and {str(value).lower() for value in values} <= {"true", "false"} else "text"
+
+
+def mode(values: list):
+    """The most frequent value, ties going to the smallest."""
+    return min(Counter(values).items(), key=lambda item: (-item[1], item[0]))[0]
+
+
 def parse_workbook(data: bytes) -> dict[str, list[list[tuple]]] | None:
     """Each sheet's rows of (column, type, raw value, value), or None if the file is unreadable."""
     try:
@@ -95,9 +109,9 @@ def _cell(cell, strings: dict[str, str]) -> tuple:
     return column, kind, raw or None, strings.get(raw, "") if kind == "s" else _text(inline) if inline else raw
 
 
-def parsed_files(folder: str) -> list[dict]:
+def parsed_files(folder: str, register: str = "source_files") -> list[dict]:
     """The register in order of delivery, each file with ``is_csv`` and its ``parsed`` content or None."""
-    files = sorted(table(folder, "source_files"), key=lambda file: file["file_id"])
+    files = sorted(table(folder, register), key=lambda file: file["file_id"])
     for file in files:
         file["is_csv"] = file["file_path"].lower().endswith(".csv")
         parse = parse_csv if file["is_csv"] else parse_workbook

@@ -1,6 +1,5 @@
 """The jobs over delivered files against brute force."""
 
-import re
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.plans import deliveries, holders, holders_sql, quality
-from lapsewise.sources.datasets import MEDICAL, PLANS, POLICYHOLDERS, read_first_sheets
+from lapsewise.sources import decoding, folders
+from lapsewise.sources.datasets import MEDICAL, PLANS, POLICYHOLDERS
 from lapsewise.sources.inspection import dataset_inventory
-from lapsewise.sources.register import open_register, register_paths
+from lapsewise.sources.register import fingerprint, open_register, register_paths
 from lapsewise.sources.versions import read_published
 from tests import brute_force
-from tests.brute_force import csv_columns, light, number, readable, strict
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.brute_force import column_type, csv_columns, light, number, readable, strict
+from tests.comparing import assert_matches_sql, assert_rows, largest_partition_share
 from tests.made_up_files import DELIVERIES
 
 
@@ -59,7 +59,9 @@ def test_rejected_deliveries(spark, tables, files):
     expected = [
         (file["file_id"], file["file_path"])
         for file in files
-        if file["parsed"] is None or file["is_csv"] == (file["dataset"] in ("plans", "handbook"))
+        if file["parsed"] is None
+        or file["is_csv"] == (file["dataset"] in ("plans", "handbook"))
+        or (file["dataset"], file["parsed"]) == ("plans", {})
     ]
     assert_rows(deliveries.rejected_deliveries(spark, tables).dropna().select("file_id", "file_path"), expected)
 
@@ -86,13 +88,6 @@ def test_each_workbook_votes_on_its_own_columns(spark, odd_tables, no_broadcast)
     assert {row.oi for row in plans if row.file_id == 150} == {"2", None}
 
 
-def test_first_sheets_can_be_read_without_knowing_their_columns(spark, odd_tables):
-    table = read_first_sheets(open_register(spark, odd_tables).where("file_path = 'plans/a.xlsx'"), "plans")
-    numbers = [(name, "double") for name in ("age", "oi", "monthly_premium")]
-    assert table.dtypes[2:] == [*numbers, ("recommended_policy", "string"), ("deductible", "string")]
-    assert_rows(table.where("record_no = 2"), [(130, 2, None, -1.0, 900.0, "solo", "waived")])
-
-
 def test_headers(spark, tables, files):
     expected = [
         (file_id, position, header, light(header), strict(header), list(map(strict, rows[0])).count(strict(header)) > 1)
@@ -103,15 +98,8 @@ def test_headers(spark, tables, files):
 
 
 def test_inferred_schemas(spark, tables, files):
-    def kind(values):
-        if values and all(value and re.fullmatch("[+-]?[0-9]+", value.strip()) for value in values):
-            return "integer"
-        if values and all(value is None or number(value) is not None for value in values):
-            return "double"
-        return "boolean" if values and {str(value).lower() for value in values} <= {"true", "false"} else "text"
-
     expected = [
-        (file_id, position, header, len(values) - values.count(None), values.count(None), kind(values))
+        (file_id, position, header, len(values) - values.count(None), values.count(None), column_type(values))
         for file_id, rows in readable(files, is_csv=True)
         for position, (header, values) in enumerate(zip(rows[0], csv_columns(rows)), start=1)
     ]
@@ -207,10 +195,91 @@ def test_rejected_files_are_listed_with_path_and_reason(spark, odd_tables, tmp_p
     )
 
 
+def test_every_readers_rejects_are_published_and_among_the_rejected_deliveries(spark, odd_tables, tmp_path):
+    readers = {
+        "medical": deliveries.read_medical_csv,
+        "plans": deliveries.read_plan_workbooks,
+        "handbook": deliveries.handbook_numbers,
+        "labelled": deliveries.training_file_gate,
+    }
+    everything = deliveries.rejected_deliveries(spark, odd_tables).collect()
+    assert (170, "plans", "plans/no sheets.xlsx", "no_sheets", "the workbook has no sheets") in everything
+    for dataset, reader in readers.items():
+        reader(spark, odd_tables, str(tmp_path))
+        expected = [file for file in everything if file.dataset == dataset]
+        assert_rows(read_published(spark, f"{tmp_path}/rejected_{dataset}"), expected)
+
+    deliveries.workbook_cells(spark, odd_tables, str(tmp_path))
+    damaged = ["plans/bad second.xlsx", "handbook/bad strings.xlsx", "handbook/cut.xlsx", "handbook/lost.xlsx"]
+    assert_rows(read_published(spark, f"{tmp_path}/rejected_workbooks").select("file_path"), zip(damaged))
+
+
+def test_rejected_files_leave_a_trace_without_an_output_folder(spark, odd_tables, caplog, monkeypatch):
+    deliveries.read_policyholder_csv(spark, odd_tables)
+    assert "policyholders/lost.csv: it is registered but was not delivered" in caplog.text
+    monkeypatch.setattr(decoding, "REJECTED_FILES_LOGGED", 2)
+    deliveries.read_policyholder_csv(spark, odd_tables)
+    assert read_published(spark, caplog.records[-1].args[-1]).count() == 6
+
+
 def test_a_plain_folder_is_registered_in_path_order(spark, folder):
     present = sorted({(path, dataset, data) for dataset, path, data in DELIVERIES if data is not None})
     expected = [(i, dataset, path, data) for i, (path, dataset, data) in enumerate(present, start=1)]
-    assert_rows(open_register(spark, str(folder)), expected)
+    files = open_register(spark, str(folder)).collect()
+    assert_rows([(*file[:3], folders.Folder(file.folder).content(file.file_path)) for file in files], expected)
+
+
+def test_files_with_hidden_names_are_read_like_any_other(spark, tmp_path):
+    paths = ["medical/.b.csv", "medical/_late/c.csv", "medical/_north.csv", "medical/a.csv"]
+    for age, path in enumerate(paths):
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text(f"age\n{age}\n")
+    ages = deliveries.read_medical_csv(spark, str(tmp_path)).select("file_id", "age")
+    assert_rows(ages, [(1, 0.0), (2, 1.0), (3, 2.0), (4, 3.0)])
+
+    listed = ["medical/_north.csv", "medical/_late", f"../{tmp_path.name}/medical/a.csv"]
+    lines = (f"{i},medical,{path}\n" for i, path in enumerate(listed))
+    (tmp_path / "register.csv").write_text("file_id,dataset,file_path\n" + "".join(lines))
+    statuses = deliveries.source_inventory(spark, str(tmp_path)).select("file_id", "status")
+    assert_rows(statuses, [(0, "ok"), (1, "missing"), (2, "missing")])
+
+
+def test_files_too_large_to_fetch_are_streamed(spark, folder, monkeypatch, settings):
+    jobs = deliveries.source_inventory, deliveries.read_plan_workbooks
+    fetched = [job(spark, str(folder)).collect() for job in jobs]
+    monkeypatch.setattr(folders, "FETCH_BYTES", 10)
+    settings("spark.sql.sources.binaryFile.maxLength", "10")
+    for job, expected in zip(jobs, fetched):
+        assert_rows(job(spark, str(folder)), expected)
+
+
+def test_a_reader_opens_no_file_of_another_dataset(spark, folder, monkeypatch):
+    def medical_only(self, path):
+        if not path.startswith("medical/"):
+            raise PermissionError(path)
+        return b"age\n1\n"
+
+    medical_only.__module__ = folders.__name__
+    monkeypatch.setattr(folders.Folder, "content", medical_only)
+    assert_rows(deliveries.read_medical_csv(spark, str(folder)).select("age"), [(1.0,), (1.0,)])
+
+
+def test_the_records_of_one_large_file_are_spread_over_tasks(spark, tmp_path, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings("spark.sql.shuffle.partitions", "16")
+    (tmp_path / "medical").mkdir()
+    for i, n_records in enumerate([20_000, *[2_000] * 20]):
+        (tmp_path / f"medical/{i:02}.csv").write_text("age\n" + "40\n" * n_records)
+    records = deliveries.read_medical_csv(spark, str(tmp_path))
+    assert largest_partition_share(records.where("file_id = 1")) <= 0.25
+
+
+def test_the_fingerprint_of_a_folder_follows_its_files(spark, folder):
+    register = open_register(spark, str(folder))
+    before = fingerprint(register)
+    assert fingerprint(register) == before
+    (folder / "medical/a.csv").write_text("age\n1\n")
+    assert fingerprint(register) != before
 
 
 def test_a_listed_folder_gives_the_same_results_as_the_table(spark, folder, odd_tables):
