@@ -60,10 +60,17 @@ def validate_target(df: DataFrame, target: str) -> DataFrame:
     return df.withColumn(target, value.cast("int"))
 
 
-def require_complete(df: DataFrame, features: Sequence[str], target: str) -> None:
-    """Raise ValueError with the count of missing feature values or, failing that, of missing targets."""
-    profile = profile_table(df.select(*as_columns([*features, target])))
-    missing = dict(profile.select("column_name", "n_missing").collect())
+def require_complete(
+    df: DataFrame, features: Sequence[str], target: str, n_missing: Mapping[str, int] | None = None
+) -> None:
+    """Raise ValueError with the count of missing feature values or, failing that, of missing targets.
+
+    They are counted unless an earlier pass has given ``n_missing`` for each of these columns.
+    """
+    if n_missing is None:
+        profile = profile_table(df.select(*as_columns([*features, target])))
+        n_missing = dict(profile.select("column_name", "n_missing").collect())
+    missing = dict(n_missing)
     missing_targets = missing.pop(target)
     if any(missing.values()):
         raise ValueError(f"{sum(missing.values())} feature value(s) are missing.")

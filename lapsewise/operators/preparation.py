@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
 from lapsewise.filesystem import escape_glob
 from lapsewise.functions.names import as_column
@@ -13,7 +15,7 @@ from lapsewise.operators.columns import null_missing, numeric_columns
 from lapsewise.operators.encoding import CODES_SCHEMA, Categories, Codebook
 from lapsewise.operators.guards import check_leakage, resolve_target, select_features, validate_target
 from lapsewise.operators.imputation import column_medians, fill_numbers, impute_median, impute_mode
-from lapsewise.operators.scaling import Scale, apply_scales, fit_scales
+from lapsewise.operators.scaling import Scale, apply_scales, column_statistics
 from lapsewise.runtime import concurrently, local_table
 
 STATISTICS_SCHEMA = (
@@ -24,12 +26,16 @@ STATISTICS_SCHEMA = (
 
 @dataclass(frozen=True)
 class Preparation:
-    """Fill values, category codes and scales, fitted on some rows and applicable to any others."""
+    """Fill values, category codes and scales, fitted on some rows and applicable to any others.
+
+    ``n_missing`` counts per feature the fitted rows that still lack a value once prepared. It is not saved.
+    """
 
     features: list[str]
     medians: dict[str, float]
     codebook: Codebook
     scales: dict[str, Scale]
+    n_missing: dict[str, int] = field(default_factory=dict, compare=False)
 
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str]) -> Preparation:
@@ -42,8 +48,11 @@ class Preparation:
         medians, codebook = concurrently(
             df.sparkSession, [lambda: column_medians(df, numeric), lambda: Codebook.fit(df, categorical)]
         )
-        scales = fit_scales(codebook.encode(fill_numbers(df, medians)), features)
-        return cls(list(features), medians, codebook, scales)
+        scales, n_missing = {}, {}
+        for row in column_statistics(codebook.encode(fill_numbers(df, medians)), features).collect():
+            scale = scales[row.column_name] = Scale.of(row)
+            n_missing[row.column_name] = row.n_missing + (0 if all(map(math.isfinite, scale)) else row.n_values)
+        return cls(list(features), medians, codebook, scales, n_missing)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Fill, code and standardise the features of ``df``. Its other columns pass through."""
@@ -85,11 +94,12 @@ class Preparation:
 
 @dataclass(frozen=True)
 class ModelTable:
-    """Prepared rows, the name of their target, and the preparation that produced them."""
+    """Prepared rows, the name of their target, their preparation and, if it saw them all, their gaps per column."""
 
     rows: DataFrame
     target: str
     preparation: Preparation
+    n_missing: dict[str, int] | None = None
 
     @property
     def features(self) -> list[str]:
@@ -116,10 +126,14 @@ def prepare_for_modeling(df: DataFrame, key: Sequence[str] = (), fit_on: DataFra
     check_leakage(features)
     checked = validate_target(_fill_target(df, target), target)
     preparation = Preparation.fit(df if fit_on is None else fit_on, features)
-    return ModelTable(preparation.transform(checked), target, preparation)
+    n_missing = {**preparation.n_missing, target: 0} if fit_on is None else None
+    return ModelTable(preparation.transform(checked), target, preparation, n_missing)
 
 
 def _fill_target(df: DataFrame, target: str) -> DataFrame:
+    declared = df.schema[target]
+    if not declared.nullable and isinstance(declared.dataType, IntegralType):
+        return df
     if null_missing(df.select(as_column(target))).where(as_column(target).isNull()).isEmpty():
         return df
     return impute_median(df, [target]) if target in numeric_columns(df) else impute_mode(df, [target])

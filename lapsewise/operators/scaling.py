@@ -6,16 +6,21 @@ them is a plain projection.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from lapsewise.functions.names import ColumnOrName, as_column
 from lapsewise.functions.numbers import finite, number_in
 from lapsewise.operators.columns import per_column
 from lapsewise.operators.quantiles import exact_quantiles
+from lapsewise.runtime import stage
+
+SCALE_BITS = 40
 
 
 class Scale(NamedTuple):
@@ -24,6 +29,19 @@ class Scale(NamedTuple):
     mean: float
     deviation: float
 
+    @classmethod
+    def of(cls, statistics: Row) -> Scale:
+        """From a row of ``column_statistics``. A constant column is only centred."""
+        # Summing leaves rounding noise in a constant's mean, which would keep its scores from being 0.
+        if statistics.value_min == statistics.value_max:
+            return cls(statistics.value_min or 0.0, 1.0)
+        mean, deviation = statistics.value_mean, statistics.value_std or 1.0
+        if not math.isfinite(mean + deviation):
+            return cls(mean, deviation)
+        # The last bits of a sum follow the order of the tasks. They must not reach the rows, whose hashes split them.
+        step = math.ldexp(1.0, math.frexp(deviation)[1] - SCALE_BITS)
+        return cls(round(mean / step) * step, round(deviation / step) * step)
+
 
 def column_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Counts, mean, population deviation and range of each numeric column. Works on streams too."""
@@ -41,24 +59,30 @@ def column_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def minmax_scale(df: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:
     """Scale columns to lie from 0 to 1. Gaps count as 0 before the range is taken; a constant gives 0."""
-    values = {name: number_in(df, name, 0.0) for name in columns}
-    filled = df.select(*(value.alias(name) for name, value in values.items()))
+    filled = df.select(*(number_in(df, name, 0.0).alias(name) for name in columns))
+    return _scale_to_ranges(df, per_column(filled, columns, low=F.min, high=F.max).collect(), suffix)
+
+
+def stage_minmax_scaled(df: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:
+    """``minmax_scale`` of ``stage(df)``, with the ranges taken while the rows are written."""
+    values, ranges = [number_in(df, name, 0.0) for name in columns], Observation()
+    extremes = F.array(*map(F.min, values)).alias("low"), F.array(*map(F.max, values)).alias("high")
+    staged = stage(df.observe(ranges, F.to_json(F.struct(*extremes)).alias("extremes")))
+    found = json.loads(ranges.get["extremes"])
+    return _scale_to_ranges(staged, zip(columns, found["low"], found["high"]), suffix)
+
+
+def _scale_to_ranges(df: DataFrame, ranges: Iterable[tuple[str, float, float]], suffix: str) -> DataFrame:
     scaled = {
-        name + suffix: F.lit(0.0) if low == high else (values[name] - low) / (high - low)
-        for name, low, high in per_column(filled, columns, low=F.min, high=F.max).collect()
+        name + suffix: F.lit(0.0) if low == high else (number_in(df, name, 0.0) - low) / (high - low)
+        for name, low, high in ranges
     }
     return df.withColumns(scaled)
 
 
 def fit_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
-    """Each column's mean and population deviation. A constant column is only centred."""
-    scales = {}
-    for row in column_statistics(df, columns).collect():
-        # Summing leaves rounding noise in a constant's mean, which would keep its scores from being 0.
-        constant = row.value_min == row.value_max
-        scale = Scale(row.value_min or 0.0, 1.0) if constant else Scale(row.value_mean, row.value_std or 1.0)
-        scales[row.column_name] = scale
-    return scales
+    """Each column's mean and population deviation, to twelve digits of the deviation."""
+    return {row.column_name: Scale.of(row) for row in column_statistics(df, columns).collect()}
 
 
 def apply_scales(df: DataFrame, scales: Mapping[str, Scale], suffix: str = "") -> DataFrame:
