@@ -31,7 +31,7 @@ def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[...,
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "source", "output"]
+        and list(inspect.signature(function).parameters)[:3] == ["spark", "source", "output"]
     }
 
 
@@ -41,7 +41,9 @@ def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] =
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lapsewise").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
-    jobs(modules)[options.job](spark, options.input, options.output).show(options.show, truncate=40)
+    job = jobs(modules)[options.job]
+    chosen = {parameter.name: getattr(options, parameter.name) for parameter in _own_options(job)}
+    job(spark, options.input, options.output, **chosen).show(options.show, truncate=40)
 
 
 def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
@@ -56,10 +58,18 @@ def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
-        commands.add_parser(name, parents=[shared], help=about.splitlines()[0], description=about)
+        command = commands.add_parser(name, parents=[shared], help=about.splitlines()[0], description=about)
+        for parameter in _own_options(job):
+            kind = str if isinstance(parameter.default, str) else int
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", type=kind, default=parameter.default)
     return parser
 
 
+def _own_options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """A job's keyword-only arguments, which are texts or whole numbers."""
+    return [each for each in inspect.signature(job).parameters.values() if each.kind is each.KEYWORD_ONLY]
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:

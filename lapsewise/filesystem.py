@@ -42,6 +42,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a new, unused path on the same file system."""
+    system, location = _open(spark, path)
+    if exists(spark, new_path) or not system.rename(location, _open(spark, new_path)[1]):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

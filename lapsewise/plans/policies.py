@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from lapsewise.features.policies import (
 from lapsewise.models.base import PREDICTION, PROBABILITY, Classifier, TrainingSet
 from lapsewise.models.network import train_neural_net
 from lapsewise.models.scorer import Scorer
-from lapsewise.models.trees import train_boosted_trees, train_forest
+from lapsewise.models.trees import FOREST_DEPTH, train_boosted_trees, train_forest
 from lapsewise.models.validation import Trainer, cross_validate, single_feature_auc
 from lapsewise.operators.profiling import class_counts
 from lapsewise.operators.splitting import SUBSET, stratified_split
@@ -90,9 +92,11 @@ def score_open_policies(spark: SparkSession, source: str, output: str | None = N
     return deliver(output, "open_policy_scores", scored.select(POLICY_ID, PROBABILITY, PREDICTION))
 
 
-def policy_forest_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def policy_forest_scores(
+    spark: SparkSession, source: str, output: str | None = None, *, forest_depth: int = FOREST_DEPTH
+) -> DataFrame:
     """Learn observed churn with a class-balanced random forest, and score training and test policies."""
-    model, scores = _learn_and_score(spark, source, train_forest)
+    model, scores = _learn_and_score(spark, source, partial(train_forest, max_depth=forest_depth))
     return deliver(output, "policy_forest_scores", scores, policy_importances=lambda: model.importances(spark))
 
 

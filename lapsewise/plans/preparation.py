@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewise.features.holders import Sources, feature_table
 from lapsewise.operators.columns import numeric_columns
@@ -14,14 +15,19 @@ from lapsewise.operators.preparation import ModelTable, prepare_for_modeling
 from lapsewise.operators.profiling import class_distribution, profile_table
 from lapsewise.operators.scaling import median_split, minmax_scale, standard_scale
 from lapsewise.plans.holders import table_sources
-from lapsewise.runtime import checkpoint, workspace
+from lapsewise.runtime import array_literal, checkpoint, local_table, workspace
+from lapsewise.sources.datasets import RECORD_KEY
+from lapsewise.sources.decoding import report_rejected
+from lapsewise.sources.extracts import pool_extracts
+from lapsewise.sources.register import open_register
 from lapsewise.sources.tables import ROW_NO, read_table
-from lapsewise.sources.training_table import read_training_table, write_training_table
+from lapsewise.sources.training_table import describe_training_table, read_training_table, write_training_table
 from lapsewise.sources.versions import deliver, publish
 
 TRAINING_TABLE = "training_table"
 HOLDER_CATEGORIES = ("smoker", "city", "occupation")
 MEDICAL_MEASURES = ("age", "height", "weight", "premiumprice")
+POOLED_SCHEMA = "file_id bigint, record_no bigint, feature string, feature_value double, churn int"
 
 
 def model_table(sources: Sources) -> ModelTable:
@@ -29,10 +35,10 @@ def model_table(sources: Sources) -> ModelTable:
     return prepare_for_modeling(checkpoint(feature_table(sources).drop(POSITION)), sources.key)
 
 
-def save_training_table(sources: Sources, location: str) -> ModelTable:
+def save_training_table(sources: Sources, location: str, origin: str | None = None) -> ModelTable:
     """Build, prepare and check the feature table, and write it to ``location`` for the trainers."""
     table = model_table(sources)
-    write_training_table(table.rows, table.features, table.target, location)
+    write_training_table(table.rows, table.features, table.target, location, table.n_missing, origin)
     return table
 
 
@@ -56,6 +62,36 @@ def export_training_csv(spark: SparkSession, source: str, output: str | None = N
     return saved
 
 
+def training_table_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Export the training CSV, then report its shape, columns, gaps and classes from the saved files."""
+    return deliver(output, "training_report", describe_training_table(export_training_csv(spark, source, output)))
+
+
+def training_table_from_extracts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Pool the branches' usable extracts, whatever their columns, into one prepared training CSV.
+
+    The result has a row per record and feature. If there is no feature at all, it is empty and no CSV is written.
+    """
+    pool = pool_extracts(open_register(spark, source))
+    report_rejected(pool.left_out, output, "extracts_left_out")
+    if not pool.features:
+        return deliver(output, "pooled_features", local_table(spark, [], POOLED_SCHEMA))
+    table, names = prepare_for_modeling(pool.rows, RECORD_KEY), list(pool.features.values())
+    # A CSV reader would invent a name for an empty header field. No strict name has a hyphen.
+    header = [name or "no-name" for name in names]
+    location = f"{workspace(spark, output)}/pooled_{TRAINING_TABLE}"
+    write_training_table(table.rows.select(*table.features, TARGET).toDF(*header, TARGET), header, TARGET, location)
+
+    values = F.map_from_arrays(array_literal(names, "string"), F.array(*table.features))
+    return deliver(
+        output,
+        "pooled_features",
+        table.rows.select(*RECORD_KEY, F.explode(values).alias("feature", "feature_value"), TARGET),
+        pooled_statistics=lambda: table.statistics().replace(pool.features, subset="feature"),
+        pooled_codes=lambda: table.category_codes().replace(pool.features, subset="column_name"),
+    )
+
+
 def impute_median_mode(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Fill policyholder gaps as modelling does: exact medians for numbers, the mode for categories."""
     people = read_table(spark, source, "policyholders").drop("agent_note")

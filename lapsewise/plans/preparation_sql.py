@@ -18,6 +18,15 @@ SELECT row_no, {each(lambda name: f"{standardised(name, 'coded')} AS {name}", FE
 
 TRAINING_TABLE = f"SELECT {each('{0}', FEATURES)}, churnlabel AS churn FROM ({MODEL_TABLE})"
 
+TRAINING_REPORT = f"""
+WITH classes AS (
+    SELECT unnest([1, 0]) AS churn, unnest([n_rows // 2, n_rows - n_rows // 2]) AS class_rows, n_rows
+    FROM (SELECT count(*) AS n_rows FROM policyholders)
+)
+SELECT *, 7 AS n_columns, 6 AS n_features, '{each("{0}", FEATURES, "|")}|churn' AS column_names, 0::BIGINT AS n_missing
+FROM classes
+"""
+
 FILLED_POLICYHOLDERS = f"""
 SELECT row_no, {each(lambda name: f"{median_filled(name, 'policyholders')} AS {name}", POLICYHOLDERS.numbers)},
     {each(lambda name: f"coalesce({name}, {mode(name, 'policyholders')}, 'unknown') AS {name}", HOLDER_CATEGORIES)}

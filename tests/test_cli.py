@@ -17,3 +17,8 @@ def test_a_job_prints_its_result_and_publishes_its_reports(spark, small_tables,
     assert "monthly_premium" in capsys.readouterr().out
     assert read_published(spark, f"{tmp_path}/numeric_vote").count() == 9
     assert ("monthly_premium", "double") in read_published(spark, f"{tmp_path}/typed_plan_quotes").dtypes
+
+
+def test_a_job_takes_its_own_options(spark, odd_tables, capsys):
+    cli.main(["read_any_csv", "--input", odd_tables, "--file-id", "120"])
+    assert "|record_no|anychronicdiseases|premiumprice|" in capsys.readouterr().out

@@ -55,6 +55,9 @@ def test_trainers_come_close_to_the_best_single_feature(spark, saved_table, tmp_
     assert_consistent(row, len(table))
     assert row.roc_auc > brute_force.best_single_feature_auc(table[:, -1], table[:, :-1]) - 0.05
     assert read_published(spark, str(tmp_path / report)).count() >= 4
+    if job is training.train_network_churn:
+        history = read_published(spark, f"{tmp_path}/network_history").select("epoch", "n_train")
+        assert_rows(history, [(epoch, row.n_train) for epoch in range(1, 26)])
 
 
 def test_trainers_need_a_table_with_a_churn_column(spark, tmp_path):
@@ -111,6 +114,25 @@ def test_a_stopped_study_resumes_from_its_table_without_the_files(spark, odd_tab
         assert_consistent(row, sum(len(records) - 1 for _, records in files))
 
 
+def test_a_study_rebuilds_its_table_only_when_the_deliveries_change(spark, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(Holdout, "compare", lambda holdout, trainers: holdout.split.rows)
+    register, output = spark.read.parquet(f"{odd_tables}/source_files.parquet"), f"{tmp_path}/out"
+    is_late = register.file_path == "policyholders/large.csv"
+    register.where(~is_late).write.parquet(f"{tmp_path}/source_files.parquet")
+    before, again = (training.churn_study_from_files(spark, str(tmp_path), output).count() for _ in range(2))
+    assert before == again and len(list(tmp_path.glob("out/delivered_training_table/_versions/v*"))) == 1
+    register.where(is_late).write.parquet(f"{tmp_path}/source_files.parquet", mode="append")
+    assert training.churn_study_from_files(spark, str(tmp_path), output).count() == before + 2_345
+
+
+def test_a_job_may_set_the_forests_depth_and_publishes_its_importances(spark, odd_tables, tmp_path):
+    stumps = policies.policy_forest_scores(spark, odd_tables, forest_depth=0)
+    assert stumps.select("churn_probability").distinct().count() == 1
+    policies.policy_forest_scores(spark, odd_tables, str(tmp_path), forest_depth=2)
+    importances = dict(read_published(spark, f"{tmp_path}/policy_importances").select("feature", "importance").collect())
+    assert set(importances) == set(POLICY_FEATURES) and sum(importances.values()) == pytest.approx(1)
+
+
 @pytest.mark.parametrize("tables", ["odd_tables", "medium_tables"])
 def test_logistic_jobs_agree_with_newtons_method(spark, request, tables, tmp_path):
     folder = request.getfixturevalue(tables)

@@ -1,8 +1,11 @@
 from math import nan
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from lapsewise import filesystem, runtime
 from lapsewise.runtime import local_table, shared_folder
 from lapsewise.sources.csv_files import read_csv
 from lapsewise.sources.tables import read_table
@@ -40,6 +43,40 @@ def test_the_training_table_loses_no_digit_and_no_repeated_row(spark, tmp_path):
     assert sorted(map(tuple, saved.collect())) == rows
 
 
+def training_rows(spark, n_rows):
+    return spark.range(n_rows, numPartitions=3).select(F.col("id").cast("double").alias("a"), F.lit(1).alias("churn"))
+
+
+def test_a_second_export_is_all_that_a_plain_reader_finds(spark, tmp_path):
+    for n_rows in (9, 4):
+        write_training_table(training_rows(spark, n_rows), ["a"], "churn", str(tmp_path))
+    for recursive in (False, True):
+        assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=recursive).count() == 4
+    assert set(tmp_path.rglob("*.csv")) == set(tmp_path.glob("*.csv"))
+
+    (tmp_path / "part-of-my-notes.csv").write_text("mine")
+    write_training_table(training_rows(spark, 5), ["a"], "churn", str(tmp_path))
+    assert (tmp_path / "part-of-my-notes.csv").read_text() == "mine"
+    assert read_training_table(spark, str(tmp_path)).count() == 5
+
+
+def test_a_failed_export_leaves_a_whole_table_in_force(spark, tmp_path, monkeypatch):
+    location = str(tmp_path)
+    write_training_table(training_rows(spark, 9), ["a"], "churn", location)
+    failing = training_rows(spark, 6).withColumn("a", F.when(F.col("a") < 5, F.col("a")).otherwise(F.raise_error("full")))
+    with pytest.raises(Exception, match="full"):
+        write_training_table(failing, ["a"], "churn", location, n_missing={"a": 0, "churn": 0})
+    assert spark.read.csv(location, header=True).count() == read_training_table(spark, location).count() == 9
+
+    moves = iter([filesystem.move] * 4)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(filesystem, "move", lambda *arguments: next(moves)(*arguments))
+        write_training_table(training_rows(spark, 7), ["a"], "churn", location)
+    assert read_training_table(spark, location).count() == 7
+    write_training_table(training_rows(spark, 3), ["a"], "churn", location)
+    assert spark.read.csv(location, header=True).count() == 3
+
+
 def test_an_incomplete_table_is_refused_before_anything_is_written(spark, tmp_path):
     with pytest.raises(ValueError, match="1 feature value"):
         write_training_table(local_table(spark, [(nan, 1)], "a double, churn int"), ["a"], "churn", str(tmp_path))
@@ -91,3 +128,14 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=ClusterContext(), conf={}))
+
+
+def test_the_folder_of_a_local_session_ends_with_the_process(monkeypatch):
+    context, at_exit = ClusterContext(), []
+    context.master = "local[2]"
+    monkeypatch.setattr(runtime.atexit, "register", lambda *call, **options: at_exit.append(call))
+    folder = Path(shared_folder(SimpleNamespace(sparkContext=context, conf={})))
+    assert folder.is_dir()
+    for function, *arguments in at_exit:
+        function(*arguments)
+    assert not folder.exists()
