@@ -1,4 +1,7 @@
-"""One-pass estimates from mergeable sketches, for when an exact answer is not worth its passes."""
+"""Estimates from mergeable sketches, for when an exact answer is not worth its passes.
+
+Every scan task makes its own sketch, and the sketches of a whole column are merged in two levels.
+"""
 
 from __future__ import annotations
 
@@ -12,14 +15,15 @@ from lapsewise.functions.numbers import finite
 from lapsewise.operators.columns import per_column, text_columns
 from lapsewise.operators.roc import area_under_curve
 from lapsewise.operators.scaling import flag_above
-from lapsewise.runtime import array_literal
+from lapsewise.runtime import array_literal, concurrently, local_table
 
 # Quantile sketches promise a rank error of at most one part in this many.
 QUANTILE_ACCURACY = 5_000
 # 2**14 registers give distinct counts a standard error of 0.8%, and small counts next to none.
 DISTINCT_SKETCH_BITS = 14
 AUC_QUANTILES = 1_000
-SKETCHES_PER_CORE = 2
+# The last merge of distinct counts takes at most this many sketches per column.
+MERGE_TEAMS = 512
 
 
 def approx_quantile(value: ColumnOrName, share: float) -> Column:
@@ -29,29 +33,36 @@ def approx_quantile(value: ColumnOrName, share: float) -> Column:
 
 def approx_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the exact number of present values and an estimate of their median (0 if none)."""
-    return per_column(
-        _in_few_tasks(df),
-        columns,
-        n_values=lambda column: F.count(finite(column)),
-        median_estimate=lambda column: F.coalesce(approx_quantile(column, 0.5), F.lit(0.0)),
-    )
+    counts = per_column(df, columns, n_values=lambda column: F.count(finite(column)))
+    counted, medians = concurrently(df.sparkSession, [counts.collect, lambda: _estimate_medians(df, columns)])
+    rows = ((*count, median or 0.0) for count, median in zip(counted, medians))
+    return local_table(df.sparkSession, rows, "column_name string, n_values bigint, median_estimate double")
 
 
 def approx_median_split(df: DataFrame, value: ColumnOrName, threshold: str, flag: str) -> DataFrame:
     """``scaling.flag_above`` at an estimate of the median, which is fixed once for all rows."""
-    median = _in_few_tasks(df).agg(approx_quantile(value, 0.5)).collect()[0][0]
+    (median,) = _estimate_medians(df, [value])
     return flag_above(df, value, median, threshold, flag)
 
 
 def approx_distinct_texts(df: DataFrame) -> DataFrame:
     """Per text column, the exact number of non-null values and an estimate of how many are distinct."""
+    columns = text_columns(df)
 
-    def distinct_estimate(column: Column) -> Column:
+    def sketched(name: str) -> Column:
         # The sketch skips empty text, so it is fed each value's hash instead.
-        hashed = F.when(column.isNotNull(), F.xxhash64(column))
-        return F.least(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)), F.count(column))
+        hashed = F.when(as_column(name).isNotNull(), F.xxhash64(as_column(name)))
+        sketch = F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
+        return F.struct(F.count(hashed).alias("n_values"), sketch.alias("sketch")).alias(name)
+
+    def n_values(team: Column) -> Column:
+        return F.zeroifnull(F.sum(team["n_values"]))
+
+    def distinct_estimate(team: Column) -> Column:
+        return F.least(F.hll_sketch_estimate(F.hll_union_agg(team["sketch"], True)), n_values(team))
 
-    return per_column(_in_few_tasks(df), text_columns(df), n_values=F.count, distinct_estimate=distinct_estimate)
+    teams = df.withColumn("_team", F.spark_partition_id() % MERGE_TEAMS).groupBy("_team").agg(*map(sketched, columns))
+    return per_column(teams, columns, n_values=n_values, distinct_estimate=distinct_estimate)
 
 
 def approx_roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -87,6 +98,8 @@ def approx_roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()
     )
 
 
-def _in_few_tasks(df: DataFrame) -> DataFrame:
-    """One task merges the sketches of all others, so their number follows the cluster, not the data."""
-    return df.coalesce(SKETCHES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism)
+def _estimate_medians(df: DataFrame, values: Sequence[ColumnOrName]) -> list[float | None]:
+    """Unlike an aggregation, ``approxQuantile`` merges the sketches of its tasks in a tree."""
+    present = df.select(*(finite(value).alias(f"v{i}") for i, value in enumerate(values)))
+    found = present.approxQuantile(present.columns, [0.5], 1 / QUANTILE_ACCURACY)
+    return [next(iter(median), None) for median in found]

@@ -10,7 +10,7 @@ from lapsewise.operators.roc import Thresholds
 from lapsewise.plans import evaluation, holders, quality
 from lapsewise.runtime import local_table
 from tests import brute_force
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 
 
 def scored(spark, labels, scores):
@@ -77,6 +77,11 @@ def test_estimated_areas_per_model(spark, odd_tables):
     assert estimated == {model: pytest.approx(row, abs=0.002) for model, row in exact.items()}
 
 
+def test_every_scan_task_makes_its_own_sketch(spark):
+    plan = physical_plan(approx_distinct_texts(spark.range(0, 100, 1, 50).selectExpr("cast(id AS string)")))
+    assert "Coalesce" not in plan and "hll_union_agg" in plan
+
+
 def test_distinct_estimates_count_empty_text_but_not_null(spark):
     text = F.col("id").cast("string")
     df = spark.range(100_000).select(text, F.lit(""), F.when(F.lit(False), text)).toDF("ids", "blank", "none")
