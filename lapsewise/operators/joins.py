@@ -16,6 +16,7 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 
 SLOTS_PER_PARTITION = 8
 MAX_SLOTS = 65_536
+MAX_KEYS_IN_FILTER = 256
 
 _SALT = "_salt"
 
@@ -69,8 +70,18 @@ def salted_lookup(
 
 
 def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``table`` that ``keys`` names. With few keys, the table is scanned but not shuffled."""
-    return table.join(broadcast_if_small(keys), keys.columns, "left_semi")
+    """The rows of ``table`` that ``keys`` names. With few keys, the table is not shuffled.
+
+    The values of the first key column, or else their range, go to the scan as a filter, so files and
+    pages of a table that is sorted by it are skipped.
+    """
+    leading = as_column(keys.columns[0])
+    some = [value for (value,) in keys.select(leading).distinct().limit(MAX_KEYS_IN_FILTER + 1).collect()]
+    if len(some) <= MAX_KEYS_IN_FILTER:
+        near = leading.isin(some)
+    else:
+        near = leading.between(*keys.agg(F.min(leading), F.max(leading)).collect()[0])
+    return table.where(near).join(broadcast_if_small(keys), keys.columns, "left_semi")
 
 
 def _require_same_types(facts: DataFrame, table: DataFrame, on: Sequence[str]) -> None:

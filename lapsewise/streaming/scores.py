@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,10 +50,11 @@ def stream_score_policies(spark: SparkSession, source: str, output: str | None =
     """
     home = workspace(spark, output)
     policies, profiles, claims = read_tables(spark, source, "policies", "premium_profiles", "insurance_claims")
-    counts = checkpoint(claim_counts(claims))
+    # Claims are counted once per run, and not at all unless a policy has arrived.
+    counts = cache(lambda: checkpoint(claim_counts(claims)))
     location = f"{home}/policy_scorer"
     if not Versions(spark, location).complete():
-        history = policy_feature_table(labelled(policies), profile_columns(profiles), counts)
+        history = policy_feature_table(labelled(policies), profile_columns(profiles), counts())
         fit_policy_scorer(checkpoint(history)).save(spark, location)
     scorer = Scorer.load(spark, location)
 
@@ -60,7 +63,7 @@ def stream_score_policies(spark: SparkSession, source: str, output: str | None =
 
     def score_batch(arrived: DataFrame, batch_id: int) -> None:
         ids = arrived.select(POLICY_ID)
-        features = policy_feature_table(arrived, profile_columns(restrict(profiles, ids)), restrict(counts, ids))
+        features = policy_feature_table(arrived, profile_columns(restrict(profiles, ids)), restrict(counts(), ids))
         scores.append(scorer.score(features).select(POLICY_ID, PROBABILITY, PREDICTION), batch_id)
 
     catch_up(stream_table(spark, source, "policies"), folder, score_batch)

@@ -2,21 +2,28 @@
 
 Each batch goes to a folder with its number, and readers take one finished folder per number, so a batch
 that is written again or cut short leaves no trace in the table.
+
+Once the batches outweigh the last snapshot, they are folded into a new one. Reads thus stay in
+proportion to the table, and all writing in proportion to the changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise import filesystem
+from lapsewise.functions.names import as_columns
 from lapsewise.operators.duplicates import latest_rows
 from lapsewise.operators.joins import restrict
 from lapsewise.sources.versions import Versions
 
 MIN_BATCHES_PER_SNAPSHOT = 8
+# However small they are, no read has to open more batches than this.
+MAX_BATCHES_PER_SNAPSHOT = 1_000
 
 _BATCH = "_batch"
 
@@ -25,69 +32,85 @@ class AppendTable:
     """A table to which every batch adds rows."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._batches = Versions(spark, location)
+        self._log = _BatchLog(Versions(spark, location), Versions(spark, f"{location}/snapshots"))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of one batch."""
-        with self._batches.writing(batch_id) as folder:
-            rows.write.parquet(folder)
+        self._log.write(rows, batch_id, compact=lambda every_row: every_row.hint("rebalance"))
 
     def read(self) -> DataFrame:
         """All rows so far."""
-        return _read_folders(self._batches, self._batches.complete().values())
+        return self._log.read(self._log.folders())
 
 
 class KeyedTable:
     """A table in which every batch inserts or replaces rows by key.
 
-    A batch writes only its own rows, and reading takes the newest row per key. Once the changes outweigh
-    the last snapshot, they are folded into a new one. Reads thus stay in proportion to the table, and
-    all writing in proportion to the changes.
+    A batch writes only its own rows, and reading takes the newest row per key. Files are sorted by key,
+    and those of a snapshot hold separate ranges, so looking up a few keys reads a few pages.
     """
 
     def __init__(self, spark: SparkSession, location: str, key: Sequence[str]):
-        self._spark, self._key = spark, key
-        self._changes = Versions(spark, f"{location}/changes")
-        self._snapshots = Versions(spark, f"{location}/snapshots")
+        self._key = key
+        self._log = _BatchLog(Versions(spark, f"{location}/changes"), Versions(spark, f"{location}/snapshots"))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one batch, which has at most one row per key."""
-        with self._changes.writing(batch_id) as folder:
-            rows.withColumn(_BATCH, F.lit(batch_id).cast("long")).write.parquet(folder)
-        snapshot, changes = self._folders(before=batch_id + 1)
-        if len(changes) >= MIN_BATCHES_PER_SNAPSHOT and self._size(changes) >= self._size(snapshot):
-            with self._snapshots.writing(batch_id) as folder:
-                self._newest(snapshot + changes).write.parquet(folder)
+        key = as_columns(self._key)
+
+        def compact(every_row: DataFrame) -> DataFrame:
+            return latest_rows(every_row, self._key, [_BATCH]).repartitionByRange(*key).sortWithinPartitions(*key)
+
+        stamped = rows.withColumn(_BATCH, F.lit(batch_id).cast("long"))
+        self._log.write(stamped.sortWithinPartitions(*key), batch_id, compact)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        snapshot, changes = self._folders()
-        return self._newest(snapshot + changes).drop(_BATCH)
+        return self._newest(self._log.folders())
 
     def read_before(self, batch_id: int, keys: DataFrame) -> DataFrame | None:
         """The rows of ``keys`` as they stood before a batch, even if it is being repeated; None before the first."""
-        snapshot, changes = self._folders(before=batch_id)
-        return self._newest(snapshot + changes, keys).drop(_BATCH) if snapshot or changes else None
-
-    def _folders(self, before: float = float("inf")) -> tuple[list[str], list[str]]:
-        """The last snapshot, if any, and the changes since."""
-        snapshots = {number: folder for number, folder in self._snapshots.complete().items() if number < before}
-        base = max(snapshots, default=-1)
-        changes = [folder for number, folder in self._changes.complete().items() if base < number < before]
-        return [snapshots[base]] if snapshots else [], changes
+        folders = self._log.folders(before=batch_id)
+        return self._newest(folders, keys) if folders else None
 
     def _newest(self, folders: list[str], keys: DataFrame | None = None) -> DataFrame:
-        rows = _read_folders(self._changes, folders)
+        rows = self._log.read(folders)
         if keys is not None:
             rows = restrict(rows, keys)
-        return latest_rows(rows, self._key, [_BATCH]) if len(folders) > 1 else rows
+        return (latest_rows(rows, self._key, [_BATCH]) if len(folders) > 1 else rows).drop(_BATCH)
 
-    def _size(self, folders: list[str]) -> int:
-        return sum(filesystem.size_in_bytes(self._spark, folder) for folder in folders)
 
+@dataclass(frozen=True)
+class _BatchLog:
+    """Numbered batches, and snapshots that each stand for all batches up to their own number."""
+
+    batches: Versions
+    snapshots: Versions
+
+    def write(self, rows: DataFrame, batch_id: int, compact: Callable[[DataFrame], DataFrame]) -> None:
+        with self.batches.writing(batch_id) as folder:
+            rows.write.parquet(folder)
+        snapshot, since = self._parts(before=batch_id + 1)
+        outweighed = len(since) >= MIN_BATCHES_PER_SNAPSHOT and self._size(since) >= self._size(snapshot)
+        if outweighed or len(since) >= MAX_BATCHES_PER_SNAPSHOT:
+            with self.snapshots.writing(batch_id) as folder:
+                compact(self.read(snapshot + since)).write.parquet(folder)
+
+    def folders(self, before: float = float("inf")) -> list[str]:
+        snapshot, since = self._parts(before)
+        return snapshot + since
+
+    def read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            raise FileNotFoundError(f"No batch has been written to {self.batches.location}")
+        return self.batches.spark.read.parquet(*map(filesystem.escape_glob, folders))
+
+    def _parts(self, before: float) -> tuple[list[str], list[str]]:
+        """The last snapshot, if any, and the batches since."""
+        snapshots = {number: folder for number, folder in self.snapshots.complete().items() if number < before}
+        base = max(snapshots, default=-1)
+        since = [folder for number, folder in self.batches.complete().items() if base < number < before]
+        return [snapshots[base]] if snapshots else [], since
 
-def _read_folders(table: Versions, folders: Iterable[str]) -> DataFrame:
-    patterns = [filesystem.escape_glob(folder) for folder in folders]
-    if not patterns:
-        raise FileNotFoundError(f"No batch has been written to {table.location}")
-    return table.spark.read.parquet(*patterns)
+    def _size(self, folders: list[str]) -> int:
+        return sum(filesystem.size_in_bytes(self.batches.spark, folder) for folder in folders)

@@ -9,7 +9,7 @@ from lapsewise.plans import policies_sql
 from lapsewise.runtime import local_table
 from lapsewise.sources.datasets import RECORD_DATASETS
 from lapsewise.sources.versions import Versions
-from lapsewise.streaming import results_sql, sinks
+from lapsewise.streaming import results_sql, scores, sinks
 from lapsewise.streaming.claims import stream_claim_features, stream_claim_upsert
 from lapsewise.streaming.deliveries import stream_file_ingest
 from lapsewise.streaming.holders import stream_city_tiers, stream_distinct_policyholders, stream_scaler_statistics
@@ -17,7 +17,7 @@ from lapsewise.streaming.runner import BATCH_BYTES_SETTING, STATE_SETTINGS
 from lapsewise.streaming.scores import stream_daily_metrics, stream_score_policies
 from lapsewise.streaming.sinks import AppendTable, KeyedTable
 from tests import brute_force
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, physical_plan
 from tests.odd_tables import FILES_PER_TABLE, POLICY_IDS
 
 SQL_OF = {
@@ -72,11 +72,14 @@ def test_every_file_is_loaded_or_quarantined_once(spark, run_with_a_crash, odd_t
     assert_rows(quarantine.select("file_id"), [row[:1] for row in expected if row[2] != "loaded"])
 
 
-def test_every_policy_is_scored_once_by_one_scorer(spark, run_with_a_crash, tmp_path):
+def test_every_policy_is_scored_once_by_one_scorer(spark, run_with_a_crash, odd_tables, tmp_path, monkeypatch):
     assert sorted(row.policy_id for row in run_with_a_crash(stream_score_policies).dropna().collect()) == POLICY_IDS
     assert len(Versions(spark, f"{tmp_path}/policy_scorer").complete()) == 1
     assert len(Versions(spark, f"{tmp_path}/policy_scores").complete()) == FILES_PER_TABLE
 
+    monkeypatch.setattr(scores, "claim_counts", lambda claims: pytest.fail("claims were counted for no new policy"))
+    assert stream_score_policies(spark, odd_tables, str(tmp_path)).count() == len(POLICY_IDS)
+
 
 def test_each_run_takes_in_only_what_has_arrived_since(spark, odd_tables, tmp_path):
     feed = tmp_path / "source [1]" / "insurance_claims.parquet"
@@ -105,3 +108,14 @@ def test_snapshots_change_neither_the_present_nor_the_past(spark, tmp_path, monk
     assert_rows(table.read_before(2, spark.range(1)), [(0, 1)])
     assert_rows(table.read_before(1, spark.range(9)), [(0, 0), (1, 0)])
     assert table.read_before(0, spark.range(9)) is None
+    assert "In(id, [0,1])" in physical_plan(table.read_before(2, spark.range(2, numPartitions=1)))
+    assert "GreaterThanOrEqual(id,2), LessThanOrEqual(id,999)" in physical_plan(table.read_before(3, spark.range(2, 1000)))
+
+
+def test_appended_batches_are_folded_into_one_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MIN_BATCHES_PER_SNAPSHOT", 3)
+    table = AppendTable(spark, str(tmp_path))
+    for batch_id in (0, 1, 2, 2, 3):
+        table.append(local_table(spark, [(batch_id,), (batch_id,)], "id long"), batch_id)
+    assert_rows(table.read(), [(batch_id,) for batch_id in range(4)] * 2)
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
