@@ -12,6 +12,7 @@ from lapsewise.functions.text import UNKNOWN
 from lapsewise.operators import estimates
 from lapsewise.operators.duplicates import latest_rows
 from lapsewise.operators.joins import lookup
+from lapsewise.operators.lift import lift_table
 from lapsewise.operators.metrics import classification_report, confusion_matrix, log_loss, predict
 from lapsewise.operators.roc import Thresholds
 from lapsewise.sources.tables import read_table, read_tables
@@ -61,6 +62,12 @@ def best_f1_threshold(spark: SparkSession, source: str, output: str | None = Non
     return deliver(output, "best_thresholds", _thresholds(spark, source).best_f1())
 
 
+def churn_lift_by_decile(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Show how much churn each tenth of a model's ranking captures, to size a retention campaign."""
+    deciles = lift_table(_observed(spark, source), OUTCOME, SCORE, key=["score_id"], by=[MODEL])
+    return deliver(output, "lift_by_decile", deciles.withColumnRenamed("band", "decile"))
+
+
 def metrics_by_channel(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Evaluate every model separately in each sales channel, to show where it is weak."""
     score_log, policies = read_tables(spark, source, "score_log", "policies")

@@ -113,3 +113,17 @@ SELECT model_name, agent,
 FROM latest JOIN running USING (policy_id)
 QUALIFY risk_rank <= 5
 """
+
+LIFT_BY_DECILE = f"""
+WITH {OBSERVED},
+ranked AS (
+    SELECT *, avg(observed_churn) OVER model AS overall_rate, sum(observed_churn) OVER model AS all_churned,
+        10 * (row_number() OVER (model ORDER BY score DESC, score_id) - 1) // count(*) OVER model + 1 AS tenth
+    FROM observed WINDOW model AS (PARTITION BY model_name)
+)
+SELECT model_name, tenth::INT AS decile, count(*) AS n_rows, sum(observed_churn)::BIGINT AS n_churned,
+    min(score) AS min_score, avg(score) AS mean_score, avg(observed_churn) AS churn_rate,
+    avg(observed_churn) / nullif(overall_rate, 0) AS lift,
+    sum(sum(observed_churn)) OVER (PARTITION BY model_name ORDER BY tenth) / nullif(all_churned, 0) AS captured_share
+FROM ranked GROUP BY model_name, tenth, overall_rate, all_churned
+"""
