@@ -6,9 +6,6 @@ from collections.abc import Callable, Iterable
 
 SPACE = r"[\t-\r\x{85}\pZ]"
 
-# The five primes of the XXH64 specification.
-XXH64_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
-
 
 def each(template: str | Callable[[str], str], names: Iterable[str], separator: str = ", ") -> str:
     """A list with one piece per name, made by a function or by putting the name in for ``{0}``."""
@@ -75,22 +72,3 @@ def standardised(column: str, table: str) -> str:
     """A column's standard score by its statistics in ``table``."""
     deviation = f"(SELECT CASE WHEN min({column}) = max({column}) THEN 1 ELSE stddev_pop({column}) END FROM {table})"
     return f"({column} - (SELECT avg({column}) FROM {table})) / {deviation}"
-
-
-def uniform_draw(key: str, seed: int, purpose: int) -> str:
-    """``draws.uniform`` for one integer key, which takes XXH64 over three 64-bit words."""
-    p1, p2, p3, p4, p5 = (f"{prime}::UHUGEINT" for prime in XXH64_PRIMES)
-    word = f"{2**64}::UHUGEINT"
-    steps = (
-        f"x * {p2} % {word}",
-        f"xor((state + {p5} + 8::UHUGEINT) % {word}, ((x << 31) % {word} + (x >> 33)) * {p1} % {word})",
-        f"(((x << 27) % {word} + (x >> 37)) * {p1} + {p4}) % {word}",
-        f"xor(x, x >> 33) * {p2} % {word}",
-        f"xor(x, x >> 29) * {p3} % {word}",
-        "xor(x, x >> 32)",
-    )
-    mixed = "[item]"
-    for step in steps:
-        mixed = f"list_transform({mixed}, lambda x: {step})"
-    words = f"[42, ({key}::HUGEINT + {2**64}) % {2**64}, {seed}, {purpose}]::UHUGEINT[]"
-    return f"(((list_reduce({words}, lambda state, item: {mixed}[1]) >> 12)::DOUBLE + 0.5) / {2**52})"

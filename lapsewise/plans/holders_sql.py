@@ -1,18 +1,10 @@
-"""The results of the policyholder jobs in DuckDB's SQL."""
+"""The results of the policyholder jobs in DuckDB's SQL.
+
+SQL cannot draw the label's noise, so what depends on it reads it from a table ``label_noise(row_no, noise)``.
+"""
 
 from lapsewise.features.holders import FEATURES, LABEL
-from lapsewise.functions.expressions_sql import (
-    category,
-    each,
-    family,
-    flag,
-    number,
-    present,
-    range_scaled,
-    ratio,
-    tier,
-    uniform_draw,
-)
+from lapsewise.functions.expressions_sql import category, each, family, flag, number, present, range_scaled, ratio, tier
 from lapsewise.operators.guards import RISK_SIGNALS
 from lapsewise.sources.datasets import MEDICAL, PLANS
 
@@ -59,12 +51,7 @@ scored AS (
 """
 
 _LABELLED = f"""{_SCORED},
-noisy AS (
-    SELECT row_no, risk_score,
-        sqrt(-2 * ln({uniform_draw("row_no", 42, 1)}))
-            * cos(2 * pi() * {uniform_draw("row_no", 42, 2)}) * 0.2e0 AS noise
-    FROM scored
-),
+noisy AS (SELECT row_no, risk_score, noise FROM scored JOIN label_noise USING (row_no)),
 halved AS (SELECT *, (SELECT median(risk_score + noise) FROM noisy) AS threshold FROM noisy),
 labelled AS (SELECT *, (risk_score + noise > threshold)::INT AS churnlabel FROM halved)
 """

@@ -12,7 +12,9 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.functions.draws import gaussian_noise
 from lapsewise.runtime import checkpoint
+from lapsewise.sources.tables import read_table
 
 
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -35,6 +37,10 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
 def assert_matches_sql(actual: DataFrame, sql: str, folder: str | Path) -> None:
     """The DataFrame has the columns and rows that ``sql`` gives over the tables in ``folder``."""
     with duckdb_over(folder) as connection:
+        if "label_noise" in sql:
+            holders = read_table(actual.sparkSession, str(folder), "policyholders")
+            noise = holders.select("row_no", gaussian_noise(["row_no"], 0.2).alias("noise"))
+            connection.register("label_noise", noise.toArrow())
         expected = connection.sql(sql)
         assert actual.columns == expected.columns
         assert_rows(actual, expected.fetchall())

@@ -27,6 +27,7 @@ SQL_OF = {
     quality.cleaning_audit: quality_sql.CLEANING_AUDIT,
     quality.duplicate_policyholders: quality_sql.DUPLICATE_POLICYHOLDERS,
     quality.numeric_column_vote: quality_sql.NUMERIC_VOTE,
+    quality.typed_plan_quotes: quality_sql.TYPED_PLAN_QUOTES,
     quality.parse_plan_quotes: quality_sql.PARSED_PLAN_QUOTES,
     holders.churn_features: holders_sql.CHURN_FEATURES,
     holders.feature_table_report: holders_sql.FEATURE_REPORT,
@@ -40,6 +41,7 @@ SQL_OF = {
     holders.risk_by_city: holders_sql.RISK_BY_CITY,
     preparation.prepare_model_table: preparation_sql.MODEL_TABLE,
     preparation.export_training_csv: preparation_sql.TRAINING_TABLE,
+    preparation.training_table_report: preparation_sql.TRAINING_REPORT,
     preparation.impute_median_mode: preparation_sql.FILLED_POLICYHOLDERS,
     preparation.encode_categories: preparation_sql.CODED_POLICYHOLDERS,
     preparation.scale_medical_records: preparation_sql.SCALED_MEDICAL_RECORDS,
@@ -55,6 +57,7 @@ SQL_OF = {
     evaluation.roc_points: evaluation_sql.ROC_POINTS,
     evaluation.exact_roc_auc: evaluation_sql.ROC_AUC,
     evaluation.best_f1_threshold: evaluation_sql.BEST_THRESHOLDS,
+    evaluation.churn_lift_by_decile: evaluation_sql.LIFT_BY_DECILE,
     evaluation.metrics_by_channel: evaluation_sql.CHANNEL_METRICS,
     evaluation.top_risk_per_agent: evaluation_sql.AGENT_CALL_LISTS,
 }
