@@ -145,7 +145,8 @@ class JaccardJoin:
             F.sort_array("bundles"),
             lambda ordered: F.filter(ordered, lambda entry, i: entry == F.get(ordered, i + 1)),
         )
-        overlaps = both.select("left_id", "right_id", "sizes", F.explode(F.array(_total(twice.weight))).alias("n_shared"))
+        # No filter is pushed through a generator, so the overlap is computed once.
+        overlaps = both.withColumn("n_shared", F.explode(F.array(_total(twice.weight)))).drop("bundles")
         linked = overlaps.where(self._suffices(F.col("n_shared"), F.col("sizes")))
         return linked.withColumn("n_union", F.col("sizes") - F.col("n_shared")).drop("sizes")
 
@@ -186,8 +187,8 @@ def _prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
             holders, bundles, weights = (field.to_numpy() for field in batch["bundles"].flatten().flatten())
             bounds = arrays.offsets_of(batch["bundles"].value_lengths().to_numpy())
             sizes, before = batch["size"].to_numpy(), arrays.offsets_of(weights)
-            chosen = [choose_prefix(n, holders[a:b], weights[a:b], percent) for n, a, b in zip(sizes, bounds, bounds[1:])]
-            lengths, levels = np.array(chosen).T
+            each_set = zip(sizes, np.split(holders, bounds[1:]), np.split(weights, bounds[1:]))
+            lengths, levels = np.array([choose_prefix(*described, percent) for described in each_set]).T
             typicality = np.add.reduceat(weights * np.log(holders), bounds[:-1]) / sizes
             rows, entries = np.repeat(np.arange(len(sizes)), lengths), arrays.ranges(bounds[:-1], lengths)
             yield pa.record_batch(

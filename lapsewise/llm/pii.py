@@ -126,7 +126,9 @@ class Bootstrap:
         return patterns.where(trusted).select("pattern", "leading.kind", confidence.alias("confidence"))
 
 
-def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
     """``doc_id``, the recognisers' ``sure_spans`` and all ``spans`` (kind, start, end) for each row of ``docs``.
 
     Spans count code points, exclude their end, and are ordered by kind and start. A learned span never
@@ -139,8 +141,8 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, bootstra
     identity = F.struct("doc_id", F.xxhash64(text).alias("text_hash")).alias("identity")
     # Without a digit or an @, nothing can match.
     searched = docs.select(identity, F.when(text.rlike("[0-9@]"), text).otherwise("").alias("text"))
-    text = F.col("text")
-    scanned = checkpoint(searched.select("identity", _sure_cases(text).alias("sure"), _mentions(text).alias("mentions")))
+    findings = _sure_cases(F.col("text")).alias("sure"), _mentions(F.col("text")).alias("mentions")
+    scanned = checkpoint(searched.select("identity", *findings))
 
     mentions = scanned.select("identity", F.inline("mentions"))
     graph = checkpoint(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())

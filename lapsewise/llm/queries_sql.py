@@ -84,7 +84,9 @@ windows AS (
            unnest([array_to_string(words[i:i + 19], ' ') FOR i IN range(1, len(words) - 18)]) AS content
     FROM worded
 ),
-later AS (SELECT doc_id, start FROM windows QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, start) > 1),
+later AS (
+    SELECT doc_id, start FROM windows QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, start) > 1
+),
 removed AS (SELECT doc_id, unnest(range(start, start + 20)) AS place FROM later),
 placed AS (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM worded),
 kept AS (

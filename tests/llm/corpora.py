@@ -35,8 +35,8 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_
 
 def prose(seed: int, n_words: int, n_kinds: int = 5000) -> list[str]:
     """Random lower-case words out of ``n_kinds``."""
-    draw = random.Random(seed)
-    return ["w" + str(draw.randrange(n_kinds)).translate(str.maketrans("0123456789", "abcdefghij")) for _ in range(n_words)]
+    draw, to_letters = random.Random(seed), str.maketrans("0123456789", "abcdefghij")
+    return ["w" + str(draw.randrange(n_kinds)).translate(to_letters) for _ in range(n_words)]
 
 
 def edited(words: list[str], n_edits: int, draw: random.Random) -> list[str]:

@@ -15,7 +15,7 @@ from lapsewise.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
-PIECES = [" ", "  ", "\n", "\t", "\u00a0", "\u3000", "'s", "'LL", "a", "Σ", "\u0301", "12", "!?", "<|endoftext|>", "<|"]
+PIECES = [" ", "  ", "\n", "\t", "\xa0", "\u3000", "'s", "'LL", "a", "Σ", "\u0301", "12", "!?", "<|endoftext|>", "<|"]
 TEXT = st.lists(st.sampled_from(PIECES) | st.text(st.characters(codec="utf-8"), max_size=6), max_size=12).map("".join)
 
 

@@ -43,7 +43,8 @@ def test_shares_use_the_budget_exactly_and_respect_limits(budget, children):
 
 def test_each_leaf_gives_the_shortest_prefix_of_its_epochs_that_meets_its_quota(spark):
     rows = [(i, "w " * (1 + i % 9), ("en", "en", None)[i % 3], "hot" if i % 10 else "rare") for i in range(600)]
-    rows += [(600, None, "en", "hot"), (601, "", "de", "mute"), (None, "a b", "en", None), (602, "w " * 50_000, "xx", "hot")]
+    rows += [(600, None, "en", "hot"), (601, "", "de", "mute"), (None, "a b", "en", None)]
+    rows += [(602, "w " * 50_000, "xx", "hot")]
     docs = documents(spark, rows + rows[:20], SCHEMA)
     recipe = Recipe({"rare": "books"}, budget_tokens=1500, max_epochs=2.5)
     mixture = Mixture.of(docs, recipe)

@@ -44,7 +44,11 @@ def test_policies_and_ablations_need_only_the_bits(spark):
         assert_rows(quality.apply_policy(ledger, policy).where("kept").select("failure_bits", "policy_version"), kept)
     assert_rows(
         quality.ablations(ledger, quality.BASE_POLICY).where("docs_failing > 0"),
-        [("too_few_words", True, 3, 2, 12, 2), ("repeated_windows", True, 2, 1, 40, 5), ("symbols", False, 2, 1, 30, 2)],
+        [
+            ("too_few_words", True, 3, 2, 12, 2),
+            ("repeated_windows", True, 2, 1, 40, 5),
+            ("symbols", False, 2, 1, 30, 2),
+        ],
     )
 
 

@@ -100,7 +100,7 @@ def test_the_url_model_reproduces_most_ruled_verdicts(spark, medium_tables):
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
-    clean = [(i, " ".join(prose(i, 100)), "en" if i % 2 else None, f"src{i % 3}" if i % 7 else None) for i in range(100)]
+    clean = [(i, " ".join(prose(i, 100)), (None, "en")[i % 2], f"src{i % 3}" if i % 7 else None) for i in range(100)]
     junk = [(100 + i, text, "en", "src0") for i, text in enumerate([*ODD_TEXTS, "buy now " * 50_000])]
     copies = [(200, *clean[0][1:]), clean[5], (201, clean[1][1] + " more", "en", "src0"), (None, *clean[2][1:])]
     docs = documents(spark, clean + junk + copies, SCHEMA)
@@ -109,7 +109,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
     stages = [read_published(spark, f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.columns == docs.columns for stage in stages)
-    passed, distinct, dissimilar, mixed = (stage.select("doc_id", "text", "lang", "source").collect() for stage in stages)
+    passed, distinct, dissimilar, mixed = (stage.select(docs.columns[:4]).collect() for stage in stages)
     assert_rows(passed, clean + copies)
     assert_rows(distinct, [*clean[1:], copies[0], copies[2]])
     assert_rows(dissimilar, [*clean[1:], copies[0]])

@@ -49,7 +49,8 @@ def test_written_shards_hold_their_rows_by_position(spark, tmp_path):
     placed = sorted(assign_shards(docs, 3, location).collect(), key=lambda row: (row.shard, row.position))
     folder = write_shards(docs, SlotMap.load(spark, location), str(tmp_path / "shards"))
     files = sorted(Path(folder).glob("shard=*/*.parquet"))
-    written = [(file.parent.name, row["doc_id"]) for file in files for row in pq.read_table(file)["document"].to_pylist()]
+    rows = ((file.parent.name, row) for file in files for row in pq.read_table(file)["document"].to_pylist())
+    written = [(shard, row["doc_id"]) for shard, row in rows]
     assert written == [(f"shard={row.shard}", row.doc_id) for row in placed]
 
 
