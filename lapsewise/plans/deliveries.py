@@ -32,8 +32,8 @@ def rejected_deliveries(spark: SparkSession, source: str, output: str | None = N
     # A handbook without sheets merely has no figures, but a plan workbook needs its first one.
     lacks_sheet = (F.col("dataset") == datasets.PLANS.name) & (F.array_size("sheets") == 0)
     fault = {"status": NO_SHEETS, "reason": NO_SHEETS_REASON}
-    shapes = shapes.withColumns({name: F.when(lacks_sheet, text).otherwise(F.col(name)) for name, text in fault.items()})
-    return deliver(output, "rejected_deliveries", rejected_files(shapes))
+    judged = {name: F.when(lacks_sheet, text).otherwise(F.col(name)) for name, text in fault.items()}
+    return deliver(output, "rejected_deliveries", rejected_files(shapes.withColumns(judged)))
 
 
 def read_policyholder_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -140,8 +140,8 @@ def approx_fill_medians(spark: SparkSession, source: str, output: str | None = N
     """Estimate the median fill value of every numeric source column from sketches."""
     names = ("policyholders", "medical_records")
     tables = read_tables(spark, source, *names)
-    medians = concurrently(spark, [partial(approx_medians, table, numeric_columns(table, [ROW_NO])) for table in tables])
-    return deliver(output, "median_estimates", _by_table(names, medians))
+    estimates = [partial(approx_medians, table, numeric_columns(table, [ROW_NO])) for table in tables]
+    return deliver(output, "median_estimates", _by_table(names, concurrently(spark, estimates)))
 
 
 def approx_category_counts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -93,12 +93,16 @@ def test_one_workbook_comes_as_a_table_with_its_own_columns(spark, odd_tables):
 
 
 def test_both_registers_may_be_folders(spark, tmp_path):
-    for path, text in {"source_files/x/a.csv": "n\n1\n", "partner_files/y/_a.csv": "n\nTrue\n", "partner_files/y/b.csv": ""}.items():
+    texts = {"source_files/x/a.csv": "n\n1\n", "partner_files/y/_a.csv": "n\nTrue\n", "partner_files/y/b.csv": ""}
+    for path, text in texts.items():
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_text(text)
     assert_rows(
         deliveries.read_any_csv(spark, str(tmp_path), f"{tmp_path}/out"),
-        [("source_files", 1, 1, 1, "n", "integer", 1.0, None), ("partner_files", 1, 1, 1, "n", "boolean", None, "true")],
+        [
+            ("source_files", 1, 1, 1, "n", "integer", 1.0, None),
+            ("partner_files", 1, 1, 1, "n", "boolean", None, "true"),
+        ],
     )
     rejected = read_published(spark, f"{tmp_path}/out/rejected_csv_files")
     assert_rows(rejected, [("partner_files", 2, "y", "y/b.csv", "unreadable", "there is no header")])

@@ -129,7 +129,7 @@ def test_a_job_may_set_the_forests_depth_and_publishes_its_importances(spark, od
     stumps = policies.policy_forest_scores(spark, odd_tables, forest_depth=0)
     assert stumps.select("churn_probability").distinct().count() == 1
     policies.policy_forest_scores(spark, odd_tables, str(tmp_path), forest_depth=2)
-    importances = dict(read_published(spark, f"{tmp_path}/policy_importances").select("feature", "importance").collect())
+    importances = dict(row[:2] for row in read_published(spark, f"{tmp_path}/policy_importances").collect())
     assert set(importances) == set(POLICY_FEATURES) and sum(importances.values()) == pytest.approx(1)
 
 

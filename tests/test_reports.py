@@ -66,7 +66,8 @@ def test_policy_statistics_come_from_labelled_policies_only(reports, odd_tables)
     channels = [channel for channel in known if channel is not None]
     ranks, commonest = sorted(set(channels)), brute_force.mode(channels)
     mean = sum(ranks.index(commonest if channel is None else channel) for channel in known) / len(known)
-    assert_rows(statistics.where("feature = 'channel'").select("fill_text", "categories", "mean"), [(commonest, ranks, mean)])
+    fitted = statistics.where("feature = 'channel'").select("fill_text", "categories", "mean")
+    assert_rows(fitted, [(commonest, ranks, mean)])
 
 
 @pytest.mark.parametrize(

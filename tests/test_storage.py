@@ -63,8 +63,8 @@ def test_a_second_export_is_all_that_a_plain_reader_finds(spark, tmp_path):
 def test_a_failed_export_leaves_a_whole_table_in_force(spark, tmp_path, monkeypatch):
     location = str(tmp_path)
     write_training_table(training_rows(spark, 9), ["a"], "churn", location)
-    failing = training_rows(spark, 6).withColumn("a", F.when(F.col("a") < 5, F.col("a")).otherwise(F.raise_error("full")))
-    with pytest.raises(Exception, match="full"):
+    failing = training_rows(spark, 6).withColumn("a", F.expr("if(a < 5, a, raise_error('made-up full disk'))"))
+    with pytest.raises(Exception, match="made-up full disk"):
         write_training_table(failing, ["a"], "churn", location, n_missing={"a": 0, "churn": 0})
     assert spark.read.csv(location, header=True).count() == read_training_table(spark, location).count() == 9
 

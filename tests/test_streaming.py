@@ -109,7 +109,8 @@ def test_snapshots_change_neither_the_present_nor_the_past(spark, tmp_path, monk
     assert_rows(table.read_before(1, spark.range(9)), [(0, 0), (1, 0)])
     assert table.read_before(0, spark.range(9)) is None
     assert "In(id, [0,1])" in physical_plan(table.read_before(2, spark.range(2, numPartitions=1)))
-    assert "GreaterThanOrEqual(id,2), LessThanOrEqual(id,999)" in physical_plan(table.read_before(3, spark.range(2, 1000)))
+    many_keys = table.read_before(3, spark.range(2, 1000))
+    assert "GreaterThanOrEqual(id,2), LessThanOrEqual(id,999)" in physical_plan(many_keys)
 
 
 def test_appended_batches_are_folded_into_one_folder(spark, tmp_path, monkeypatch):
