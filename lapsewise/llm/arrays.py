@@ -63,6 +63,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """64 bits per string."""
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
 def bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     """An even choice among buckets, made from the upper half of each 64-bit hash."""
     return (((hashes >> 32) * np.uint64(n_buckets)) >> 32).astype(np.int32)
@@ -85,8 +91,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """64 bits per word."""
         coded = self.values.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
+        return hash_strings(coded.dictionary)[coded.indices.to_numpy()]
 
 
 def rolling_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Tokenising a corpus at the cost of its distinct words.
 
-Most tokenizers never let a token reach across the space before a word. Texts can then be cut there into
-chunks, and a worker has to encode only the chunks that it has not met before.
+Most tokenizers never let a token reach across the space before a word, or from a letter into punctuation.
+Texts can then be cut there into chunks, and a worker has to encode only the chunks that it has not met before.
 """
 
 from __future__ import annotations
@@ -9,13 +9,17 @@ from __future__ import annotations
 import itertools
 import json
 import os
+import string
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-MEMO_CHUNKS, MEMO_TOKENS = 600_000, 8_000_000
+from lapsewise.llm.arrays import hash_strings
+
+MEMO_BYTES, MEMO_SLOTS = 96 << 20, 1 << 23
 CHUNKS_PER_CALL = 20_000
 
 # The split pattern of word-level vocabularies, which drops all white space.
@@ -65,35 +69,42 @@ def steps_of(part: dict | None) -> list[dict]:
 class ChunkedEncoder:
     """Encodes texts through a bounded memo of chunks. What is remembered changes the speed, never the ids.
 
+    A chunk's hash picks a slot, which names the last chunk stored there; a hit is confirmed by its bytes.
     With a tokenizer that is not known to allow cutting, each whole text is one chunk.
     """
 
     def __init__(self, definition: str, encode_chunks: Callable[[list[str]], pa.ListArray]) -> None:
-        self._may_cut = _may_cut(json.loads(definition))
+        spec = json.loads(definition)
+        self._may_cut = _may_cut(spec)
+        self._marks = set(string.punctuation).difference(*(token["content"] for token in spec["added_tokens"]))
         self._encode_chunks = encode_chunks
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, none of which may be null."""
-        chunks, first_chunks = _cut_before_words(texts) if self._may_cut else (texts, np.arange(len(texts) + 1))
+        chunks, first_chunks = _cut(texts, self._marks) if self._may_cut else (texts, np.arange(len(texts) + 1))
         coded = chunks.dictionary_encode()
-        ids = self._recall(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices)
+        ids = self._recall(coded.dictionary.cast(pa.string())).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(first_chunks), ids.values)
 
-    def _recall(self, chunks: np.ndarray) -> pa.ListArray:
-        if len(self._ids) > MEMO_CHUNKS or len(self._ids.values) > MEMO_TOKENS:
+    def _recall(self, chunks: pa.Array) -> pa.ListArray:
+        if self._chunks.nbytes + self._ids.nbytes > MEMO_BYTES:
             self._forget()
-        places = np.fromiter(map(self._places.get, chunks, itertools.repeat(-1)), np.int64, len(chunks))
-        unknown = chunks[places < 0].tolist()
-        places[places < 0] = np.arange(len(unknown)) + len(self._ids)
-        fresh = [self._encode_chunks(list(some)) for some in itertools.batched(unknown, CHUNKS_PER_CALL)]
-        self._places.update(zip(unknown, itertools.count(len(self._ids))))
-        self._ids = pa.concat_arrays([self._ids, *fresh])
+        slots = hash_strings(chunks) % len(self._places)
+        places = self._places[slots]
+        is_new = pc.not_equal(self._chunks.take(places), chunks).to_numpy(zero_copy_only=False)
+        new = chunks.filter(is_new)
+        calls = itertools.batched(new.to_numpy(zero_copy_only=False), CHUNKS_PER_CALL)
+        self._ids = pa.concat_arrays([self._ids, *(self._encode_chunks(list(some)) for some in calls)])
+        places[is_new] = np.arange(len(new)) + len(self._chunks)
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._places[slots] = places
         return self._ids.take(places)
 
     def _forget(self) -> None:
-        self._places: dict[str, int] = {}
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        """Start again with every slot naming the empty chunk."""
+        self._places = np.zeros(MEMO_SLOTS, np.int32)
+        self._chunks, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
 
 
 def _may_cut(spec: dict) -> bool:
@@ -109,8 +120,11 @@ def _may_cut(spec: dict) -> bool:
     return False
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that is surely followed by no white space. Also gives each text's first chunk."""
+def _cut(texts: pa.Array, marks: set[str]) -> tuple[pa.Array, np.ndarray]:
+    """The chunks, and the first one of each text.
+
+    A chunk starts at a space that is surely followed by no white space, or at one of ``marks`` after a letter.
+    """
     texts = texts.cast(pa.large_string())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -122,6 +136,9 @@ def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(raw) + 1, bool)
     spaces = np.flatnonzero(raw[:-1] == 0x20)
     is_cut[spaces] = starts_word[raw[spaces + 1]]
+    is_letter = (raw | 0x20) - np.uint8(ord("a")) < 26
+    word_ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & (raw[1:] != 0x20)) + 1
+    is_cut[word_ends] = np.isin(raw[word_ends], list(map(ord, marks)))
     is_cut[bounds[bounds > 0] - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)

@@ -43,8 +43,9 @@ def test_words_on_either_side_of_the_length_limit(both):
     assert_agree(both, [text[:n] for text in (run_on, "a" * 100_000, "漢" * 999) for n in (63, 64, 65, 66, 100_000)])
 
 
-def test_forgetting_chunks_changes_no_ids(both, monkeypatch):
-    monkeypatch.setattr(chunks, "MEMO_CHUNKS", 30)
+def test_forgetting_chunks_or_sharing_slots_changes_no_ids(both, monkeypatch):
+    monkeypatch.setattr(chunks, "MEMO_BYTES", 600)
+    monkeypatch.setattr(chunks, "MEMO_SLOTS", 8)
     monkeypatch.setattr(chunks, "CHUNKS_PER_CALL", 7)
     for seed in range(6):
         assert_agree(both, [" ".join(prose(seed, 20, n_kinds=60))])
