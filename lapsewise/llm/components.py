@@ -20,12 +20,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of ids. Edges point from larger to smaller ids. In each pass, tasks turn
     their share of the edges into stars, and then every edge skips ahead to its target's own smallest
-    target, which halves long chains. A task emits a node once, so a hub never floods one task.
+    target, which halves long chains. The first pass deals edges out evenly and a task emits a node only
+    once, so a hub floods no task when later passes bring each node's edges together.
     """
     edges = checkpoint(links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")))
     n_tasks = tasks_for(links.sparkSession, edges.count(), MIN_EDGES_PER_TASK, MAX_EDGES_PER_TASK)
+    dealt_by = ["node", "root"]
     while not _are_stars(edges):
-        stars = checkpoint(edges.repartition(n_tasks, "node").mapInArrow(_local_stars, "node long, root long"))
+        stars = checkpoint(edges.repartition(n_tasks, *dealt_by).mapInArrow(_local_stars, "node long, root long"))
+        dealt_by = ["node"]
         onward = stars.groupBy("node").agg(F.min("root")).toDF("root", "onward")
         skipped = salted_lookup(stars, onward, ["root"], ["node"])
         edges = checkpoint(skipped.select("node", F.coalesce("onward", "root").alias("root")))
