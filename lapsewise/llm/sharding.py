@@ -11,10 +11,11 @@ import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.llm.corpus import parts_for, text_bytes, whole_text
+from lapsewise.operators.ordering import POSITION, number_rows
 from lapsewise.runtime import array_literal, checkpoint, local_table
 from lapsewise.sources.versions import Versions, read_published
 
@@ -113,18 +114,15 @@ def assign_shards(docs: DataFrame, n_shards: int, location: str, n_slots: int =
         edited = replace(edited, version=stored.version + 1)
         edited.save(spark, location)
 
-    filled, starts = [0] * n_shards, []
+    placed = _with_slot(records, edited).withColumn("shard", edited.shard_of(F.col("virtual_slot")))
+    shard_rows = [0] * n_shards
     for shard, count in zip(edited.shards, counts):
-        starts.append(filled[shard])
-        filled[shard] += count
-    slot = F.col("virtual_slot")
-    within_slot = F.row_number().over(Window.partitionBy(slot).orderBy("doc_id", "hash")) - 1
-    placed = {
-        "shard": edited.shard_of(slot),
-        "map_version": F.lit(edited.version),
-        "position": F.get(array_literal(starts, "long"), slot) + within_slot,
-    }
-    return _with_slot(records, edited).withColumns(placed).drop("hash")
+        shard_rows[shard] += count
+    shard_start = F.get(array_literal(itertools.accumulate(shard_rows, initial=0), "long"), F.col("shard"))
+    # Numbering by ranges, not per slot: copies of a short text can be a third of the rows and still fit a shard.
+    numbered = number_rows(placed, ["shard", "virtual_slot", "doc_id", "hash"]).rows
+    added = {"map_version": F.lit(edited.version), "position": F.col(POSITION) - shard_start}
+    return numbered.withColumns(added).drop("hash", POSITION)
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, location: str) -> str:
