@@ -144,14 +144,15 @@ def find_personal_data(
     findings = _sure_cases(F.col("text")).alias("sure"), _mentions(F.col("text")).alias("mentions")
     scanned = checkpoint(searched.select("identity", *findings))
 
-    mentions = scanned.select("identity", F.inline("mentions"))
+    cases, mentions = (scanned.select("identity", F.inline(name)) for name in ("sure", "mentions"))
     graph = checkpoint(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
-    all_seeds = scanned.select(F.inline("sure")).select("kind", "value")
+    all_seeds = cases.select("kind", "value")
     if seeds is not None:
         all_seeds = all_seeds.unionByName(seeds.select("kind", "value").dropna())
     known = bootstrap.discover(graph, all_seeds)
 
-    named = salted_lookup(mentions.drop("patterns"), known, ["value"], ["identity"]).where(F.col("kind").isNotNull())
+    unsure = mentions.drop("patterns").join(cases, ["identity", "start", "end"], "left_anti")
+    named = salted_lookup(unsure, known, ["value"], ["identity"]).where(F.col("kind").isNotNull())
     learned = named.groupBy("identity").agg(F.collect_set(F.struct("kind", "start", "end")).alias("learned"))
     sure = F.transform("sure", lambda case: case.dropFields("value")).alias("sure_spans")
     rows = scanned.select("identity", sure).join(learned, "identity", "left")
