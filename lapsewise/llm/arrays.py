@@ -13,12 +13,14 @@ import xxhash
 SLICE_BYTES = 2 << 20
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that working memory follows ``SLICE_BYTES`` or the longest row."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that working memory follows ``size`` or the longest row."""
     for batch in batches:
         values = batch[column]
         sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-        starts, lengths = runs(np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES)
+        starts, lengths = runs(np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // size)
         yield from map(batch.slice, starts, lengths)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lapsewise.llm import arrays
 from lapsewise.llm.components import connected_components
 from lapsewise.llm.corpus import bind
-from lapsewise.llm.shingles import shingle_sets
+from lapsewise.llm.shingles import BUCKET_BYTES, shingle_sets
 from lapsewise.operators.joins import broadcast_if_small, salted_lookup
 from lapsewise.runtime import checkpoint
 
@@ -45,7 +45,7 @@ class JaccardJoin:
     percent: int
 
     @classmethod
-    def of(cls, docs: DataFrame, width: int = 5, percent: int = 75) -> JaccardJoin:
+    def of(cls, docs: DataFrame, width: int = 5, percent: int = 75, bucket_bytes: int = BUCKET_BYTES) -> JaccardJoin:
         """Index the distinct shingles of ``width`` words of each whole text, with A-Z lower-cased.
 
         Two documents link if their sets overlap in at least ``percent`` of their union, equality included.
@@ -55,7 +55,7 @@ class JaccardJoin:
         """
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be positive and percent between 1 and 100")
-        sets = shingle_sets(docs, width).withColumn("shared", _total(F.col("bundles.weight")))
+        sets = shingle_sets(docs, width, bucket_bytes).withColumn("shared", _total(F.col("bundles.weight")))
         sets = sets.withColumn("size", F.greatest("size", "shared"))
         may_link = (F.col("shared") > 0) & (100 * F.col("shared") >= percent * F.col("size"))
         # A set with shingles of its own equals no other.

@@ -20,23 +20,27 @@ from pyspark.sql import functions as F
 from lapsewise.llm import arrays
 from lapsewise.llm.corpus import text_bytes, texts_of
 
-# A bucket is counted in memory, and takes the shingles of at most this much text.
-TEXT_BYTES_PER_BUCKET = 8 << 20
+BUCKET_BYTES = 8 << 20
+SLICES_PER_BUCKET = 4
 MIN_BUCKETS = 128
 
 # Shingles with about this many holders would overload a bucket. The most frequent of them are spread out.
 HOT_HOLDERS, MAX_HOT_SHINGLES, SIGHTINGS_OF_HOT = 250_000, 1_000_000, 32
 
 
-def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Per id: ``doc_id``, the ``size`` of its set, and its ``bundles`` (holders, bundle, weight), rarest first."""
+def shingle_sets(docs: DataFrame, width: int, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """Per id: ``doc_id``, the ``size`` of its set, and its ``bundles`` (holders, bundle, weight), rarest first.
+
+    A task counts the shingles of ``bucket_bytes`` of text at once, in about ten times that memory. It never
+    changes the result. Raise it for terabytes of text, so that a shuffled row still carries many shingles.
+    """
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
-    n_buckets = max(MIN_BUCKETS, math.ceil(text_bytes(texts) / TEXT_BYTES_PER_BUCKET))
+    n_buckets = max(MIN_BUCKETS, math.ceil(text_bytes(texts) / bucket_bytes))
     hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(texts, width))
 
     # Buckets come in three bands: shingles by their hash, hot shingles by document, and sizes by document.
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches):
+        for batch in arrays.slices(batches, size=bucket_bytes // SLICES_PER_BUCKET):
             ids = batch["doc_id"].to_numpy()
             home = arrays.bucket_of(arrays.scramble(ids), n_buckets)
             shingles, rows = _distinct_shingles(batch["text"], width)

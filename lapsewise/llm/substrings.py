@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from lapsewise.llm import arrays
 from lapsewise.llm.corpus import parts_for, text_bytes, texts_of
 
-GROUP_BYTES = 3 << 20
-TEXT_BYTES_PER_BUCKET = 12 << 20
+BUCKET_BYTES = 12 << 20
+GROUPS_PER_BUCKET = 4
 
 _RESULT_COLUMNS = (
     "doc_id long, n_words long, n_removed long, kept_text string, "
@@ -30,7 +30,7 @@ _RESULT_COLUMNS = (
 )
 
 
-def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 20, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Drop each word inside a run of ``window`` words that also starts earlier, by id and then by position.
 
     Returns doc_id, n_words, n_removed, ``kept_text`` (the other words, joined by spaces) and ``repeats``: the
@@ -40,13 +40,17 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     A null or empty text has no words, one shorter than a window loses none, and a long one is read whole.
     Repeated rows are one document. Different texts under one id follow each other in text order. Rows
     without an id have no place in the order and are left out. An empty table gives no rows.
+
+    A task matches the hashes of ``bucket_bytes`` of text at once, in about ten times that memory. It never
+    changes the result. Raise it for terabytes of text, so that a shuffled row still carries many hashes.
     """
     if window < 1:
         raise ValueError("window must be positive")
     spark, texts = docs.sparkSession, texts_of(docs).where(F.col("doc_id").isNotNull())
     n_bytes = text_bytes(texts)
-    n_buckets = parts_for(spark, n_bytes, TEXT_BYTES_PER_BUCKET)
-    group = F.pmod(F.xxhash64("doc_id"), F.lit(parts_for(spark, n_bytes, GROUP_BYTES))).cast("int")
+    n_buckets = parts_for(spark, n_bytes, bucket_bytes)
+    n_groups = parts_for(spark, n_bytes, bucket_bytes // GROUPS_PER_BUCKET)
+    group = F.pmod(F.xxhash64("doc_id"), F.lit(n_groups)).cast("int")
 
     def groups() -> GroupedData:
         # Fresh aliases keep the two sides of a cogroup apart, although one derives from the other.

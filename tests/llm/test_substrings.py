@@ -5,7 +5,6 @@ import re
 
 import pytest
 
-from lapsewise.llm import substrings
 from lapsewise.llm.substrings import remove_repeats
 from tests.comparing import assert_rows, physical_plan
 from tests.llm import brute_force
@@ -13,9 +12,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 
 @pytest.mark.parametrize("window", [20, 7, 1])
-def test_exactly_the_words_in_later_windows_go(spark, monkeypatch, window):
-    monkeypatch.setattr(substrings, "GROUP_BYTES", 20_000)
-    monkeypatch.setattr(substrings, "TEXT_BYTES_PER_BUCKET", 90_000)
+def test_exactly_the_words_in_later_windows_go(spark, window):
     draw, passages, texts = random.Random(window), [prose(seed, 60) for seed in range(40)], []
     for seed in range(300):
         start = draw.randrange(40)
@@ -26,7 +23,7 @@ def test_exactly_the_words_in_later_windows_go(spark, monkeypatch, window):
     texts = [*map(" ".join, texts), *ODD_TEXTS, "\n".join(prose(51, 30)), " ".join(prose(51, 30)).upper()]
     draw.shuffle(texts)
     rows = [*enumerate(texts, start=-50), (5, texts[55]), (5, texts[55][1:] if texts[55] else "a"), (None, texts[0])]
-    cut = remove_repeats(documents(spark, rows), window)
+    cut = remove_repeats(documents(spark, rows), window, bucket_bytes=80_000)
     assert_rows(cut.drop("repeats"), brute_force.without_repeats(rows, window))
 
 
