@@ -21,7 +21,8 @@ from lapsewise.operators.alignment import cyclic_align, number_tables
 from lapsewise.operators.encoding import frequency_encode
 from lapsewise.operators.guards import RISK_SIGNALS, require_columns
 from lapsewise.operators.ordering import POSITION
-from lapsewise.operators.scaling import median_split, stage_minmax_scaled
+from lapsewise.operators.scaling import median_split, minmax_scale
+from lapsewise.runtime import stage
 
 # How much each scaled signal adds to the risk score, and the spread of the noise under the label.
 RISK_WEIGHTS = {"premium": 40.0, "smoker": 2.0, "diabetes": 1.2, "chronic_disease": 1.2, "pre_existing_conditions": 1.0}
@@ -129,7 +130,7 @@ def with_risk_score(signals: DataFrame, weights: Mapping[str, float] = RISK_WEIG
 
     The input is stored by column, so all later passes share one alignment and read only what they need.
     """
-    scaled = stage_minmax_scaled(signals, list(weights), suffix="_scaled")
+    scaled = minmax_scale(stage(signals), list(weights), suffix="_scaled")
     return scaled.withColumn("risk_score", sum(weighted_signal(f"{name}_scaled", w) for name, w in weights.items()))
 
 

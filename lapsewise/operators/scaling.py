@@ -6,19 +6,17 @@ them is a plain projection.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lapsewise.functions.names import ColumnOrName, as_column
 from lapsewise.functions.numbers import finite, number_in
 from lapsewise.operators.columns import per_column
 from lapsewise.operators.quantiles import exact_quantiles
-from lapsewise.runtime import stage
 
 SCALE_BITS = 40
 
@@ -59,23 +57,11 @@ def column_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def minmax_scale(df: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:
     """Scale columns to lie from 0 to 1. Gaps count as 0 before the range is taken; a constant gives 0."""
-    filled = df.select(*(number_in(df, name, 0.0).alias(name) for name in columns))
-    return _scale_to_ranges(df, per_column(filled, columns, low=F.min, high=F.max).collect(), suffix)
-
-
-def stage_minmax_scaled(df: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:
-    """``minmax_scale`` of ``stage(df)``, with the ranges taken while the rows are written."""
-    values, ranges = [number_in(df, name, 0.0) for name in columns], Observation()
-    extremes = F.array(*map(F.min, values)).alias("low"), F.array(*map(F.max, values)).alias("high")
-    staged = stage(df.observe(ranges, F.to_json(F.struct(*extremes)).alias("extremes")))
-    found = json.loads(ranges.get["extremes"])
-    return _scale_to_ranges(staged, zip(columns, found["low"], found["high"]), suffix)
-
-
-def _scale_to_ranges(df: DataFrame, ranges: Iterable[tuple[str, float, float]], suffix: str) -> DataFrame:
+    values = {name: number_in(df, name, 0.0) for name in columns}
+    filled = df.select(*(value.alias(name) for name, value in values.items()))
     scaled = {
-        name + suffix: F.lit(0.0) if low == high else (number_in(df, name, 0.0) - low) / (high - low)
-        for name, low, high in ranges
+        name + suffix: F.lit(0.0) if low == high else (values[name] - low) / (high - low)
+        for name, low, high in per_column(filled, columns, low=F.min, high=F.max).collect()
     }
     return df.withColumns(scaled)
 
