@@ -40,26 +40,41 @@ def assert_consistent(row, n_rows):
     assert row.f1 == pytest.approx(2 * row.tp / (2 * row.tp + row.fp + row.fn))
 
 
+def checked_metrics(spark, saved_table, output, job, report):
+    """The metrics of a trainer that came close to the best single feature and published its report."""
+    table = np.array(read_training_table(spark, saved_table).collect())
+    (row,) = job(spark, saved_table, str(output)).collect()
+    assert_consistent(row, len(table))
+    assert row.roc_auc > brute_force.best_single_feature_auc(table[:, -1], table[:, :-1]) - 0.05
+    assert read_published(spark, str(output / report)).count() >= 4
+    return row
+
+
 @pytest.mark.parametrize(
     "job, report",
     [
         (training.train_logistic_churn, "logistic_terms"),
         (training.train_forest_churn, "forest_importances"),
-        (training.train_boosted_churn, "split_sizes"),
         (training.train_network_churn, "network_roc_points"),
     ],
 )
 def test_trainers_come_close_to_the_best_single_feature(spark, saved_table, tmp_path, job, report):
-    table = np.array(read_training_table(spark, saved_table).collect())
-    (row,) = job(spark, saved_table, str(tmp_path)).collect()
-    assert_consistent(row, len(table))
-    assert row.roc_auc > brute_force.best_single_feature_auc(table[:, -1], table[:, :-1]) - 0.05
-    assert read_published(spark, str(tmp_path / report)).count() >= 4
+    row = checked_metrics(spark, saved_table, tmp_path, job, report)
     if job is training.train_network_churn:
         history = read_published(spark, f"{tmp_path}/network_history").select("epoch", "n_train")
         assert_rows(history, [(epoch, row.n_train) for epoch in range(1, 26)])
 
 
+def test_all_200_boosting_rounds_grow_a_tree(spark, medium_tables, tmp_path, monkeypatch):
+    # So many full trees overfit a small table. Their AUC is promised only from 4,000 test rows on.
+    preparation.export_training_csv(spark, medium_tables, str(tmp_path))
+    fit, models = training.train_boosted_trees, []
+    monkeypatch.setattr(training, "train_boosted_trees", lambda rows: models.append(fit(rows)) or models[0])
+    checked_metrics(spark, f"{tmp_path}/training_table", tmp_path, training.train_boosted_churn, "split_sizes")
+    depths = [tree.depth for tree in models[0].ensemble.trees]
+    assert len(depths) == 200 and all(1 <= depth <= 6 for depth in depths)
+
+
 def test_trainers_need_a_table_with_a_churn_column(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="export one first"):
         training.train_logistic_churn(spark, str(tmp_path))

@@ -34,14 +34,14 @@ def training(spark):
     return TrainingSet.of(as_table(spark, *planted(1, 6_000)), FEATURES, "churn", ["id"])
 
 
-def assert_learned_the_rule(spark, model) -> None:
+def assert_learned_the_rule(spark, model, n_rows: int = 1_000) -> None:
     """On new rows the model ranks almost as well as the planted rule, and it scores equal rows equally."""
-    features, labels = planted(2, 1_000)
+    features, labels = planted(2, n_rows)
     twice = as_table(spark, np.tile(features, (2, 1)), np.tile(labels, 2)).repartition(3)
     scores = column(model.score(twice), "churn_probability")
-    assert scores[:1_000] == scores[1_000:] and 0 <= min(scores) and max(scores) <= 1
+    assert scores[:n_rows] == scores[n_rows:] and 0 <= min(scores) and max(scores) <= 1
     ceiling = brute_force.pairwise_auc(labels, features[:, 0] + np.abs(features[:, 1]))
-    assert brute_force.pairwise_auc(labels, scores[:1_000]) > ceiling - 0.02
+    assert brute_force.pairwise_auc(labels, scores[:n_rows]) > ceiling - 0.02
 
 
 def test_training_needs_both_classes(spark):
@@ -73,15 +73,8 @@ def test_a_forest_learns_and_ranks_the_planted_features(spark, training):
 
 
 def test_boosted_trees_learn_the_planted_features(spark, training):
-    assert_learned_the_rule(spark, train_boosted_trees(training, rounds=5))
-
-
-@pytest.mark.slow
-def test_all_200_boosting_rounds_grow_a_tree(spark):
-    few_rows = TrainingSet.of(as_table(spark, *planted(1, 1_000)), FEATURES, "churn", ["id"])
-    trees = train_boosted_trees(few_rows).ensemble.trees
-    assert len(trees) == 200
-    assert all(1 <= tree.depth <= 6 for tree in trees)
+    assert_learned_the_rule(spark, train_boosted_trees(training, rounds=5, max_bins=32))
+    assert_learned_the_rule(spark, train_boosted_trees(training, rounds=5), n_rows=8_000)
 
 
 def test_a_seed_gives_one_model_on_any_cluster(spark, monkeypatch, settings):
