@@ -54,7 +54,7 @@ def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     shared.add_argument("--conf", type=_setting, action="append", default=[], help="Spark setting, as NAME=VALUE")
     shared.add_argument("--show", type=int, default=25, metavar="N", help="rows of the result to print")
 
-    parser = argparse.ArgumentParser(prog="lapsewise", description="Churn analytics for health insurers.")
+    parser = argparse.ArgumentParser(prog="lapsewise", description="Run one job and print its result.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
