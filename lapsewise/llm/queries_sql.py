@@ -6,13 +6,21 @@ worded AS (
     FROM documents
 )"""
 
-QUALITY_VERDICTS = rf"""
-WITH {_WORDS},
-windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
-           unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS content
-    FROM worded
+
+def _windows(width: int) -> str:
+    """Every word with its place, and the up to ``width`` words from each place on."""
+    following = ", ".join(f"lead(word, {step}) OVER onward" for step in range(width))
+    return f"""{_WORDS},
+placed AS (SELECT doc_id, len(words) AS n, unnest(range(len(words))) + 1 AS place, unnest(words) AS word FROM worded),
+stretches AS (
+    SELECT doc_id, place AS start, place + {width - 1} <= n AS is_whole, concat_ws(' ', {following}) AS content
+    FROM placed WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
 ),
+windows AS (SELECT * FROM stretches WHERE is_whole)"""
+
+
+QUALITY_VERDICTS = rf"""
+WITH {_windows(8)},
 repeated AS (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1),
 covered AS (
     SELECT doc_id, count(DISTINCT place) AS n
@@ -53,14 +61,10 @@ FROM documents WINDOW equal AS (PARTITION BY coalesce(text, ''))
 """
 
 JACCARD_COMPONENTS = f"""
-WITH RECURSIVE {_WORDS},
+WITH RECURSIVE {_windows(5)},
 shingles AS (
-    SELECT DISTINCT doc_id, translate(shingle, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS shingle
-    FROM (
-        SELECT doc_id,
-               unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-        FROM worded WHERE len(words) > 0
-    )
+    SELECT DISTINCT doc_id, translate(content, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS shingle
+    FROM stretches WHERE is_whole OR start = 1
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 common AS (
@@ -78,17 +82,11 @@ SELECT doc_id, n AS n_shingles, min(reached) AS component_id FROM reach JOIN siz
 """
 
 REPEATED_PASSAGES = f"""
-WITH {_WORDS},
-windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 18)) AS start,
-           unnest([array_to_string(words[i:i + 19], ' ') FOR i IN range(1, len(words) - 18)]) AS content
-    FROM worded
-),
+WITH {_windows(20)},
 later AS (
     SELECT doc_id, start FROM windows QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, start) > 1
 ),
 removed AS (SELECT doc_id, unnest(range(start, start + 20)) AS place FROM later),
-placed AS (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM worded),
 kept AS (
     SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS rest
     FROM placed ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id
