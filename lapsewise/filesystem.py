@@ -36,6 +36,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and its parents, and return its ``qualified`` path."""
+    system, location = _open(spark, path)
+    system.mkdirs(location)
+    return qualified(spark, path)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create a new, empty file."""
     system, location = _open(spark, path)

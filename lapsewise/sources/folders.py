@@ -1,4 +1,4 @@
-"""Listing and opening plain files from inside tasks.
+"""Listing, opening and creating plain files from inside tasks.
 
 Spark's file readers hide names that start with ``_`` or ``.``, skip empty files and refuse any over 2 GB.
 A delivery may be any of those, so executors reach folders through Arrow's file systems instead: a mounted
@@ -8,7 +8,9 @@ path, HDFS, S3, GCS or Azure.
 from __future__ import annotations
 
 import io
+import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial, reduce
 from pathlib import PurePosixPath
 from urllib.parse import quote
@@ -56,6 +58,15 @@ class Folder:
         file = self._find(path)
         return file and f"{file.size}@{file.mtime_ns}"
 
+    @contextmanager
+    def creating(self, name: str) -> Iterator[pa.NativeFile]:
+        """Write a file under a hidden name, and give it its own once it is whole, so that no reader sees a part."""
+        self._system.create_dir(self._root)
+        hidden = f"{self._root}/_attempt-{uuid.uuid4().hex}"
+        with self._system.open_output_stream(hidden) as stream:
+            yield stream
+        self._system.move(hidden, f"{self._root}/{name}")
+
     def _find(self, path: str | None) -> fs.FileInfo | None:
         if not path or ".." in PurePosixPath(path).parts:
             return None
