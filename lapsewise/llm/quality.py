@@ -7,7 +7,7 @@ trying another policy, or asking what one rule costs, never reads a text again.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,35 +109,49 @@ def _with_ledger(docs: DataFrame, carried: Column) -> DataFrame:
 
 
 def _measurements(text: Column) -> Column:
-    def measure(words: Column, lines: Column, joined: Column) -> Column:
+    def measure(words: Column, lines: Column, unusual: Column) -> Column:
+        word_chars = F.length(F.array_join(words, ""))
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(joined),
-            "n_symbols": F.regexp_count(joined, F.lit(SYMBOL)),
+            "word_chars": word_chars,
+            "n_symbols": F.regexp_count(unusual, F.lit(SYMBOL)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": F.when(F.size(words) > WINDOW_WORDS, bind(_windows(words), _repeat_words)).otherwise(0),
+            "n_repeat_words": F.when(F.size(words) > WINDOW_WORDS, _repeat_words(words)).otherwise(0),
             "n_lines": F.size(lines),
-            "n_letters": F.length(joined) - F.regexp_count(joined, F.lit(r"[^\p{L}\p{M}]")),
-            "n_capitals": F.regexp_count(joined, F.lit(r"\p{Lu}")),
+            "n_letters": word_chars - F.regexp_count(unusual, F.lit(r"[^\p{L}\p{M}]")),
+            "n_capitals": F.regexp_count(unusual, F.lit(r"\p{Lu}")),
             "n_stutters": F.size(F.filter(words, lambda word, i: word == F.get(words, i + 1))),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return bind(
-        F.struct(all_words.alias("words"), worded_lines.alias("lines")),
-        lambda cut: bind(F.concat_ws("", cut.words), lambda joined: measure(cut.words, cut.lines, joined)),
+    # Plain replacing and splitting is several times faster than matching words by a pattern.
+    spaced = reduce(lambda so_far, space: F.replace(so_far, F.lit(space), F.lit(" ")), "\t\n\v\f\r", text)
+    parts = F.struct(
+        F.array_remove(F.split(spaced, " "), "").alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.regexp_replace(spaced, "[a-z ]+", "").alias("unusual"),
     )
+    return bind(parts, lambda cut: measure(cut.words, cut.lines, cut.unusual))
 
 
-def _windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)))
+def _window_hashes(words: Column) -> Column:
+    """A hash per start, over a width that doubles up to the window's. Those near the end cover fewer words."""
 
+    def widened(items: Column, width: int) -> Column:
+        return F.zip_with(items, F.slice(items, width + 1, F.size(items)), lambda a, b: F.xxhash64(a, b))
 
-def _repeat_words(windows: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting puts equal windows side by side."""
+    hashes, width = words, 1
+    while width < WINDOW_WORDS:
+        step = min(width, WINDOW_WORDS - width)
+        hashes, width = bind(hashes, partial(widened, width=step)), width + step
+    return hashes
+
+
+def _repeat_words(words: Column) -> Column:
+    """How many words lie in a window that occurs twice.
+
+    Most texts are cleared by distinct hashes. In the others, sorting puts equal windows side by side.
+    """
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
@@ -149,6 +163,9 @@ def _repeat_words(windows: Column) -> Column:
         added = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(added, F.lit(0), lambda total, n: total + n)
 
-    numbered = F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
+    def window_at(start: Column) -> Column:
+        return F.struct(F.array_join(F.slice(words, start, WINDOW_WORDS), " ").alias("window"), start.alias("start"))
+
+    numbered = F.transform(F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1), window_at)
+    all_differ = F.size(F.array_distinct(_window_hashes(words))) == F.size(words)
     return F.when(all_differ, 0).otherwise(bind(bind(F.sort_array(numbered), repeated_starts), covered))
