@@ -68,8 +68,9 @@ class JaccardJoin:
                 F.when(may_link, F.col("bundles")).alias("bundles"),
             )
         )
-        firsts = F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bundles").alias("bundles")
-        distinct = checkpoint(sets.where(F.col("content").isNotNull()).groupBy("content").agg(*firsts))
+        linkable = sets.where(F.col("content").isNotNull())
+        firsts = linkable.groupBy("content").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+        distinct = checkpoint(linkable.join(firsts, "doc_id", "left_semi"))
         return cls(sets.drop("bundles"), distinct, checkpoint(_prefix_postings(distinct, percent)), percent)
 
     def members(self) -> DataFrame:
