@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.llm import arrays
 from lapsewise.llm.corpus import text_bytes, texts_of
+from lapsewise.runtime import shuffle_partitions
 
 BUCKET_BYTES = 8 << 20
 SLICES_PER_BUCKET = 4
@@ -57,6 +58,7 @@ def shingle_sets(docs: DataFrame, width: int, bucket_bytes: int = BUCKET_BYTES)
 
     pieces = (
         texts.mapInArrow(post, arrays.packet_schema("doc_id", "value"))
+        .repartitionById(min(n_buckets, shuffle_partitions(docs.sparkSession)), "to")
         .groupBy("to")
         .applyInArrow(count, "doc_id long, holders long, bundle long, weight long")
     )
