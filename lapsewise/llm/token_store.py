@@ -4,6 +4,9 @@ Files hold ascending ranges of ``doc_id``. Ids are dictionary or delta encoded,
 delta encoded. Small row groups and pages, with Parquet's page indexes, let a reader fetch a few
 documents or a stretch of the token stream, and the list column is skipped when only counts are wanted.
 A manifest with one row per file says where in the stream the file starts.
+
+Each task writes its own file through Arrow, which handles long lists several times faster than a writer that
+goes row by row. A repeated task writes the same file again. Spark reads the files.
 """
 
 from __future__ import annotations
@@ -16,48 +19,63 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lapsewise import filesystem
-from lapsewise.llm.arrays import lists_of, offsets_of, slices
+from lapsewise.llm.arrays import lists_of, offsets_of, runs, slices
 from lapsewise.llm.chunks import ChunkedEncoder, once_per_worker
-from lapsewise.llm.corpus import parts_for, text_bytes, texts_of
+from lapsewise.llm.corpus import texts_of
 from lapsewise.runtime import local_table
+from lapsewise.sources.folders import Folder
 from lapsewise.sources.versions import Versions
 
-# Bounds the manifest. Beyond this many files, they grow instead.
-MAX_FILES = 200_000
-
-_TOKEN_COLUMNS = "doc_id long, offset long, n_tokens long, ids array<int>"
-_MANIFEST_COLUMNS = "part int, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, start long"
+_TOKEN_COLUMNS = "doc_id long, offset long, n_tokens long, ids array<int>, part int"
+_FILE_COLUMNS = "part int, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
+_MANIFEST_COLUMNS = f"{_FILE_COLUMNS}, start long"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How the files are cut and encoded. Dictionaries suit natural text, deltas a very even use of ids."""
+    """How the files are cut and encoded. Dictionaries suit natural text, deltas a very even use of ids.
+
+    Unless ``n_files`` is given, there is one file per shuffle task. Row groups end between documents.
+    """
 
     encoding: Literal["dictionary", "delta"] = "dictionary"
-    text_bytes_per_file: int = 256 << 20
-    row_group_bytes: int = 8 << 20
+    n_files: int | None = None
+    row_group_tokens: int = 1_000_000
     page_bytes: int = 256 << 10
-    page_rows: int = 256
-
-    def writer_options(self) -> dict[str, str]:
-        """The layout as settings of Spark's Parquet writer."""
-        return {
-            "compression": "zstd",
-            "parquet.writer.version": "v2",
-            "parquet.enable.dictionary": "false",
-            "parquet.enable.dictionary#ids.list.element": {"dictionary": "true", "delta": "false"}[self.encoding],
-            "parquet.block.size": str(self.row_group_bytes),
-            "parquet.page.size": str(self.page_bytes),
-            "parquet.page.row.count.limit": str(self.page_rows),
-            # Documents differ a thousandfold in length, so sizes are checked every few rows.
-            "parquet.page.size.row.check.min": "1",
-            "parquet.page.size.row.check.max": "4",
-        }
+    page_rows: int = 128
+
+    def writer(self, stream: pa.NativeFile, schema: pa.Schema) -> pq.ParquetWriter:
+        """A writer of this layout."""
+        in_dictionary = {"dictionary": ["ids.list.element"], "delta": []}[self.encoding]
+        leaves = [f"{name}.list.element" if name == "ids" else name for name in schema.names]
+        return pq.ParquetWriter(
+            stream,
+            schema,
+            compression="zstd",
+            use_dictionary=in_dictionary or False,
+            column_encoding={leaf: "DELTA_BINARY_PACKED" for leaf in leaves if leaf not in in_dictionary},
+            data_page_size=self.page_bytes,
+            max_rows_per_page=self.page_rows,
+            write_page_index=True,
+        )
+
+    def row_groups(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        """Regroup documents by the stretch of ``row_group_tokens`` in which they start."""
+
+        def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+            for batch in batches:
+                numbers = batch["offset"].to_numpy() // self.row_group_tokens
+                yield from ((numbers[start], batch.slice(start, length)) for start, length in zip(*runs(numbers)))
+
+        for _, group in itertools.groupby(pieces(), lambda piece: piece[0]):
+            yield pa.Table.from_batches(batch for _, batch in group)
 
 
 @dataclass(frozen=True)
@@ -82,14 +100,18 @@ class TokenStore:
         ids come first, and equal ids in the order of their texts. An empty table gives an empty store.
         """
         spark, texts = docs.sparkSession, texts_of(docs)
-        n_files = min(parts_for(spark, text_bytes(texts), layout.text_bytes_per_file), MAX_FILES)
-        ordered = texts.repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id", "text")
-        tokens = _tokenize(ordered, tokenizer_path, end_id).withColumn("part", F.spark_partition_id())
+        ranged = texts.repartitionByRange(*([layout.n_files] if layout.n_files else []), "doc_id")
+        encoder = once_per_worker(spark, Path(tokenizer_path).read_text(encoding="utf-8"), _library_encoder)
         with Versions(spark, location).writing() as folder:
-            tokens.write.options(**layout.writer_options()).parquet(f"{folder}/tokens")
-            store = cls(spark, folder)
-            store._describe_files().coalesce(1).write.parquet(f"{folder}/manifest")
-        return store
+            tokens = filesystem.create_folder(spark, f"{folder}/tokens")
+            written = ranged.sortWithinPartitions("doc_id", "text").mapInArrow(
+                lambda batches: _write_file(tokens, layout, _tokenize(batches, encoder(), end_id)), _FILE_COLUMNS
+            )
+            files = sorted(written.collect())
+            starts = itertools.accumulate((file.n_tokens for file in files), initial=0)
+            manifest = local_table(spark, [(*file, start) for file, start in zip(files, starts)], _MANIFEST_COLUMNS)
+            manifest.coalesce(1).write.parquet(f"{folder}/manifest")
+        return cls(spark, folder)
 
     def manifest(self) -> DataFrame:
         """Per file: its number, range of ids, counts, and the number of tokens before it."""
@@ -120,36 +142,51 @@ class TokenStore:
         start = (F.col("start") + F.col("offset")).alias("start")
         return tokens.join(files, "part").select("doc_id", start, "n_tokens", "ids")
 
-    def _describe_files(self) -> DataFrame:
-        totals = F.min("doc_id"), F.max("doc_id"), F.count("*"), F.sum("n_tokens").alias("n_tokens")
-        files = sorted(self._tokens().groupBy("part").agg(*totals).collect())
-        starts = itertools.accumulate((file.n_tokens for file in files), initial=0)
-        return local_table(self.spark, [(*file, start) for file, start in zip(files, starts)], _MANIFEST_COLUMNS)
-
     def _tokens(self) -> DataFrame:
-        return self._read("tokens", f"{_TOKEN_COLUMNS}, part int")
+        return self._read("tokens", _TOKEN_COLUMNS)
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(filesystem.escape_glob(f"{self.folder}/{name}"))
 
 
-def _tokenize(texts: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """Each row's ids, and as ``offset`` the number of ids before it in its partition."""
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = once_per_worker(texts.sparkSession, definition, _library_encoder)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_written = 0
-        for batch in slices(batches):
-            bare = encoder().encode(batch["text"])
-            bounds = bare.offsets.to_numpy()
-            counts = np.diff(bounds).astype(np.int64) + 1
-            ids = lists_of(np.insert(bare.values.to_numpy(), bounds[1:], end_id), counts)
-            offsets = n_written + offsets_of(counts)
-            n_written = offsets[-1]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "offset": offsets[:-1], "n_tokens": counts, "ids": ids})
-
-    return texts.mapInArrow(run, _TOKEN_COLUMNS)
+def _tokenize(batches: Iterator[pa.RecordBatch], encoder: ChunkedEncoder, end_id: int) -> Iterator[pa.RecordBatch]:
+    """Each row's ids, the task's number as ``part``, and as ``offset`` the number of ids before it in the task."""
+    n_written = 0
+    for batch in slices(batches):
+        bare = encoder.encode(batch["text"])
+        bounds = bare.offsets.to_numpy()
+        counts = np.diff(bounds).astype(np.int64) + 1
+        offsets = n_written + offsets_of(counts)
+        n_written = offsets[-1]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "offset": offsets[:-1],
+                "n_tokens": counts,
+                "ids": lists_of(np.insert(bare.values.to_numpy(), bounds[1:], end_id), counts),
+                "part": np.full(len(batch), TaskContext.get().partitionId(), np.int32),
+            }
+        )
+
+
+def _write_file(folder: str, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write a task's documents, if it has any, and describe the file."""
+    if (first := next(batches, None)) is None:
+        return
+    name, n_docs = f"part-{first['part'][0].as_py():06d}.parquet", 0
+    with Folder(folder).creating(name) as stream, layout.writer(stream, first.schema) as writer:
+        for group in layout.row_groups(itertools.chain([first], batches)):
+            writer.write_table(group)
+            n_docs += len(group)
+    yield pa.record_batch(
+        {
+            "part": first["part"][:1],
+            "first_doc_id": first["doc_id"][:1],
+            "last_doc_id": group["doc_id"][-1:].combine_chunks(),
+            "n_docs": [n_docs],
+            "n_tokens": [group["offset"][-1].as_py() + group["n_tokens"][-1].as_py()],
+        }
+    )
 
 
 def _library_encoder(definition: str) -> ChunkedEncoder:

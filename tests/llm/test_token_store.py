@@ -26,7 +26,7 @@ def ids():
 
 @pytest.fixture(scope="module", params=["dictionary", "delta"])
 def layout(request):
-    return Layout(request.param, text_bytes_per_file=120_000, row_group_bytes=8_000, page_rows=4)
+    return Layout(request.param, n_files=3, row_group_tokens=4_000, page_rows=4)
 
 
 @pytest.fixture(scope="module")
