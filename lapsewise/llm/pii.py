@@ -161,12 +161,23 @@ def find_personal_data(
 
 
 def mask(text: Column, spans: Column, fill: str = "*") -> Column:
-    """``text`` with every character inside a span replaced by the character ``fill``. Spans may overlap."""
+    """``text`` with every character inside a span replaced by the character ``fill``.
 
-    def cover(masked: Column, span: Column) -> Column:
-        return F.overlay(masked, F.repeat(F.lit(fill), span.end - span.start), span.start + 1)
+    Spans may overlap and come in any order, and the text is copied once however many there are. The result is
+    null if the text or the list of spans is, so a text that was never searched does not pass for a clean one.
+    """
+
+    def rebuild(chars: Column, starts: Column, ends: Column) -> Column:
+        def gap_and_cover(start: Column, i: Column) -> Column:
+            done = F.zeroifnull(F.get(ends, i - 1))
+            gap = F.array_join(F.slice(chars, done + 1, F.greatest(start - done, F.lit(0))), "")
+            return F.concat(gap, F.repeat(F.lit(fill), F.zeroifnull(F.get(ends, i) - F.greatest(start, done))))
+
+        return F.array_join(F.transform(F.array_append(starts, F.size(chars)), gap_and_cover), "")
 
-    return F.aggregate(spans, text, cover)
+    parts = _sorted_bounds(spans).withField("chars", F.split(text, ""))
+    masked = bind(parts, lambda own: rebuild(own.chars, own.starts, own.ends))
+    return F.when(text.isNull() | (F.size(spans) == 0), text).otherwise(masked)
 
 
 def _sure_cases(text: Column) -> Column:
@@ -238,7 +249,27 @@ def _is_plausible(kind: Column, value: Column) -> Column:
 
 
 def _clear_of(spans: Column, taken: Column) -> Column:
-    return F.filter(spans, lambda span: ~F.exists(taken, lambda old: (old.start < span.end) & (span.start < old.end)))
+    """The spans that overlap none of ``taken``: all that start before such a span's end have ended by its start."""
+
+    def clear(old: Column) -> Column:
+        return F.filter(spans, lambda span: _n_below(old.starts, span.end) == _n_below(old.ends, span.start + 1))
+
+    return bind(_sorted_bounds(taken), clear)
+
+
+def _sorted_bounds(spans: Column) -> Column:
+    """The ``starts`` and the ``ends``, each in order. Paired up again, they cover the same characters."""
+    return F.struct(F.sort_array(spans.start).alias("starts"), F.sort_array(spans.end).alias("ends"))
+
+
+def _n_below(ordered: Column, limit: Column) -> Column:
+    """How many of some sorted numbers are less than ``limit``, by binary search."""
+
+    def advance(n: Column, power: Column) -> Column:
+        further = n + F.pow(2, power).cast("int")
+        return F.when(F.try_element_at(ordered, further) < limit, further).otherwise(n)
+
+    return F.aggregate(F.sequence(F.floor(F.log2(F.size(ordered) + 1)), F.lit(0)), F.lit(0), advance)
 
 
 def _in_order(spans: Column) -> Column:
