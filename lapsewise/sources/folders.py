@@ -53,6 +53,11 @@ class Folder:
         with self._system.open_input_file(file.path) as opened:
             return opened.read()
 
+    def size(self, path: str | None) -> int:
+        """A file's length in bytes; 0 if the folder holds no such file."""
+        file = self._find(path)
+        return file.size if file else 0
+
     def stamp(self, path: str | None) -> str | None:
         """A file's size and time of last change; None if the folder holds no such file."""
         file = self._find(path)

@@ -8,16 +8,17 @@ reads no file that it has filtered out.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from lapsewise import filesystem
-from lapsewise.operators.ordering import POSITION, number_rows
-from lapsewise.runtime import local_table, tasks_for
+from lapsewise.operators.ordering import POSITION, accumulate, number_rows
+from lapsewise.runtime import checkpoint, local_table, tasks_for
 from lapsewise.sources.folders import MAX_PATHS_PER_TASK, Folder, list_files
 from lapsewise.sources.tables import has_table, read_table
 
@@ -27,6 +28,10 @@ REGISTER_LIST = "register.csv"
 FILE_COLUMNS = ("file_id", "dataset", "file_path")
 ENTRY_SCHEMA = "file_id bigint, dataset string, file_path string"
 
+# What a task decodes, and what opening a file costs in bytes that could be decoded instead.
+MAX_BYTES_PER_TASK = 64 << 20
+OPEN_COST_BYTES = MAX_BYTES_PER_TASK // MAX_PATHS_PER_TASK
+
 
 def is_csv() -> Column:
     """Whether a file is a CSV file, by its path. Any other file is taken for a workbook."""
@@ -86,10 +91,15 @@ def register_paths(spark: SparkSession, paths: Mapping[str, str], folder: str) -
 
 
 def register_entries(entries: DataFrame, folder: str, n_files: int | None = None) -> DataFrame:
-    """Register a table of ``FILE_COLUMNS`` whose paths are relative to ``folder``, dealt out for decoding."""
+    """Register a table of ``FILE_COLUMNS`` whose paths are relative to ``folder``.
+
+    The files are dealt out for decoding by their lengths, for which none has to be opened.
+    """
     spark = entries.sparkSession
     located = entries.select(*FILE_COLUMNS, F.lit(_located(spark, folder)).alias("folder"))
-    return located.repartition(tasks_for(spark, n_files or entries.count(), 1, MAX_PATHS_PER_TASK), "file_id")
+    shared = located.repartition(tasks_for(spark, n_files or entries.count(), 1, MAX_PATHS_PER_TASK), "file_id")
+    costed = checkpoint(shared.withColumn("cost", _ask_folder(Folder.size, pa.int64()) + OPEN_COST_BYTES))
+    return checkpoint(_dealt_by_cost(costed).select(located.columns))
 
 
 def fingerprint(register: DataFrame) -> str:
@@ -97,15 +107,29 @@ def fingerprint(register: DataFrame) -> str:
 
     Plain files are not read for this: their size and time of last change stand for their content.
     """
+    content = _ask_folder(Folder.stamp, pa.string()) if "folder" in register.columns else F.col("file_bytes")
+    combined = register.agg(F.bit_xor(F.xxhash64(*FILE_COLUMNS, content))).collect()[0][0]
+    return f"{(combined or 0) % 2**64:016x}"
+
 
-    @F.arrow_udf("string")
-    def stamps(folders: pa.Array, paths: pa.Array) -> pa.Array:
+def _dealt_by_cost(files: DataFrame) -> DataFrame:
+    """Cut the files, costliest first, into equal shares. A file that exceeds a share has a task to itself."""
+    total = files.agg(F.sum("cost")).collect()[0][0] or 1
+    n_tasks = tasks_for(files.sparkSession, total, 1, MAX_BYTES_PER_TASK)
+    summed = accumulate(files.withColumn("lightness", -F.col("cost")), ["cost"], order=["lightness", "file_id"])
+    task = F.floor((F.col("cost_running") - F.col("cost")) / total * n_tasks).cast("int")
+    return summed.repartitionById(n_tasks, task)
+
+
+def _ask_folder(question: Callable[[Folder, str | None], object], answer_type: pa.DataType) -> Column:
+    """What each file's folder knows about it."""
+
+    @F.arrow_udf(from_arrow_type(answer_type))
+    def answers(folders: pa.Array, paths: pa.Array) -> pa.Array:
         opened, files = cache(Folder), zip(folders.to_pylist(), paths.to_pylist())
-        return pa.array([opened(folder).stamp(path) for folder, path in files], pa.string())
+        return pa.array([question(opened(folder), path) for folder, path in files], answer_type)
 
-    content = stamps("folder", "file_path") if "folder" in register.columns else F.col("file_bytes")
-    combined = register.agg(F.bit_xor(F.xxhash64(*FILE_COLUMNS, content))).collect()[0][0]
-    return f"{(combined or 0) % 2**64:016x}"
+    return answers("folder", "file_path")
 
 
 def _located(spark: SparkSession, folder: str) -> str:

@@ -274,6 +274,24 @@ def test_the_records_of_one_large_file_are_spread_over_tasks(spark, tmp_path, se
     assert largest_partition_share(records.where("file_id = 1")) <= 0.25
 
 
+def test_files_are_dealt_to_tasks_by_their_lengths(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lapsewise.sources.register.MAX_BYTES_PER_TASK", 10_000)
+    monkeypatch.setattr("lapsewise.sources.register.OPEN_COST_BYTES", 10)
+    (tmp_path / "medical").mkdir()
+    lengths = {f"medical/{i:02}.csv": 1_000 if i % 10 else 15_000 for i in range(60)}
+    for path, length in lengths.items():
+        (tmp_path / path).write_text("\n" * length)
+    files = open_register(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    tasks = files.groupBy("task").agg(F.collect_list("file_path")).collect()
+    loads = [[lengths[path] for path in paths] for _, paths in sorted(tasks)]
+    assert loads[:6] == [[15_000]] * 6
+    assert sum(map(len, loads)) == 60 and max(map(sum, loads[6:])) <= 10_000
+
+
+def test_an_empty_folder_gives_an_empty_register(spark, tmp_path):
+    assert open_register(spark, str(tmp_path)).count() == 0
+
+
 def test_the_fingerprint_of_a_folder_follows_its_files(spark, folder):
     register = open_register(spark, str(folder))
     before = fingerprint(register)
