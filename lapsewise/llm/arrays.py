@@ -12,6 +12,8 @@ import xxhash
 
 SLICE_BYTES = 2 << 20
 
+POSTINGS_SCHEMA = "`to` int, distance binary, value binary, least_id long"
+
 
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
@@ -119,6 +121,32 @@ def pack(to: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(packed)
 
 
+def pack_postings(to: np.ndarray, ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """``pack`` for 64-bit values and their ids, which travel as distances from the least in as few bytes as hold them.
+
+    With thousands of destinations an id hardly recurs within a row, so compression would not shorten it.
+    """
+    least = ids.min() if len(ids) else np.int64(0)
+    distances = (ids - least).astype("<u8")
+    width = max(1, -(-int(distances.max(initial=0)).bit_length() // 8))
+    narrow = np.ascontiguousarray(distances.view(np.uint8).reshape(-1, 8)[:, :width]).view(f"V{width}").ravel()
+    packets = pack(to, distance=narrow, value=values)
+    return packets.append_column("least_id", pa.array(np.full(len(packets), least)))
+
+
+def unpack_postings(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and values of the rows that ``pack_postings`` made, in no particular order."""
+    counts = pc.binary_length(packets["value"]).to_numpy() // 8
+    widths = pc.binary_length(packets["distance"]).to_numpy() // counts
+    ids, values = [], []
+    for width in np.unique(widths):
+        alike = packets.filter(widths == width)
+        distances = np.pad(unpack(alike, "distance", np.uint8).reshape(-1, width), ((0, 0), (0, 8 - width)))
+        ids.append(distances.view("<i8").ravel() + np.repeat(alike["least_id"].to_numpy(), counts[widths == width]))
+        values.append(unpack(alike, "value", np.int64))
+    return np.concatenate(ids), np.concatenate(values)
+
+
 def unpack(packets: pa.Table, name: str, dtype: type) -> np.ndarray:
     """One column of the rows that ``pack`` made, end to end."""
     return np.frombuffer(b"".join(packets[name].to_numpy()), dtype)

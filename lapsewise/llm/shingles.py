@@ -48,16 +48,16 @@ def shingle_sets(docs: DataFrame, width: int, bucket_bytes: int = BUCKET_BYTES)
             to = arrays.bucket_of(shingles, n_buckets)
             if len(hot.value):
                 to = np.where(arrays.places_in(shingles, hot.value) < 0, to, n_buckets + home[rows])
-            yield arrays.pack(to, doc_id=ids[rows], value=shingles)
-            yield arrays.pack(2 * n_buckets + home, doc_id=ids, value=np.bincount(rows, minlength=len(ids)))
+            yield arrays.pack_postings(to, ids[rows], shingles)
+            yield arrays.pack_postings(2 * n_buckets + home, ids, np.bincount(rows, minlength=len(ids)))
 
     def count(packets: pa.Table) -> pa.Table:
         handle = (_bundle, _keep_hot, _keep_sizes)[packets["to"][0].as_py() // n_buckets]
-        columns = handle(arrays.unpack(packets, "doc_id", np.int64), arrays.unpack(packets, "value", np.int64))
+        columns = handle(*arrays.unpack_postings(packets))
         return pa.table(list(columns), names=["doc_id", "holders", "bundle", "weight"])
 
     pieces = (
-        texts.mapInArrow(post, arrays.packet_schema("doc_id", "value"))
+        texts.mapInArrow(post, arrays.POSTINGS_SCHEMA)
         .repartitionById(min(n_buckets, shuffle_partitions(docs.sparkSession)), "to")
         .groupBy("to")
         .applyInArrow(count, "doc_id long, holders long, bundle long, weight long")
