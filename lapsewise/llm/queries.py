@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.llm import bpe, pii, quality
+from lapsewise.llm import bpe, packing, pii, quality
 from lapsewise.llm.chunks import tokenizer_file
+from lapsewise.llm.conversations import ConversationRepair
+from lapsewise.llm.divergence import SourceProfiles
 from lapsewise.llm.exact_dedup import find_copies
 from lapsewise.llm.jaccard import JaccardJoin
 from lapsewise.llm.mixing import Mixture, Recipe
@@ -23,13 +25,14 @@ from lapsewise.llm.sharding import assign_shards
 from lapsewise.llm.substrings import remove_repeats
 from lapsewise.llm.token_store import TokenStore
 from lapsewise.llm.url_filter import Rule, judge_urls
-from lapsewise.runtime import workspace
+from lapsewise.runtime import stage, workspace
 from lapsewise.sources.tables import read_table
 from lapsewise.sources.versions import deliver, publish, read_published
 
 WORD_VOCABULARY, BYTE_VOCABULARY = "word_bpe_49k.json", "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 N_SHARDS = 40
+SEQUENCE_TOKENS = 1024
 
 URL_RULES = (
     Rule("allow", "com"),
@@ -127,6 +130,31 @@ def repeated_passages(spark: SparkSession, source: str, output: str | None = Non
     return deliver(output, "repeated_passages", digests)
 
 
+def packed_sequences(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Pack all documents into few sequences of 1,024 tokens, giving each piece's place and checksum.
+
+    With ``output``, the sequences themselves are published too.
+    """
+    docs = read_table(spark, source, "documents")
+    pieces = packing.cut_pieces(docs, tokenizer_file(BYTE_VOCABULARY), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    if output is None:
+        return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+    packed = stage(packing.pack(pieces, SEQUENCE_TOKENS))
+    return deliver(output, "packed_pieces", packed.drop("ids"), sequences=lambda: packing.sequences(packed))
+
+
+def repaired_conversations(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Count each conversation's faults and find its cheapest repair. With ``output``, publish the repaired turns."""
+    repair = ConversationRepair.of(read_table(spark, source, "conversations"))
+    return deliver(output, "conversation_repairs", repair.report(), repaired_turns=repair.turns)
+
+
+def source_divergence(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Rank, for each language and source, the sources that it is least like and the 200 terms that it most overuses."""
+    return deliver(output, "source_divergence", SourceProfiles.of(read_table(spark, source, "documents")).audit())
+
+
 def token_digests() -> list[Column]:
     """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of a round trip."""
     return [

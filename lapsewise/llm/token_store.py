@@ -14,7 +14,6 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
-from pathlib import Path
 from typing import Literal
 
 import numpy as np
@@ -23,12 +22,13 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from lapsewise import filesystem
 from lapsewise.llm.arrays import lists_of, offsets_of, runs, slices
-from lapsewise.llm.chunks import ChunkedEncoder, once_per_worker
-from lapsewise.llm.corpus import texts_of
+from lapsewise.llm.chunks import ChunkedEncoder
+from lapsewise.llm.corpus import parts_for, text_bytes, texts_of
+from lapsewise.llm.tokens import ended_ids, shared_encoder
+from lapsewise.operators.joins import broadcast_if_small
 from lapsewise.runtime import local_table
 from lapsewise.sources.folders import Folder
 from lapsewise.sources.versions import Versions
@@ -42,11 +42,12 @@ _MANIFEST_COLUMNS = f"{_FILE_COLUMNS}, start long"
 class Layout:
     """How the files are cut and encoded. Dictionaries suit natural text, deltas a very even use of ids.
 
-    Unless ``n_files`` is given, there is one file per shuffle task. Row groups end between documents.
+    Unless ``n_files`` is given, their number follows the size of the texts. Row groups end between documents.
     """
 
     encoding: Literal["dictionary", "delta"] = "dictionary"
     n_files: int | None = None
+    text_bytes_per_file: int = 512 << 20
     row_group_tokens: int = 1_000_000
     page_bytes: int = 256 << 10
     page_rows: int = 128
@@ -100,8 +101,8 @@ class TokenStore:
         ids come first, and equal ids in the order of their texts. An empty table gives an empty store.
         """
         spark, texts = docs.sparkSession, texts_of(docs)
-        ranged = texts.repartitionByRange(*([layout.n_files] if layout.n_files else []), "doc_id")
-        encoder = once_per_worker(spark, Path(tokenizer_path).read_text(encoding="utf-8"), _library_encoder)
+        n_files = layout.n_files or parts_for(spark, text_bytes(texts), layout.text_bytes_per_file)
+        ranged, encoder = texts.repartitionByRange(n_files, "doc_id"), shared_encoder(spark, tokenizer_path)
         with Versions(spark, location).writing() as folder:
             tokens = filesystem.create_folder(spark, f"{folder}/tokens")
             written = ranged.sortWithinPartitions("doc_id", "text").mapInArrow(
@@ -138,7 +139,7 @@ class TokenStore:
         return rows.select("doc_id", begin.alias("start"), piece.alias("ids"))
 
     def _with_starts(self, tokens: DataFrame) -> DataFrame:
-        files = F.broadcast(self.manifest().select("part", "start"))
+        files = broadcast_if_small(self.manifest().select("part", "start"))
         start = (F.col("start") + F.col("offset")).alias("start")
         return tokens.join(files, "part").select("doc_id", start, "n_tokens", "ids")
 
@@ -153,9 +154,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch], encoder: ChunkedEncoder, end_id
     """Each row's ids, the task's number as ``part``, and as ``offset`` the number of ids before it in the task."""
     n_written = 0
     for batch in slices(batches):
-        bare = encoder.encode(batch["text"])
-        bounds = bare.offsets.to_numpy()
-        counts = np.diff(bounds).astype(np.int64) + 1
+        ids, counts = ended_ids(encoder, batch["text"], end_id)
         offsets = n_written + offsets_of(counts)
         n_written = offsets[-1]
         yield pa.record_batch(
@@ -163,7 +162,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch], encoder: ChunkedEncoder, end_id
                 "doc_id": batch["doc_id"],
                 "offset": offsets[:-1],
                 "n_tokens": counts,
-                "ids": lists_of(np.insert(bare.values.to_numpy(), bounds[1:], end_id), counts),
+                "ids": lists_of(ids, counts),
                 "part": np.full(len(batch), TaskContext.get().partitionId(), np.int32),
             }
         )
@@ -187,16 +186,3 @@ def _write_file(folder: str, layout: Layout, batches: Iterator[pa.RecordBatch])
             "n_tokens": [group["offset"][-1].as_py() + group["n_tokens"][-1].as_py()],
         }
     )
-
-
-def _library_encoder(definition: str) -> ChunkedEncoder:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_chunks(chunks: list[str]) -> pa.ListArray:
-        encoded = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(chunks))
-        return lists_of(np.array(encoded.ids, np.int32), counts)
-
-    return ChunkedEncoder(definition, encode_chunks)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 
 def words_of(text: str | None) -> list[str]:
@@ -76,3 +77,86 @@ def sure_spans(text: str | None) -> list[tuple[str, int, int]]:
         for match in re.finditer(pattern, text or "")
         if valid(match[0])
     ]
+
+
+def best_fit_decreasing(lengths, capacity: int) -> int:
+    """The number of bins."""
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        if fitting := [room for room in rooms if room >= length]:
+            rooms[rooms.index(min(fitting))] -= length
+        else:
+            rooms.append(capacity - length)
+    return len(rooms)
+
+
+def fewest_bins(lengths: list[int], capacity: int, rooms: tuple[int, ...] = ()) -> int:
+    if not lengths:
+        return len(rooms)
+    first, *rest = lengths
+    choices = {tuple(sorted([*rooms[:i], room - first, *rooms[i + 1 :]])) for i, room in enumerate([*rooms, capacity])}
+    return min(fewest_bins(rest, capacity, left) for left in choices if left[0] >= 0)
+
+
+def repaired_conversation(rows) -> tuple[tuple, list[tuple[str, str]]]:
+    """The report on rows of (turn, role, text), and the repaired (role, text) pairs.
+
+    All edit scripts are tried. Of those that have led to the same roles so far, only the best can win.
+    """
+    rows = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+    faults = []
+    for place, (_, role, text) in enumerate(rows):
+        seen = (role, text) in [row[1:] for row in rows[:place]]
+        last = "".join(words_of(text))[-1:]
+        faults.append("blank" if not last else "duplicate" if seen else None if last in ".!?" else "truncated")
+
+    def initials(turns) -> str:
+        return "".join(role[:1] or "?" for role, _ in turns)
+
+    def extended(scripts, edits):
+        longer = [(cost + c, audit + a, turns + t) for cost, audit, turns in scripts for c, a, t in edits]
+        best = {initials(script[2]): script for script in sorted(longer, reverse=True)}
+        return [script for roles, script in best.items() if re.fullmatch("s?(ua)*u?", roles)]
+
+    inserts = [(0, "", []), (3, "I", [("user", "")]), (3, "I", [("assistant", "")])]
+    scripts = extended(extended([(0, "", [])], inserts), inserts)
+    for (_, role, text), fault in zip(rows, faults):
+        edits, extra = [(4, "D", [])], 3 * (fault == "truncated")
+        if fault not in ("blank", "duplicate"):
+            edits += [(extra, "K", [(role, text)]), *((3 + extra, "R", [(new, text)]) for new in ("user", "assistant"))]
+        scripts = extended(extended(extended(scripts, edits), inserts), inserts)
+    cost, audit, turns = min(script for script in scripts if re.fullmatch("(s?(ua)+)?", initials(script[2])))
+
+    numbers = {turn for turn, _, _ in rows} - {None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(a[1][:1] + b[1][:1] not in ("su", "ua", "au") for a, b in itertools.pairwise(rows))
+    digest = hashlib.sha256("\n".join(map(":".join, turns)).encode()).hexdigest()
+    return (gaps, *map(faults.count, ("blank", "duplicate", "truncated")), illegal, cost, audit, digest), turns
+
+
+def divergence_audit(rows, n_terms: int = 200) -> list[tuple]:
+    """The audit of rows of (text, lang, source)."""
+    counts, documents = defaultdict(Counter), defaultdict(Counter)
+    for text, lang, source in rows:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+        counts[lang or "", source or ""].update(terms)
+        documents[lang or ""].update(set(terms))
+
+    result = []
+    for lang, seen in documents.items():
+        kept = [term for term, n in seen.items() if n >= 3]
+
+        def shares(count: Counter) -> list[int]:
+            mass = sum(count[term] + 1 for term in kept)
+            return [1 + 10**9 * (count[term] + 1) // mass for term in kept]
+
+        own = {source: count for (other, source), count in counts.items() if other == lang}
+        of_source, of_lang = {source: shares(own[source]) for source in own}, shares(sum(own.values(), Counter()))
+        for source, ps in of_source.items():
+            pairs = {item: sum((p - q) ** 2 // q for p, q in zip(ps, qs)) for item, qs in of_source.items()}
+            del pairs[source]
+            terms = {t: (p - q) ** 2 // q for t, p, q in zip(kept, ps, of_lang) if own[source][t] and p > q}
+            for part, values, most in (("pair", pairs, None), ("term", terms, n_terms)):
+                ranked = sorted(values, key=lambda item: (-values[item], item.encode()))[:most]
+                result += [(lang, source, part, item, values[item], rank) for rank, item in enumerate(ranked, start=1)]
+    return result

@@ -13,7 +13,8 @@ from lapsewise.runtime import local_table
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = (
     "key bucket size hash group to document identity kept n_words n_tokens failure_bits ids start part domain leaf "
-    "epoch turn shard virtual_slot host path rule verdict score gram value kind spans content bundle odd.name"
+    "epoch turn shard virtual_slot host path rule verdict score gram value kind spans content bundle count "
+    "term block piece length row rows segment copy odd.name"
 ).split()
 
 ODD_TEXTS = [
@@ -30,7 +31,7 @@ ODD_TEXTS = [
 def documents(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_id long, text string") -> DataFrame:
     """The rows in several partitions, with extra columns that no operator should trip over."""
     table = local_table(spark, rows, schema).repartition(3)
-    return table.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES))
+    return table.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES if name not in table.columns))
 
 
 def prose(seed: int, n_words: int, n_kinds: int = 5000) -> list[str]:
