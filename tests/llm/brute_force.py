@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 import re
+import struct
 from collections import Counter, defaultdict
+from fractions import Fraction
+
+import xxhash
 
 
 def words_of(text: str | None) -> list[str]:
@@ -58,6 +63,21 @@ def without_repeats(rows, window: int = 20) -> list[tuple[int, int, int, str]]:
     return result
 
 
+def repeats(rows, window: int = 20) -> list[list[int]]:
+    """doc_id, start, end, source id and source start of each longest run of windows that first occur as one run."""
+    first, found = {}, []
+    for doc_id, text in sorted(rows):
+        expected = None
+        for start, content in enumerate(windows_of(words_of(text), window)):
+            source = first.setdefault(content, (doc_id, start))
+            if source == expected:
+                found[-1][2] += 1
+            elif source != (doc_id, start):
+                found.append([doc_id, start, start + window, *source])
+            expected = source != (doc_id, start) and (source[0], source[1] + 1)
+    return found
+
+
 def sure_spans(text: str | None) -> list[tuple[str, int, int]]:
     def digits(value: str) -> list[int]:
         return [int(char) for char in value if char.isdigit()]
@@ -160,3 +180,80 @@ def divergence_audit(rows, n_terms: int = 200) -> list[tuple]:
                 ranked = sorted(values, key=lambda item: (-values[item], item.encode()))[:most]
                 result += [(lang, source, part, item, values[item], rank) for rank, item in enumerate(ranked, start=1)]
     return result
+
+
+def spark_hash(*parts: bytes) -> int:
+    """What Spark's ``xxhash64`` gives for values with these bytes."""
+    bits = functools.reduce(lambda seed, part: xxhash.xxh64_intdigest(part, seed), parts, 42)
+    return bits - (bits >> 63 << 64)
+
+
+def shard_places(rows, n_shards: int, n_slots: int = 8192) -> list[tuple[int, int, int]]:
+    """doc_id, shard and position on a first run, for rows of (doc_id, text)."""
+    records = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    copies, fair = Counter(text for _, text in records), sum(len(text) + 16 for _, text in records) / n_shards
+    slots = defaultdict(list)
+    for doc_id, text in records:
+        is_scattered = copies[text] > 1 and copies[text] * (len(text) + 16) > fair
+        slot = spark_hash(struct.pack("<q", doc_id) if is_scattered else text) % n_slots
+        slots[slot].append((doc_id, len(text) + 16))
+
+    loads = {slot: sum(size for _, size in own) for slot, own in slots.items()}
+    shards = [[] for _ in range(n_shards)]
+    for slot in sorted(loads, key=lambda slot: (-loads[slot], slot)):
+        min(shards, key=lambda own: sum(map(loads.get, own))).append(slot)
+    in_order = ([doc_id for slot in sorted(own) for doc_id, _ in sorted(slots[slot])] for own in shards)
+    return [(doc_id, shard, place) for shard, ids in enumerate(in_order) for place, doc_id in enumerate(ids)]
+
+
+def mixture_picks(rows, recipe) -> list[tuple[int, int]]:
+    """doc_id and epoch of every reading, for rows of (doc_id, n_tokens, lang, source) with unique ids."""
+    leaves = defaultdict(list)
+    for doc_id, n_tokens, lang, source in rows:
+        leaves[recipe.domain_of_source.get(source, "general"), lang, source].append((doc_id, n_tokens))
+    supply = {leaf: sum(n for _, n in own) for leaf, own in leaves.items()}
+    weights = recipe.domain_weights, recipe.language_weights, recipe.source_weights
+
+    def picks(node: tuple, budget: int):
+        if node in leaves:
+            for epoch in itertools.takewhile(lambda _: budget > 0, itertools.count()):
+                salt = struct.pack("<q", recipe.seed), struct.pack("<i", epoch)
+                for doc_id, n in sorted(leaves[node], key=lambda doc: spark_hash(*salt, struct.pack("<q", doc[0]))):
+                    if budget > 0:
+                        budget -= n
+                        yield doc_id, epoch
+            return
+        limits = Counter()
+        for leaf in sorted(leaf for leaf in leaves if leaf[: len(node)] == node):
+            limits[leaf[len(node)]] += int(supply[leaf] * recipe.max_epochs)
+        weight, shares = {name: weights[len(node)].get(name, 1) for name in limits}, dict.fromkeys(limits, Fraction(0))
+        while (left := budget - sum(shares.values())) and (roomy := [c for c in limits if shares[c] < limits[c]]):
+            for child in roomy:
+                shares[child] = min(limits[child], shares[child] + left * weight[child] / sum(map(weight.get, roomy)))
+        lucky = sorted(shares, key=lambda child: -(shares[child] % 1))[: int(sum(s % 1 for s in shares.values()))]
+        for child, share in shares.items():
+            yield from picks((*node, child), int(share) + (child in lucky))
+
+    return list(picks((), round(recipe.budget_share * sum(supply.values()))))
+
+
+def bootstrapped_spans(texts: list[str], seeds: dict[str, str], identifier: str) -> list[set[tuple[str, int, int]]]:
+    """The spans that seeds of new kinds lead to, in texts where no recogniser finds anything."""
+    expression = "|".join([identifier, *(rf"\b{re.escape(seed)}\b" for seed in seeds)])
+    mentions, instances = [list(re.finditer(expression, text)) for text in texts], defaultdict(set)
+    for match in itertools.chain(*mentions):
+        sides = match.string[: match.start()][-64:], match.string[match.end() :][:64]
+        before, after = (re.findall("[a-z]+", side.lower()) for side in sides)
+        for n_before, n_after in ((1, 0), (2, 0), (1, 1), (0, 2)):
+            if n_before <= len(before) and n_after <= len(after):
+                instances[(*before[len(before) - n_before :], "_", *after[:n_after])].add(match[0])
+
+    known, found = {}, {value: (1000, kind) for value, kind in seeds.items()}
+    while found:
+        known, found = known | found, {}
+        for values in instances.values():
+            votes = [known[value] for value in values if value in known]
+            weight, kind = max(((sum(c for c, k in votes if k == kind), kind) for _, kind in votes), default=(0, None))
+            if sum(k == kind for _, k in votes) >= 3 and (confidence := weight // (len(values) + 1)) >= 500:
+                found |= {value: max(found.get(value, (0,)), (confidence, kind)) for value in values - known.keys()}
+    return [{(known[match[0]][1], *match.span()) for match in own if match[0] in known} for own in mentions]
