@@ -5,6 +5,10 @@ ones among the first size - o + l of either. Each document picks its own *level*
 posting lists to read, but demands more matches before a pair is verified. The idea is that of Wang, Li and
 Feng, "Can we beat the prefix filtering?" (SIGMOD 2012).
 
+Only the rarest shingle that two sets share *opens* their pair, and only if enough shingles follow it in both. The
+rest of the prefixes then adds to the count of opened pairs, but opens none. So pages that share a template without
+being near copies are set aside one by one, before any pair of them is formed.
+
 A great crowd of near copies has quadratically many links. To find components, each member of a crowded
 posting list is therefore first tried against the list's most typical one. The prefix join then skips the
 pairs that are already connected, and finds every other link.
@@ -22,9 +26,10 @@ from pyspark.sql import functions as F
 
 from lapsewise.llm import arrays
 from lapsewise.llm.components import connected_components
-from lapsewise.llm.corpus import bind
+from lapsewise.llm.corpus import bind, texts_of, whole_text
 from lapsewise.llm.shingles import BUCKET_BYTES, shingle_sets
-from lapsewise.operators.joins import broadcast_if_small, salted_lookup
+from lapsewise.operators.joins import broadcast_if_small, lookup, salted_lookup
+from lapsewise.operators.ordering import POSITION, number_rows
 from lapsewise.runtime import checkpoint
 
 CROWDED_LIST = 16
@@ -37,25 +42,34 @@ _POSTING_COLUMNS = "doc_id long, size long, level long, typicality double, bundl
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """The prefix index of a corpus. Of documents with equal sets, the smallest id represents all."""
+    """The prefix index of a corpus. Of documents with equal sets, the smallest id represents all.
+
+    If ids repeat, the index knows the documents by number instead, and ``numbers`` gives each one's id and text.
+    """
 
     documents: DataFrame
     representatives: DataFrame
     postings: DataFrame
     percent: int
+    numbers: DataFrame | None
 
     @classmethod
     def of(cls, docs: DataFrame, width: int = 5, percent: int = 75, bucket_bytes: int = BUCKET_BYTES) -> JaccardJoin:
         """Index the distinct shingles of ``width`` words of each whole text, with A-Z lower-cased.
 
         Two documents link if their sets overlap in at least ``percent`` of their union, equality included.
-        A shorter text is one shingle; a null, empty or blank one has none and links with nothing. Rows with
-        one id are one document, and should have one text. Rows without an id are left out, and an empty
-        table gives empty results. Shingles are compared by 64-bit hashes.
+        A shorter text is one shingle; a null, empty or blank one has none and links with nothing. Repeated rows
+        are one document, and different texts under one id are different documents, each with its own result row.
+        Rows without an id are left out, other columns are ignored whatever their names, and an empty table gives
+        empty results. Shingles are compared by 64-bit hashes.
         """
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be positive and percent between 1 and 100")
-        sets = shingle_sets(docs, width, bucket_bytes).withColumn("shared", _total(F.col("bundles.weight")))
+        texts = texts_of(docs).where(F.col("doc_id").isNotNull())
+        if numbers := _numbers_if_ids_repeat(texts):
+            texts = lookup(texts.withColumn("variant", _variant()), numbers, ["doc_id", "variant"])
+            texts = texts.select(F.col(POSITION).alias("doc_id"), "text")
+        sets = shingle_sets(texts, width, bucket_bytes).withColumn("shared", _total(F.col("bundles.weight")))
         sets = sets.withColumn("size", F.greatest("size", "shared"))
         may_link = (F.col("shared") > 0) & (100 * F.col("shared") >= percent * F.col("size"))
         # A set with shingles of its own equals no other.
@@ -71,19 +85,37 @@ class JaccardJoin:
         linkable = sets.where(F.col("content").isNotNull())
         firsts = linkable.groupBy("content").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
         distinct = checkpoint(linkable.join(firsts, "doc_id", "left_semi"))
-        return cls(sets.drop("bundles"), distinct, checkpoint(_prefix_postings(distinct, percent)), percent)
+        return cls(sets.drop("bundles"), distinct, checkpoint(_prefix_postings(distinct, percent)), percent, numbers)
 
     def members(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``representative`` for every document."""
         names = self.representatives.select("content", F.col("doc_id").alias("representative"))
-        return self._label_documents(names, "representative")
+        return self._with_ids(self._label_documents(names, "representative"), "doc_id", "representative")
 
     def links(self) -> DataFrame:
-        """Every link between representatives: ``left_id`` < ``right_id``, ``n_shared`` and ``n_union``."""
-        return self._verify(self._candidates(self.postings.withColumn("group", F.col("doc_id"))))
+        """Every link between representatives: ``left_id`` <= ``right_id``, ``n_shared`` and ``n_union``."""
+        links = self._verify(self._candidates(self.postings.withColumn("group", F.col("doc_id"))))
+        return self._with_ids(links, "left_id", "right_id")
 
     def components(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, for every document."""
+        return self._with_ids(self._components(), "doc_id", "component_id")
+
+    def without_near_copies(self, docs: DataFrame) -> DataFrame:
+        """The rows of the indexed ``docs`` that are the first document of their component, or have no id."""
+        dropped = self._components().where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+        if self.numbers:
+            dropped = self.numbers.join(dropped.toDF(POSITION), POSITION).drop(POSITION)
+        rows = docs.select(F.col("doc_id").cast("long"), _variant().alias("variant"), F.struct("*").alias("document"))
+        return rows.join(broadcast_if_small(checkpoint(dropped)), dropped.columns, "left_anti").select("document.*")
+
+    def _with_ids(self, df: DataFrame, *columns: str) -> DataFrame:
+        for name in columns if self.numbers else ():
+            ids = self.numbers.select(F.col(POSITION).alias(name), F.col("doc_id").alias("id"))
+            df = lookup(checkpoint(df), ids, [name]).withColumn(name, F.col("id")).drop("id")
+        return df
+
+    def _components(self) -> DataFrame:
         ends = ["left_id", "right_id"]
         crowds = connected_components(self._verify(self._pairs_with_typical()).select(ends)).toDF("doc_id", "group")
         grouped = self.postings.join(crowds, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
@@ -106,61 +138,59 @@ class JaccardJoin:
         led = salted_lookup(self.postings, lists.where(F.col("length") > CROWDED_LIST), ["bundle"], ["doc_id"])
         return led.where(F.col("doc_id") != F.col("typical")).select(_pair("doc_id", "typical")).distinct()
 
-    def _candidates(self, postings: DataFrame) -> DataFrame:
-        """Pairs from different groups whose prefixes share as many shingles as the lower of their levels.
+    def _meetings(self, postings: DataFrame) -> DataFrame:
+        """Each posting ``x`` beside the postings ``y`` of its list with which it might open a pair as the larger set.
 
-        Only the postings outside a list's largest group probe it, and a long list is cut into tiles.
+        A posting's ``reach`` is the largest partner for which the shingles from it on would suffice. It is listed if
+        that reaches its own size, and probes if it reaches the least listed size. Postings of a list's largest group
+        do not meet each other, and a long list is cut into tiles.
         """
-        shares = postings.groupBy("bundle", "group").count()
-        lists = shares.groupBy("bundle").agg(
-            F.max_by("group", F.struct("count", "group")).alias("largest"),
-            F.ceil(F.sum("count") / POSTINGS_PER_TILE).alias("n_tiles"),
-            F.count("*").alias("n_groups"),
+        reach = F.expr(f"(size - position) * {100 + self.percent} div {self.percent} - size")
+        opening = postings.withColumn("reach", reach).where(100 * F.col("reach") >= self.percent * F.col("size"))
+        listed_size = F.when(F.col("reach") >= F.col("size"), F.col("size"))
+        shares = opening.groupBy("bundle", "group").agg(
+            F.count("*").alias("n"), F.count(listed_size).alias("n_listed"), F.min(listed_size).alias("least_size")
         )
-        mixed = salted_lookup(postings, lists.where("n_groups > 1"), ["bundle"], ["doc_id"]).where("n_groups > 1")
-        mixed = checkpoint(mixed.withColumn("probes", F.col("group") != F.col("largest")))
-        probes = mixed.where("probes").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        listed = mixed.withColumn("tile", F.pmod(F.xxhash64("doc_id"), F.col("n_tiles")))
-
-        sizes, level = (F.col("x.size"), F.col("y.size")), F.least("x.level", "y.level")
-        # What a match leaves of the shorter remainder, plus the matches that may precede it, bounds the overlap.
-        reachable = F.least(*(F.col(f"{side}.size") - F.col(f"{side}.position") for side in "xy")) + level - 1
-        matches = probes.alias("x").join(listed.alias("y").hint("merge"), ["bundle", "tile"]).where(
-            (F.col("x.group") != F.col("y.group"))
-            & (~F.col("y.probes") | (F.col("x.doc_id") < F.col("y.doc_id")))
-            & self._suffices(F.least(reachable, *sizes), sizes[0] + sizes[1])
+        largest = F.max(F.struct("n", "group", "n_listed"))
+        lists = shares.groupBy("bundle").agg(
+            largest.group.alias("largest"),
+            F.ceil(largest.n_listed / POSTINGS_PER_TILE).alias("inner_tiles"),
+            F.ceil((F.sum("n_listed") - largest.n_listed) / POSTINGS_PER_TILE).alias("outer_tiles"),
+            F.when(F.count("*") > 1, F.min("least_size")).alias("least_size"),
         )
-        pairs = matches.groupBy(_pair("x.doc_id", "y.doc_id")).agg((F.sum("x.weight") >= F.min(level)).alias("enough"))
-        return pairs.where("enough").drop("enough")
+        mixed = checkpoint(salted_lookup(opening, lists.dropna(), ["bundle"], ["doc_id"]).where("reach >= least_size"))
+
+        is_inside, inner, outer = F.col("group") == F.col("largest"), F.col("inner_tiles"), F.col("outer_tiles")
+        n_visits, draw = F.when(is_inside, outer).otherwise(outer + inner), F.xxhash64("doc_id")
+        probes = mixed.where(n_visits > 0).withColumn("tile", F.explode(F.sequence(F.lit(0), n_visits - 1)))
+        own_tile = F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+        listed = mixed.where(listed_size.isNotNull()).withColumn("tile", own_tile)
+        return probes.alias("x").join(listed.alias("y").hint("merge"), ["bundle", "tile"])
+
+    def _candidates(self, postings: DataFrame) -> DataFrame:
+        """Opened pairs from different groups whose prefixes share as many shingles as the lower of their levels."""
+        opens = "x.group != y.group AND (y.size, y.doc_id) < (x.size, x.doc_id) AND y.size <= x.reach"
+        opened = self._meetings(postings).where(opens).where("x.size <= y.reach").select(_pair("x.doc_id", "y.doc_id"))
+        prefix = F.collect_list(F.struct("bundle", "weight")).alias("bundles")
+        matched = _overlaps(opened.distinct(), postings.groupBy("doc_id", "level").agg(prefix), level=F.min("level"))
+        return matched.where("n_shared >= level").select("left_id", "right_id")
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
-        sides = checkpoint(pairs).withColumn("doc_id", F.explode(F.array("left_id", "right_id")))
         weighted = F.arrays_zip("bundles.bundle", "bundles.weight").alias("bundles")
-        sets = self.representatives.select("doc_id", "size", weighted)
-        both = (
-            salted_lookup(sides, sets, ["doc_id"])
-            .groupBy("left_id", "right_id")
-            .agg(F.sum("size").alias("sizes"), F.flatten(F.collect_list("bundles")).alias("bundles"))
-        )
-        twice = bind(
-            F.sort_array("bundles"),
-            lambda ordered: F.filter(ordered, lambda entry, i: entry == F.get(ordered, i + 1)),
-        )
-        # No filter is pushed through a generator, so the overlap is computed once.
-        overlaps = both.withColumn("n_shared", F.explode(F.array(_total(twice.weight)))).drop("bundles")
-        linked = overlaps.where(self._suffices(F.col("n_shared"), F.col("sizes")))
-        return linked.withColumn("n_union", F.col("sizes") - F.col("n_shared")).drop("sizes")
+        overlaps = _overlaps(pairs, self.representatives.select("doc_id", "size", weighted), sizes=F.sum("size"))
+        overlaps = overlaps.withColumn("n_union", F.col("sizes") - F.col("n_shared")).drop("sizes")
+        return overlaps.where(100 * F.col("n_shared") >= self.percent * F.col("n_union"))
 
-    def _suffices(self, overlap: Column, both_sizes: Column) -> Column:
-        return 100 * overlap >= self.percent * (both_sizes - overlap)
 
+def drop_near_copies(
+    docs: DataFrame, width: int = 5, percent: int = 75, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
+    """Keep the document with the smallest id of each component, with all its columns, whatever their names.
 
-def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """Keep the document with the smallest id of each component, with all its columns. Rows without an id stay."""
-    components = JaccardJoin.of(docs, width, percent).components()
-    dropped = checkpoint(components.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("document"))
-    return rows.join(broadcast_if_small(dropped), "doc_id", "left_anti").select("document.*")
+    Rows without an id or without words stay, as do the repeats of a row that stays. Each text of an id is judged
+    on its own.
+    """
+    return JaccardJoin.of(docs, width, percent, bucket_bytes).without_near_copies(docs)
 
 
 def choose_prefix(size: int, holders: np.ndarray, weights: np.ndarray, percent: int) -> tuple[int, int]:
@@ -207,6 +237,30 @@ def _prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("doc_id", "size", "bundles").mapInArrow(run, _POSTING_COLUMNS)
 
 
+def _numbers_if_ids_repeat(texts: DataFrame) -> DataFrame | None:
+    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return None
+    variants = checkpoint(texts.select("doc_id", _variant().alias("variant")).distinct())
+    return checkpoint(number_rows(variants, variants.columns).rows)
+
+
+def _variant() -> Column:
+    return F.xxhash64(whole_text())
+
+
+def _overlaps(pairs: DataFrame, sets: DataFrame, **of_both: Column) -> DataFrame:
+    """Each pair with ``n_shared``, the weight of the ``bundles`` in both its sets, and the named aggregates of them."""
+    sides = checkpoint(pairs).withColumn("doc_id", F.explode(F.array("left_id", "right_id")))
+    of_both["bundles"] = F.flatten(F.collect_list("bundles"))
+    both = salted_lookup(sides, sets, ["doc_id"]).groupBy("left_id", "right_id")
+    both = both.agg(*(aggregate.alias(name) for name, aggregate in of_both.items()))
+    twice = bind(
+        F.sort_array("bundles"), lambda ordered: F.filter(ordered, lambda entry, i: entry == F.get(ordered, i + 1))
+    )
+    # No filter is pushed through a generator, so the overlap is computed once.
+    return both.withColumn("n_shared", F.explode(F.array(_total(twice.weight)))).drop("bundles")
+
+
 def _pair(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("left_id"), F.greatest(one, other).alias("right_id")]
 
