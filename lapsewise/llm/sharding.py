@@ -30,8 +30,8 @@ FILE_BYTES = 256 << 20
 class SlotMap:
     """The shard of every virtual slot.
 
-    A record's slot is a hash of its text, which keeps equal texts together. The records of the ``scattered``
-    slots, each of which alone would overfill a shard, are hashed again by id.
+    A record's slot is a hash of its text, which keeps equal texts together. ``scattered`` holds the hashes of the texts
+    whose copies alone would overfill a shard, which are fewer than the shards. Only those copies are hashed by id.
     """
 
     shards: tuple[int | None, ...]
@@ -44,20 +44,22 @@ class SlotMap:
         if not Versions(spark, location).complete():
             return cls((None,) * n_slots)
         rows = sorted(read_published(spark, location).collect())
-        scattered = frozenset(row.virtual_slot for row in rows if row.scattered)
+        scattered = frozenset(text_hash for row in rows for text_hash in row.scattered)
         return cls(tuple(row.shard for row in rows), scattered, rows[0].version)
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Store the map beside its earlier versions."""
-        rows = [(slot, shard, slot in self.scattered, self.version) for slot, shard in enumerate(self.shards)]
-        table = local_table(spark, rows, "virtual_slot int, shard int, scattered boolean, version int")
+        rows = [(slot, shard, [], self.version) for slot, shard in enumerate(self.shards)]
+        for text_hash in sorted(self.scattered):
+            rows[text_hash % len(rows)][2].append(text_hash)
+        table = local_table(spark, rows, "virtual_slot int, shard int, scattered array<long>, version int")
         with Versions(spark, location).writing(self.version) as folder:
             table.coalesce(1).write.parquet(folder)
 
     def slot_of(self, text_hash: Column, doc_id: Column) -> Column:
         """A record's virtual slot."""
         home, own = (F.pmod(bits, F.lit(len(self.shards))) for bits in (text_hash, F.xxhash64(doc_id.cast("long"))))
-        return F.when(home.isin(sorted(self.scattered)), own).otherwise(home).cast("int")
+        return F.when(text_hash.isin(sorted(self.scattered)), own).otherwise(home).cast("int")
 
     def shard_of(self, slot: Column) -> Column:
         """A virtual slot's shard."""
@@ -94,7 +96,8 @@ def assign_shards(docs: DataFrame, n_shards: int, location: str, n_slots: int =
     Returns doc_id, size, text_crc32, virtual_slot, shard, map_version and ``position``, which numbers a
     shard's rows from 0 by slot and id. A null or empty text weighs only the record overhead. No record is
     split, so shards are as even as the largest slot allows. Repeated rows and null ids each get a position,
-    and an empty table gives no rows. ``n_slots`` counts only for a new map.
+    other columns are ignored whatever their names, and an empty table gives no rows. ``n_slots`` counts only for
+    a new map.
     """
     spark, text = docs.sparkSession, whole_text()
     stored = SlotMap.load(spark, location, n_slots)
@@ -103,11 +106,13 @@ def assign_shards(docs: DataFrame, n_shards: int, location: str, n_slots: int =
     size = (F.octet_length(text).cast("long") + RECORD_OVERHEAD_BYTES).alias("size")
     records = checkpoint(docs.select("doc_id", size, F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("hash")))
 
-    edited = stored
+    edited = replace(stored, scattered=frozenset())
     loads, counts = _fill_of_slots(records, edited)
     fair = sum(loads) / n_shards
-    if overfull := {slot for slot, load in enumerate(loads) if load > fair and counts[slot] > 1}:
-        edited = replace(edited, scattered=edited.scattered | overfull)
+    if overfull := [slot for slot, load in enumerate(loads) if load > fair]:
+        texts = _with_slot(records, edited).where(F.col("virtual_slot").isin(overfull)).groupBy("hash")
+        heavy = texts.agg(((F.sum("size") > fair) & (F.count("*") > 1)).alias("is_heavy")).where("is_heavy")
+        edited = replace(edited, scattered=frozenset(text.hash for text in heavy.collect()))
         loads, counts = _fill_of_slots(records, edited)
     edited = edited.rebalanced(loads, n_shards)
     if edited != stored:
@@ -129,7 +134,8 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, location: str) -> str:
     """Write a folder ``shard=N`` of Parquet files per shard, and return the new version that holds them.
 
     Each row has its ``virtual_slot`` and all columns of ``docs`` under ``document``. Many tasks share a large
-    shard, whose files in name order give its rows by position.
+    shard, whose files in name order give its rows by position. Every row is written as it is, with null, empty or
+    long text, repeated or not, and no column name can clash. A shard without rows has no folder.
     """
     spark, text_hash = docs.sparkSession, F.xxhash64(whole_text())
     slot = slot_map.slot_of(text_hash, F.col("doc_id")).alias("virtual_slot")

@@ -9,6 +9,7 @@ import pytest
 
 from lapsewise.llm.sharding import SlotMap, assign_shards, write_shards
 from tests.comparing import assert_rows
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 TEXTS = [*ODD_TEXTS, *(" ".join(prose(i % 900, 5 + i % 30)) for i in range(1000)), *["hot " * 25] * 500]
@@ -32,6 +33,17 @@ def test_shards_are_even_and_gapless_although_one_text_is_a_third(spark, tmp_pat
     assert [checksum for checksum, n in homes.items() if n > 1] == [zlib.crc32(TEXTS[-1].encode())]
 
 
+def test_only_a_text_heavier_than_a_shard_is_split_and_only_while_it_is(spark, tmp_path):
+    rows = list(enumerate([*(f"pair {i // 2}" for i in range(600)), *["hot"] * 300]))
+    placed = assign_shards(documents(spark, rows), 4, str(tmp_path), n_slots=32)
+    assert_rows(placed.select("doc_id", "shard", "position"), brute_force.shard_places(rows, 4, n_slots=32))
+    assert placed.where("doc_id < 600").select("text_crc32", "shard").distinct().count() == 300
+
+    later = assign_shards(documents(spark, rows[:610]), 4, str(tmp_path))
+    assert later.select("text_crc32", "shard").distinct().count() == 301
+    assert not SlotMap.load(spark, str(tmp_path)).scattered
+
+
 def test_rebalancing_edits_the_map_and_moves_little(spark, tmp_path):
     docs = documents(spark, enumerate(TEXTS))
     first, again, grown, shrunk = (sorted(assign_shards(docs, n, str(tmp_path)).collect()) for n in (8, 8, 9, 7))
