@@ -11,6 +11,7 @@ Distinct instances are counted, so copying a document a thousand times proves no
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.corpus import bind, whole_text
-from lapsewise.operators.joins import salted_lookup
+from lapsewise.operators.joins import broadcast_if_small, lookup, salted_lookup
 from lapsewise.runtime import checkpoint
 
 CONTEXT_CHARS = 64
@@ -27,9 +28,12 @@ CERTAIN = 1000
 
 # A group of digits with separators, or a token of six or more characters with a digit or an @ in it.
 IDENTIFIER = (
-    r"(?<![\w.%+@:-])(?=[\w.%+@:(-]{0,64}?[0-9@])"
-    r"(?:\+?\(?[0-9][\x20().0-9-]{4,}[0-9](?![\w@]|[.:-]\w)|\w[\w.%+@:-]{4,}\w)"
+    r"(?<![\w.%+@:-])"
+    r"(?:\+?\(?[0-9][\x20().0-9-]{4,}[0-9](?![\w@]|[.:-]\w)|(?=[A-Za-z_.%+:-]*+[0-9@])\w[\w.%+@:-]{4,}\w)"
 )
+# Given seeds are looked for by their tokens, and count wherever they do not begin or end inside a word.
+_TOKEN = r"[\p{L}\p{N}]++|\S"
+_NOT_INSIDE_WORD = r"(?!(?<=[\p{L}\p{N}])[\p{L}\p{N}])"
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _MATCHES = "array<struct<start: int, end: int, value: string, before: string, after: string>>"
@@ -90,21 +94,23 @@ KINDS = (
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """When a pattern is trusted, and how many steps from a seed trust may travel.
+    """When a pattern is trusted, and which strings are instances that it may vouch for.
 
     A pattern needs ``min_support`` known instances of one kind. Its confidence is the sum of theirs over one
-    more than the number of all its instances, so confidence falls with every step.
+    more than the number of all its instances, so confidence falls with every step. Steps are taken until one finds
+    nothing new, unless ``max_steps`` is set. Widen ``identifier`` to discover other shapes, such as user names.
     """
 
     min_support: int = 3
     min_confidence: float = 0.5
-    max_steps: int = 4
+    max_steps: int | None = None
+    identifier: str = IDENTIFIER
 
     def discover(self, graph: DataFrame, seeds: DataFrame) -> DataFrame:
         """All known instances (value, kind, confidence), given distinct edges (pattern, value) and the seeds."""
         sure = seeds.groupBy("value").agg(F.min("kind").alias("kind"), F.lit(CERTAIN).cast("long").alias("confidence"))
         known = checkpoint(sure)
-        for _ in range(self.max_steps):
+        for _ in itertools.islice(itertools.count(), self.max_steps):
             edges = checkpoint(salted_lookup(graph, known, ["value"], ["pattern"]))
             unknown = edges.where(F.col("kind").isNull()).select("pattern", "value")
             offers = salted_lookup(unknown, self.trusted_patterns(edges), ["pattern"], ["value"])
@@ -132,23 +138,28 @@ def find_personal_data(
     """``doc_id``, the recognisers' ``sure_spans`` and all ``spans`` (kind, start, end) for each row of ``docs``.
 
     Spans count code points, exclude their end, and are ordered by kind and start. A learned span never
-    overlaps a sure one. ``seeds`` (kind, value) adds known identifiers, also of new kinds such as member numbers.
+    overlaps a sure one. ``seeds`` (kind, value) adds known identifiers of any shape and length, also of new kinds.
 
     A null or empty text has no spans, and long texts are searched whole. Of equally confident kinds the last
-    by name wins. Repeated rows and null ids are each returned, and an empty table gives no rows.
+    by name wins. Repeated rows and null ids are each returned, other columns are ignored whatever their names, and
+    an empty table gives no rows.
     """
-    text = whole_text()
-    identity = F.struct("doc_id", F.xxhash64(text).alias("text_hash")).alias("identity")
-    # Without a digit or an @, nothing can match.
-    searched = docs.select(identity, F.when(text.rlike("[0-9@]"), text).otherwise("").alias("text"))
-    findings = _sure_cases(F.col("text")).alias("sure"), _mentions(F.col("text")).alias("mentions")
-    scanned = checkpoint(searched.select("identity", *findings))
+    text, identity = F.col("text"), F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
+    texts = docs.select(identity.alias("identity"), whole_text().alias("text"))
+    instances = _mentions(text, F.lit(bootstrap.identifier))
+    if seeds is not None:
+        seeds = checkpoint(seeds.select("kind", "value").dropna().distinct())
+        texts = texts.join(broadcast_if_small(checkpoint(_suspected_seeds(texts, seeds))), "identity", "left")
+        instances = F.concat(instances, _mentions(text, F.col("suspected")))
+    # Without a digit or an @, no recogniser can match.
+    sure_cases = bind(F.when(text.rlike("[0-9@]"), text).otherwise(""), _sure_cases)
+    scanned = checkpoint(texts.select("identity", sure_cases.alias("sure"), instances.alias("mentions")))
 
     cases, mentions = (scanned.select("identity", F.inline(name)) for name in ("sure", "mentions"))
     graph = checkpoint(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
     all_seeds = cases.select("kind", "value")
     if seeds is not None:
-        all_seeds = all_seeds.unionByName(seeds.select("kind", "value").dropna())
+        all_seeds = all_seeds.unionByName(seeds)
     known = bootstrap.discover(graph, all_seeds)
 
     unsure = mentions.drop("patterns").join(cases, ["identity", "start", "end"], "left_anti")
@@ -182,14 +193,31 @@ def mask(text: Column, spans: Column, fill: str = "*") -> Column:
 
 def _sure_cases(text: Column) -> Column:
     def cases(kind: Kind) -> Column:
-        valid = F.filter(_matches(text, kind.pattern), lambda match: kind.valid(match.value))
+        valid = F.filter(_matches(text, F.lit(kind.pattern)), lambda match: kind.valid(match.value))
         name = F.lit(kind.name).alias("kind")
         return F.transform(valid, lambda match: F.struct(name, *(match[f].alias(f) for f in ("start", "end", "value"))))
 
     return F.concat(*map(cases, KINDS))
 
 
-def _mentions(text: Column) -> Column:
+def _suspected_seeds(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Per document, an expression for the seeds whose rarest token it has, the longest first."""
+
+    def tokens(column: str) -> Column:
+        return F.explode(F.array_distinct(F.regexp_extract_all(column, F.lit(_TOKEN), 0))).alias("token")
+
+    of_seeds = seeds.select("value", tokens("value"))
+    counted = salted_lookup(of_seeds, of_seeds.groupBy("token").count(), ["token"], ["value"])
+    rarest = F.min_by("token", F.struct("count", -F.length("token"), "token")).alias("token")
+    anchors = checkpoint(counted.groupBy("value").agg(rarest))
+    met = lookup(texts.select("identity", tokens("text")), anchors, ["token"], ["identity"]).dropna(subset="value")
+    literal = F.regexp_replace("value", r"\p{Punct}", r"\\$0").alias("literal")
+    choices = F.array_join(F.sort_array(F.collect_set(F.struct(-F.length("value"), literal))).literal, "|")
+    expression = F.concat(F.lit(f"{_NOT_INSIDE_WORD}(?:"), choices, F.lit(f"){_NOT_INSIDE_WORD}"))
+    return met.groupBy("identity").agg(expression.alias("suspected"))
+
+
+def _mentions(text: Column, pattern: Column) -> Column:
     def with_patterns(match: Column) -> Column:
         def words(context: Column) -> Column:
             return F.regexp_extract_all(F.lower(context), F.lit(r"\p{L}+"), 0)
@@ -207,10 +235,10 @@ def _mentions(text: Column) -> Column:
         found = bind(F.array(words(match.before), words(match.after)), patterns)
         return match.dropFields("before", "after").withField("patterns", F.filter(found, lambda p: p.isNotNull()))
 
-    return F.transform(_matches(text, IDENTIFIER), with_patterns)
+    return F.transform(_matches(text, pattern), with_patterns)
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(text: Column, pattern: Column) -> Column:
     """The leftmost non-overlapping matches, each with its place and the text on either side."""
 
     def locate(values: Column, gaps: Column) -> Column:
@@ -230,7 +258,7 @@ def _matches(text: Column, pattern: str) -> Column:
         some = bind(F.split(text, pattern), lambda gaps: locate(values, gaps))
         return F.when(F.size(values) > 0, some).otherwise(F.array().cast(_MATCHES))
 
-    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), located)
+    return bind(F.regexp_extract_all(text, pattern, 0), located)
 
 
 def _running_sums(numbers: Column) -> Column:
