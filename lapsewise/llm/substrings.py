@@ -1,13 +1,15 @@
 """Removing repeated passages, found through fixed-block anchors.
 
 Every text is cut into blocks of half a window, so any window of it contains a whole block. The blocks are
-indexed, and probed with the half window at every word of every text. Each hit is extended, on both sides,
-to the windows around it. Extensions that agree with an earlier one join into maximal repeats.
+indexed, and probed with the half window at every word of every text. A hit then travels to its anchor's owner with
+its document, its position and the words on either side. There the hits of one anchor are extended against each
+other on the words themselves, and extensions along one alignment join into a maximal repeat. Hashes only decide who
+meets whom, so a collision costs time and never changes the result.
 
 Hits are extended together rather than pair by pair, so a passage that a million documents share costs a
-million steps. Documents travel in *groups* of a few megabytes, chosen by id. A group mentions each hash
-once, which keeps a frequent passage from flooding the task that owns its hash. The texts are shuffled once
-and read three times: to probe, to extend and to cut.
+million steps. Documents travel in *groups* of a few megabytes, chosen by id. A group mentions each anchor and each
+excerpt once, and a frequent anchor's windows are spread over all owners, so no passage floods a task. The texts are
+shuffled once and read three times: to probe, to extend and to cut.
 """
 
 from __future__ import annotations
@@ -23,23 +25,27 @@ from lapsewise.llm.corpus import parts_for, text_bytes, texts_of
 
 BUCKET_BYTES = 12 << 20
 GROUPS_PER_BUCKET = 4
+# An anchor that more groups mention is frequent.
+MAX_GROUPS_PER_OWNER = 256
 
 _RESULT_COLUMNS = (
     "doc_id long, n_words long, n_removed long, kept_text string, "
-    "repeats array<struct<start: long, end: long, source_id: long>>"
+    "repeats array<struct<start: long, end: long, source_id: long, source_start: long>>"
 )
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Drop each word inside a run of ``window`` words that also starts earlier, by id and then by position.
 
-    Returns doc_id, n_words, n_removed, ``kept_text`` (the other words, joined by spaces) and ``repeats``: the
-    maximal removed stretches in words, end excluded, with the document in which their first window began.
-    Windows are judged on the input, may overlap their source, and are compared by hashes of over 64 bits.
+    Returns doc_id, n_words, n_removed, ``kept_text`` (the other words, joined by spaces) and ``repeats``. A repeat
+    is a stretch of words, end excluded, that equals the one at ``source_start`` in ``source_id``, where each of its
+    windows first occurs. It ends only where the words part or an earlier source takes over. Windows are judged on
+    the input, and may overlap their source.
 
     A null or empty text has no words, one shorter than a window loses none, and a long one is read whole.
     Repeated rows are one document. Different texts under one id follow each other in text order. Rows
-    without an id have no place in the order and are left out. An empty table gives no rows.
+    without an id have no place in the order and are left out. Other columns are ignored whatever their names,
+    and an empty table gives no rows.
 
     A task matches the hashes of ``bucket_bytes`` of text at once, in about ten times that memory. It never
     changes the result. Raise it for terabytes of text, so that a shuffled row still carries many hashes.
@@ -56,22 +62,28 @@ def remove_repeats(docs: DataFrame, window: int = 20, bucket_bytes: int = BUCKET
         # Fresh aliases keep the two sides of a cogroup apart, although one derives from the other.
         return texts.select(group.alias("group"), *(F.col(name).alias(name) for name in texts.columns)).groupBy("group")
 
+    def excerpts_of(rows: pa.Table, found: pa.Table) -> _Excerpts:
+        return _Excerpts(_Group(rows, window), found.select(["anchor"]).drop_null(), n_buckets)
+
     anchors = groups().applyInArrow(
         lambda rows: _post_anchors(_Group(rows, window), n_buckets), arrays.packet_schema("sender", "anchor")
     )
     hits = anchors.groupBy("to").applyInArrow(_match_anchors, arrays.packet_schema("anchor"))
-    extensions = groups().cogroup(hits.groupBy("to")).applyInArrow(
-        lambda rows, found: _extend_hits(_Group(rows, window), found, n_buckets),
-        arrays.packet_schema("sender", "window", "doc_id", "recurs"),
+    excerpts = groups().cogroup(hits.groupBy("to")).applyInArrow(
+        lambda rows, found: excerpts_of(rows, found).posted(n_groups),
+        arrays.packet_schema("sender", "spot", "doc_id", "place") + ", words array<string>",
+    )
+    repeats = excerpts.groupBy("to").applyInArrow(
+        lambda packets: _extend_hits(packets, window), arrays.packet_schema("spot", "n_windows", "doc_id", "place")
     )
-    repeats = extensions.groupBy("to").applyInArrow(_match_extensions, arrays.packet_schema("window", "source_id"))
-    return groups().cogroup(repeats.groupBy("to")).applyInArrow(
-        lambda rows, found: _cut(_Group(rows, window), found), _RESULT_COLUMNS
+    answers = hits.unionByName(repeats, allowMissingColumns=True).groupBy("to")
+    return groups().cogroup(answers).applyInArrow(
+        lambda rows, found: _cut(excerpts_of(rows, found), found.drop_columns("anchor").drop_null()), _RESULT_COLUMNS
     )
 
 
 class _Group:
-    """The documents of one group in order, with their words end to end. Arrays have an entry per word."""
+    """The documents of one group in order, with their words end to end. Arrays have an entry per word, its *spot*."""
 
     def __init__(self, rows: pa.Table, window: int) -> None:
         self.number, self.window, self.block = rows["group"][0].as_py(), window, (window + 1) // 2
@@ -89,13 +101,55 @@ class _Group:
         self.hashes = arrays.rolling_hashes(self.words.hashes(), self.block)
 
     def anchors(self, n_buckets: int) -> np.ndarray:
-        """The bucket in the upper half, then 31 bits of the hash and a free bit. A chance hit only costs time."""
+        """The bucket in the upper half, then 31 bits of the hash and a free bit."""
         return arrays.bucket_of(self.hashes, n_buckets).astype(np.uint64) << 32 | self.hashes & 0xFFFFFFFE
 
-    def windows(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two independent hashes of the windows at ``starts``, made from those of their halves."""
-        head, tail = self.hashes[starts], self.hashes[starts + self.window - self.block]
-        return arrays.scramble(head) + tail, arrays.scramble(~tail) + head
+    def joined(self, spots: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """The words at ``spots`` as texts of so many words each."""
+        return pc.binary_join(arrays.lists_of(self.words.values.take(spots).cast(pa.string()), counts), " ")
+
+
+class _Excerpts:
+    """A group's hits, each with the words of the windows that belong to it.
+
+    A window belongs to the hit in it with the least hash, so that equal windows meet at one owner. If all its hits
+    are frequent, it is an excerpt of its own, whose owner follows from all its words.
+    """
+
+    def __init__(self, group: _Group, hits: pa.Table, n_buckets: int) -> None:
+        anchors, n_probes = group.anchors(n_buckets), group.window - group.block + 1
+        marked = np.sort((anchors | group.starts_block)[group.starts_probe])
+        known = np.concatenate([arrays.unpack(hits, "anchor", np.uint64), marked[_is_hit(marked)] >> 1 << 1])
+        is_hit = group.starts_probe & (arrays.places_in(anchors, known >> 1 << 1) >= 0)
+        is_rare = is_hit & (arrays.places_in(anchors | 1, known[known & 1 == 1]) < 0)
+
+        windows = np.flatnonzero(group.starts_window & _widen(is_hit[::-1], n_probes)[::-1])
+        turns = np.where(is_rare, group.hashes >> 1, ~np.uint64(0))
+        chosen = windows + turns[windows[:, None] + np.arange(n_probes)].argmin(axis=1)
+        owner = np.where(is_rare[chosen], chosen, ~windows)
+        firsts, self.n_windows = arrays.runs(owner, windows - np.arange(len(windows)))
+        self.group, self.spots, chosen = group, windows[firsts], chosen[firsts]
+
+        of_window = arrays.scramble(group.hashes[self.spots]) + group.hashes[self.spots + n_probes - 1]
+        self.routes = arrays.scramble(np.where(is_rare[chosen], group.hashes[chosen], of_window))
+        n_words = self.n_windows + group.window - 1
+        self.texts = group.joined(arrays.ranges(self.spots, n_words), n_words)
+        self.originals = self.spots[pc.index_in(self.texts, self.texts).to_numpy()]
+
+    def posted(self, n_owners: int) -> pa.Table:
+        """Send the first of equal excerpts to its owner."""
+        owners, sent = arrays.bucket_of(self.routes, n_owners), np.flatnonzero(self.originals == self.spots)
+        sent = sent[np.argsort(owners[sent])]
+        group, spots = self.group, self.spots[sent]
+        packets = arrays.pack(
+            owners[sent],
+            sender=np.full(len(sent), group.number, np.int32),
+            spot=spots.astype(np.int32),
+            doc_id=group.ids[group.row[spots]],
+            place=group.place[spots],
+        )
+        words = arrays.lists_of(self.texts.take(sent), arrays.runs(owners[sent])[1])
+        return pa.table(packets.append_column("words", words))
 
 
 def _post_anchors(group: _Group, n_buckets: int) -> pa.Table:
@@ -108,72 +162,79 @@ def _post_anchors(group: _Group, n_buckets: int) -> pa.Table:
 
 
 def _match_anchors(packets: pa.Table) -> pa.Table:
-    """Tell every group on either side of a hit which anchor it was."""
+    """Tell every group on either side of a hit which anchor it was, with the lowest bit set if it is frequent."""
     marked = arrays.unpack(packets, "anchor", np.uint32)
     order = np.argsort(marked)
     hits = order[_is_hit(marked[order])]
     anchors = np.uint64(packets["to"][0].as_py() << 32) | marked[hits] >> 1 << 1
+    _, n_groups = arrays.runs(anchors)
+    anchors |= np.repeat(n_groups > MAX_GROUPS_PER_OWNER, n_groups)
     return pa.table(arrays.pack(arrays.unpack(packets, "sender", np.int32)[hits], anchor=anchors))
 
 
-def _extend_hits(group: _Group, hits: pa.Table, n_buckets: int) -> pa.Table:
-    """Send each distinct window around a hit to its bucket, with the group's first document to hold it."""
-    anchors = group.anchors(n_buckets)
-    marked = np.sort((anchors | group.starts_block)[group.starts_probe])
-    within_group = marked[_is_hit(marked)] >> 1 << 1
-    all_hits = np.concatenate([arrays.unpack(hits, "anchor", np.uint64), within_group])
-    is_hit = group.starts_probe & (arrays.places_in(anchors, all_hits) >= 0)
-    starts = np.flatnonzero(group.starts_window & _widen(is_hit[::-1], group.block)[::-1])
-
-    windows, routes = group.windows(starts)
-    n_alike = np.bincount(arrays.places_in(windows, windows), minlength=len(windows))
-    firsts = np.flatnonzero(n_alike)
+def _extend_hits(packets: pa.Table, window: int) -> pa.Table:
+    """Tell the groups which runs of their windows equal, word for word, a run in an earlier excerpt."""
+    senders, spots, places = (arrays.unpack(packets, name, np.int32) for name in ("sender", "spot", "place"))
+    ids = arrays.unpack(packets, "doc_id", np.int64)
+    words = arrays.Words.of(packets["words"].combine_chunks().flatten())
+    order = np.lexsort((spots, ids))
+    n_windows = words.counts[order] - window + 1
+    excerpt, step = np.repeat(order, n_windows), arrays.ranges(0 * order, n_windows).astype(np.int32)
+
+    names = _agreeing(words.values, window)[arrays.offsets_of(words.counts)[excerpt] + step]
+    first = arrays.places_in(names, names)
+    later = np.flatnonzero(first < np.arange(len(first)))
+    source = first[later]
+    begins, lengths = arrays.runs(excerpt[later], excerpt[source], later - source, later - np.arange(len(later)))
+    later, source = later[begins], source[begins]
     packets = arrays.pack(
-        arrays.bucket_of(routes[firsts], n_buckets),
-        sender=np.full(len(firsts), group.number, np.int32),
-        window=windows[firsts],
-        doc_id=group.ids[group.row[starts[firsts]]],
-        recurs=(n_alike[firsts] > 1).view(np.uint8),
+        senders[excerpt[later]],
+        spot=spots[excerpt[later]] + step[later],
+        n_windows=lengths.astype(np.int32),
+        doc_id=ids[excerpt[source]],
+        place=places[excerpt[source]] + step[source],
     )
     return pa.table(packets)
 
 
-def _match_extensions(packets: pa.Table) -> pa.Table:
-    """Tell every group that holds a later occurrence of a window in which document it first occurs."""
-    windows, ids = arrays.unpack(packets, "window", np.uint64), arrays.unpack(packets, "doc_id", np.int64)
-    alike, earliest = arrays.places_in(windows, windows), ids.copy()
-    np.minimum.at(earliest, alike, ids)
-    sources = earliest[alike]
-    repeated = (sources < ids) | arrays.unpack(packets, "recurs", bool)
-    senders = arrays.unpack(packets, "sender", np.int32)
-    return pa.table(arrays.pack(senders[repeated], window=windows[repeated], source_id=sources[repeated]))
-
-
-def _cut(group: _Group, repeats: pa.Table) -> pa.Table:
-    """Join the confirmed windows into maximal stretches, and remove those."""
-    starts = np.flatnonzero(group.starts_window)
-    entries = arrays.places_in(group.windows(starts)[0], arrays.unpack(repeats, "window", np.uint64))
-    starts, entries = starts[entries >= 0], entries[entries >= 0]
-    sources = arrays.unpack(repeats, "source_id", np.int64)[entries]
-    first_here = arrays.places_in(entries, entries) == np.arange(len(entries))
-    is_repeat = ~first_here | (sources != group.ids[group.row[starts]])
-    starts, sources = starts[is_repeat], sources[is_repeat]
-
-    removed = _widen(np.bincount(starts, minlength=len(group.row)) > 0, group.window)
-    begins, lengths = arrays.runs(removed, group.row)
-    begins, lengths = begins[removed[begins]], lengths[removed[begins]]
+def _agreeing(words: pa.Array, n_words: int) -> np.ndarray:
+    """Names that are equal exactly where the next ``n_words`` words are. Each pass doubles the length of agreement."""
+    names, length = words.dictionary_encode().indices.to_numpy(), 1
+    while step := min(length, n_words - length):
+        pairs = pa.array(names[:-step].astype(np.int64) << 32 | names[step:])
+        names, length = pairs.dictionary_encode().indices.to_numpy(), length + step
+    return names
+
+
+def _cut(excerpts: _Excerpts, repeats: pa.Table) -> pa.Table:
+    """Join the confirmed runs along their alignments, and remove them."""
+    group, is_copy = excerpts.group, excerpts.originals != excerpts.spots
+    source_id, source_place = group.ids[group.row], group.place.astype(np.int64)
+    spots, n_windows, places = (arrays.unpack(repeats, name, np.int32) for name in ("spot", "n_windows", "place"))
+    confirmed = arrays.ranges(spots, n_windows)
+    source_id[confirmed] = np.repeat(arrays.unpack(repeats, "doc_id", np.int64), n_windows)
+    source_place[confirmed] = arrays.ranges(places, n_windows)
+    copies = arrays.ranges(excerpts.spots[is_copy], excerpts.n_windows[is_copy])
+    originals = arrays.ranges(excerpts.originals[is_copy], excerpts.n_windows[is_copy])
+    source_id[copies], source_place[copies] = source_id[originals], source_place[originals]
+
+    starts = np.sort(np.concatenate([confirmed, copies]))
+    alignment = group.row[starts], source_id[starts], source_place[starts] - starts
+    begins, lengths = arrays.runs(*alignment, starts - np.arange(len(starts)))
+    begins = starts[begins]
     places = group.place[begins].astype(np.int64)
     stretches = pa.StructArray.from_arrays(
-        [places, places + lengths, sources[np.searchsorted(starts, begins)]], ["start", "end", "source_id"]
+        [places, places + lengths + group.window - 1, source_id[begins], source_place[begins]],
+        ["start", "end", "source_id", "source_start"],
     )
+    removed = _widen(np.bincount(starts, minlength=len(group.row)) > 0, group.window)
     n_removed = np.bincount(group.row[removed], minlength=len(group.ids))
-    kept = arrays.lists_of(group.words.values.filter(~removed).cast(pa.string()), group.words.counts - n_removed)
     return pa.table(
         {
             "doc_id": group.ids,
             "n_words": group.words.counts,
             "n_removed": n_removed,
-            "kept_text": pc.binary_join(kept, " "),
+            "kept_text": group.joined(np.flatnonzero(~removed), group.words.counts - n_removed),
             "repeats": arrays.lists_of(stretches, np.bincount(group.row[begins], minlength=len(group.ids))),
         }
     )

@@ -5,14 +5,14 @@ import re
 
 import pytest
 
+from lapsewise.llm import arrays, substrings
 from lapsewise.llm.substrings import remove_repeats
 from tests.comparing import assert_rows, physical_plan
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 
-@pytest.mark.parametrize("window", [20, 7, 1])
-def test_exactly_the_words_in_later_windows_go(spark, window):
+def tangled_rows(window):
     draw, passages, texts = random.Random(window), [prose(seed, 60) for seed in range(40)], []
     for seed in range(300):
         start = draw.randrange(40)
@@ -22,16 +22,37 @@ def test_exactly_the_words_in_later_windows_go(spark, window):
     texts += [["x"] * 45, prose(50, 23) * 3, *[prose(51, 30)] * 150, prose(52, 100_000) + prose(52, 25)]
     texts = [*map(" ".join, texts), *ODD_TEXTS, "\n".join(prose(51, 30)), " ".join(prose(51, 30)).upper()]
     draw.shuffle(texts)
-    rows = [*enumerate(texts, start=-50), (5, texts[55]), (5, texts[55][1:] if texts[55] else "a"), (None, texts[0])]
+    return [*enumerate(texts, start=-50), (5, texts[55]), (5, texts[55][1:] if texts[55] else "a"), (None, texts[0])]
+
+
+@pytest.mark.parametrize("window", [20, 7, 1])
+def test_exactly_the_words_in_later_windows_go(spark, window):
+    rows = tangled_rows(window)
     cut = remove_repeats(documents(spark, rows), window, bucket_bytes=80_000)
     assert_rows(cut.drop("repeats"), brute_force.without_repeats(rows, window))
 
 
+@pytest.mark.parametrize("frequent_from", [256, 3])
+def test_hashes_of_ten_bits_give_the_same_repeats(spark, monkeypatch, frequent_from):
+    rolling_hashes, scramble = arrays.rolling_hashes, arrays.scramble
+
+    def shortened(word_hashes, width):
+        return scramble(rolling_hashes(word_hashes, width) % 1024)
+
+    shortened.__module__ = arrays.__name__
+    monkeypatch.setattr(arrays, "rolling_hashes", shortened)
+    monkeypatch.setattr(substrings, "MAX_GROUPS_PER_OWNER", frequent_from)
+    rows = tangled_rows(20)[:-3]
+    cut = remove_repeats(documents(spark, rows), bucket_bytes=80_000).collect()
+    assert_rows([row[:-1] for row in cut], brute_force.without_repeats(rows))
+    assert_rows([(row.doc_id, *repeat) for row in cut for repeat in row.repeats], brute_force.repeats(rows))
+
+
 def test_repeats_are_maximal_and_name_their_source(spark):
     rows = [(1, "a b c d e f"), (2, "q b c d e f r a b c"), (3, "c d"), (4, "e f q")]
     cut = remove_repeats(documents(spark, rows), window=3).where("n_removed > 0").collect()
     assert [(row.doc_id, row.kept_text, list(map(tuple, row.repeats))) for row in cut] == [
-        (2, "q r", [(1, 6, 1), (7, 10, 1)])
+        (2, "q r", [(1, 6, 1, 1), (7, 10, 1, 0)])
     ]
 
 
