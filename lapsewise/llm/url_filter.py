@@ -2,7 +2,8 @@
 
 The URLs that rules allow and block each train a character Markov model, in which Witten-Bell smoothing
 blends contexts of every length. A URL's score is the log-likelihood under the blocked model less that
-under the allowed one, per character. The score above which to block is calibrated on held-out URLs.
+under the allowed one, per character. The score above which to block is calibrated on the URLs of held-out hosts,
+since the URLs that are left to the models come from hosts that they have not seen.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from lapsewise.runtime import checkpoint
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
 
-# What the models see: letters, 0 for any digit, four separators, * for anything else, and $ for the end.
-ALPHABET = string.ascii_lowercase + "0./_-*$"
+# What the models see: letters, 0 for any digit, the separators, * for anything else, and $ for the end.
+SEPARATORS = ":./?=&#_-"
+ALPHABET = f"{string.ascii_lowercase}0{SEPARATORS}*$"
 HELD_OUT_ONE_IN = 5
 # Scores are logarithms, so this many steps per unit leave a few thousand in use at most.
 STEPS_PER_UNIT = 100
@@ -55,23 +57,24 @@ def judge_urls(
     score is above the threshold, which weighs the share of allowed URLs lost ``false_block_cost`` times
     as much as the share of blocked ones missed. Without training examples of both verdicts it is infinite.
 
-    A URL that is null or has no ``://`` has an empty host and path, no score, and is allowed. Long URLs are
-    scored whole. Repeated rows and null ids are each returned, and an empty table gives no rows.
+    A URL that is null or has no ``://`` has an empty host and path, no score, and is allowed. Any other is scored
+    whole, from scheme to fragment, however long. Repeated rows and null ids are each returned, other columns are
+    ignored whatever their names, and an empty table gives no rows.
     """
-    urls = checkpoint(apply_rules(pages, rules).withColumn("identity", F.xxhash64("page_id", "host", "path")))
-    held_out = F.pmod(F.xxhash64("host", "path"), F.lit(HELD_OUT_ONE_IN)) == 0
+    urls = checkpoint(apply_rules(pages, rules).withColumn("identity", F.xxhash64("page_id", "url")))
+    held_out = F.pmod(F.xxhash64("host"), F.lit(HELD_OUT_ONE_IN)) == 0
     ruled = F.col("verdict").isNotNull()
     model = MarkovRatio.fit(urls.where(ruled & ~held_out), max_context)
     scored = checkpoint(model.score(urls, "identity"))
     threshold = calibrate(scored.where(ruled & held_out), false_block_cost) if model.knows_both() else math.inf
     learned = F.when(F.col("score") > threshold, BLOCK).otherwise(ALLOW)
-    return scored.drop("identity").withColumns(
+    return scored.drop("identity", "url").withColumns(
         {"verdict": F.coalesce("verdict", learned), "threshold": F.lit(threshold)}
     )
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """page_id, host, path, and the longest fitting rule with its verdict, both null if there is none."""
+    """page_id, url, host, path, and the longest fitting rule with its verdict, both null if there is none."""
     url, parts = F.coalesce(F.col("url").cast("string"), F.lit("")), r"://([^/?#]*)([^?#]*)"
     host, path = _ascii_lower(F.regexp_extract(url, parts, 1)), F.regexp_extract(url, parts, 2)
     fitting = [
@@ -79,7 +82,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         for rule in sorted(rules, key=lambda rule: -len(rule.name))
     ]
     winner = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
-    urls = pages.select("page_id", host.alias("host"), path.alias("path"))
+    urls = pages.select("page_id", url.alias("url"), host.alias("host"), path.alias("path"))
     return urls.withColumns({"rule": winner[0], "verdict": winner[1]})
 
 
@@ -92,7 +95,7 @@ class MarkovRatio:
 
     @classmethod
     def fit(cls, urls: DataFrame, max_context: int) -> MarkovRatio:
-        """Count over all of ``urls`` (host, path, verdict). Shorter grams are summed from the longest."""
+        """Count over all of ``urls`` (url, verdict). Shorter grams are summed from the longest."""
         longest = (
             urls.select("verdict", _grams(max_context))
             .groupBy("gram")
@@ -107,8 +110,8 @@ class MarkovRatio:
         return all(self.counts.agg(*map(F.sum, VERDICTS)).collect()[0])
 
     def score(self, urls: DataFrame, key: str) -> DataFrame:
-        """Add ``score``. Rows with one ``key`` must have one host and path. ``urls`` is read several times."""
-        grams = urls.where(F.concat("host", "path") != "").select(key, _grams(self.max_context))
+        """Add ``score``. Rows with one ``key`` must have one URL. ``urls`` is read several times."""
+        grams = urls.where(F.col("url").contains("://")).select(key, _grams(self.max_context))
         odds = self.probabilities(checkpoint(grams.select("gram").distinct()))
         # Whole millionths add up to the same sum in any order.
         ratios = odds.select("gram", F.round(F.log(F.col(BLOCK) / F.col(ALLOW)) * 1e6).cast("long").alias("ratio"))
@@ -166,9 +169,9 @@ def _ascii_lower(text: Column) -> Column:
 
 
 def _grams(max_context: int) -> Column:
-    """A row for each character of host and path, and for their end, with the characters before it."""
-    folded = F.translate(_ascii_lower(F.concat("host", "path")), string.digits, "0" * 10)
-    padded = F.concat(F.lit("^" * max_context), F.regexp_replace(folded, r"[^a-z0./_-]", "*"), F.lit("$"))
+    """A row for each character of the URL, and for its end, with the characters before it."""
+    folded = F.translate(_ascii_lower(F.col("url")), string.digits, "0" * 10)
+    padded = F.concat(F.lit("^" * max_context), F.regexp_replace(folded, f"[^a-z0{SEPARATORS}]", "*"), F.lit("$"))
     return F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{max_context + 1}}}))"), 1)).alias("gram")
 
 
