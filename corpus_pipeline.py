@@ -15,10 +15,11 @@ from lapsewise.llm import bpe
 from lapsewise.llm.chunks import tokenizer_file
 from lapsewise.llm.exact_dedup import drop_copies
 from lapsewise.llm.jaccard import drop_near_copies
-from lapsewise.llm.mixing import Mixture
+from lapsewise.llm.mixing import Mixture, Recipe
 from lapsewise.llm.quality import keep_passing
 from lapsewise.llm.queries import TRAINING_RECIPE, WORD_VOCABULARY, token_digests
-from lapsewise.runtime import workspace
+from lapsewise.llm.tokens import token_count
+from lapsewise.runtime import fill_cores, workspace
 from lapsewise.sources.tables import read_table
 from lapsewise.sources.versions import publish, read_published
 
@@ -41,9 +42,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return drop_near_copies(docs)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep four fifths of the words, as close to the recipe's weights as the sources allow."""
-    return Mixture.of(docs, SINGLE_EPOCH_RECIPE).take(docs)
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str, recipe: Recipe = SINGLE_EPOCH_RECIPE) -> DataFrame:
+    """Keep the recipe's budget, by default four fifths of the tokens, as close to its weights as the sources allow."""
+    n_tokens = token_count(spark, tokenizer_file(WORD_VOCABULARY))
+    return Mixture.of(fill_cores(docs, "doc_id"), recipe, n_tokens).take(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,14 +62,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents`` in ``sf_dir``.
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, recipe: Recipe = SINGLE_EPOCH_RECIPE) -> DataFrame:
+    """Apply the stages to the table ``documents`` in ``sf_dir``, mixing by ``recipe``.
 
     Each stage's result is published as Parquet under ``output``, or else in the shared folder, and read
     back for the next, so a lost executor never sets the run back by more than a stage.
     """
     folder, docs = workspace(spark, output), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        publish(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        settings = {"recipe": recipe} if stage is mix_sources else {}
+        publish(stage(spark, docs, sf_dir, **settings), f"{folder}/{name}")
         docs = read_published(spark, f"{folder}/{name}")
     return docs
