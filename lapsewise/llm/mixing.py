@@ -113,7 +113,8 @@ class Mixture:
 
         Documents are taken whole, however long, so a leaf overshoots its quota by less than its last one.
         A null language or source is ``unknown``. A null or empty text costs nothing and comes along when its
-        turn does. Rows with one id in one leaf, null included, share a turn. An empty table gives no rows.
+        turn does. Rows with one id in one leaf, null included, share a turn. Other columns are ignored whatever their
+        names, and an empty table gives no rows.
         """
         counted = F.regexp_count(whole_text(), F.lit(WORD)) if n_tokens is None else F.greatest(n_tokens, F.lit(0))
         sized = checkpoint(docs.select(_doc_id(), *recipe.leaf_columns(), counted.cast("long").alias("n_tokens")))

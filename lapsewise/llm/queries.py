@@ -14,18 +14,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.llm import bpe, packing, pii, quality
+from lapsewise.llm import bpe, packing, pii, quality, shingles, substrings
 from lapsewise.llm.chunks import tokenizer_file
 from lapsewise.llm.conversations import ConversationRepair
 from lapsewise.llm.divergence import SourceProfiles
 from lapsewise.llm.exact_dedup import find_copies
 from lapsewise.llm.jaccard import JaccardJoin
 from lapsewise.llm.mixing import Mixture, Recipe
-from lapsewise.llm.sharding import assign_shards
-from lapsewise.llm.substrings import remove_repeats
+from lapsewise.llm.sharding import SlotMap, assign_shards, write_shards
 from lapsewise.llm.token_store import TokenStore
+from lapsewise.llm.tokens import token_count
 from lapsewise.llm.url_filter import Rule, judge_urls
-from lapsewise.runtime import stage, workspace
+from lapsewise.runtime import fill_cores, stage, workspace
 from lapsewise.sources.tables import read_table
 from lapsewise.sources.versions import deliver, publish, read_published
 
@@ -88,24 +88,35 @@ def url_verdicts(spark: SparkSession, source: str, output: str | None = None) ->
     return deliver(output, "url_verdicts", judge_urls(read_table(spark, source, "pages"), URL_RULES))
 
 
-def jaccard_components(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def jaccard_components(
+    spark: SparkSession, source: str, output: str | None = None, *, bucket_bytes: int = shingles.BUCKET_BYTES
+) -> DataFrame:
     """Group the documents that are linked by sharing three quarters of their five-word shingles."""
-    return deliver(output, "jaccard_components", JaccardJoin.of(read_table(spark, source, "documents")).components())
+    join = JaccardJoin.of(read_table(spark, source, "documents"), bucket_bytes=bucket_bytes)
+    return deliver(output, "jaccard_components", join.components())
 
 
-def source_mixture(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Pick the documents, some of them twice, that bring domains, languages and sources to their target weights."""
-    mixture = Mixture.of(read_table(spark, source, "documents"), TRAINING_RECIPE)
+def source_mixture(
+    spark: SparkSession, source: str, output: str | None = None, recipe: Recipe = TRAINING_RECIPE
+) -> DataFrame:
+    """Pick the documents, some of them twice, that give domains, languages and sources their shares of the tokens."""
+    docs = fill_cores(read_table(spark, source, "documents"), "doc_id")
+    mixture = Mixture.of(docs, recipe, token_count(spark, tokenizer_file(BYTE_VOCABULARY)))
     return deliver(output, "source_mixture", mixture.picks(), mixture_plan=lambda: mixture.plan)
 
 
 def shard_assignment(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Deal the documents into 40 shards of nearly equal bytes. A second run on one output edits the stored map."""
-    location = f"{workspace(spark, output)}/slot_map"
-    placed = assign_shards(read_table(spark, source, "documents"), N_SHARDS, location).select(
+    """Deal the documents into 40 shards of nearly equal bytes.
+
+    With ``output``, the shards are written there, and a second run edits the stored map.
+    """
+    docs, location = read_table(spark, source, "documents"), f"{workspace(spark, output)}/slot_map"
+    placed = assign_shards(docs, N_SHARDS, location).select(
         *("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot")),
         *(F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "map_version"),
     )
+    if output is not None:
+        write_shards(docs, SlotMap.load(spark, location), f"{output}/shards")
     return deliver(output, "shard_assignment", placed)
 
 
@@ -123,9 +134,11 @@ def personal_data(spark: SparkSession, source: str, output: str | None = None) -
     return deliver(output, "personal_data", found.select("doc_id", *map(count, pii.KINDS), *digests))
 
 
-def repeated_passages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def repeated_passages(
+    spark: SparkSession, source: str, output: str | None = None, *, bucket_bytes: int = substrings.BUCKET_BYTES
+) -> DataFrame:
     """Remove every passage of twenty words or more that occurred before, giving a digest of what is left."""
-    cut = remove_repeats(read_table(spark, source, "documents"))
+    cut = substrings.remove_repeats(read_table(spark, source, "documents"), bucket_bytes=bucket_bytes)
     digests = cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
     return deliver(output, "repeated_passages", digests)
 

@@ -11,6 +11,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from lapsewise.llm import queries, queries_sql
 from lapsewise.llm.chunks import tokenizer_file
+from lapsewise.llm.mixing import Recipe
+from lapsewise.llm.tokens import token_count
 from lapsewise.sources.versions import read_published
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm import brute_force
@@ -47,6 +49,22 @@ def test_job_matches_its_sql(spark, small_tables, job):
     assert_matches_sql(job(spark, small_tables), SQL_OF[job], small_tables)
 
 
+def test_jobs_with_sql_match_plain_python_too(spark, small_tables, texts):
+    measured = queries.quality_verdicts(spark, small_tables).collect()
+    assert_rows([row[:6] for row in measured], [(i, *brute_force.measurements(text)) for i, text in texts.items()])
+
+    equal = {i: [other for other in texts if texts[other] == text] for i, text in texts.items()}
+    copies = [(i, max(ids), len(ids), i == max(ids), digest(texts[i])) for i, ids in equal.items()]
+    assert_rows(queries.exact_copies(spark, small_tables), copies)
+
+    sets = {i: brute_force.shingles(text) for i, text in texts.items()}
+    roots = brute_force.roots(sets, brute_force.links(sets))
+    assert_rows(queries.jaccard_components(spark, small_tables), [(i, len(own), roots[i]) for i, own in sets.items()])
+
+    cut = [(*counts, digest(kept)) for *counts, kept in brute_force.without_repeats(texts.items())]
+    assert_rows(queries.repeated_passages(spark, small_tables), cut)
+
+
 def test_the_prose_policy_agrees_with_labels_that_it_never_saw(spark, medium_tables, tmp_path):
     verdicts = queries.quality_verdicts(spark, medium_tables, str(tmp_path))
     judged = verdicts.where("NOT base_failed").join(spark.read.parquet(f"{medium_tables}/labels.parquet"), "doc_id")
@@ -83,6 +101,22 @@ def test_forty_even_shards(spark, medium_tables):
     assert max(totals.values()) < 1.01 * min(totals.values())
 
 
+def test_the_shards_are_those_of_a_plain_version_and_are_written(spark, small_tables, texts, tmp_path):
+    placed = queries.shard_assignment(spark, small_tables, str(tmp_path))
+    expected = brute_force.shard_places(texts.items(), 40)
+    assert_rows(placed.select("doc_id", "shard", "slot"), expected)
+    written = read_published(spark, f"{tmp_path}/shards").select("document.doc_id", "shard")
+    assert_rows(written, [place[:2] for place in expected])
+
+
+def test_the_mixture_is_that_of_a_plain_version_in_the_tokenizers_tokens(spark, small_tables):
+    library = Tokenizer.from_file(tokenizer_file(queries.BYTE_VOCABULARY))
+    rows = spark.read.parquet(f"{small_tables}/documents.parquet").select("doc_id", "text", "lang", "source").collect()
+    sized = [(i, len(library.encode(text, add_special_tokens=False)), *leaf) for i, text, *leaf in rows]
+    picks = queries.source_mixture(spark, small_tables).select("doc_id", "epoch")
+    assert_rows(picks, brute_force.mixture_picks(sized, queries.TRAINING_RECIPE))
+
+
 def test_the_mixture_follows_the_domain_weights_as_far_as_two_epochs_allow(spark, medium_tables, tmp_path):
     picks = queries.source_mixture(spark, medium_tables, str(tmp_path))
     domains = read_published(spark, f"{tmp_path}/mixture_plan").groupBy("domain")
@@ -117,6 +151,26 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert_rows(encoded.drop("ids"), round_trips({row.doc_id: row.text for row in mixed}))
 
 
+def test_each_later_stage_takes_odd_rows_on_its_own(spark):
+    texts = dict(enumerate([*ODD_TEXTS, " ".join(prose(1, 50_000))]))
+    docs = documents(spark, [(i, text, None, None) for i, text in texts.items()], SCHEMA)
+
+    def kept_by(stage, **settings):
+        kept = stage(spark, docs, "", **settings)
+        assert kept.columns == docs.columns
+        return sorted(row.doc_id for row in kept.collect())
+
+    assert kept_by(corpus_pipeline.remove_exact_copies) == list(texts)[1:]
+    assert kept_by(corpus_pipeline.remove_near_copies) == list(texts)
+    library, recipe = Tokenizer.from_file(tokenizer_file(queries.WORD_VOCABULARY)), Recipe(budget_share=0.5)
+    sized = [(i, len(library.encode(text or "", add_special_tokens=False)), "", "") for i, text in texts.items()]
+    picks = brute_force.mixture_picks(sized, recipe)
+    assert kept_by(corpus_pipeline.mix_sources, recipe=recipe) == sorted(doc_id for doc_id, _ in picks)
+    assert_rows(corpus_pipeline.encode_tokens(spark, docs, "").drop("ids"), round_trips(texts))
+    counts = docs.select("doc_id", token_count(spark, tokenizer_file(queries.WORD_VOCABULARY)))
+    assert_rows(counts, [row[:2] for row in sized])
+
+
 def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
     documents(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
