@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,12 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many paths ``glob`` would give, without fetching their names."""
+    system, location = _open(spark, f"{escape_glob(folder)}/{pattern}")
+    return len(system.globStatus(location) or ())
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files at or below ``path``."""
     system, location = _open(spark, path)
@@ -49,11 +56,18 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def move(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a new, unused path on the same file system."""
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Create a new, small file without running a Spark job."""
+    system, location = _open(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(data)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _open(spark, path)
-    if exists(spark, new_path) or not system.rename(location, _open(spark, new_path)[1]):
-        raise OSError(f"Could not move {path} to {new_path}")
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def _open(spark: SparkSession, path: str):

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.functions.names import as_column
@@ -23,6 +23,8 @@ MAX_LISTED_BYTES = 16_384
 
 CODES_SCHEMA = "column_name string, value string, code bigint"
 
+_ROW, _NAME, _VALUE, _CODES = "_row", "_name", "_value", "_codes"
+
 
 class Categories(NamedTuple):
     """One column's fill value, its number of values, and the sorted values themselves if they are few."""
@@ -66,18 +68,18 @@ class Codebook:
         return cls(categories, checkpoint(ranked.select("column_name", "value", code)))
 
     def encode(self, df: DataFrame) -> DataFrame:
-        """Replace each fitted column of ``df`` by its codes."""
-        for name, categories in self.columns.items():
-            value = F.coalesce(as_column(name).cast("string"), F.lit(categories.mode))
-            unseen = F.lit(categories.size).cast("long")
-            if categories.listed is not None:
-                place = F.array_position(array_literal(categories.listed, "string"), value)
-                df = df.withColumn(name, F.when(place > 0, place - 1).otherwise(unseen))
-            else:
-                codes = self.table.where(F.col("column_name") == name).select("value", "code").toDF(name, "_code")
-                coded = lookup(df.withColumn(name, value), codes, [name])
-                df = coded.withColumn(name, F.coalesce("_code", unseen)).drop("_code")
-        return df
+        """Replace each fitted column of ``df`` by its codes. However many are in ``table``, it is joined once."""
+        values = {
+            name: F.coalesce(as_column(name).cast("string"), F.lit(categories.mode))
+            for name, categories in self.columns.items()
+        }
+        unlisted = {name: value for name, value in values.items() if self.columns[name].listed is None}
+        codes = {name: F.get(_CODES, place) for place, name in enumerate(unlisted)}
+        for name in values.keys() - unlisted.keys():
+            place = F.array_position(array_literal(self.columns[name].listed, "string"), values[name])
+            codes[name] = F.when(place > 0, place - 1)
+        coded = {name: F.coalesce(codes[name], F.lit(self.columns[name].size).cast("long")) for name in values}
+        return (self._with_codes(df, unlisted) if unlisted else df).withColumns(coded).drop(_CODES)
 
     def mapping(self, spark: SparkSession) -> DataFrame:
         """Every column's values with their codes."""
@@ -89,6 +91,20 @@ class Codebook:
         listed = local_table(spark, rows, CODES_SCHEMA)
         return listed if self.table is None else listed.unionByName(self.table)
 
+    def _with_codes(self, df: DataFrame, values: dict[str, Column]) -> DataFrame:
+        """Add the array of the codes of ``values``. Several columns are looked up together, with a row per cell."""
+        table, on = self.table.toDF(_NAME, _VALUE, _CODES), [_NAME, _VALUE]
+        cells = [F.struct(F.lit(name).alias(_NAME), value.alias(_VALUE)) for name, value in values.items()]
+        if len(cells) == 1:
+            found = lookup(df.select("*", F.inline(F.array(*cells))), table, on)
+            return found.withColumn(_CODES, F.array(_CODES)).drop(*on)
+        # The checkpoint fixes the rows' numbers, which would otherwise differ between the two readings.
+        rows = checkpoint(df.withColumn(_ROW, F.monotonically_increasing_id()))
+        stacked = rows.select(_ROW, F.posexplode(F.array(*cells))).select(_ROW, "pos", "col.*")
+        in_order = F.sort_array(F.collect_list(F.struct("pos", _CODES)))[_CODES].alias(_CODES)
+        found = lookup(stacked, table, on, [_ROW]).groupBy(_ROW).agg(in_order)
+        return rows.join(found, _ROW).drop(_ROW)
+
 
 def label_encode(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[DataFrame, Codebook]:
     """Code ``columns``, by default all that are not numeric, and return the table with its codebook."""

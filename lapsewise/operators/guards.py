@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegralType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from lapsewise.functions.names import as_columns
 from lapsewise.functions.numbers import number_in
@@ -50,13 +51,20 @@ def check_leakage(features: Sequence[str], forbidden: Collection[str] = RISK_SIG
         raise ValueError(f"Risk signals leak into the features: {', '.join(leaked)}")
 
 
+def is_huge(target: Column) -> Column:
+    """Whether a number, truncated, lies beyond the 32-bit integers that targets are stored as."""
+    return (target <= -(2**31) - 1) | (target >= 2**31)
+
+
 def validate_target(df: DataFrame, target: str) -> DataFrame:
-    """Truncate the target to an integer, or raise ValueError with the count of values that are no number."""
+    """Truncate the target to an integer, or raise ValueError with the count of values that are no number or huge."""
     field, value = df.schema[target], number_in(df, target)
-    if field.nullable or not isinstance(field.dataType, IntegralType):
-        n_bad = df.where(value.isNull()).count()
+    if field.nullable or not isinstance(field.dataType, IntegerType):
+        n_bad, n_huge = df.agg(F.count_if(value.isNull()), F.count_if(is_huge(value))).collect()[0]
         if n_bad:
             raise ValueError(f"{n_bad} value(s) of the target {target} are not numeric.")
+        if n_huge:
+            raise ValueError(f"{n_huge} value(s) of the target {target} do not fit into 32 bits.")
     return df.withColumn(target, value.cast("int"))
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lapsewise.operators.profiling import attach_summary, numeric_summary
 from lapsewise.runtime import checkpoint, local_table
 from lapsewise.sources import datasets
+from lapsewise.sources.blocks import NO_SHEETS, NO_SHEETS_REASON
 from lapsewise.sources.csv_files import describe_columns, describe_headers
 from lapsewise.sources.datasets import Dataset, files_of, read_deliveries
-from lapsewise.sources.decoding import NO_SHEETS, NO_SHEETS_REASON, decode_shapes, rejected_files, report_rejected
+from lapsewise.sources.decoding import decode_shapes, rejected_files, report_rejected
 from lapsewise.sources.extracts import decode_extracts
 from lapsewise.sources.inspection import dataset_inventory, gate_training_files
 from lapsewise.sources.loose_tables import CELL_KEY, LooseTables
@@ -27,8 +28,7 @@ def source_inventory(spark: SparkSession, source: str, output: str | None = None
 
 def rejected_deliveries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """List every file that its dataset's reader sets aside, with the reason, so that it can be asked for again."""
-    in_format = F.coalesce(is_csv() == datasets.wants_csv(), F.lit(True))
-    shapes = decode_shapes(open_register(spark, source), expected=in_format)
+    shapes = decode_shapes(open_register(spark, source), as_csv=F.coalesce(datasets.wants_csv(), is_csv()))
     # A handbook without sheets merely has no figures, but a plan workbook needs its first one.
     lacks_sheet = (F.col("dataset") == datasets.PLANS.name) & (F.array_size("sheets") == 0)
     fault = {"status": NO_SHEETS, "reason": NO_SHEETS_REASON}
@@ -141,7 +141,7 @@ def training_file_gate(spark: SparkSession, source: str, output: str | None = No
     """Check each branch's training extract for a target, leaked risk signals, worded targets and gaps."""
     blocks = decode_extracts(open_register(spark, source))
     report_rejected(rejected_files(blocks), output, "rejected_labelled")
-    return deliver(output, "extract_verdicts", gate_training_files(blocks))
+    return deliver(output, "extract_verdicts", gate_training_files(blocks).drop("huge_targets"))
 
 
 def _read_records(spark: SparkSession, source: str, output: str | None, dataset: Dataset) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lapsewise.features.holders import Sources, feature_table
 from lapsewise.operators.columns import numeric_columns
 from lapsewise.operators.encoding import label_encode
-from lapsewise.operators.guards import TARGET
+from lapsewise.operators.guards import TARGET, validate_target
 from lapsewise.operators.imputation import impute_median, impute_mode
+from lapsewise.operators.long_preparation import SCORES, LongPreparation
 from lapsewise.operators.ordering import POSITION
 from lapsewise.operators.preparation import ModelTable, prepare_for_modeling
 from lapsewise.operators.profiling import class_distribution, profile_table
@@ -21,7 +22,12 @@ from lapsewise.sources.decoding import report_rejected
 from lapsewise.sources.extracts import pool_extracts
 from lapsewise.sources.register import open_register
 from lapsewise.sources.tables import ROW_NO, read_table
-from lapsewise.sources.training_table import describe_training_table, read_training_table, write_training_table
+from lapsewise.sources.training_table import (
+    describe_training_table,
+    read_training_table,
+    write_training_table,
+    write_training_vectors,
+)
 from lapsewise.sources.versions import deliver, publish
 
 TRAINING_TABLE = "training_table"
@@ -76,19 +82,21 @@ def training_table_from_extracts(spark: SparkSession, source: str, output: str |
     report_rejected(pool.left_out, output, "extracts_left_out")
     if not pool.features:
         return deliver(output, "pooled_features", local_table(spark, [], POOLED_SCHEMA))
-    table, names = prepare_for_modeling(pool.rows, RECORD_KEY), list(pool.features.values())
+    preparation = LongPreparation.fit(pool.rows, pool.features)
+    labelled = validate_target(impute_median(pool.rows, [TARGET]), TARGET)
+    rows = checkpoint(preparation.transform(labelled))
     # A CSV reader would invent a name for an empty header field. No strict name has a hyphen.
-    header = [name or "no-name" for name in names]
-    location = f"{workspace(spark, output)}/pooled_{TRAINING_TABLE}"
-    write_training_table(table.rows.select(*table.features, TARGET).toDF(*header, TARGET), header, TARGET, location)
+    header = [name or "no-name" for name in pool.features]
+    write_training_vectors(rows, SCORES, header, TARGET, f"{workspace(spark, output)}/pooled_{TRAINING_TABLE}")
 
-    values = F.map_from_arrays(array_literal(names, "string"), F.array(*table.features))
+    cells = rows.select("*", F.posexplode(SCORES).alias("place", "feature_value"))
+    feature = F.get(array_literal(pool.features, "string"), F.col("place")).alias("feature")
     return deliver(
         output,
         "pooled_features",
-        table.rows.select(*RECORD_KEY, F.explode(values).alias("feature", "feature_value"), TARGET),
-        pooled_statistics=lambda: table.statistics().replace(pool.features, subset="feature"),
-        pooled_codes=lambda: table.category_codes().replace(pool.features, subset="column_name"),
+        cells.select(*RECORD_KEY, feature, "feature_value", TARGET),
+        pooled_statistics=lambda: preparation.statistics,
+        pooled_codes=lambda: preparation.codes,
     )
 
 

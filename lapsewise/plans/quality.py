@@ -17,6 +17,7 @@ from lapsewise.operators.duplicates import dropped_rows
 from lapsewise.operators.estimates import approx_distinct_texts, approx_medians, approx_quantile
 from lapsewise.operators.profiling import profile_table
 from lapsewise.runtime import checkpoint, concurrently, local_table
+from lapsewise.sources.blocks import OK
 from lapsewise.sources.datasets import (
     HANDBOOK,
     MEDICAL,
@@ -26,9 +27,9 @@ from lapsewise.sources.datasets import (
     files_of,
     read_deliveries,
 )
-from lapsewise.sources.decoding import OK, decode_shapes, rejected_files, report_rejected
+from lapsewise.sources.decoding import decode_shapes, rejected_files, report_rejected
 from lapsewise.sources.loose_tables import LooseTables
-from lapsewise.sources.register import is_csv, open_register, open_registers
+from lapsewise.sources.register import open_register, open_registers
 from lapsewise.sources.tables import ROW_NO, read_table, read_tables
 from lapsewise.sources.versions import deliver
 
@@ -75,7 +76,7 @@ def clean_and_validate_deliveries(spark: SparkSession, source: str, output: str
     deliveries = read_deliveries(register, [POLICYHOLDERS, MEDICAL])
 
     def open_workbooks() -> DataFrame:
-        return checkpoint(decode_shapes(files_of(register, PLANS.name, HANDBOOK), expected=~is_csv()))
+        return checkpoint(decode_shapes(files_of(register, PLANS.name, HANDBOOK), as_csv=False))
 
     cleanings = [partial(clean_table, delivery.records(), RECORD_KEY) for delivery in deliveries]
     holders, medical, workbooks = concurrently(spark, [*cleanings, open_workbooks])

@@ -1,4 +1,4 @@
-"""What the fields and headers of CSV files mean, and a reader for files too large for a register."""
+"""What the fields and headers of CSV files mean, and a reader for a tidy file outside any register."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ def inferred_type(value: Column, n_records: Column) -> Column:
 
 def describe_headers(register: DataFrame) -> DataFrame:
     """One row per header field of every readable CSV file, with its normal forms and any collision."""
-    headers = decode_shapes(register.where(is_csv()), expected=F.lit(True))
+    headers = decode_shapes(register.where(is_csv()), as_csv=True)
     fields = headers.withColumn("names", F.transform("header", strict_name)).select(
         "file_id", "names", F.posexplode("header").alias("place", "header")
     )
@@ -64,7 +64,7 @@ def describe_headers(register: DataFrame) -> DataFrame:
 
 def describe_columns(register: DataFrame) -> DataFrame:
     """One row per header field of every readable CSV file, with its gaps and the type its values suggest."""
-    blocks = decode_tables(register.where(is_csv()), expected=F.lit(True)).repartition("file_id", "block_no")
+    blocks = decode_tables(register.where(is_csv()), as_csv=True)
     records = blocks.select("file_id", "header", F.explode_outer("rows").alias("fields"))
     cells = records.select("file_id", "fields", F.posexplode("header").alias("place", "header")).select(
         "file_id",

@@ -14,8 +14,8 @@ from lapsewise.operators.columns import wins_numeric_vote
 from lapsewise.operators.joins import lookup
 from lapsewise.runtime import checkpoint
 from lapsewise.sources.csv_files import field_value
-from lapsewise.sources.decoding import decode_tables, rejected_files, spread_out, with_records
-from lapsewise.sources.register import FILE_COLUMNS, is_csv
+from lapsewise.sources.decoding import decode_tables, rejected_files, with_records
+from lapsewise.sources.register import FILE_COLUMNS
 
 RECORD_KEY = ("file_id", "record_no")
 HANDBOOK = "handbook"
@@ -124,9 +124,10 @@ def files_of(register: DataFrame, *datasets: str) -> DataFrame:
 
 def read_deliveries(register: DataFrame, datasets: Sequence[Dataset]) -> list[Delivery]:
     """Decode the files of several datasets, and no others, in one pass over the register."""
-    in_csv = F.col("dataset").isin([dataset.name for dataset in datasets if dataset.in_csv])
+    in_csv = [dataset.name for dataset in datasets if dataset.in_csv]
+    is_mixed = 0 < len(in_csv) < len(datasets)
     files = files_of(register, *(dataset.name for dataset in datasets))
-    blocks = spread_out(decode_tables(files, expected=is_csv() == in_csv))
+    blocks = decode_tables(files, as_csv=F.col("dataset").isin(in_csv) if is_mixed else bool(in_csv))
     return [Delivery(dataset, files_of(blocks, dataset.name)) for dataset in datasets]
 
 

@@ -1,74 +1,72 @@
-"""Decoding a register's files into blocks of rows, the only step of ingestion that runs in Python.
+"""Decoding a register's files, in either format, into the blocks that ``sources.blocks`` describes.
 
-Every file gives a block with ``block_no`` 0, which carries its ``status`` and, if that is not ``ok``,
-the ``reason``. No bad file stops a job. Blocks hold a bounded number of rows and say where they
-start, so a large file never becomes one large row and needs no window to number its records.
+``as_csv`` says which files should be CSV files, the others being workbooks. A file whose path says otherwise is set
+aside as being in the wrong format. Every result is stored, so files are decoded once however often it is read.
 """
 
 from __future__ import annotations
 
-import itertools
 import logging
-from collections.abc import Callable, Iterable, Iterator
-from functools import cache, partial
-from typing import Any
+from collections.abc import Callable
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from lapsewise.runtime import checkpoint, fill_cores, workspace
-from lapsewise.sources.folders import Folder
-from lapsewise.sources.formats import Content, UnreadableFile, Workbook, csv_rows, csv_shape
-from lapsewise.sources.register import file_columns, is_csv
+from lapsewise.functions.vectors import densified
+from lapsewise.operators.joins import broadcast_if_small
+from lapsewise.runtime import checkpoint, concurrently, workspace
+from lapsewise.sources import csv_splits
+from lapsewise.sources.blocks import (
+    BLOCKS_PER_PART,
+    LARGE,
+    MISSING,
+    MISSING_REASON,
+    OK,
+    ROWS_PER_BLOCK,
+    UNREADABLE,
+    WRONG_FORMAT,
+    spread_out,
+)
+from lapsewise.sources.register import file_columns, file_key, is_csv
 from lapsewise.sources.versions import publish
+from lapsewise.sources.workbook_parts import decode_workbooks, first_table, row_counts
 
 log = logging.getLogger(__name__)
 
-OK, MISSING, UNREADABLE, WRONG_FORMAT, NO_SHEETS = "ok", "missing", "unreadable", "wrong_format", "no_sheets"
-NO_SHEETS_REASON = "the workbook has no sheets"
-
-ROWS_PER_BLOCK = 1_000
-ROWS_PER_BATCH = 10_000
 REJECTED_FILES_LOGGED = 20
 
-_BLOCK_FIELDS = "block_no int, status string, reason string"
-_TABLE_FIELDS = "header array<string>, rows_before bigint, rows array<array<string>>"
-_CELL_FIELDS = (
-    "sheet string, rows_before bigint,"
-    " rows array<array<struct<column_index int, cell_type string, raw_value string, cell_value string>>>"
-)
-_SHAPE_FIELDS = "header array<string>, n_rows bigint, sheets array<struct<sheet string, n_rows bigint>>"
+Decoder = Callable[[DataFrame], DataFrame]
 
-Block = dict[str, Any]
-Decoder = Callable[[Content, bool], Iterator[Block]]
 
-
-def decode_tables(files: DataFrame, expected: Column, unnamed_columns: bool = False) -> DataFrame:
+def decode_tables(files: DataFrame, as_csv: Column | bool, unnamed_columns: bool = False) -> DataFrame:
     """CSV files and first sheets as blocks of ``rows`` of text, each with the file's ``header``.
 
-    ``unnamed_columns`` keeps the columns of a sheet that lie in a gap of its header.
-
-    Here and below, files for which ``expected`` is false are set aside as being in the wrong format.
+    A sheet's gaps become empty text. ``unnamed_columns`` keeps the columns that lie in a gap of its header.
     """
-    return _decode(files, expected, partial(_table_blocks, unnamed_columns=unnamed_columns), _TABLE_FIELDS)
 
+    def filled(row: Column) -> Column:
+        width = F.zeroifnull(F.try_element_at(F.col("cells")[0], F.lit(-1)).place + 1)
+        return densified(row, width, lambda _, length: F.array_repeat(F.lit(""), length))
 
-def decode_cells(files: DataFrame) -> DataFrame:
-    """All sheets of workbooks as blocks of ``rows`` of cells."""
-    return _decode(files, ~is_csv(), _cell_blocks, _CELL_FIELDS)
+    def sheets(workbooks: DataFrame) -> DataFrame:
+        sparse = decode_workbooks(workbooks, first_table(unnamed_columns)).withColumnRenamed("rows", "cells")
+        header, records = F.col("cells")[0], F.slice("cells", 2, F.size("cells"))
+        return sparse.withColumns({"header": filled(header), "rows": F.transform(records, filled)}).drop("cells")
 
+    return _by_format(files, as_csv, _csv_blocks, sheets)
 
-def decode_shapes(files: DataFrame, expected: Column) -> DataFrame:
+
+def decode_shapes(files: DataFrame, as_csv: Column | bool) -> DataFrame:
     """One row per file: ``header`` and ``n_rows`` of a CSV file, or the ``sheets`` of a workbook."""
-    return _decode(files, expected, _shape, _SHAPE_FIELDS)
 
+    def sheets(workbooks: DataFrame) -> DataFrame:
+        sheet = F.when(F.col("sheet").isNotNull(), F.struct("sheet", F.col("rows_before").alias("n_rows")))
+        listed = F.when(F.col("status") == OK, F.sort_array(F.collect_list(sheet)))
+        per_file = decode_workbooks(workbooks, row_counts()).groupBy(*file_columns(workbooks), "status", "reason")
+        return per_file.agg(F.min("block_no").alias("block_no"), listed.alias("sheets"))
 
-def spread_out(blocks: DataFrame) -> DataFrame:
-    """Decode once, and deal the blocks out evenly, so that one large file does not weigh on one task afterwards."""
-    return checkpoint(blocks.repartition("file_id", "block_no"))
+    return _by_format(files, as_csv, partial(_csv_blocks, with_rows=False), sheets)
 
 
 def with_records(blocks: DataFrame) -> DataFrame:
@@ -99,76 +97,47 @@ def report_rejected(rejected: DataFrame, output: str | None, name: str) -> None:
             log.warning("Set aside %s: %s", file.file_path, file.reason)
 
 
-def _decode(files: DataFrame, expected: Column, decoder: Decoder, fields: str) -> DataFrame:
-    identity = files.select(*file_columns(files)).schema
-    schema = StructType([*identity, *StructType.fromDDL(f"{_BLOCK_FIELDS}, {fields}")])
-    contents = [name for name in ("file_bytes", "folder") if name in files.columns]
-    work = files.select(*identity.names, *contents, is_csv().alias("is_csv"), expected.alias("expected"))
-    decode = partial(_decode_batches, decoder, identity.names, to_arrow_schema(schema))
-    return fill_cores(work, "file_id").mapInArrow(decode, schema)
-
-
-def _decode_batches(
-    decoder: Decoder, identity: list[str], schema: pa.Schema, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    pending, weight, folders = [], 0, cache(Folder)
-    for batch in batches:
-        for file in batch.to_pylist():
-            data = folders(file["folder"]).content(file["file_path"]) if file.get("folder") else file["file_bytes"]
-            shared = {name: file[name] for name in identity}
-            for block_no, block in enumerate(_file_blocks(decoder, data, file["is_csv"], file["expected"])):
-                pending.append({**shared, "block_no": block_no, "status": OK, **block})
-                weight += 1 + len(block.get("rows", ()))
-                if weight >= ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(pending, schema)
-                    pending, weight = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, schema)
-
-
-def _file_blocks(decoder: Decoder, data: Content | None, as_csv: bool, expected: bool) -> Iterator[Block]:
-    if data is None:
-        yield {"status": MISSING, "reason": "it is registered but was not delivered"}
-    elif not expected:
-        yield {"status": WRONG_FORMAT, "reason": f"a {'workbook' if as_csv else 'CSV file'} was expected"}
-    else:
-        try:
-            yield from decoder(data, as_csv)
-        except UnreadableFile as damage:
-            yield {"status": UNREADABLE, "reason": str(damage)}
-
-
-def _table_blocks(data: Content, as_csv: bool, unnamed_columns: bool) -> Iterator[Block]:
-    if as_csv:
-        rows = csv_rows(data)
-    elif (workbook := Workbook(data)).sheets:
-        rows = workbook.table(workbook.sheets[0], unnamed_columns)
-    else:
-        return iter([{"status": NO_SHEETS, "reason": NO_SHEETS_REASON}])
-    return _in_blocks(rows, header=next(rows, []))
-
-
-def _cell_blocks(data: Content, _as_csv: bool) -> Iterator[Block]:
-    workbook = Workbook(data)
-    if not workbook.sheets:
-        yield {}
-    for sheet in workbook.sheets:
-        yield from _in_blocks(workbook.rows(sheet), sheet=sheet)
-
-
-def _shape(data: Content, as_csv: bool) -> Iterator[Block]:
-    if as_csv:
-        header, n_rows = csv_shape(data)
-        yield {"header": header, "n_rows": n_rows}
-    else:
-        workbook = Workbook(data, counting=True)
-        yield {"sheets": [(sheet, workbook.count_rows(sheet)) for sheet in workbook.sheets]}
-
-
-def _in_blocks(rows: Iterator[list], **shared: Any) -> Iterator[Block]:
-    """At least one block, even if there are no rows."""
-    for rows_before in itertools.count(0, ROWS_PER_BLOCK):
-        block = list(itertools.islice(rows, ROWS_PER_BLOCK))
-        if rows_before and not block:
-            return
-        yield {**shared, "rows_before": rows_before, "rows": block}
+def _by_format(files: DataFrame, as_csv: Column | bool, csv_files: Decoder, workbooks: Decoder) -> DataFrame:
+    if isinstance(as_csv, bool):
+        return csv_files(files) if as_csv else workbooks(files)
+    as_csv = as_csv.eqNullSafe(True)
+    both = [partial(csv_files, files.where(as_csv)), partial(workbooks, files.where(~as_csv))]
+    of_csv_files, of_workbooks = concurrently(files.sparkSession, both)
+    return of_csv_files.unionByName(of_workbooks, allowMissingColumns=True)
+
+
+def _csv_blocks(files: DataFrame, with_rows: bool = True) -> DataFrame:
+    is_missing, is_damaged = F.col("file_size").isNull(), F.col("reason").isNotNull()
+    status = F.when(is_missing, MISSING).when(~is_csv(), WRONG_FORMAT).when(F.col("is_large"), LARGE)
+    reason = F.when(is_missing, MISSING_REASON).when(~is_csv(), "a CSV file was expected").otherwise(F.col("reason"))
+    verdict = {"status": status.when(is_damaged, UNREADABLE).otherwise(OK), "reason": reason}
+
+    first_pass = _split_blocks(csv_splits.parse_small(files).withColumns(verdict), with_rows)
+    first_pass = spread_out(first_pass) if with_rows else checkpoint(first_pass)
+    blocks = first_pass.where(F.col("status") != LARGE)
+    large = first_pass.where(F.col("status") == LARGE).select(*file_key(files), "file_size")
+    if n_bytes := large.agg(F.sum("file_size")).collect()[0][0]:
+        splits = csv_splits.parse_large(files.join(broadcast_if_small(large), file_key(files)), n_bytes, with_rows)
+        splits = splits.where((F.col("range_no") == 0) | (~is_damaged & F.lit(with_rows)))
+        splits = splits.withColumn("status", F.when(is_damaged, UNREADABLE).otherwise(OK))
+        blocks = blocks.unionByName(_split_blocks(splits, with_rows))
+    return blocks.drop("file_size")
+
+
+def _split_blocks(splits: DataFrame, with_rows: bool) -> DataFrame:
+    def if_ok(value: Column, name: str) -> Column:
+        return F.when(F.col("status") == OK, value).alias(name)
+
+    def block(start: Column, i: Column) -> Column:
+        return F.struct(
+            (F.col("range_no") * F.lit(BLOCKS_PER_PART) + i).alias("block_no"),
+            if_ok(F.greatest(F.col("lines_before") + start - 1, F.lit(0)), "rows_before"),
+            if_ok(F.slice("lines", start + 1, ROWS_PER_BLOCK), "rows"),
+        )
+
+    shared = *file_columns(splits), "file_size", "status", "reason", if_ok(F.col("header"), "header")
+    if not with_rows:
+        return splits.select(*shared, F.lit(0).cast("long").alias("block_no"), if_ok(F.col("n_rows"), "n_rows"))
+    first = F.when(F.col("lines_before") == 0, 1).otherwise(0)
+    last = F.greatest(F.when(F.col("status") == OK, F.size("lines") - 1), first)
+    return splits.select(*shared, F.inline(F.transform(F.sequence(first, last, F.lit(ROWS_PER_BLOCK)), block)))

@@ -9,74 +9,70 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import to_number
 from lapsewise.functions.text import strict_name
-from lapsewise.operators.columns import per_column
 from lapsewise.operators.guards import TARGET, TARGET_NAMES
 from lapsewise.operators.joins import lookup
-from lapsewise.runtime import array_literal, checkpoint
+from lapsewise.operators.long_preparation import CELLS
+from lapsewise.runtime import checkpoint
 from lapsewise.sources.csv_files import field_value
 from lapsewise.sources.datasets import LABELLED, RECORD_KEY, files_of
-from lapsewise.sources.decoding import decode_tables, rejected_files, spread_out, with_records
+from lapsewise.sources.decoding import decode_tables, rejected_files, with_records
 from lapsewise.sources.inspection import gate_training_files
-from lapsewise.sources.register import FILE_COLUMNS, is_csv
-
-# Every feature becomes a column of the training table. A wider pool is refused.
-MAX_FEATURES = 1_000
+from lapsewise.sources.register import FILE_COLUMNS
 
 REASONS = {
     "no_target": "it has no target column",
     "leakage": "risk signals are among its features",
     "bad_target": "some of its targets are no numbers",
+    "huge_target": "some of its targets do not fit into 32 bits",
 }
 
 
 @dataclass(frozen=True)
 class Pool:
-    """The records of all extracts that can be trained on, and the files that were left out.
+    """The records of all extracts that can be trained on, the names of their features, and the files left out.
 
-    A strict name may be empty or be that of a key, so ``rows`` numbers its feature columns, and
-    ``features`` maps those to their names. The last column is ``churn``. Gaps are still null.
+    A record has its key, its ``cells`` of feature and text, and ``churn``. Gaps are still null, and a record has no
+    cells for the features that its file lacks.
     """
 
     rows: DataFrame
-    features: dict[str, str]
+    features: list[str]
     left_out: DataFrame
 
 
 def decode_extracts(register: DataFrame) -> DataFrame:
     """The blocks of all labelled files."""
-    return spread_out(decode_tables(files_of(register, LABELLED), expected=is_csv()))
+    return decode_tables(files_of(register, LABELLED), as_csv=True)
 
 
 def pool_extracts(register: DataFrame) -> Pool:
-    """Pool the extracts with a numeric target and no leakage. A feature is numeric if all its values are numbers."""
-    blocks = decode_extracts(register)
-    verdicts = checkpoint(gate_training_files(blocks).select("file_id", "target_column", "verdict"))
-    judged, is_unfit = lookup(blocks, verdicts, ["file_id"], spread_by=["block_no"]), F.col("verdict").isin(*REASONS)
-    reason = F.coalesce(*(F.when(F.col("verdict") == verdict, text) for verdict, text in REASONS.items()))
+    """Pool the extracts with a numeric target and no leakage. Of a file's columns with one name, the first counts."""
+    blocks, is_unfit = decode_extracts(register), F.col("verdict").isin(*REASONS)
+    verdict = F.when(~is_unfit & (F.col("huge_targets") > 0), "huge_target").otherwise(F.col("verdict"))
+    verdicts = checkpoint(gate_training_files(blocks).select("file_id", "target_column", verdict.alias("verdict")))
+    judged = lookup(blocks, verdicts, ["file_id"], spread_by=["block_no"])
+    reason = F.coalesce(*(F.when(F.col("verdict") == name, text) for name, text in REASONS.items()))
     unfit = judged.where(is_unfit & (F.col("block_no") == 0))
     unfit = unfit.select(*FILE_COLUMNS, F.col("verdict").alias("status"), reason.alias("reason"))
 
-    usable = judged.where(~is_unfit).withColumn("names", F.transform("header", strict_name))
-    features = {f"feature_{i}": name for i, name in enumerate(_feature_names(usable))}
-    wanted = F.array_append(array_literal(features.values(), "string"), F.col("target_column"))
-    places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    columns = [*features, TARGET]
-    values = (field_value(F.get("fields", F.get("places", i))).alias(name) for i, name in enumerate(columns))
-    texts = checkpoint(with_records(usable.withColumn("places", places)).select(*RECORD_KEY, *values))
-
-    def all_numbers(column: Column) -> Column:
-        return F.count(to_number(column)) == F.count(column)
-
-    numeric = [name for name, is_numeric in per_column(texts, columns, is_numeric=all_numbers).collect() if is_numeric]
-    rows = texts.withColumns({name: to_number(name) for name in numeric})
-    return Pool(rows, features, rejected_files(blocks).unionByName(unfit))
-
-
-def _feature_names(blocks: DataFrame) -> list[str]:
-    """Every strict name but the targets', in the order of its leftmost place."""
-    headers = blocks.where(F.col("block_no") == 0).select(F.posexplode("names").alias("place", "name"))
-    names = headers.where(~F.col("name").isin(*TARGET_NAMES)).groupBy("name").agg(F.min("place").alias("place"))
-    found = [row.name for row in names.orderBy("place", "name").limit(MAX_FEATURES + 1).collect()]
-    if len(found) > MAX_FEATURES:
-        raise ValueError(f"The extracts have over {MAX_FEATURES} different column names.")
-    return found
+    def cell(column: Column) -> Column:
+        return F.struct(column.feature.alias("feature"), field_value(F.get("fields", column.place)).alias("value"))
+
+    usable = _with_layout(judged.where(~is_unfit))
+    target = to_number(F.get("fields", F.col("target_place"))).alias(TARGET)
+    rows = checkpoint(with_records(usable).select(*RECORD_KEY, F.transform("layout", cell).alias(CELLS), target))
+    headers = usable.where(F.col("block_no") == 0).select(F.inline("layout"))
+    leftmost = headers.groupBy("feature").agg(F.min("place").alias("place")).select("place", "feature")
+    return Pool(rows, [feature for _, feature in sorted(leftmost.collect())], rejected_files(blocks).unionByName(unfit))
+
+
+def _with_layout(blocks: DataFrame) -> DataFrame:
+    """Add the ``target_place`` and the ``layout``: each feature with the place of its leftmost column."""
+
+    def counts(column: Column, i: Column) -> Column:
+        return ~column.feature.eqNullSafe(F.get("by_name", i - 1).feature) & ~column.feature.isin(*TARGET_NAMES)
+
+    columns = F.transform("names", lambda name, place: F.struct(name.alias("feature"), place.alias("place")))
+    named = blocks.withColumn("names", F.transform("header", strict_name)).withColumn("by_name", F.sort_array(columns))
+    target_place = (F.array_position("names", F.col("target_column")) - 1).cast("int")
+    return named.withColumns({"layout": F.filter("by_name", counts), "target_place": target_place})

@@ -1,4 +1,4 @@
-"""Listing, opening and creating plain files from inside tasks.
+"""Listing, opening, creating and moving plain files from inside tasks.
 
 Spark's file readers hide names that start with ``_`` or ``.``, skip empty files and refuse any over 2 GB.
 A delivery may be any of those, so executors reach folders through Arrow's file systems instead: a mounted
@@ -10,7 +10,7 @@ from __future__ import annotations
 import io
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import partial, reduce
 from pathlib import PurePosixPath
 from urllib.parse import quote
@@ -53,6 +53,13 @@ class Folder:
         with self._system.open_input_file(file.path) as opened:
             return opened.read()
 
+    def read_range(self, path: str | None, start: int, stop: int) -> tuple[bytes, int] | None:
+        """What a file has between two offsets, and its whole length; None if the folder holds no such file."""
+        if (file := self._find(path)) is None:
+            return None
+        with self._system.open_input_file(file.path) as opened:
+            return opened.read_at(min(stop, file.size) - start, start), file.size
+
     def size(self, path: str | None) -> int:
         """A file's length in bytes; 0 if the folder holds no such file."""
         file = self._find(path)
@@ -72,6 +79,14 @@ class Folder:
             yield stream
         self._system.move(hidden, f"{self._root}/{name}")
 
+    def move(self, path: str, new_path: str) -> None:
+        """Give a file a new path, unless an earlier or simultaneous attempt has already done so."""
+        with suppress(FileNotFoundError):
+            if file := self._find(path):
+                self._system.move(file.path, f"{self._root}/{new_path}")
+        if self._find(path):
+            raise OSError(f"Could not move {path} to {new_path} in {self._root}")
+
     def _find(self, path: str | None) -> fs.FileInfo | None:
         if not path or ".." in PurePosixPath(path).parts:
             return None

@@ -1,19 +1,14 @@
-"""Splitting one file's bytes into rows of text, on an executor. What the text means is left to Spark.
-
-A damaged file must yield no rows at all, so each reader checks the whole file first and then streams
-it. Beside a workbook's shared strings, it holds one row at a time.
-"""
+"""Streaming the rows and strings out of an XLSX archive, on an executor. What they mean is left to Spark."""
 
 from __future__ import annotations
 
-import csv
 import io
-import itertools
 import re
 import string
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from lzma import LZMAError
 from typing import BinaryIO, NamedTuple
@@ -25,7 +20,6 @@ SHEET_PREFIX = "xl/worksheets/sheet"
 SHARED_STRINGS = "xl/sharedStrings.xml"
 NAMESPACE = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _ROW, _CELL, _VALUE, _INLINE, _TEXT, _ENTRY = (NAMESPACE + tag for tag in ("row", "c", "v", "is", "t", "si"))
-SHEET_COLUMNS = 16_384
 
 # A file's bytes, or a function that opens it.
 Content = bytes | Callable[[], BinaryIO]
@@ -41,68 +35,35 @@ class UnreadableFile(Exception):
 
 
 class Cell(NamedTuple):
-    """A sheet's cell: its 0-based column, its stated type, its stored text, and that text with strings resolved."""
+    """A sheet's cell: its 0-based column, its stated type, its stored text, and its value.
+
+    The value of a shared string that has yet to be looked up is that string's number.
+    """
 
     column_index: int
     cell_type: str | None
     raw_value: str | None
-    cell_value: str
-
-
-def csv_shape(data: Content) -> tuple[list[str], int]:
-    """Check a UTF-8 CSV file, and return its header and the number of its records."""
-    header, fields, n_lines = [], [], 0
-    try:
-        for fields in _csv_reader(data):
-            header, n_lines = header or fields, n_lines + bool(fields)
-            if len(fields) > len(header):
-                raise UnreadableFile(f"a record has {len(fields)} fields, but the header has {len(header)}")
-    except UnicodeDecodeError as error:
-        raise UnreadableFile("the text is not valid UTF-8") from error
-    if fields:
-        raise UnreadableFile("a quoted field is never closed")
-    if not header:
-        raise UnreadableFile("there is no header")
-    return header, n_lines - 1
-
-
-def csv_rows(data: Content) -> Iterator[list[str]]:
-    """The header and then the records of a UTF-8 CSV file, without empty lines."""
-    csv_shape(data)
-    return filter(None, _csv_reader(data))
-
+    cell_value: str | int
 
-def _csv_reader(data: Content) -> Iterator[list[str]]:
-    """The reader ends on an extra empty line, which only an unclosed quote can swallow."""
-    csv.field_size_limit(_MAX_INT)
-    lines = io.TextIOWrapper(_open(data), encoding="utf-8-sig", newline="")
-    return csv.reader(itertools.chain(lines, ["\n"]))
 
+class Archive:
+    """A workbook whose ``parts``, the sheets and then the shared strings, can be read apart, a row at a time."""
 
-def _open(data: Content) -> BinaryIO:
-    return io.BytesIO(data) if isinstance(data, bytes) else data()
-
-
-class Workbook:
-    """An XLSX archive whose sheets and shared strings are all well-formed."""
-
-    def __init__(self, data: Content, counting: bool = False):
-        """``counting`` checks the sheets by counting their rows, which is slower but may spare a second pass."""
+    def __init__(self, data: Content):
         self._row_counts: dict[str, int] = {}
         self._column_index = cache(column_index)
-        try:
-            self._archive = ZipFile(_open(data))
+        with _reporting_damage():
+            self._archive = ZipFile(io.BytesIO(data) if isinstance(data, bytes) else data())
             members = set(self._archive.namelist())
             self.sheets = sorted(member for member in members if member.startswith(SHEET_PREFIX))
-            check = self.count_rows if counting else self._check
-            for sheet in self.sheets:
-                check(sheet)
-            entries = self._elements(SHARED_STRINGS, _ENTRY) if SHARED_STRINGS in members else ()
-            self._strings = ["".join(run.text or "" for run in entry.iter(_TEXT)) for entry in entries]
-        except ElementTree.ParseError as error:
-            raise UnreadableFile(f"its XML is not well-formed ({error})") from error
-        except _DAMAGE as error:
-            raise UnreadableFile(f"it is no valid zip archive ({error})") from error
+            self.parts = [*self.sheets, *members & {SHARED_STRINGS}]
+            self.unpacked_bytes = sum(self._archive.getinfo(part).file_size for part in self.parts)
+
+    def check(self, part: str) -> None:
+        """Raise UnreadableFile unless the part is well-formed."""
+        with _reporting_damage(), self._archive.open(part) as xml:
+            # A target without handlers makes the parser check the text and build nothing.
+            ElementTree.parse(xml, ElementTree.XMLParser(target=object()))
 
     def count_rows(self, sheet: str) -> int:
         """The number of the sheet's rows, with or without cells."""
@@ -115,46 +76,68 @@ class Workbook:
         for row in self._elements(sheet, _ROW):
             yield [self._cell(cell) for cell in row.findall(_CELL)]
 
-    def table(self, sheet: str, unnamed_columns: bool = False) -> Iterator[list[str]]:
-        """The rows that have cells, each laid out under the cells of the first, with gaps as empty text.
-
-        With ``unnamed_columns``, the gaps in the first row count as columns too.
-        """
-        columns = None
-        for row in filter(None, self.rows(sheet)):
-            values = {cell.column_index: cell.cell_value for cell in row}
-            columns = columns or (range(max(values) + 1) if unnamed_columns else sorted(values))
-            if len(columns) > SHEET_COLUMNS:
-                raise UnreadableFile("its header reaches beyond the last column that a sheet can have")
-            yield [values.get(column, "") for column in columns]
-
-    def _check(self, member: str) -> None:
-        with self._archive.open(member) as xml:
-            # A target without handlers makes the parser check the text and build nothing.
-            ElementTree.parse(xml, ElementTree.XMLParser(target=object()))
-
-    def _elements(self, member: str, tag: str) -> Iterator[ElementTree.Element]:
-        with self._archive.open(member) as xml:
-            for _, element in ElementTree.iterparse(xml):
-                if element.tag == tag:
+    def strings(self) -> Iterator[str]:
+        """The shared strings in order, each with its runs joined."""
+        for entry in self._elements(SHARED_STRINGS, _ENTRY) if SHARED_STRINGS in self.parts else ():
+            yield "".join(run.text or "" for run in entry.iter(_TEXT))
+
+    def _elements(self, part: str, tag: str) -> Iterator[ElementTree.Element]:
+        """Each element is taken out of the tree once it has been used."""
+        with _reporting_damage(), self._archive.open(part) as xml:
+            ancestors = [ElementTree.Element("")]
+            for event, element in ElementTree.iterparse(xml, ("start", "end")):
+                if event == "start":
+                    ancestors.append(element)
+                elif ancestors.pop().tag == tag:
                     yield element
-                    element.clear()
+                    ancestors[-1].clear()
 
     def _cell(self, cell: ElementTree.Element) -> Cell:
         cell_type, raw = cell.get("t"), cell.findtext(_VALUE, "")
         match cell_type:
             case "s":
-                known = _STRING_INDEX.fullmatch(raw) and int(raw) < len(self._strings)
-                value = self._strings[int(raw)] if known else ""
+                value = self._shared_string(int(raw)) if _STRING_INDEX.fullmatch(raw) else ""
             case "inlineStr":
                 value = cell.findtext(f"{_INLINE}/{_TEXT}", raw)
             case _:
                 value = raw
         return Cell(self._column_index(cell.get("r", "").rstrip(string.digits)), cell_type, raw or None, value)
 
+    def _shared_string(self, number: int) -> str | int:
+        return number
+
+
+class Workbook(Archive):
+    """An archive small enough for one task, which checks all parts first and holds the shared strings."""
+
+    def __init__(self, data: Content, counting: bool = False):
+        """``counting`` checks the sheets by counting their rows, which is slower but may spare a second pass."""
+        super().__init__(data)
+        check = self.count_rows if counting else self.check
+        for sheet in self.sheets:
+            check(sheet)
+        self._strings = list(self.strings())
+
+    def _elements(self, part: str, tag: str) -> Iterator[ElementTree.Element]:
+        with _reporting_damage():
+            return ElementTree.fromstring(self._archive.read(part)).iter(tag)
+
+    def _shared_string(self, number: int) -> str:
+        return self._strings[number] if number < len(self._strings) else ""
+
 
 def column_index(address: str) -> int:
     """The 0-based column of a cell address such as ``AB12``; 0 if it has no letters."""
     letters = re.findall("[A-Za-z]", address)
     number = sum((int(letter, 36) - 9) * 26**place for place, letter in enumerate(reversed(letters)))
     return min(number - 1, _MAX_INT) if letters else 0
+
+
+@contextmanager
+def _reporting_damage() -> Iterator[None]:
+    try:
+        yield
+    except ElementTree.ParseError as error:
+        raise UnreadableFile(f"its XML is not well-formed ({error})") from error
+    except _DAMAGE as error:
+        raise UnreadableFile(f"it is no valid zip archive ({error})") from error

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import to_number
 from lapsewise.functions.text import strict_name
-from lapsewise.operators.guards import RISK_SIGNALS, TARGET_NAMES
+from lapsewise.operators.guards import RISK_SIGNALS, TARGET_NAMES, is_huge
 from lapsewise.runtime import array_literal
+from lapsewise.sources.blocks import OK
 from lapsewise.sources.csv_files import field_value
-from lapsewise.sources.decoding import OK, decode_shapes
+from lapsewise.sources.decoding import decode_shapes
 from lapsewise.sources.register import FILE_COLUMNS, is_csv
 
 SHEETS_LISTED = 5
@@ -19,7 +20,7 @@ SHEETS_LISTED = 5
 def dataset_inventory(register: DataFrame) -> DataFrame:
     """One row per file: its status, a CSV file's shape and header, or a workbook's sheets and their rows."""
     sheet_rows = F.slice(F.col("sheets.n_rows"), 1, SHEETS_LISTED).cast("array<string>")
-    return decode_shapes(register, expected=F.lit(True)).select(
+    return decode_shapes(register, as_csv=is_csv()).select(
         *FILE_COLUMNS,
         F.when(is_csv(), "csv").otherwise("workbook").alias("file_format"),
         "status",
@@ -34,7 +35,8 @@ def dataset_inventory(register: DataFrame) -> DataFrame:
 def gate_training_files(blocks: DataFrame) -> DataFrame:
     """Apply the checks of ``operators.guards`` to every decoded training extract, each with its own header.
 
-    Instead of raising, each readable file gets its counts and the first ``verdict`` that applies.
+    Instead of raising, each readable file gets its counts and the first ``verdict`` that applies. Any number
+    passes as a target; ``huge_targets`` counts those that an integer column could not hold.
     """
     names = F.col("names")
     target = F.coalesce(*(F.when(F.array_contains(names, name), name) for name in TARGET_NAMES))
@@ -62,6 +64,7 @@ def gate_training_files(blocks: DataFrame) -> DataFrame:
             F.coalesce(F.sum(n_present), F.lit(0)).alias("n_values"),
             F.count(target_value).alias("n_targets"),
             F.count(to_number(target_value)).alias("n_numeric_targets"),
+            F.count_if(is_huge(to_number(target_value))).alias("huge_targets"),
         )
     )
 
@@ -85,4 +88,5 @@ def gate_training_files(blocks: DataFrame) -> DataFrame:
         F.when(has_target, n_rows - n_targets).alias("missing_targets"),
         missing_features.alias("missing_features"),
         verdict.alias("verdict"),
+        "huge_targets",
     )

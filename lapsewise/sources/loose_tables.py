@@ -19,7 +19,7 @@ from lapsewise.operators.imputation import most_frequent
 from lapsewise.operators.joins import lookup
 from lapsewise.runtime import checkpoint
 from lapsewise.sources.csv_files import convert, field_value, inferred_type
-from lapsewise.sources.decoding import decode_tables, rejected_files, spread_out, with_records
+from lapsewise.sources.decoding import decode_tables, rejected_files, with_records
 from lapsewise.sources.register import REGISTER_TABLE, is_csv
 
 FILE_KEY = ("table_name", "file_id")
@@ -45,7 +45,7 @@ class LooseTables:
     @classmethod
     def of_csv_files(cls, registers: DataFrame) -> LooseTables:
         """All CSV files. A column takes the narrowest type that fits all its values in that file."""
-        blocks = spread_out(decode_tables(registers.where(is_csv()), expected=F.lit(True)))
+        blocks = decode_tables(registers.where(is_csv()), as_csv=True)
         with_gaps = F.transform("rows", lambda fields: F.transform(fields, lambda field: field_value(field)))
         return cls._typed(blocks.withColumn("rows", with_gaps), inferred_type)
 
@@ -56,7 +56,7 @@ class LooseTables:
         def voted_type(value: Column, n_records: Column) -> Column:
             return F.when(wins_numeric_vote(F.count(to_number(value)), n_records), "double").otherwise("text")
 
-        blocks = spread_out(decode_tables(registers.where(~is_csv()), expected=F.lit(True), unnamed_columns=True))
+        blocks = decode_tables(registers.where(~is_csv()), as_csv=False, unnamed_columns=True)
         return cls._typed(blocks, voted_type)
 
     @classmethod

@@ -43,6 +43,11 @@ def file_columns(files: DataFrame) -> list[str]:
     return [name for name in ("table_name", *FILE_COLUMNS) if name in files.columns]
 
 
+def file_key(files: DataFrame) -> list[str]:
+    """The columns that tell files apart."""
+    return [name for name in ("table_name", "file_id") if name in files.columns]
+
+
 def open_register(spark: SparkSession, source: str) -> DataFrame:
     """The register of the folder ``source``, from the first of these that it holds.
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import matches_stripped
 from lapsewise.functions.text import strip
-from lapsewise.sources.decoding import decode_cells, decode_shapes, rejected_files, spread_out
+from lapsewise.sources.decoding import decode_shapes, rejected_files
 from lapsewise.sources.register import is_csv
+from lapsewise.sources.workbook_parts import decode_workbooks, stored_cells
 
 CELL_KEY = ("file_id", "sheet", "row_index", "cell_index")
 
@@ -56,11 +57,11 @@ class Workbooks:
 
 def read_workbooks(files: DataFrame) -> Workbooks:
     """Decode a register's workbooks once, however often they are read afterwards."""
-    return Workbooks(spread_out(decode_cells(files)))
+    return Workbooks(decode_workbooks(files, stored_cells()))
 
 
 def sheet_row_counts(register: DataFrame) -> DataFrame:
     """The stored rows of every sheet of every readable workbook. Sheets rank from 1 in text order of name."""
-    shapes = decode_shapes(register.where(~is_csv()), expected=F.lit(True))
+    shapes = decode_shapes(register.where(~is_csv()), as_csv=False)
     sheets = shapes.select("file_id", F.posexplode("sheets").alias("place", "found"))
     return sheets.select("file_id", "found.sheet", (F.col("place") + 1).alias("sheet_rank"), "found.n_rows")

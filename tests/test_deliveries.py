@@ -254,13 +254,14 @@ def test_files_too_large_to_fetch_are_streamed(spark, folder, monkeypatch, setti
 
 
 def test_a_reader_opens_no_file_of_another_dataset(spark, folder, monkeypatch):
-    def medical_only(self, path):
+    def medical_only(self, path, start, stop):
         if not path.startswith("medical/"):
             raise PermissionError(path)
-        return b"age\n1\n"
+        return b"age\n1\n", 6
 
     medical_only.__module__ = folders.__name__
-    monkeypatch.setattr(folders.Folder, "content", medical_only)
+    monkeypatch.setattr(folders.Folder, "read_range", medical_only)
+    monkeypatch.delattr(folders.Folder, "content")
     assert_rows(deliveries.read_medical_csv(spark, str(folder)).select("age"), [(1.0,), (1.0,)])
 
 

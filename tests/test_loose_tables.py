@@ -145,3 +145,27 @@ def test_usable_extracts_are_pooled_and_prepared_together(spark, tables, tmp_pat
         saved = read_training_table(spark, f"{tmp_path}/pooled_training_table")
         assert (len(saved.columns), saved.columns[-1], saved.count()) == (len(names) + 1, "churn", len(records))
         assert_rows(read_published(spark, f"{tmp_path}/pooled_statistics").select("feature"), zip(names))
+
+
+def test_1500_features_are_pooled_and_a_huge_target_is_set_aside(spark, tmp_path):
+    def value(feature, record):
+        return None if (feature + record) % 7 == 0 else f"{'w' * (feature % 2)}{feature * record % 11}"
+
+    spans = {1: range(1_000), 2: range(700, 1_500)}
+    (tmp_path / "in/labelled").mkdir(parents=True)
+    for file_id, span in spans.items():
+        records = [[*(value(i, 4 * file_id + n) or "" for i in span), str(n % 2)] for n in range(4)]
+        lines = [[*(f"f{i}" for i in span), "churn"], *records]
+        (tmp_path / f"in/labelled/{file_id}.csv").write_text("\n".join(map(",".join, lines)))
+    (tmp_path / "in/labelled/3.csv").write_text("other,churn\n1,1e10\n")
+
+    keys, expected = [(file_id, n) for file_id in spans for n in range(4)], []
+    for i in range(1_500):
+        scores = standard_scores([value(i, 4 * file_id + n) if i in spans[file_id] else None for file_id, n in keys])
+        expected += [(file_id, n + 1, f"f{i}", score, n % 2) for (file_id, n), score in zip(keys, scores)]
+    assert_rows(preparation.training_table_from_extracts(spark, f"{tmp_path}/in", f"{tmp_path}/out"), expected)
+    left_out = read_published(spark, f"{tmp_path}/out/extracts_left_out")
+    assert_rows(left_out.select("file_id", "status"), [(3, "huge_target")])
+    files = [file.read_text().splitlines() for file in tmp_path.glob("out/pooled_training_table/*.csv")]
+    assert sum(len(lines) - 1 for lines in files) == 8
+    assert {line.count(",") for lines in files for line in lines} == {1_500}

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from lapsewise.operators import encoding
 from lapsewise.operators.encoding import frequency_encode, label_encode
 from lapsewise.operators.guards import check_leakage, require_complete, resolve_target, select_features, validate_target
+from lapsewise.operators.long_preparation import LongPreparation
 from lapsewise.operators.preparation import Preparation, prepare_for_modeling
 from lapsewise.operators.scaling import median_split, minmax_scale, standard_scale
 from lapsewise.runtime import local_table
-from tests.comparing import assert_rows, column
+from tests.comparing import assert_rows, column, physical_plan
 
 
 def numbered(spark, values, kind):
@@ -29,6 +30,33 @@ def test_codes_follow_code_point_order_and_unseen_values_come_last(spark, either
     assert column(codebook.mapping(spark), "value", order="code") == ["", "10", "2", "B", "a", "b"]
 
 
+def test_the_number_of_joins_does_not_grow_with_the_coded_columns(spark):
+    n_joins = []
+    for n_columns in (2, 12):
+        rows = [(i, *(f"{(i + k) % 70:02}" if i else None for k in range(n_columns))) for i in range(71)]
+        schema = ", ".join(["id int", *(f"x{k} string" for k in range(n_columns))])
+        coded, codebook = label_encode(local_table(spark, rows + rows[:1], schema))
+        n_joins.append(physical_plan(coded).count("Join type"))
+        assert_rows(coded, [(i, *(int(text or 0) for text in texts)) for i, *texts in rows + rows[:1]])
+    assert n_joins == [2, 2]
+    assert_rows(codebook.encode(local_table(spark, [(0, *["new"] * 12)], schema)), [(0, *[70] * 12)])
+
+
+def test_a_long_preparation_agrees_with_the_wide_one_on_later_rows(spark):
+    def both_forms(rows):
+        wide = local_table(spark, rows, "id int, x double, kind string, empty double")
+        cells = (F.struct(F.lit(name).alias("feature"), wide[name].cast("string").alias("value")) for name in names)
+        return wide, wide.select("id", F.array(*cells).alias("cells"))
+
+    names = ["x", "kind", "empty"]
+    kinds = [None, "b", "10", "9"]
+    wide, long = both_forms([(i, 1e6 + i**2 if i % 4 else None, kinds[i % 4], None) for i in range(11)])
+    later_wide, later_long = both_forms([(0, None, None, None), (1, 5.0, "new", 3.0), (2, 1e6, "9", None)])
+    expected = Preparation.fit(wide, names).transform(later_wide)
+    found = LongPreparation.fit(long, names).transform(later_long)
+    assert_rows([(row.id, *row.scores) for row in found.collect()], expected)
+
+
 def test_booleans_and_empty_columns_are_categories_too(spark):
     df = local_table(spark, [(0, True, None), (1, False, None)], "id int, flag boolean, empty string")
     assert_rows(label_encode(df)[0], [(0, 1, 0), (1, 0, 0)])
@@ -74,6 +102,10 @@ def test_targets_are_truncated_or_counted_as_bad(spark):
     assert column(validate_target(numbered(spark, [" 1 ", "2.9", "0"], "string"), "x"), "x") == [1, 2, 0]
     with pytest.raises(ValueError, match="^2 value"):
         prepare_for_modeling(numbered(spark, ["1", "left", "stayed"], "string").toDF("age", "churn"))
+    assert column(validate_target(numbered(spark, [-(2**31) - 0.5], "double"), "x"), "x") == [-(2**31)]
+    for huge in (numbered(spark, ["1e10", "0", "-2147483649"], "string"), spark.range(2**31 - 1, 2**31 + 2).toDF("x")):
+        with pytest.raises(ValueError, match="^2 value.* 32 bits"):
+            validate_target(huge, "x")
 
 
 def test_missing_features_are_reported_before_missing_targets(spark):

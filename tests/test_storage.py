@@ -1,15 +1,25 @@
+import re
+import time
 from math import nan
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from lapsewise import filesystem, runtime
+from lapsewise import runtime
 from lapsewise.runtime import local_table, shared_folder
+from lapsewise.sources import folders
 from lapsewise.sources.csv_files import read_csv
+from lapsewise.sources.in_place import InPlaceTable
 from lapsewise.sources.tables import read_table
-from lapsewise.sources.training_table import has_training_table, read_training_table, write_training_table
+from lapsewise.sources.training_table import (
+    has_training_table,
+    read_training_table,
+    write_training_table,
+    write_training_vectors,
+)
 from lapsewise.sources.versions import Versions, publish, read_published
 from tests.comparing import assert_rows
 
@@ -60,6 +70,42 @@ def test_a_second_export_is_all_that_a_plain_reader_finds(spark, tmp_path):
     assert read_training_table(spark, str(tmp_path)).count() == 5
 
 
+def stop_while_moving(spark, location, n_rows, stuck, monkeypatch):
+    move = folders.Folder.move
+
+    def unless_stuck(self, path, new_path):
+        assert TaskContext.get(), "only tasks move files"
+        if re.match(stuck, path.rpartition("/")[2]):
+            raise OSError("made-up outage")
+        move(self, path, new_path)
+
+    unless_stuck.__module__ = folders.__name__
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
+        patch.setattr(folders.Folder, "move", unless_stuck)
+        write_training_table(training_rows(spark, n_rows), ["a"], "churn", location)
+    while spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()[0].numRunningTasks():
+        time.sleep(0.1)
+
+
+@pytest.mark.parametrize("stuck", ["v.*-part-00001", "part-00002"], ids=["retiring", "installing"])
+def test_the_next_run_finishes_a_stopped_install(spark, tmp_path, monkeypatch, stuck):
+    location = tmp_path / "table {1} é"
+    write_training_table(training_rows(spark, 9), ["a"], "churn", str(location))
+    stop_while_moving(spark, str(location), 7, stuck, monkeypatch)
+    for _ in range(2):
+        InPlaceTable(spark, str(location)).install()
+        lines = [line for file in location.glob("*.csv") for line in file.read_text().splitlines()[1:]]
+        assert sorted(lines) == [f"{i}.0,1" for i in range(7)]
+
+
+def test_vectors_are_saved_like_columns_and_refused_with_gaps(spark, tmp_path):
+    rows = local_table(spark, [([0.1 + 0.2, -1e-300], 1), ([nan, None], 0)], "v array<double>, label int")
+    with pytest.raises(ValueError, match="2 feature value"):
+        write_training_vectors(rows, "v", ["a", "b"], "label", str(tmp_path))
+    write_training_vectors(rows.where("label = 1"), "v", ["a", "b"], "label", str(tmp_path))
+    assert read_training_table(spark, str(tmp_path)).first().asDict() == {"a": 0.1 + 0.2, "b": -1e-300, "churn": 1}
+
+
 def test_a_failed_export_leaves_a_whole_table_in_force(spark, tmp_path, monkeypatch):
     location = str(tmp_path)
     write_training_table(training_rows(spark, 9), ["a"], "churn", location)
@@ -68,10 +114,7 @@ def test_a_failed_export_leaves_a_whole_table_in_force(spark, tmp_path, monkeypa
         write_training_table(failing, ["a"], "churn", location, n_missing={"a": 0, "churn": 0})
     assert spark.read.csv(location, header=True).count() == read_training_table(spark, location).count() == 9
 
-    moves = iter([filesystem.move] * 4)
-    with monkeypatch.context() as patch, pytest.raises(StopIteration):
-        patch.setattr(filesystem, "move", lambda *arguments: next(moves)(*arguments))
-        write_training_table(training_rows(spark, 7), ["a"], "churn", location)
+    stop_while_moving(spark, location, 7, "part-00001", monkeypatch)
     assert read_training_table(spark, location).count() == 7
     write_training_table(training_rows(spark, 3), ["a"], "churn", location)
     assert spark.read.csv(location, header=True).count() == 3
