@@ -25,6 +25,9 @@ class Purpose(IntEnum):
     NOISE_ANGLE = 2
     SPLIT = 3
     SHUFFLE = 4
+    EPOCH = 5
+    BOOTSTRAP = 6
+    FEATURES = 7
 
 
 def random_bits(key: Sequence[ColumnOrName], seed: int, purpose: Purpose) -> Column:

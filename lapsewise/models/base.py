@@ -7,28 +7,31 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapsewise.functions.draws import DEFAULT_SEED, Purpose, random_bits
 from lapsewise.functions.names import as_column
 from lapsewise.operators.metrics import predict
 from lapsewise.operators.profiling import class_counts
+from lapsewise.operators.shuffling import row_draw
 from lapsewise.operators.weights import by_class
 from lapsewise.runtime import checkpoint
 
 PROBABILITY = "churn_probability"
 PREDICTION = "prediction"
 
-VECTOR, WEIGHT, _DRAW = "_features", "_weight", "_draw"
+VECTOR, WEIGHT, DRAW = "_features", "_weight", "_draw"
 
 # Trainers run hundreds of short passes, so a task needs enough rows to be worth scheduling.
 MIN_ROWS_PER_SHARD = 1_000
 MIN_ROWS_PER_LIGHT_TASK = 16_000
 MAX_ROWS_PER_SHARD = 2_000_000
 
+SPLIT_DECIMALS = 10
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -62,7 +65,7 @@ class TrainingSet:
         drawn = df.select(
             *(as_column(name).cast("double").alias(name) for name in features),
             as_column(label),
-            random_bits(key, DEFAULT_SEED, Purpose.SHUFFLE).alias(_DRAW),
+            row_draw(key).alias(DRAW),
         )
         return cls(drawn, list(features), label, class_rows)
 
@@ -83,13 +86,14 @@ class TrainingSet:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """The rows in ``n_shards`` shards, stored on first use."""
-        return self.dealt(self.n_shards)
+        """The rows in ``n_shards`` evenly mixed shards, each in its fixed order, stored on first use."""
+        order = [DRAW, *map(as_column, [*self.features, self.label])]
+        return checkpoint(self.unordered.repartition(self.n_shards, DRAW).sortWithinPartitions(*order).drop(DRAW))
 
-    def dealt(self, n_shards: int) -> DataFrame:
-        """The rows checkpointed in evenly mixed shards, each in its fixed order."""
-        order = [_DRAW, *map(as_column, [*self.features, self.label])]
-        return checkpoint(self.unordered.repartition(n_shards, _DRAW).sortWithinPartitions(*order).drop(_DRAW))
+    @cached_property
+    def fingerprint(self) -> int:
+        """A number that changes when a row is added, removed or altered."""
+        return self.unordered.agg(F.bit_xor(F.xxhash64("*"))).collect()[0][0]
 
     def weighted_vectors(self, rows: DataFrame, class_weights: Mapping[int, float]) -> DataFrame:
         """Some layout of the rows as MLlib wants them: feature vector, label and weight."""
@@ -110,11 +114,25 @@ class Classifier(ABC):
     def with_probability(self, df: DataFrame) -> DataFrame:
         """Add ``churn_probability`` to rows that have the model's prepared features."""
 
+    @abstractmethod
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder."""
+
+    @classmethod
+    @abstractmethod
+    def load(cls, spark: SparkSession, folder: str, features: list[str]) -> Self:
+        """Read what ``save`` wrote of a model of these features."""
+
     def score(self, df: DataFrame) -> DataFrame:
-        """Add ``churn_probability`` and the 0/1 ``prediction``. Scoring shuffles nothing."""
+        """Add ``churn_probability`` and the 0/1 ``prediction``."""
         return self.with_probability(df).withColumn(PREDICTION, predict(PROBABILITY, self.predicts_churn_at_half))
 
 
+def split_values(features: Sequence[str]) -> list[Column]:
+    """Standardised features as trees compare them: rounded, so that no split parts values by their rounding noise."""
+    return [F.rint(as_column(name) * 10.0**SPLIT_DECIMALS) / 10.0**SPLIT_DECIMALS for name in features]
+
+
 def with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the features as one MLlib vector."""
     return VectorAssembler(inputCols=[f"`{name}`" for name in features], outputCol=VECTOR).transform(df)

@@ -8,8 +8,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.filesystem import escape_glob
 from lapsewise.functions.names import as_column
-from lapsewise.models.base import PROBABILITY, VECTOR, WEIGHT, Classifier, TrainingSet
+from lapsewise.models.base import DRAW, PROBABILITY, VECTOR, WEIGHT, Classifier, TrainingSet
 from lapsewise.operators.weights import balanced_weights
 from lapsewise.runtime import local_table
 
@@ -42,6 +43,13 @@ class LogisticModel(Classifier):
         intercept = coefficients.pop(INTERCEPT)
         return cls(coefficients, intercept)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.terms(spark).coalesce(1).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, features: list[str]) -> LogisticModel:
+        return cls.from_terms(spark.read.schema(TERMS_SCHEMA).parquet(escape_glob(folder)))
+
 
 def train_logistic(training: TrainingSet, max_iterations: int = MAX_ITERATIONS) -> LogisticModel:
     """Minimise the class-balanced sum of log losses plus half the sum of the squared coefficients.
@@ -59,7 +67,7 @@ def train_logistic(training: TrainingSet, max_iterations: int = MAX_ITERATIONS)
         maxIter=max_iterations,
         tol=TOLERANCE,
     )
-    # The minimum does not depend on the order of the rows, so they need no shuffle and no copy.
-    rows = training.unordered.coalesce(training.n_light_tasks)
+    # The minimum does not depend on the order of the rows, so they need no sorting and no copy.
+    rows = training.unordered.repartition(training.n_light_tasks, DRAW)
     fitted = estimator.fit(training.weighted_vectors(rows, balanced_weights(training.class_rows)))
     return LogisticModel(dict(zip(training.features, fitted.coefficients.toArray().tolist())), fitted.intercept)

@@ -7,9 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.filesystem import escape_glob
 from lapsewise.models.base import TrainingSet
-from lapsewise.models.logistic import TERMS_SCHEMA, LogisticModel, train_logistic
+from lapsewise.models.logistic import LogisticModel, train_logistic
 from lapsewise.operators.preparation import Preparation
 from lapsewise.sources.versions import Versions
 
@@ -35,11 +34,11 @@ class Scorer:
         """Replace the scorer at ``location``. Readers never get one part without the other."""
         with Versions(spark, location).writing() as folder:
             self.preparation.save(spark, folder)
-            self.model.terms(spark).coalesce(1).write.parquet(f"{folder}/terms")
+            self.model.save(spark, f"{folder}/terms")
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Scorer:
         """The scorer last saved at ``location``; FileNotFoundError if there is none."""
         folder = Versions(spark, location).latest()
-        terms = spark.read.schema(TERMS_SCHEMA).parquet(f"{escape_glob(folder)}/terms")
-        return cls(Preparation.load(spark, folder), LogisticModel.from_terms(terms))
+        preparation = Preparation.load(spark, folder)
+        return cls(preparation, LogisticModel.load(spark, f"{folder}/terms", preparation.features))

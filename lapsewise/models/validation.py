@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.names import as_column, as_columns
 from lapsewise.models.base import PROBABILITY, Classifier, TrainingSet
-from lapsewise.models.logistic import train_logistic
+from lapsewise.models.boosting import train_boosted_trees
+from lapsewise.models.logistic import LogisticModel, train_logistic
 from lapsewise.models.network import train_neural_net
 from lapsewise.models.scorer import Scorer
-from lapsewise.models.trees import train_boosted_trees, train_forest
+from lapsewise.models.trees import train_forest
 from lapsewise.operators.duplicates import number_copies
 from lapsewise.operators.guards import TARGET, select_features
 from lapsewise.operators.roc import Thresholds
@@ -110,3 +112,25 @@ def cross_validate(
         "f1",
         "roc_auc",
     )
+
+
+def backtest(df: DataFrame, features: Sequence[str], label: str, key: Sequence[str], period: str) -> DataFrame:
+    """Score each ``period``, such as a year, by a ``Scorer`` fitted on the ``n_train`` rows of all earlier ones.
+
+    A period gives no rows unless the earlier ones hold both classes. The fits run side by side.
+    """
+    rows, when = checkpoint(df), as_column(period)
+    sizes = rows.groupBy(when).agg(*(F.count_if(as_column(label) == value) for value in (0, 1)))
+    earlier, n_train = Counter(), {}
+    for current, *class_rows in sorted(sizes.collect()):
+        if len(earlier) == 2:
+            n_train[current] = earlier.total()
+        earlier += Counter(dict(enumerate(class_rows)))
+
+    def replay(current: object) -> DataFrame:
+        scorer = Scorer.fit(rows.where(when < current), features, label, key)
+        return scorer.score(rows.where(when == current)).withColumn("n_train", F.lit(n_train[current]).cast("long"))
+
+    if not n_train:
+        return LogisticModel({}, 0.0).score(rows.limit(0)).withColumn("n_train", F.lit(0).cast("long"))
+    return reduce(DataFrame.unionByName, concurrently(df.sparkSession, [partial(replay, each) for each in n_train]))

@@ -19,11 +19,13 @@ from lapsewise.features.policies import (
     segment_churn,
 )
 from lapsewise.models.base import PREDICTION, PROBABILITY, Classifier, TrainingSet
-from lapsewise.models.network import train_neural_net
+from lapsewise.models.boosting import train_boosted_trees
+from lapsewise.models.network import BATCH_ROWS, EPOCHS, train_neural_net
 from lapsewise.models.scorer import Scorer
-from lapsewise.models.trees import FOREST_DEPTH, train_boosted_trees, train_forest
+from lapsewise.models.trees import FOREST_DEPTH, train_forest
 from lapsewise.models.validation import Trainer, cross_validate, single_feature_auc
 from lapsewise.operators.profiling import class_counts
+from lapsewise.operators.shuffling import epoch_batches
 from lapsewise.operators.splitting import SUBSET, stratified_split
 from lapsewise.operators.weights import balanced_weights, by_class, positive_weights
 from lapsewise.runtime import checkpoint, fill_cores, workspace
@@ -71,6 +73,12 @@ def stratified_policy_split(spark: SparkSession, source: str, output: str | None
     return deliver(output, "policy_split", split.rows.withColumn("class_train_rows", quota))
 
 
+def shuffle_training_epochs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Give the order in which each of the network's epochs takes the training policies, dealt into batches."""
+    train = checkpoint(stratified_split(_outcomes(spark, source), LABEL, [POLICY_ID]).train())
+    return deliver(output, "epoch_batches", epoch_batches(train, [POLICY_ID], EPOCHS, BATCH_ROWS))
+
+
 def policy_feature_auc(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Measure how well each feature alone ranks observed churn: the bar for a model, and near 1 a sign of leakage."""
     table = prepare_policies(labelled(policy_features(spark, source)))

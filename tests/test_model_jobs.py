@@ -1,5 +1,6 @@
 """The training and scoring jobs at their full model sizes."""
 
+import itertools
 import math
 
 import numpy as np
@@ -71,7 +72,8 @@ def test_all_200_boosting_rounds_grow_a_tree(spark, medium_tables, tmp_path, mon
     fit, models = training.train_boosted_trees, []
     monkeypatch.setattr(training, "train_boosted_trees", lambda rows: models.append(fit(rows)) or models[0])
     checked_metrics(spark, f"{tmp_path}/training_table", tmp_path, training.train_boosted_churn, "split_sizes")
-    depths = [tree.depth for tree in models[0].ensemble.trees]
+    trees = itertools.groupby(models[0].nodes, lambda node: node.tree_no)
+    depths = [max(len(node.node_path) for node in nodes) for _, nodes in trees]
     assert len(depths) == 200 and all(1 <= depth <= 6 for depth in depths)
 
 

@@ -1,14 +1,22 @@
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from lapsewise.models import network
 from lapsewise.models.base import TrainingSet
+from lapsewise.models.boosting import train_boosted_trees
 from lapsewise.models.dense_layers import Network, cross_entropy
+from lapsewise.models.grown_forest import grow_forest
 from lapsewise.models.logistic import LogisticModel, train_logistic
+from lapsewise.models.model_set import ModelSet
 from lapsewise.models.network import NetworkModel, train_neural_net
-from lapsewise.models.trees import rank_importances, train_boosted_trees, train_forest
+from lapsewise.models.trees import rank_importances, train_forest
+from lapsewise.operators.preparation import Preparation
+from lapsewise.operators.shuffling import epoch_batches, epoch_shards, row_draw
 from lapsewise.runtime import local_table
 from tests import brute_force
 from tests.comparing import assert_rows, column
@@ -101,6 +109,62 @@ def test_the_network_learns_from_every_row_of_every_shard(spark, training):
     assert model.epochs[-1].mean_loss < model.epochs[0].mean_loss
 
 
+def test_arrows_batch_size_does_not_change_the_network(training, settings):
+    usual = train_neural_net(training, hidden=(8,), epochs=2)
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    assert np.array_equal(train_neural_net(training, hidden=(8,), epochs=2).network.state, usual.network.state)
+
+
+def test_a_stopped_network_resumes_to_the_same_model(spark, training, tmp_path, monkeypatch):
+    uninterrupted, shuffle, begun = train_neural_net(training, hidden=(8,), epochs=3), network.epoch_shards, []
+
+    def stop_once(rows, draw, epoch, *rest):
+        begun.append(epoch)
+        if begun == [1, 2, 3]:
+            raise InterruptedError
+        return shuffle(rows, draw, epoch, *rest)
+
+    monkeypatch.setattr(network, "epoch_shards", stop_once)
+    fit = partial(train_neural_net, hidden=(8,), epochs=3, progress_folder=str(tmp_path))
+    with pytest.raises(InterruptedError):
+        fit(training)
+    resumed = fit(training)
+    assert np.array_equal(resumed.network.state, uninterrupted.network.state) and resumed.epochs == uninterrupted.epochs
+    fit(TrainingSet.of(as_table(spark, *planted(9, 100)), FEATURES, "churn", ["id"]))
+    assert begun == [1, 2, 3, 3, 1, 2, 3]
+
+
+def test_shards_take_an_epochs_rows_in_the_published_order(spark):
+    rows = spark.range(500)
+    published = epoch_batches(rows, ["id"], n_epochs=2, batch_rows=32).where("epoch = 2")
+    for n_shards in (2, 7):
+        shards = epoch_shards(rows.withColumn("draw", row_draw(["id"])), "draw", 2, n_shards)
+        assert [row.id for row in shards.collect()] == column(published, "id", order="row_position")
+
+
+def test_a_new_session_scores_from_a_saved_version_without_fitting(spark, tmp_path):
+    raw = as_table(spark, *planted(1, 40)).withColumn("idle", F.when(F.col("idle") > 0, "some"))
+    preparation = Preparation.fit(raw, FEATURES)
+    rows = TrainingSet.of(preparation.transform(raw), FEATURES, "churn", ["id"])
+    models = {
+        "forest": train_forest(rows, n_trees=3),
+        "grown": grow_forest(rows, n_trees=2, task_rows=100),
+        "boosted": train_boosted_trees(rows, rounds=2),
+        "network": train_neural_net(rows, hidden=(8,), epochs=1),
+    }
+    location = str(tmp_path / "models [a]")
+    ModelSet(preparation, models).save(spark, location)
+    ModelSet(preparation, {"plain": LogisticModel({"strong": 1.0}, 0.0)}).save(spark, location)
+
+    later, elsewhere = [(0, None, 0.3, "unseen", 0.0), (1, 1.5, None, None, 9.0)], spark.newSession()
+    schema = "id long, strong double, `curved.part` double, idle string, fixed double"
+    scores = ModelSet.load(elsewhere, location, version=1).score(local_table(elsewhere, later, schema))
+    assert_rows(scores, ModelSet(preparation, models).score(local_table(spark, later, schema)))
+    assert ModelSet.load(elsewhere, location).models == {"plain": LogisticModel({"strong": 1.0}, 0.0)}
+    with pytest.raises(FileNotFoundError, match="version 3"):
+        ModelSet.load(elsewhere, location, version=3)
+
+
 def test_averaging_in_a_tree_gives_the_same_network(training, monkeypatch):
     flat = train_neural_net(training, hidden=(8,), epochs=1)
     monkeypatch.setattr(network, "MERGE_FAN_IN", 2)
@@ -111,8 +175,8 @@ def test_averaging_in_a_tree_gives_the_same_network(training, monkeypatch):
 
 def test_mini_batches_use_each_row_once_and_are_never_tiny():
     arrow_batches = [pa.record_batch({"x": np.arange(start, end)}) for start, end in [(0, 70), (70, 140), (140, 141)]]
-    batches = list(network._mini_batches(arrow_batches, 32, np.random.default_rng(0)))
-    assert sorted(np.concatenate(batches)[:, 0]) == list(range(141))
+    batches = list(network._mini_batches(arrow_batches, 32))
+    assert list(np.concatenate(batches)[:, 0]) == list(range(141))
     assert [len(batch) for batch in batches] == [32, 32, 32, 45]
 
 
