@@ -10,7 +10,17 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from lapsewise.plans import deliveries, evaluation, holders, policies, preparation, quality, training
+from lapsewise.plans import (
+    deliveries,
+    evaluation,
+    holders,
+    monitoring,
+    policies,
+    preparation,
+    quality,
+    saved_models,
+    training,
+)
 from lapsewise.session import build_session
 from lapsewise.streaming import claims as claim_streams
 from lapsewise.streaming import deliveries as delivery_streams
@@ -18,7 +28,7 @@ from lapsewise.streaming import holders as holder_streams
 from lapsewise.streaming import scores as score_streams
 
 JOB_MODULES = (
-    *(deliveries, quality, holders, preparation, training, policies, evaluation),
+    *(deliveries, quality, holders, preparation, training, policies, saved_models, monitoring, evaluation),
     *(delivery_streams, holder_streams, claim_streams, score_streams),
 )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.features.holders import LABEL
@@ -45,6 +45,21 @@ def claim_counts(versions: DataFrame) -> DataFrame:
     return owners.where(F.col(POLICY_ID).isNotNull()).groupBy(POLICY_ID).agg(F.count("*").alias("claim_count"))
 
 
+def claim_counts_before(versions: DataFrame, policies: DataFrame, date: str) -> DataFrame:
+    """``claim_counts`` as each policy's stood at 00:00 on its own ``date``, unaffected by later versions.
+
+    A claim's last version of a day adds one to the policy that it names, and the next such version takes it away
+    again. Summed per day first, these changes are few for any claim or policy, however many versions it has.
+    """
+    days = versions.groupBy("claim_id", F.to_date("updated_at").alias("day"))
+    days = days.agg(F.max_by(POLICY_ID, "updated_at").alias(POLICY_ID))
+    spells = days.withColumn("next_day", F.lead("day").over(Window.partitionBy("claim_id").orderBy("day")))
+    changes = spells.select(POLICY_ID, F.expr("stack(2, day, 1, next_day, -1) AS (day, change)")).dropna()
+    changes = changes.groupBy(POLICY_ID, "day").agg(F.sum("change").alias("change"))
+    known = changes.join(policies.select(POLICY_ID, date), POLICY_ID).where(F.col("day") < F.col(date))
+    return known.groupBy(POLICY_ID).agg(F.sum("change").alias("claim_count"))
+
+
 def profile_columns(profiles: DataFrame, columns: tuple[str, ...] = PROFILE_FEATURES) -> DataFrame:
     """One row per policy with the named columns of its profile. Repeated profiles are copies."""
     return profiles.select(POLICY_ID, *columns).distinct()
@@ -61,13 +76,13 @@ def with_claim_features(policies: DataFrame) -> DataFrame:
     )
 
 
-def policy_feature_table(policies: DataFrame, profiles: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each policy's claim count, features and label, given ``profile_columns`` and ``claim_counts``."""
+def policy_feature_table(policies: DataFrame, profiles: DataFrame, counts: DataFrame, *also: str) -> DataFrame:
+    """Each policy's claim count, features, label and ``also`` columns, given ``profile_columns`` and claim counts."""
     joined = policies.join(counts, POLICY_ID, "left").join(profiles, POLICY_ID, "left").fillna({"claim_count": 0})
     return (
         with_claim_features(joined)
         .withColumn("family_floater_flag", insurance.family_floater_flag("policy_type"))
-        .select(POLICY_ID, "claim_count", *POLICY_FEATURES, LABEL)
+        .select(POLICY_ID, "claim_count", *POLICY_FEATURES, LABEL, *also)
     )
 
 

@@ -9,6 +9,8 @@ from lapsewise.plans import (
     evaluation_sql,
     holders,
     holders_sql,
+    monitoring,
+    monitoring_sql,
     policies,
     policies_sql,
     preparation,
@@ -51,6 +53,7 @@ SQL_OF = {
     policies.policy_model_table: policies_sql.POLICY_MODEL_TABLE,
     policies.churn_by_segment: policies_sql.CHURN_BY_SEGMENT,
     policies.class_balance_weights: policies_sql.CLASS_WEIGHTS,
+    monitoring.policy_feature_drift: monitoring_sql.FEATURE_DRIFT,
     evaluation.classification_metrics: evaluation_sql.MODEL_METRICS,
     evaluation.confusion_counts: evaluation_sql.CONFUSION_COUNTS,
     evaluation.score_cross_entropy: evaluation_sql.CROSS_ENTROPY,
