@@ -21,6 +21,7 @@ from lapsewise.plans import (
     saved_models,
     training,
 )
+from lapsewise.runtime import scratch_space
 from lapsewise.session import build_session
 from lapsewise.streaming import claims as claim_streams
 from lapsewise.streaming import deliveries as delivery_streams
@@ -53,7 +54,8 @@ def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] =
     spark = build_session(options.master, dict(options.conf))
     job = jobs(modules)[options.job]
     chosen = {parameter.name: getattr(options, parameter.name) for parameter in _own_options(job)}
-    job(spark, options.input, options.output, **chosen).show(options.show, truncate=40)
+    with scratch_space(spark):
+        job(spark, options.input, options.output, **chosen).show(options.show, truncate=40)
 
 
 def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:

@@ -70,6 +70,12 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all that is in it. Only for scratch folders that this run has made itself."""
+    system, location = _open(spark, path)
+    system.delete(location, True)
+
+
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -18,10 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapsewise.filesystem import escape_glob
+from lapsewise import filesystem
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_scratch_spaces: list[list[str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -48,6 +51,28 @@ def workspace(spark: SparkSession, output: str | None) -> str:
     return output or f"{shared_folder(spark)}/job-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, for an intermediate result. It lasts as long as ``scratch_space``."""
+    folder = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
+    if _scratch_spaces:
+        _scratch_spaces[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch folders that this process has made since entering, and nothing else.
+
+    DataFrames that were built meanwhile, in any thread, may then no longer be readable, so publish results inside.
+    """
+    _scratch_spaces.append([])
+    try:
+        yield
+    finally:
+        for folder in _scratch_spaces.pop():
+            filesystem.remove(spark, folder)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where the result outlives any executor."""
     shared_folder(df.sparkSession)
@@ -56,9 +81,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def stage(df: DataFrame) -> DataFrame:
     """``checkpoint`` as Parquet, for a wide table of which later passes each need a few columns."""
-    folder = f"{shared_folder(df.sparkSession)}/staged-{uuid.uuid4().hex}"
+    folder = scratch_folder(df.sparkSession)
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(folder))
+    return df.sparkSession.read.schema(df.schema).parquet(filesystem.escape_glob(folder))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

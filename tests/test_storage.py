@@ -154,6 +154,18 @@ def test_unreadable_csv_names_its_path(spark, tmp_path, texts):
         read_csv(spark, str(tmp_path))
 
 
+def test_a_scratch_space_takes_only_its_own_folders_with_it(spark, tmp_path):
+    def staged() -> set[Path]:
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("staged-*"))
+
+    earlier, before = runtime.stage(spark.range(2)), staged()
+    with runtime.scratch_space(spark):
+        publish(runtime.stage(spark.range(3)), str(tmp_path))
+        assert len(staged() - before) == 1
+    assert staged() == before
+    assert (earlier.count(), read_published(spark, str(tmp_path)).count()) == (2, 3)
+
+
 class ClusterContext:
     """Stands in for the Spark context of a cluster."""
 
