@@ -3,22 +3,25 @@
 A text's key is a hash of its bytes. The directory maps the leading bits of a key to a bucket, so every
 bucket is one range of keys. An overfull bucket is split on its next bit, and the directory doubles
 when it has no bit to spare. One task owns each bucket: it merges texts whose bytes are equal, chains
-different texts that share a key, and writes the bucket's file.
+different texts that share a key, and writes the bucket's file. The directory names each bucket's files,
+so an insert rewrites only the buckets that its keys fall into.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from bisect import bisect_right
 from dataclasses import dataclass
+from posixpath import basename
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewise import filesystem
 from lapsewise.llm.corpus import parts_for, texts_of, whole_text
 from lapsewise.operators.joins import broadcast_if_small, lookup, salted_lookup
-from lapsewise.runtime import array_literal, checkpoint, workspace
+from lapsewise.runtime import array_literal, checkpoint, local_table, scratch_folder
 from lapsewise.sources.versions import Versions
 
 KEY_BITS = 63
@@ -30,6 +33,9 @@ MAX_DEPTH = 20
 # Bits beyond those that evenly spread keys need. A bucket still overfull after them holds a hot text.
 SPARE_DEPTH = 3
 
+_ENTRY_COLUMNS = "key long, text string, keep_id long, group_size long, chain_slot int, chain_length long, n_bytes long"
+_DIRECTORY_COLUMNS = "bucket int, local_depth int, n_bytes long, files array<string>"
+
 
 @dataclass(frozen=True)
 class Directory:
@@ -42,6 +48,11 @@ class Directory:
         """How many leading bits of a key choose its cell."""
         return max(self.local_depths)
 
+    @property
+    def first_keys(self) -> list[int]:
+        """The least key of each bucket."""
+        return list(itertools.accumulate((1 << (KEY_BITS - local) for local in self.local_depths[:-1]), initial=0))
+
     def bucket_of(self, key: Column) -> Column:
         """Look a key up among the 2**depth cells, of which a shallow bucket has several."""
         n_cells = 1 << self.depth
@@ -77,27 +88,28 @@ class HashIndex:
     bucket_bytes: int = BUCKET_BYTES
 
     def entries(self) -> DataFrame:
-        """One row per distinct text: bucket, key, text, keep_id, group_size, chain_slot and chain_length."""
-        return self._read("buckets")
+        """One row per distinct text, with its key, keep_id, group_size, place in its chain, size and bucket."""
+        return self._entries_of(self._buckets()).withColumn("bucket", self.directory().bucket_of(F.col("key")))
 
     def directory(self) -> Directory:
         """The directory in force."""
-        return Directory(tuple(self._read("directory").first().local_depths))
+        return Directory(tuple(bucket.local_depth for bucket in self._buckets()))
 
     def insert(self, docs: DataFrame) -> DataFrame:
         """Add documents, and return doc_id, keep_id, group_size, kept and text_sha256 for each row.
 
         Of texts with equal bytes, in this or any earlier insert, the largest id stays. Null equals
         empty, and texts of any length are compared whole. A repeated row counts and is returned each
-        time. A null id is smaller than any other. An empty table gives no rows.
+        time. A null id is smaller than any other. Other columns are ignored whatever their names, and an
+        empty table gives no rows.
         """
         texts = texts_of(docs).withColumn("key", _key(F.col("text")))
         digest = F.sha2("text", 256).alias("text_sha256")
         prints = checkpoint(texts.select("doc_id", "key", digest, _entry_bytes()))
-        self._write_version(texts, prints.select("key", "n_bytes"))
+        entries = self._write_version(texts, prints.select("key", "n_bytes"))
 
         # The owner has compared all texts of a key, so only a chain of several needs the bytes again.
-        entries, answer = self.entries(), ["keep_id", "group_size"]
+        answer = ["keep_id", "group_size"]
         alone, chained = entries.where("chain_length = 1"), entries.where("chain_length > 1")
         found = salted_lookup(prints.drop("n_bytes"), alone.select("key", *answer), ["key"], ["doc_id"])
         if not chained.isEmpty():
@@ -106,14 +118,16 @@ class HashIndex:
         kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
         return found.where(F.col("group_size").isNotNull()).select("doc_id", *answer, kept, "text_sha256")
 
-    def _write_version(self, texts: DataFrame, sizes: DataFrame) -> None:
-        versions, directory = Versions(self.spark, self.location), Directory()
+    def _write_version(self, texts: DataFrame, sizes: DataFrame) -> DataFrame:
+        """Rewrite the buckets that ``texts`` touch, and return the entries of those."""
+        before = self._buckets()
+        previous = Directory(tuple(bucket.local_depth for bucket in before))
+        incoming = dict(sizes.groupBy(previous.bucket_of(F.col("key"))).agg(F.sum("n_bytes")).collect())
+        earlier = self._entries_of([before[number] for number in incoming])
         rows = texts.select("key", "text", F.col("doc_id").alias("keep_id"), F.lit(1).alias("group_size"))
-        if versions.complete():
-            directory, earlier = self.directory(), self.entries()
-            rows = rows.unionByName(earlier.select(rows.columns))
-            sizes = sizes.unionByName(earlier.select("key", _entry_bytes()))
-        directory, overfull = self._grow(directory, sizes)
+        rows, sizes = (own.unionByName(earlier.select(own.columns)) for own in (rows, sizes))
+        total = sum(incoming.values()) + sum(bucket.n_bytes for bucket in before)
+        directory, overfull = self._grow(previous, sizes, total)
 
         rows = rows.withColumn("bucket", directory.bucket_of(F.col("key")))
         if overfull:
@@ -125,26 +139,45 @@ class HashIndex:
         buckets = _merge_equal(rows.repartitionById(len(directory.local_depths), "bucket")).withColumns(
             {"chain_slot": F.row_number().over(chain) - 1, "chain_length": F.count("*").over(whole_chain)}
         )
-        depths = array_literal(directory.local_depths, "int").alias("local_depths")
-        with versions.writing() as folder:
-            buckets.write.parquet(f"{folder}/buckets", compression="zstd")
-            self.spark.range(1, numPartitions=1).select(depths).write.parquet(f"{folder}/directory")
-
-    def _grow(self, directory: Directory, sizes: DataFrame) -> tuple[Directory, list[int]]:
-        total = sizes.agg(F.sum("n_bytes")).collect()[0][0] or 0
+        with Versions(self.spark, self.location).writing() as folder:
+            written, old_keys, after = self._write_buckets(buckets, folder), previous.first_keys, []
+            for number, (key, local) in enumerate(zip(directory.first_keys, directory.local_depths)):
+                old = before[bisect_right(old_keys, key) - 1]
+                content = written.get(number, (0, [])) if old.bucket in incoming else (old.n_bytes, old.files)
+                after.append((number, local, *content))
+            local_table(self.spark, after, _DIRECTORY_COLUMNS).coalesce(1).write.parquet(f"{folder}/directory")
+        return self._read(_ENTRY_COLUMNS, f"{folder}/buckets")
+
+    def _write_buckets(self, entries: DataFrame, folder: str) -> dict[int, tuple[int, list[str]]]:
+        """Returns each bucket's bytes, and its files by their paths below ``location``."""
+        entries.select("*", _entry_bytes()).write.parquet(f"{folder}/buckets", compression="zstd")
+        path = F.concat(F.lit(f"{basename(folder)}/buckets/"), "_metadata.file_name")
+        buckets = self._read("bucket int, n_bytes long", f"{folder}/buckets").withColumn("path", path).groupBy("bucket")
+        return {row.bucket: row[1:] for row in buckets.agg(F.sum("n_bytes"), F.collect_set("path")).collect()}
+
+    def _grow(self, directory: Directory, sizes: DataFrame, total: int) -> tuple[Directory, list[int]]:
         n_even = min(parts_for(self.spark, total, self.bucket_bytes), 1 << (MAX_DEPTH - SPARE_DEPTH))
         depth = max(directory.depth, min((n_even - 1).bit_length() + SPARE_DEPTH, KEY_BITS))
         loads = sizes.groupBy(_leading_bits(F.col("key"), depth)).agg(F.sum("n_bytes"))
         return directory.split(dict(loads.collect()), depth, math.ceil(total / n_even))
 
-    def _read(self, name: str) -> DataFrame:
-        folder = Versions(self.spark, self.location).latest()
-        return self.spark.read.parquet(filesystem.escape_glob(f"{folder}/{name}"))
+    def _buckets(self) -> list[Row]:
+        """The rows of the directory in force. A new index has one empty bucket."""
+        if not (versions := Versions(self.spark, self.location)).complete():
+            return [Row(bucket=0, local_depth=0, n_bytes=0, files=[])]
+        return sorted(self._read(_DIRECTORY_COLUMNS, f"{versions.latest()}/directory").collect())
+
+    def _entries_of(self, buckets: list[Row]) -> DataFrame:
+        paths = [f"{self.location}/{file}" for bucket in buckets for file in bucket.files]
+        return self._read(_ENTRY_COLUMNS, *paths) if paths else local_table(self.spark, [], _ENTRY_COLUMNS)
+
+    def _read(self, schema: str, *paths: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(filesystem.escape_glob, paths))
 
 
 def find_copies(docs: DataFrame) -> DataFrame:
     """``HashIndex.insert`` into a new index in the shared folder."""
-    return HashIndex(docs.sparkSession, workspace(docs.sparkSession, None)).insert(docs)
+    return HashIndex(docs.sparkSession, scratch_folder(docs.sparkSession)).insert(docs)
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
