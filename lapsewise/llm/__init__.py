@@ -1,4 +1,4 @@
-"""Preparing a text corpus for language-model training: filter, deduplicate, mix, tokenise and shard.
+"""Preparing a text corpus for language-model training: filter, deduplicate, audit, mix, tokenise and pack.
 
 Operators take a DataFrame with an integer ``doc_id`` and a ``text``. They read only the columns that
 they name, so other columns may be called anything. A null text counts as an empty one.

@@ -36,7 +36,8 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id`` and ``ids`` for each row, as the ``tokenizers`` library gives them without added special tokens.
 
     A null or empty text has no ids, and no text or word is cut short. Of equal ranks the leftmost merges
-    first. Repeated rows and null ids pass through, and an empty table gives no rows.
+    first. Repeated rows and null ids pass through, other columns are ignored whatever their names, and an
+    empty table gives no rows.
     """
     return _map(texts_of(docs), tokenizer_path, "ids array<int>", lambda bpe, texts: {"ids": bpe.encode(texts)})
 

@@ -64,6 +64,7 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     Rows are judged one by one, so repeated rows and null ids stay as they are and an empty table gives
     an empty ledger. A null or empty text measures 0 throughout and fails only ``too_few_words``. A
     text of n words, however long, is measured whole in O(n log n). A ratio exactly at its limit passes.
+    Other columns are ignored whatever their names.
     """
     return _with_ledger(docs, F.col("doc_id"))
 

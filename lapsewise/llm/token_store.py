@@ -98,7 +98,8 @@ class TokenStore:
         """Encode each whole text with the ``tokenizers`` library, append ``end_id``, and store it by ``doc_id``.
 
         A null or empty text is stored as the end id alone. Every row is stored, repeated ones too: null
-        ids come first, and equal ids in the order of their texts. An empty table gives an empty store.
+        ids come first, and equal ids in the order of their texts. Other columns are ignored whatever their names,
+        and an empty table gives an empty store.
         """
         spark, texts = docs.sparkSession, texts_of(docs)
         n_files = layout.n_files or parts_for(spark, text_bytes(texts), layout.text_bytes_per_file)
