@@ -6,7 +6,6 @@ import itertools
 import random
 import re
 
-import pytest
 from pyspark import TaskContext
 
 from lapsewise.plans import deliveries
