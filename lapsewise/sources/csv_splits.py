@@ -33,6 +33,8 @@ _INSIDE = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE}"|(?!"))[^,\r\n]*+'
 _FIELD_MAYBE_OPEN = rf'(?:"{_INSIDE}"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD_MAYBE_OPEN}(?:,{_FIELD_MAYBE_OPEN})*+"
+# All fields but the last, in leaps from one field with a quote in it to the next.
+_ENDED_FIELDS = rf'\A(?:[^"]*+(?>(?<=[^,\r\n])|"{_INSIDE}")[^,\r\n]*+[,\r\n])*+(?:[^"]*[,\r\n])?'
 
 
 def parse_small(files: DataFrame) -> DataFrame:
@@ -111,7 +113,7 @@ def _record_bounds(ranges: DataFrame) -> DataFrame:
     """Per file, as ``bounds``: 0, the end of the first record that ends in each later range, and the file's size."""
 
     def scanned(text: Column) -> Column:
-        last_field = F.regexp_replace(text, rf"\A(?:{_FIELD}[,\r\n])*+", "")
+        last_field = F.regexp_replace(text, _ENDED_FIELDS, "")
         first_record = F.regexp_extract(text, rf"\A(?:{_FIELD},)*+{_FIELD}[\r\n]", 0)
         # What is left of the last field is one of the texts that lead to a state, or starts like one.
         remains = F.left(F.regexp_replace(last_field, rf'\A"{_INSIDE}"', ""), F.lit(1))
@@ -122,8 +124,8 @@ def _record_bounds(ranges: DataFrame) -> DataFrame:
     # Latin-1 has one character per byte, and agrees with UTF-8 on the four that matter.
     text = F.decode("content", "ISO-8859-1")
     texts = ranges.withColumn("text", _without_mark(text, "\xef\xbb\xbf"))
-    scans = F.array(*(scanned(F.concat(F.lit(lead), "text")) for lead in _TEXT_LEADING_TO.values()))
-    files = texts.withColumn("scans", scans).groupBy(*file_key(ranges))
+    led_in = F.array(*(F.concat(F.lit(lead), "text") for lead in _TEXT_LEADING_TO.values()))
+    files = texts.withColumn("scans", F.transform(led_in, scanned)).groupBy(*file_key(ranges))
     in_order = F.sort_array(F.collect_list(F.struct("start", "scans")))
     files = files.agg(in_order.scans.alias("scans"), F.max("stop").alias("stop"))
 

@@ -93,7 +93,8 @@ def first_table(unnamed_columns: bool) -> View:
 def decode_workbooks(files: DataFrame, view: View) -> DataFrame:
     """Blocks with their ``sheet``, ``rows_before`` and ``rows`` of cells. CSV files are set aside."""
     fields = f"rows array<array<struct<{view.cell_fields}>>>, parts array<string>"
-    first_pass = spread_out(_decode(fill_cores(files, "file_id"), partial(_small_workbook, view), fields))
+    store = checkpoint if view.counting else spread_out
+    first_pass = store(_decode(fill_cores(files, "file_id"), partial(_small_workbook, view), fields))
     small = first_pass.where(F.col("status") != LARGE).drop("parts")
     large = first_pass.where(F.col("status") == LARGE).select(*file_key(files), "parts")
     if not (n_parts := large.agg(F.sum(F.size("parts"))).collect()[0][0]):
@@ -103,7 +104,7 @@ def decode_workbooks(files: DataFrame, view: View) -> DataFrame:
     parts = parts.select("*", F.posexplode("parts").alias("part_no", "part")).drop("parts")
     parts = parts.repartitionById(n_parts, F.pmod(F.hash(*file_key(files)), F.lit(n_parts)) + F.col("part_no"))
     fields = f"rows array<array<struct<{view.cell_fields}, slot int>>>, mentioned array<bigint>, strings array<string>"
-    decoded = spread_out(_decode(parts, partial(_one_part, view), fields))
+    decoded = store(_decode(parts, partial(_one_part, view), fields))
     return small.unionByName(_reassembled(decoded, view), allowMissingColumns=True)
 
 
