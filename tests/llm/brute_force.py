@@ -217,7 +217,7 @@ def mixture_picks(rows, recipe) -> list[tuple[int, int]]:
     def picks(node: tuple, budget: int):
         if node in leaves:
             for epoch in itertools.takewhile(lambda _: budget > 0, itertools.count()):
-                salt = struct.pack("<q", recipe.seed), struct.pack("<i", epoch)
+                salt = struct.pack("<q", recipe.seed), struct.pack("<q", epoch)
                 for doc_id, n in sorted(leaves[node], key=lambda doc: spark_hash(*salt, struct.pack("<q", doc[0]))):
                     if budget > 0:
                         budget -= n

@@ -23,6 +23,7 @@ SQL_OF = {
     queries.exact_copies: queries_sql.EXACT_COPIES,
     queries.jaccard_components: queries_sql.JACCARD_COMPONENTS,
     queries.repeated_passages: queries_sql.REPEATED_PASSAGES,
+    queries.source_divergence: queries_sql.SOURCE_DIVERGENCE,
 }
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -40,7 +41,7 @@ def digest(text):
 def round_trips(texts):
     library = Tokenizer.from_file(tokenizer_file(queries.WORD_VOCABULARY))
     for doc_id, text in texts.items():
-        ids = library.encode(text, add_special_tokens=False).ids
+        ids = library.encode(text or "", add_special_tokens=False).ids
         yield doc_id, len(ids), digest(" ".join(map(str, ids))), digest(library.decode(ids, skip_special_tokens=False))
 
 
