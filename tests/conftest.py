@@ -15,6 +15,7 @@ from tests.odd_tables import write_odd_tables
 # Tests run thousands of tiny jobs, which gain nothing from a large heap or the optimising compiler.
 SMALL_SESSION = {
     "spark.sql.shuffle.partitions": "4",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.buffer.pageSize": "1m",
     "spark.driver.memory": "2g",
     "spark.driver.extraJavaOptions": (
