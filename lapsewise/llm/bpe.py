@@ -13,7 +13,9 @@ from __future__ import annotations
 import heapq
 import json
 import re
+import weakref
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -161,7 +163,8 @@ class Vocabulary:
         steps = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}}))
         self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
         self._split = steps.pre_tokenizer.pre_tokenize_str
-        self._chunked = ChunkedEncoder(definition, self._encode_chunks)
+        # Without a cycle between the two, the memo is freed as soon as its stage has ended.
+        self._chunked = ChunkedEncoder(definition, partial(Vocabulary._encode_chunks, weakref.proxy(self)))
 
         # Without a decoder, the library spells tokens as the vocabulary does, with spaces between them.
         self._separator = b"" if spec["decoder"] else b" "

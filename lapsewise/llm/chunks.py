@@ -6,6 +6,7 @@ Texts can then be cut there into chunks, and a worker has to encode only the chu
 
 from __future__ import annotations
 
+import gc
 import itertools
 import json
 import os
@@ -20,7 +21,7 @@ from pyspark.sql import SparkSession
 from lapsewise.llm.arrays import hash_strings
 
 MEMO_BYTES, MEMO_SLOTS = 96 << 20, 1 << 23
-CHUNKS_PER_CALL = 20_000
+CHUNKS_PER_CALL = 6_000
 
 # The split pattern of word-level vocabularies, which drops all white space.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -51,6 +52,8 @@ def once_per_worker[T](spark: SparkSession, definition: str, build: Callable[[st
 
     def built() -> T:
         if "built" not in shared.value:
+            # The worker may still hold an earlier stage's tokenizer, which is to make room first.
+            gc.collect()
             shared.value["built"] = build(shared.value["definition"])
         return shared.value["built"]
 
@@ -99,6 +102,8 @@ class ChunkedEncoder:
         places[is_new] = np.arange(len(new)) + len(self._chunks)
         self._chunks = pa.concat_arrays([self._chunks, new])
         self._places[slots] = places
+        # Arrow would keep the pages of every earlier copy of the memo.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
     def _forget(self) -> None:
