@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.llm import arrays
 from lapsewise.llm.corpus import parts_for, text_bytes, texts_of
+from lapsewise.llm.exchange import Exchange
 
 BUCKET_BYTES = 12 << 20
 GROUPS_PER_BUCKET = 4
@@ -48,14 +49,14 @@ def remove_repeats(docs: DataFrame, window: int = 20, bucket_bytes: int = BUCKET
     and an empty table gives no rows.
 
     A task matches the hashes of ``bucket_bytes`` of text at once, in about ten times that memory. It never
-    changes the result. Raise it for terabytes of text, so that a shuffled row still carries many hashes.
+    changes the result.
     """
     if window < 1:
         raise ValueError("window must be positive")
     spark, texts = docs.sparkSession, texts_of(docs).where(F.col("doc_id").isNotNull())
-    n_bytes = text_bytes(texts)
-    n_buckets = parts_for(spark, n_bytes, bucket_bytes)
-    n_groups = parts_for(spark, n_bytes, bucket_bytes // GROUPS_PER_BUCKET)
+    n_bytes, group_bytes = text_bytes(texts), bucket_bytes // GROUPS_PER_BUCKET
+    exchange = Exchange.between(group_bytes, parts_for(spark, n_bytes, bucket_bytes), bucket_bytes)
+    n_addresses, n_groups = exchange.n_addresses, parts_for(spark, n_bytes, group_bytes)
     group = F.pmod(F.xxhash64("doc_id"), F.lit(n_groups)).cast("int")
 
     def groups() -> GroupedData:
@@ -63,20 +64,23 @@ def remove_repeats(docs: DataFrame, window: int = 20, bucket_bytes: int = BUCKET
         return texts.select(group.alias("group"), *(F.col(name).alias(name) for name in texts.columns)).groupBy("group")
 
     def excerpts_of(rows: pa.Table, found: pa.Table) -> _Excerpts:
-        return _Excerpts(_Group(rows, window), found.select(["anchor"]).drop_null(), n_buckets)
+        return _Excerpts(_Group(rows, window), found.select(["anchor"]).drop_null(), n_addresses)
 
     anchors = groups().applyInArrow(
-        lambda rows: _post_anchors(_Group(rows, window), n_buckets), arrays.packet_schema("sender", "anchor")
+        lambda rows: _post_anchors(_Group(rows, window), n_addresses), arrays.packet_schema("sender", "anchor")
     )
-    hits = anchors.groupBy("to").applyInArrow(_match_anchors, arrays.packet_schema("anchor"))
+    matches = exchange.gathered(anchors).groupBy("to").applyInArrow(
+        lambda packets: _match_anchors(packets, exchange.buckets_per_address), arrays.packet_schema("anchor")
+    )
+    hits = exchange.gathered(matches)
     excerpts = groups().cogroup(hits.groupBy("to")).applyInArrow(
         lambda rows, found: excerpts_of(rows, found).posted(n_groups),
         arrays.packet_schema("sender", "spot", "doc_id", "place") + ", words array<string>",
     )
-    repeats = excerpts.groupBy("to").applyInArrow(
+    repeats = exchange.gathered(excerpts).groupBy("to").applyInArrow(
         lambda packets: _extend_hits(packets, window), arrays.packet_schema("spot", "n_windows", "doc_id", "place")
     )
-    answers = hits.unionByName(repeats, allowMissingColumns=True).groupBy("to")
+    answers = hits.unionByName(exchange.gathered(repeats), allowMissingColumns=True).groupBy("to")
     return groups().cogroup(answers).applyInArrow(
         lambda rows, found: _cut(excerpts_of(rows, found), found.drop_columns("anchor").drop_null()), _RESULT_COLUMNS
     )
@@ -100,9 +104,9 @@ class _Group:
         self.starts_block = self.starts_probe & (self.place % self.block == 0)
         self.hashes = arrays.rolling_hashes(self.words.hashes(), self.block)
 
-    def anchors(self, n_buckets: int) -> np.ndarray:
-        """The bucket in the upper half, then 31 bits of the hash and a free bit."""
-        return arrays.bucket_of(self.hashes, n_buckets).astype(np.uint64) << 32 | self.hashes & 0xFFFFFFFE
+    def anchors(self, n_addresses: int) -> np.ndarray:
+        """The address in the upper half, then 31 bits of the hash and a free bit."""
+        return arrays.bucket_of(self.hashes, n_addresses).astype(np.uint64) << 32 | self.hashes & 0xFFFFFFFE
 
     def joined(self, spots: np.ndarray, counts: np.ndarray) -> pa.Array:
         """The words at ``spots`` as texts of so many words each."""
@@ -116,8 +120,8 @@ class _Excerpts:
     are frequent, it is an excerpt of its own, whose owner follows from all its words.
     """
 
-    def __init__(self, group: _Group, hits: pa.Table, n_buckets: int) -> None:
-        anchors, n_probes = group.anchors(n_buckets), group.window - group.block + 1
+    def __init__(self, group: _Group, hits: pa.Table, n_addresses: int) -> None:
+        anchors, n_probes = group.anchors(n_addresses), group.window - group.block + 1
         marked = np.sort((anchors | group.starts_block)[group.starts_probe])
         known = np.concatenate([arrays.unpack(hits, "anchor", np.uint64), marked[_is_hit(marked)] >> 1 << 1])
         is_hit = group.starts_probe & (arrays.places_in(anchors, known >> 1 << 1) >= 0)
@@ -152,20 +156,26 @@ class _Excerpts:
         return pa.table(packets.append_column("words", words))
 
 
-def _post_anchors(group: _Group, n_buckets: int) -> pa.Table:
-    """Send each distinct probe to its bucket, with the lowest bit set if it is also a block."""
-    marked = np.sort((group.anchors(n_buckets) | group.starts_block)[group.starts_probe])
+def _post_anchors(group: _Group, n_addresses: int) -> pa.Table:
+    """Send each distinct probe to its address, with the lowest bit set if it is also a block."""
+    marked = np.sort((group.anchors(n_addresses) | group.starts_block)[group.starts_probe])
     starts, lengths = arrays.runs(marked >> 1)
     marked = marked[starts + lengths - 1]
     sender = np.full(len(marked), group.number, np.int32)
     return pa.table(arrays.pack(marked >> 32, sender=sender, anchor=marked.astype(np.uint32)))
 
 
-def _match_anchors(packets: pa.Table) -> pa.Table:
+def _match_anchors(packets: pa.Table, n_buckets: int) -> pa.Table:
     """Tell every group on either side of a hit which anchor it was, with the lowest bit set if it is frequent."""
     marked = arrays.unpack(packets, "anchor", np.uint32)
-    order = np.argsort(marked)
-    hits = order[_is_hit(marked[order])]
+    buckets = (marked >> 1) % n_buckets
+
+    def hits_in(bucket: int) -> np.ndarray:
+        own = np.flatnonzero(buckets == bucket)
+        own = own[np.argsort(marked[own])]
+        return own[_is_hit(marked[own])]
+
+    hits = np.concatenate([hits_in(bucket) for bucket in range(n_buckets)])
     anchors = np.uint64(packets["to"][0].as_py() << 32) | marked[hits] >> 1 << 1
     _, n_groups = arrays.runs(anchors)
     anchors |= np.repeat(n_groups > MAX_GROUPS_PER_OWNER, n_groups)
