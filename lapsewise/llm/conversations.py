@@ -89,10 +89,10 @@ class ConversationRepair:
         """
         in_order = self.cut.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
         lines = F.array_join(F.transform("turns", lambda turn: F.concat(turn.role, F.lit(":"), turn.text)), "\n")
-        segments = self.whole.unionByName(in_order).select("conv_id", *COUNTS, "audit", lines.alias("lines"))
-        schema = segments.withColumnRenamed("lines", "repaired_sha256").schema
-        arrow_schema = to_arrow_schema(schema)
-        return segments.mapInArrow(lambda batches: _add_up(batches, arrow_schema), schema)
+        reports = self.whole.select("conv_id", *COUNTS, "audit", F.sha2(lines, 256).alias("repaired_sha256"))
+        segments = in_order.select("conv_id", *COUNTS, "audit", lines.alias("lines"))
+        arrow_schema = to_arrow_schema(reports.schema)
+        return reports.unionByName(segments.mapInArrow(lambda batches: _add_up(batches, arrow_schema), reports.schema))
 
 
 def _whole_segments(rows: DataFrame) -> DataFrame:
