@@ -37,16 +37,17 @@ _RECORD = rf"(?=[^\r\n]){_FIELD_MAYBE_OPEN}(?:,{_FIELD_MAYBE_OPEN})*+"
 _ENDED_FIELDS = rf'\A(?:[^"]*+(?>(?<=[^,\r\n])|"{_INSIDE}")[^,\r\n]*+[,\r\n])*+(?:[^"]*[,\r\n])?'
 
 
-def parse_small(files: DataFrame) -> DataFrame:
+def parse_small(files: DataFrame, with_lines: bool = True) -> DataFrame:
     """Each file as one split, with its ``file_size`` (null if it is missing) and whether it ``is_large`` instead.
 
     A split has its ``lines`` of fields and the number of ``lines_before`` it, and for the whole file the ``header``,
-    the number of records ``n_rows``, and the ``reason`` why it is unreadable, if it is.
+    the number of records ``n_rows``, and the ``reason`` why it is unreadable, if it is. Without ``with_lines``, the
+    fields after the header are only counted.
     """
     wanted = F.array(F.lit(0), F.when(is_csv(), SPLIT_BYTES).otherwise(0)).cast("array<long>")
     sized = files.withColumns({"file_size": F.length(_held_bytes(files)).cast("long"), "bounds": wanted})
     heads = _fetched(fill_cores(_ranges(sized), "file_id")).withColumn("is_large", F.col("file_size") > SPLIT_BYTES)
-    splits = _parsed(heads.withColumn("content", F.when(~F.col("is_large"), F.col("content"))))
+    splits = _parsed(heads.withColumn("content", F.when(~F.col("is_large"), F.col("content"))), with_lines)
     of_file = {"header": F.col("first_line"), "n_rows": F.col("n_lines") - 1, "lines_before": F.lit(0).cast("long")}
     return splits.withColumns(of_file).withColumn("excess", _excess()).withColumn("reason", _reason())
 
@@ -61,8 +62,7 @@ def parse_large(files: DataFrame, n_bytes: int, with_lines: bool = True) -> Data
 
     evenly = F.array_append(F.sequence(F.lit(0), F.col("file_size") - 1, F.lit(SPLIT_BYTES)), F.col("file_size"))
     bounds = checkpoint(_record_bounds(shared_out(files.withColumn("bounds", evenly))))
-    splits = _parsed(shared_out(files.join(broadcast_if_small(bounds), key)))
-    splits = checkpoint(splits if with_lines else splits.drop("lines"))
+    splits = checkpoint(_parsed(shared_out(files.join(broadcast_if_small(bounds), key)), with_lines))
 
     in_order = Window.partitionBy(*key).orderBy("range_no")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -147,15 +147,21 @@ def _without_mark(text: Column, byte_order_mark: str) -> Column:
     return F.when(F.col("start") == 0, F.regexp_replace(text, rf"\A{byte_order_mark}", "")).otherwise(text)
 
 
-def _parsed(splits: DataFrame) -> DataFrame:
+def _parsed(splits: DataFrame, with_lines: bool) -> DataFrame:
     def unquoted(field: Column) -> Column:
         inside, rest = (F.regexp_extract(field, rf'(?s)\A"({_INSIDE})"?(.*)', group) for group in (1, 2))
         meant = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest)
         return F.when(field.startswith('"'), meant).otherwise(field)
 
+    def as_written(record: Column) -> Column:
+        return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD_MAYBE_OPEN})"), 1)
+
     def fields(record: Column) -> Column:
-        quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD_MAYBE_OPEN})"), 1)
-        return F.when(record.contains('"'), F.transform(quoted, unquoted)).otherwise(F.split(record, ","))
+        return F.when(record.contains('"'), F.transform(as_written(record), unquoted)).otherwise(F.split(record, ","))
+
+    def n_fields(record: Column) -> Column:
+        n_commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+        return F.when(record.contains('"'), F.size(as_written(record))).otherwise(n_commas + 1)
 
     text = _without_mark(F.try_validate_utf8(F.col("content").cast("string")), "﻿")
     records = splits.withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
@@ -163,10 +169,14 @@ def _parsed(splits: DataFrame) -> DataFrame:
         "is_utf8": F.col("records").isNotNull(),
         "is_open": F.try_element_at("records", F.lit(-1)).rlike(rf'\A(?:{_FIELD},)*+"{_INSIDE}\z'),
         "n_lines": F.array_size("records").cast("long"),
-        "lines": F.transform("records", fields),
     }
-    shape = {"first_line": F.get("lines", 0), "widths": F.array_distinct(F.transform("lines", F.size))}
-    return records.withColumns(found).withColumns(shape).drop("content", "records")
+    if with_lines:
+        records = records.withColumn("lines", F.transform("records", fields))
+        first_line, widths = F.get("lines", 0), F.transform("lines", F.size)
+    else:
+        first_line, widths = fields(F.get("records", 0)), F.transform("records", n_fields)
+    shape = {"first_line": first_line, "widths": F.array_distinct(widths)}
+    return records.withColumns(found | shape).drop("content", "records")
 
 
 def _excess() -> Column:

@@ -112,7 +112,7 @@ def _csv_blocks(files: DataFrame, with_rows: bool = True) -> DataFrame:
     reason = F.when(is_missing, MISSING_REASON).when(~is_csv(), "a CSV file was expected").otherwise(F.col("reason"))
     verdict = {"status": status.when(is_damaged, UNREADABLE).otherwise(OK), "reason": reason}
 
-    first_pass = _split_blocks(csv_splits.parse_small(files).withColumns(verdict), with_rows)
+    first_pass = _split_blocks(csv_splits.parse_small(files, with_rows).withColumns(verdict), with_rows)
     first_pass = spread_out(first_pass) if with_rows else checkpoint(first_pass)
     blocks = first_pass.where(F.col("status") != LARGE)
     large = first_pass.where(F.col("status") == LARGE).select(*file_key(files), "file_size")

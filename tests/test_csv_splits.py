@@ -57,6 +57,8 @@ def test_any_bytes_are_read_or_refused_as_brute_force_does(spark, monkeypatch):
 
     whole, reasons = decoded(register)
     assert whole == expected
+    counted = decode_shapes(register, as_csv=True).select("file_id", "header", "n_rows", "reason")
+    assert_rows(counted, [(i, rows and rows[0], rows and len(rows) - 1, reasons[i]) for i, rows in enumerate(expected)])
     for split_bytes in (3, 7):
         monkeypatch.setattr(csv_splits, "SPLIT_BYTES", split_bytes)
         assert decoded(register) == (expected, reasons)
