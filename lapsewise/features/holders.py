@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +19,12 @@ from lapsewise.functions.draws import DEFAULT_SEED, gaussian_noise
 from lapsewise.functions.numbers import flag_in, number_in, weighted_signal
 from lapsewise.functions.text import UNKNOWN, normalize_category
 from lapsewise.operators.alignment import cyclic_align, number_tables
-from lapsewise.operators.encoding import frequency_encode
+from lapsewise.operators.encoding import frequency_encode, value_frequencies
 from lapsewise.operators.guards import RISK_SIGNALS, require_columns
+from lapsewise.operators.joins import lookup
 from lapsewise.operators.ordering import POSITION
 from lapsewise.operators.scaling import median_split, minmax_scale
-from lapsewise.runtime import stage
+from lapsewise.runtime import checkpoint, concurrently, stage
 
 # How much each scaled signal adds to the risk score, and the spread of the noise under the label.
 RISK_WEIGHTS = {"premium": 40.0, "smoker": 2.0, "diabetes": 1.2, "chronic_disease": 1.2, "pre_existing_conditions": 1.0}
@@ -149,8 +151,12 @@ def with_churn_label(
 
 def feature_table(sources: Sources) -> DataFrame:
     """Each policyholder's key, ``row_position``, six features and label. No risk signal is among them."""
-    labelled = with_churn_label(with_risk_score(holder_facts(sources)), sources.key)
-    return with_city_tier(labelled, sources.key).select(*sources.key, POSITION, *FEATURES, LABEL)
+    scored, key = with_risk_score(holder_facts(sources)), sources.key
+    # The search for the median and the count of the cities read different columns, and need not wait for each other.
+    count_cities = partial(checkpoint, value_frequencies(scored, "city_name", "city_rows"))
+    labelled, cities = concurrently(scored.sparkSession, [partial(with_churn_label, scored, key), count_cities])
+    tiered = lookup(labelled, cities, ["city_name"], key).withColumn("city_tier", insurance.city_tier("city_rows"))
+    return tiered.select(*key, POSITION, *FEATURES, LABEL)
 
 
 def _parsed(df: DataFrame, numbers: Sequence[str], flags: Sequence[str]) -> list[Column]:
