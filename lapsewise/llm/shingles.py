@@ -8,6 +8,7 @@ are sums of bundle weights, and a long shared passage takes up one entry.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.llm import arrays
 from lapsewise.llm.corpus import text_bytes, texts_of
+from lapsewise.llm.exchange import Exchange
 from lapsewise.runtime import shuffle_partitions
 
 BUCKET_BYTES = 8 << 20
@@ -33,32 +35,39 @@ def shingle_sets(docs: DataFrame, width: int, bucket_bytes: int = BUCKET_BYTES)
     """Per id: ``doc_id``, the ``size`` of its set, and its ``bundles`` (holders, bundle, weight), rarest first.
 
     A task counts the shingles of ``bucket_bytes`` of text at once, in about ten times that memory. It never
-    changes the result. Raise it for terabytes of text, so that a shuffled row still carries many shingles.
+    changes the result.
     """
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
     n_buckets = max(MIN_BUCKETS, math.ceil(text_bytes(texts) / bucket_bytes))
+    exchange = Exchange.between(bucket_bytes // SLICES_PER_BUCKET, n_buckets, bucket_bytes)
+    n_addresses = exchange.n_addresses
     hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(texts, width))
 
-    # Buckets come in three bands: shingles by their hash, hot shingles by document, and sizes by document.
+    # Addresses come in three bands: shingles by their hash, hot shingles by document, and sizes by document.
+    def addressed(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        ids = batch["doc_id"].to_numpy()
+        home = arrays.bucket_of(arrays.scramble(ids), n_addresses)
+        shingles, rows = _distinct_shingles(batch["text"], width)
+        to = arrays.bucket_of(shingles, n_addresses)
+        if len(hot.value):
+            to = np.where(arrays.places_in(shingles, hot.value) < 0, to, n_addresses + home[rows])
+        yield to, ids[rows], shingles
+        yield 2 * n_addresses + home, ids, np.bincount(rows, minlength=len(ids)).astype(np.uint64)
+
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, size=bucket_bytes // SLICES_PER_BUCKET):
-            ids = batch["doc_id"].to_numpy()
-            home = arrays.bucket_of(arrays.scramble(ids), n_buckets)
-            shingles, rows = _distinct_shingles(batch["text"], width)
-            to = arrays.bucket_of(shingles, n_buckets)
-            if len(hot.value):
-                to = np.where(arrays.places_in(shingles, hot.value) < 0, to, n_buckets + home[rows])
-            yield arrays.pack_postings(to, ids[rows], shingles)
-            yield arrays.pack_postings(2 * n_buckets + home, ids, np.bincount(rows, minlength=len(ids)))
-
-    def count(packets: pa.Table) -> pa.Table:
-        handle = (_bundle, _keep_hot, _keep_sizes)[packets["to"][0].as_py() // n_buckets]
-        columns = handle(*arrays.unpack_postings(packets))
-        return pa.table(list(columns), names=["doc_id", "holders", "bundle", "weight"])
+        for parts in itertools.batched(arrays.slices(batches, size=exchange.part_bytes), exchange.parts_per_row):
+            postings = itertools.chain.from_iterable(map(addressed, parts))
+            yield arrays.pack_postings(*map(np.concatenate, zip(*postings)))
+
+    def count(key: tuple[pa.Scalar, ...], packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        handle = (_bundle, _keep_hot, _keep_sizes)[key[0].as_py() // n_addresses]
+        for bucket in _buckets(packets, exchange.buckets_per_address):
+            columns = handle(*arrays.unpack_postings(bucket))
+            yield pa.record_batch(list(columns), names=["doc_id", "holders", "bundle", "weight"])
 
     pieces = (
         texts.mapInArrow(post, arrays.POSTINGS_SCHEMA)
-        .repartitionById(min(n_buckets, shuffle_partitions(docs.sparkSession)), "to")
+        .repartitionById(min(n_addresses, shuffle_partitions(docs.sparkSession)), "to")
         .groupBy("to")
         .applyInArrow(count, "doc_id long, holders long, bundle long, weight long")
     )
@@ -99,6 +108,17 @@ def _hot_shingles(texts: DataFrame, width: int) -> np.ndarray:
     return hottest.toArrow()["shingle"].to_numpy().view(np.uint64)
 
 
+def _buckets(packets: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.Table]:
+    """The postings of one address, a bucket at a time. Equal values share a bucket, and all wait packed."""
+    if n_buckets == 1:
+        yield pa.Table.from_batches(packets)
+        return
+    postings = (arrays.unpack_postings(pa.table(some)) for some in arrays.slices(packets, "value"))
+    dealt = pa.Table.from_batches(arrays.pack_postings(values % n_buckets, ids, values) for ids, values in postings)
+    for bucket in pc.unique(dealt["to"]):
+        yield dealt.filter(pc.equal(dealt["to"], bucket))
+
+
 def _bundle(ids: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, ...]:
     """Name each shared shingle's bundle by the sum of its holders' hashes, and weigh each document's bundles."""
     order = np.argsort(shingles)
