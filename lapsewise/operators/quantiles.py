@@ -62,6 +62,10 @@ def exact_quantiles(df: DataFrame, values: Mapping[str, Column], share: float) -
     if not values:
         return {}
 
+    # Inside a generator, Spark would compute an expression anew at every mention.
+    df = df.select(*(value.cast("double").alias(f"value{i}") for i, value in enumerate(values.values())))
+    values = dict(zip(values, as_columns(df.columns)))
+
     # Logarithmic bins need no knowledge of the range, and outliers do not squeeze them.
     value = F.col("value")
     magnitude = F.floor(F.log2(F.abs(value)) * BINS_PER_DOUBLING)

@@ -10,13 +10,14 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lapsewise.functions.names import ColumnOrName, as_column
 from lapsewise.functions.numbers import finite, number_in
 from lapsewise.operators.columns import per_column
 from lapsewise.operators.quantiles import exact_quantiles
+from lapsewise.runtime import measured, stage
 
 SCALE_BITS = 40
 
@@ -57,11 +58,24 @@ def column_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def minmax_scale(df: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:
     """Scale columns to lie from 0 to 1. Gaps count as 0 before the range is taken; a constant gives 0."""
-    values = {name: number_in(df, name, 0.0) for name in columns}
-    filled = df.select(*(value.alias(name) for name, value in values.items()))
+    return _scaled_between(df, columns, df.agg(*_extremes(df, columns)).collect()[0], suffix) if columns else df
+
+
+def stage_minmax_scaled(df: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:
+    """``minmax_scale`` of a table that is costly to compute. One pass both stores it and finds its ranges."""
+    staged, extremes = measured(stage, df, *_extremes(df, columns))
+    return _scaled_between(staged, columns, extremes, suffix)
+
+
+def _extremes(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    values = [number_in(df, name, 0.0) for name in columns]
+    return [extreme(value) for value in values for extreme in (F.min, F.max)]
+
+
+def _scaled_between(df: DataFrame, columns: Sequence[str], extremes: Sequence[float | None], suffix: str) -> DataFrame:
     scaled = {
-        name + suffix: F.lit(0.0) if low == high else (values[name] - low) / (high - low)
-        for name, low, high in per_column(filled, columns, low=F.min, high=F.max).collect()
+        name + suffix: F.lit(0.0) if low == high else (number_in(df, name, 0.0) - low) / (high - low)
+        for name, low, high in zip(columns, extremes[::2], extremes[1::2])
     }
     return df.withColumns(scaled)
 

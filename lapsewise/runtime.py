@@ -5,23 +5,26 @@ from __future__ import annotations
 import atexit
 import json
 import math
+import queue
 import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapsewise import filesystem
 
 MAX_CONCURRENT_ACTIONS = 8
+OBSERVATION_WAIT_SECONDS = 10
 
 _scratch_spaces: list[list[str]] = []
 
@@ -86,6 +89,23 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(filesystem.escape_glob(folder))
 
 
+def measured(store: Callable[[DataFrame], DataFrame], df: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``checkpoint`` or ``stage`` a table, and aggregate its rows as they are written instead of in another pass.
+
+    Observed values arrive as an event, which a busy cluster may drop. They are then taken from the stored table.
+    """
+    names = [f"measure{i}" for i in range(len(aggregates))]
+    named = [aggregate.alias(name) for aggregate, name in zip(aggregates, names)]
+    observation, arrivals = Observation(), queue.SimpleQueue()
+    stored = store(df.observe(observation, *named))
+    threading.Thread(target=lambda: arrivals.put(observation.get), daemon=True).start()
+    try:
+        values = arrivals.get(timeout=OBSERVATION_WAIT_SECONDS)
+    except queue.Empty:
+        values = stored.agg(*named).collect()[0]
+    return stored, [values[name] for name in names]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lapsewise.runtime import checkpoint
-
 OK, MISSING, UNREADABLE, WRONG_FORMAT, NO_SHEETS = "ok", "missing", "unreadable", "wrong_format", "no_sheets"
 # Marks, after the first pass, a file that is too large for one task and has yet to be decoded.
 LARGE = "large"
@@ -25,5 +23,5 @@ BLOCKS_PER_PART = 1 << 32
 
 
 def spread_out(blocks: DataFrame) -> DataFrame:
-    """Decode once, and deal the blocks out evenly, so that a longer file does not weigh on one task afterwards."""
-    return checkpoint(blocks.repartition("file_id", "block_no"))
+    """Deal the blocks out evenly, so that a longer file does not weigh on one task afterwards."""
+    return blocks.repartition("file_id", "block_no")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.vectors import densified
 from lapsewise.operators.joins import broadcast_if_small
-from lapsewise.runtime import checkpoint, concurrently, workspace
+from lapsewise.runtime import checkpoint, concurrently, measured, workspace
 from lapsewise.sources import csv_splits
 from lapsewise.sources.blocks import (
     BLOCKS_PER_PART,
@@ -113,10 +113,12 @@ def _csv_blocks(files: DataFrame, with_rows: bool = True) -> DataFrame:
     verdict = {"status": status.when(is_damaged, UNREADABLE).otherwise(OK), "reason": reason}
 
     first_pass = _split_blocks(csv_splits.parse_small(files, with_rows).withColumns(verdict), with_rows)
-    first_pass = spread_out(first_pass) if with_rows else checkpoint(first_pass)
-    blocks = first_pass.where(F.col("status") != LARGE)
-    large = first_pass.where(F.col("status") == LARGE).select(*file_key(files), "file_size")
-    if n_bytes := large.agg(F.sum("file_size")).collect()[0][0]:
+    is_large = F.col("status") == LARGE
+    large_bytes = F.sum(F.when(is_large, F.col("file_size")))
+    first_pass, (n_bytes,) = measured(checkpoint, spread_out(first_pass) if with_rows else first_pass, large_bytes)
+    blocks = first_pass.where(~is_large)
+    if n_bytes:
+        large = first_pass.where(is_large).select(*file_key(files), "file_size")
         splits = csv_splits.parse_large(files.join(broadcast_if_small(large), file_key(files)), n_bytes, with_rows)
         splits = splits.where((F.col("range_no") == 0) | (~is_damaged & F.lit(with_rows)))
         splits = splits.withColumn("status", F.when(is_damaged, UNREADABLE).otherwise(OK))

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lapsewise.operators.joins import broadcast_if_small, salted_lookup
-from lapsewise.runtime import checkpoint, fill_cores
+from lapsewise.runtime import checkpoint, fill_cores, measured
 from lapsewise.sources.blocks import (
     BLOCKS_PER_PART,
     LARGE,
@@ -92,19 +92,23 @@ def first_table(unnamed_columns: bool) -> View:
 
 def decode_workbooks(files: DataFrame, view: View) -> DataFrame:
     """Blocks with their ``sheet``, ``rows_before`` and ``rows`` of cells. CSV files are set aside."""
+
+    def dealt(blocks: DataFrame) -> DataFrame:
+        return blocks if view.counting else spread_out(blocks)
+
     fields = f"rows array<array<struct<{view.cell_fields}>>>, parts array<string>"
-    store = checkpoint if view.counting else spread_out
-    first_pass = store(_decode(fill_cores(files, "file_id"), partial(_small_workbook, view), fields))
+    first_pass = _decode(fill_cores(files, "file_id"), partial(_small_workbook, view), fields)
+    first_pass, (n_parts,) = measured(checkpoint, dealt(first_pass), F.sum(F.array_size("parts")))
     small = first_pass.where(F.col("status") != LARGE).drop("parts")
-    large = first_pass.where(F.col("status") == LARGE).select(*file_key(files), "parts")
-    if not (n_parts := large.agg(F.sum(F.size("parts"))).collect()[0][0]):
+    if not n_parts:
         return small
 
+    large = first_pass.where(F.col("status") == LARGE).select(*file_key(files), "parts")
     parts = files.join(broadcast_if_small(large), file_key(files))
     parts = parts.select("*", F.posexplode("parts").alias("part_no", "part")).drop("parts")
     parts = parts.repartitionById(n_parts, F.pmod(F.hash(*file_key(files)), F.lit(n_parts)) + F.col("part_no"))
     fields = f"rows array<array<struct<{view.cell_fields}, slot int>>>, mentioned array<bigint>, strings array<string>"
-    decoded = store(_decode(parts, partial(_one_part, view), fields))
+    decoded = checkpoint(dealt(_decode(parts, partial(_one_part, view), fields)))
     return small.unionByName(_reassembled(decoded, view), allowMissingColumns=True)
 
 
