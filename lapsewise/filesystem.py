@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at ``path``."""
+    system, location = _open(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
     system, location = _open(spark, path)

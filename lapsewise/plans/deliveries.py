@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise import filesystem
 from lapsewise.operators.profiling import attach_summary, numeric_summary
 from lapsewise.runtime import checkpoint, local_table
 from lapsewise.sources import datasets
 from lapsewise.sources.blocks import NO_SHEETS, NO_SHEETS_REASON
-from lapsewise.sources.csv_files import describe_columns, describe_headers
+from lapsewise.sources.csv_files import describe_columns, describe_headers, read_csv
 from lapsewise.sources.datasets import Dataset, files_of, read_deliveries
 from lapsewise.sources.decoding import decode_shapes, rejected_files, report_rejected
 from lapsewise.sources.extracts import decode_extracts
@@ -61,8 +62,11 @@ def read_any_csv(
 ) -> DataFrame:
     """Read all CSV files, own and partners', whatever their columns, into one row per typed cell.
 
-    With ``file_id``, return that one file of ``table_name`` as a table with its own columns and types.
+    With ``file_id``, return that one file of ``table_name`` as a table with its own columns and types. A ``source``
+    that is itself a CSV file gives such a table too.
     """
+    if filesystem.is_file(spark, source):
+        return deliver(output, "csv_table", read_csv(spark, source))
     tables = LooseTables.of_csv_files(_chosen_files(spark, source, file_id, table_name))
     report_rejected(tables.rejected(), output, "rejected_csv_files")
     if file_id is not None:

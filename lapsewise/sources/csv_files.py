@@ -1,22 +1,19 @@
-"""What the fields and headers of CSV files mean, and a reader for a tidy file outside any register."""
+"""What the fields and headers of CSV files mean, and a reader for files outside any register."""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterable, Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from lapsewise import filesystem
 from lapsewise.functions.names import ColumnOrName, as_column
 from lapsewise.functions.numbers import matches_stripped, to_number
 from lapsewise.functions.text import light_name, strict_name, strip
-from lapsewise.operators.columns import normalize_columns, per_column
-from lapsewise.sources.decoding import decode_shapes, decode_tables
-from lapsewise.sources.register import is_csv
+from lapsewise.operators.columns import per_column
+from lapsewise.sources.decoding import decode_shapes, decode_tables, rejected_files, with_records
+from lapsewise.sources.register import is_csv, register_csv_files
 
 # The ways in which spreadsheets and statistics tools write a missing value.
 MISSING_TOKENS = (
@@ -81,36 +78,44 @@ def describe_columns(register: DataFrame) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """A CSV file, or a folder of them with one header, with strict names and inferred types.
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A ``.csv`` file, or a folder of them with one header, as a table with ``distinct_names`` and inferred types.
 
-    This uses Spark's own reader and so has no limit on file size. If no field holds a line break,
-    turn ``multiline`` off to let many tasks share a file. Short records lack their last values.
-    Raises FileNotFoundError for an absent path and RuntimeError for unreadable content.
+    Many tasks share a large file, even if its fields hold line breaks. Short records lack their last values.
+    Raises FileNotFoundError if there is no such file and RuntimeError for unreadable content.
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"There is no CSV file at {path}")
-    read = partial(spark.read.csv, filesystem.escape_glob(path), escape='"', multiLine=multiline)
-    try:
-        texts = normalize_columns(read(header=True, enforceSchema=False))
-        if not texts.columns:
-            raise RuntimeError(f"The CSV file at {path} has no header.")
-        # Spark drops the fields beyond its schema without a word, so look for them in a spare column.
-        widened = read(schema=StructType([*texts.schema, StructField("Spare Field", StringType())]), header=False)
-        if not widened.where(as_column("Spare Field").isNotNull()).isEmpty():
-            raise RuntimeError(f"The CSV file at {path} has records with more fields than its header.")
-        values = texts.withColumns({name: field_value(name) for name in texts.columns})
-        types = per_column(
-            values,
-            values.columns,
-            kind=lambda value: inferred_type(value, F.count("*")),
-            longest=lambda value: F.max(F.length(value)),
-        ).collect()
-    except (Py4JJavaError, PySparkException) as error:
-        raise RuntimeError(f"The CSV file at {path} cannot be read.") from error
+    blocks = decode_tables(register_csv_files(spark, path), as_csv=True)
+    if damaged := rejected_files(blocks).orderBy("file_id").first():
+        raise RuntimeError(f"The file {damaged.file_path} at {path} cannot be read: {damaged.reason}.")
+    headers = blocks.select(F.transform("header", strict_name)).distinct().take(2)
+    if not headers:
+        raise FileNotFoundError(f"There is no CSV file in {path}")
+    if len(headers) > 1:
+        raise RuntimeError(f"The CSV files at {path} differ in their headers.")
+
+    names = distinct_names(headers[0][0])
+    values = with_records(blocks).select(*(field_value(F.get("fields", i)).alias(name) for i, name in enumerate(names)))
+    types = per_column(
+        values,
+        names,
+        kind=lambda value: inferred_type(value, F.count("*")),
+        longest=lambda value: F.max(F.length(value)),
+    ).collect()
     return values.withColumns({name: convert(as_column(name), kind, longest) for name, kind, longest in types})
 
 
+def distinct_names(strict_names: Iterable[str], reserved: Sequence[str] = ()) -> list[str]:
+    """A header's strict names as column names. One that is empty or already taken gets its position appended."""
+    taken = dict.fromkeys(reserved)
+    for position, name in enumerate(strict_names, start=1):
+        while not name or name in taken:
+            name += f"_{position}"
+        taken[name] = None
+    return list(taken)[len(reserved) :]
+
+
 def convert(value: Column, kind: str, longest: int | None) -> Column:
     """Text as the type that ``inferred_type`` named. The ``longest`` value decides how wide an integer is."""
     if kind == "integer" and longest <= 38:

@@ -163,7 +163,7 @@ def _parsed(splits: DataFrame, with_lines: bool) -> DataFrame:
         n_commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
         return F.when(record.contains('"'), F.size(as_written(record))).otherwise(n_commas + 1)
 
-    text = _without_mark(F.try_validate_utf8(F.col("content").cast("string")), "﻿")
+    text = _without_mark(F.try_validate_utf8(F.col("content").cast("string")), "\ufeff")
     records = splits.withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
     found = {
         "is_utf8": F.col("records").isNotNull(),

@@ -18,7 +18,7 @@ from lapsewise.operators.columns import wins_numeric_vote
 from lapsewise.operators.imputation import most_frequent
 from lapsewise.operators.joins import lookup
 from lapsewise.runtime import checkpoint
-from lapsewise.sources.csv_files import convert, field_value, inferred_type
+from lapsewise.sources.csv_files import convert, distinct_names, field_value, inferred_type
 from lapsewise.sources.decoding import decode_tables, rejected_files, with_records
 from lapsewise.sources.register import REGISTER_TABLE, is_csv
 
@@ -86,19 +86,13 @@ class LooseTables:
         )
 
     def table(self, file_id: int, table_name: str = REGISTER_TABLE) -> DataFrame:
-        """One file with its own columns and types, after ``record_no``; KeyError if it gave no columns.
-
-        A strict name that is empty or already taken gets the column's position appended.
-        """
+        """One file with ``distinct_names`` and its own types, after ``record_no``; KeyError if it gave no columns."""
         chosen = (F.col("table_name") == table_name) & (F.col("file_id") == file_id)
-        columns = self.columns.where(chosen).withColumn("name", strict_name("title")).collect()
+        columns = sorted(self.columns.where(chosen).withColumn("name", strict_name("title")).collect())
         if not columns:
             raise KeyError(f"There is no readable file {file_id} with a header in {table_name}.")
         typed = {"record_no": F.col("record_no")}
-        for column in sorted(columns):
-            name = column.name
-            while not name or name in typed:
-                name += f"_{column.column_position}"
+        for name, column in zip(distinct_names((column.name for column in columns), list(typed)), columns):
             typed[name] = convert(F.get("fields", column.column_position - 1), column.column_type, column.longest)
         return with_records(self.blocks.where(chosen)).select(*(value.alias(name) for name, value in typed.items()))
 

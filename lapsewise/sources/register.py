@@ -83,10 +83,15 @@ def open_registers(spark: SparkSession, source: str) -> DataFrame:
 
 def register_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Register every file below ``folder/<dataset>/``, whatever its name, numbered from 1 in text order of path."""
-    paths = list_files(spark, _located(spark, folder)).where(F.col("file_path").contains("/"))
-    numbered = number_rows(paths, ["file_path"])
-    described = {"file_id": F.col(POSITION) + 1, "dataset": F.substring_index("file_path", "/", 1)}
-    return register_entries(numbered.rows.withColumns(described), folder, numbered.count)
+    return _register_listed(spark, folder, F.col("file_path").contains("/"))
+
+
+def register_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Register one file, or the CSV files below a folder. There, a name that starts with ``_`` or ``.`` is hidden."""
+    if not filesystem.is_file(spark, path):
+        return _register_listed(spark, path, is_csv() & ~F.col("file_path").rlike(r"(\A|/)[_.]"))
+    folder, _, name = filesystem.qualified(spark, path).rpartition("/")
+    return local_table(spark, [(1, name, name, f"{folder}/")], f"{ENTRY_SCHEMA}, folder string")
 
 
 def register_paths(spark: SparkSession, paths: Mapping[str, str], folder: str) -> DataFrame:
@@ -117,6 +122,12 @@ def fingerprint(register: DataFrame) -> str:
     return f"{(combined or 0) % 2**64:016x}"
 
 
+def _register_listed(spark: SparkSession, folder: str, is_wanted: Column) -> DataFrame:
+    numbered = number_rows(list_files(spark, _located(spark, folder)).where(is_wanted), ["file_path"])
+    described = {"file_id": F.col(POSITION) + 1, "dataset": F.substring_index("file_path", "/", 1)}
+    return register_entries(numbered.rows.withColumns(described), folder, numbered.count)
+
+
 def _dealt_by_cost(files: DataFrame) -> DataFrame:
     """Cut the files, costliest first, into equal shares. A file that exceeds a share has a task to itself."""
     total = files.agg(F.sum("cost")).collect()[0][0] or 1

@@ -9,8 +9,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lapsewise import runtime
-from lapsewise.runtime import local_table, shared_folder
-from lapsewise.sources import folders
+from lapsewise.plans.deliveries import read_any_csv
+from lapsewise.runtime import checkpoint, local_table, measured, shared_folder, stage
+from lapsewise.sources import csv_splits, folders
 from lapsewise.sources.csv_files import read_csv
 from lapsewise.sources.in_place import InPlaceTable
 from lapsewise.sources.tables import read_table
@@ -22,6 +23,7 @@ from lapsewise.sources.training_table import (
 )
 from lapsewise.sources.versions import Versions, publish, read_published
 from tests.comparing import assert_rows
+from tests.test_lost_tasks import unreliable
 
 
 def test_a_new_result_replaces_the_old_one_only_when_it_is_complete(spark, tmp_path):
@@ -144,16 +146,52 @@ def test_a_csv_file_gets_strict_names_and_the_narrowest_types(spark, tmp_path):
     assert_rows(people, [(41, 5.0, True, "2024-01-02", 'a "b",\nc'), (-2, None, False, None, None)])
 
 
+def test_a_single_csv_file_is_read_in_splits_by_the_job(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_splits, "SPLIT_BYTES", 2_000)
+    records = "".join(f'{i},"line\n{i},""quoted""",{i / 2}\n' for i in range(500))
+    (tmp_path / "_notes [1].csv").write_text(f",Note,note\n{records}")
+    notes = read_any_csv(spark, str(tmp_path / "_notes [1].csv"))
+    assert notes.dtypes == [("_1", "bigint"), ("note", "string"), ("note_3", "double")]
+    assert_rows(notes, [(i, f'line\n{i},"quoted"', i / 2) for i in range(500)])
+    assert notes.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a_folder_of_csv_files_is_typed_as_one_table_without_its_hidden_files(spark, tmp_path):
+    (tmp_path / "_versions").mkdir()
+    texts = {"a.csv": "N,Flag\n1,true\n", "b.CSV": "n ,flag\n2.5,FALSE\n", "c.csv": "n,flag\n"}
+    for name, text in (texts | {"_versions/old.csv": "other\n1\n", ".a.csv": "", "notes.txt": ""}).items():
+        (tmp_path / name).write_text(text)
+    assert_rows(read_csv(spark, str(tmp_path)), [(1.0, True), (2.5, False)])
+
+
+# Made-up and deliberately corrupted files.
 @pytest.mark.parametrize(
-    "texts", [[""], ["a,b\n1,2,3\n"], ["a,b\n1,2\n", "b,c\n1,2\n"]], ids=["empty", "wide", "mixed"]
+    "texts",
+    [[b""], [b"a,b\n1,2,3\n"], [b"a,b\n1,2\n", b"b,c\n1,2\n"], [b'a\n"open\n'], [b"a\n\xff\n"]],
+    ids=["empty", "wide", "mixed", "unclosed", "undecodable"],
 )
 def test_unreadable_csv_names_its_path(spark, tmp_path, texts):
     for i, text in enumerate(texts):
-        (tmp_path / f"{i}.csv").write_text(text)
+        (tmp_path / f"{i}.csv").write_bytes(text)
     with pytest.raises(RuntimeError, match=tmp_path.name):
         read_csv(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("store", [checkpoint, stage])
+def test_rows_are_measured_once_as_they_are_stored_even_if_tasks_die(spark, store):
+    stored, measures = measured(store, unreliable(spark.range(100, numPartitions=2)), F.count("*"), F.sum("id"))
+    assert measures == [100, 4950]
+    assert_rows(stored, [(i,) for i in range(100)])
+    for nothing in (spark.range(9).limit(0), spark.range(9).where("id * id = 5").repartition("id")):
+        assert measured(store, nothing, F.count("*"), F.sum("id"))[1] == [0, None]
+
+
+def test_measures_that_never_arrive_are_taken_from_the_stored_table(spark, monkeypatch):
+    monkeypatch.setattr(runtime.Observation, "get", property(lambda _: time.sleep(3_600)))
+    monkeypatch.setattr(runtime, "OBSERVATION_WAIT_SECONDS", 0.1)
+    assert measured(checkpoint, spark.range(100), F.max("id"))[1] == [99]
+
+
 def test_a_scratch_space_takes_only_its_own_folders_with_it(spark, tmp_path):
     def staged() -> set[Path]:
         return set(Path(shared_folder(spark).removeprefix("file:")).glob("staged-*"))
