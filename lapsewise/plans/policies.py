@@ -20,9 +20,10 @@ from lapsewise.features.policies import (
 )
 from lapsewise.models.base import PREDICTION, PROBABILITY, Classifier, TrainingSet
 from lapsewise.models.boosting import train_boosted_trees
+from lapsewise.models.grown_forest import fit_forest
 from lapsewise.models.network import BATCH_ROWS, EPOCHS, train_neural_net
 from lapsewise.models.scorer import Scorer
-from lapsewise.models.trees import FOREST_DEPTH, train_forest
+from lapsewise.models.trees import FOREST_DEPTH
 from lapsewise.models.validation import Trainer, cross_validate, single_feature_auc
 from lapsewise.operators.profiling import class_counts
 from lapsewise.operators.shuffling import epoch_batches
@@ -104,7 +105,7 @@ def policy_forest_scores(
     spark: SparkSession, source: str, output: str | None = None, *, forest_depth: int = FOREST_DEPTH
 ) -> DataFrame:
     """Learn observed churn with a class-balanced random forest, and score training and test policies."""
-    model, scores = _learn_and_score(spark, source, partial(train_forest, max_depth=forest_depth))
+    model, scores = _learn_and_score(spark, source, partial(fit_forest, max_depth=forest_depth))
     return deliver(output, "policy_forest_scores", scores, policy_importances=lambda: model.importances(spark))
 
 

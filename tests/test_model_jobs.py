@@ -2,12 +2,15 @@
 
 import itertools
 import math
+from functools import partial
 
 import numpy as np
 import pytest
 
+from lapsewise import cli
 from lapsewise.features.holders import FEATURES
 from lapsewise.features.policies import POLICY_FEATURES
+from lapsewise.models.grown_forest import fit_forest
 from lapsewise.models.validation import Holdout
 from lapsewise.plans import policies, policies_sql, preparation, training
 from lapsewise.sources.training_table import read_training_table
@@ -150,6 +153,20 @@ def test_a_job_may_set_the_forests_depth_and_publishes_its_importances(spark, od
     assert set(importances) == set(POLICY_FEATURES) and sum(importances.values()) == pytest.approx(1)
 
 
+def test_a_forest_without_a_depth_limit_learns_a_label_for_every_cell_of_a_grid(spark, tmp_path, monkeypatch):
+    # The 900 labels are random, and a tree of the default depth has at most 256 leaves for them.
+    labels = np.random.default_rng(1).integers(2, size=(30, 30))
+    lines = [f"{x},{y},{label}" for (x, y), label in np.ndenumerate(labels)]
+    (tmp_path / "grid.csv").write_text("\n".join(["x,y,churn", *lines * 6]))
+    monkeypatch.setattr(training, "fit_forest", partial(fit_forest, n_trees=9))
+    cli.main(["train_forest_churn", f"--input={tmp_path}/grid.csv", f"--output={tmp_path}", "--forest-depth", "-1"])
+    (row,) = read_published(spark, f"{tmp_path}/forest_metrics").collect()
+    assert_consistent(row, 5_400)
+    assert row.accuracy > 0.98
+    importances = dict(row[:2] for row in read_published(spark, f"{tmp_path}/forest_importances").collect())
+    assert importances == pytest.approx({"x": 0.5, "y": 0.5}, abs=0.2)
+
+
 @pytest.mark.parametrize("tables", ["odd_tables", "medium_tables"])
 def test_logistic_jobs_agree_with_newtons_method(spark, request, tables, tmp_path):
     folder = request.getfixturevalue(tables)
