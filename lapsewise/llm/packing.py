@@ -21,7 +21,7 @@ from lapsewise.llm.breeding import Island
 from lapsewise.llm.corpus import texts_of
 from lapsewise.llm.tokens import ended_ids, shared_encoder
 from lapsewise.operators.ordering import POSITION, number_rows
-from lapsewise.runtime import checkpoint, fill_cores, tasks_for
+from lapsewise.runtime import checkpoint, fill_cores, measured, tasks_for
 
 MAX_ISLANDS_PER_TASK = 500
 
@@ -78,12 +78,16 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
 
     No pool takes more sequences than best fit in descending order would. Equal lengths rank by id, so a seed gives
     one packing however the rows are stored. Repeated rows are each packed, and an empty table gives no rows.
+    A piece whose length is null, or not from 1 to ``capacity``, gets null for both and leaves the others as they are.
     """
-    order = {"room": capacity - F.col("length"), "doc_id": F.col("doc_id"), "piece": F.col("piece")}
+    fits = F.col("length").between(1, capacity)
+    room = F.when(fits, capacity - F.col("length")).otherwise(0)
+    order = {"room": room, "doc_id": F.col("doc_id"), "piece": F.col("piece")}
     keyed = pieces.select(*(key.alias(name) for name, key in order.items()), F.struct("*").alias("row"))
     # Equal rows are interchangeable, and the checkpoint fixes the numbers that tell them apart.
-    keyed = checkpoint(keyed.withColumn("copy", F.monotonically_increasing_id()))
-    numbered, n_full = number_rows(keyed, [*order, "copy"]), keyed.where("room = 0").count()
+    keyed = keyed.withColumn("copy", F.monotonically_increasing_id())
+    keyed, (n_full,) = measured(checkpoint, keyed, F.count(F.when(F.col("room") == 0, 1)))
+    numbered = number_rows(keyed, [*order, "copy"])
     ranked = checkpoint(numbered.rows.select(F.col(POSITION).alias("rank"), "row.length", "row"))
 
     rank, n_pools = F.col("rank"), max(1, math.ceil((numbered.count - n_full) / evolution.pool_pieces))
@@ -96,8 +100,8 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
     in_bin = Window.partitionBy("pool", "own.bins").orderBy("rank")
     offset = F.sum("own.lengths").over(in_bin) - F.col("own.lengths")
     places = places.select("rank", F.min("rank").over(in_bin).alias("longest"), offset.alias("offset"))
-    placed = F.col("row").withField("sequence_id", F.coalesce("longest", "rank"))
-    placed = placed.withField("offset", F.zeroifnull("offset"))
+    placed = F.col("row").withField("sequence_id", F.when(fits, F.coalesce("longest", "rank")))
+    placed = placed.withField("offset", F.when(fits, F.zeroifnull("offset")))
     return ranked.join(places, "rank", "left").select(placed.alias("row")).select("row.*")
 
 
@@ -105,7 +109,8 @@ def sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``n_tokens``, its ``ids`` end to end, and the ``pieces`` that bound attention."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids"))).alias("parts")
     return (
-        packed.groupBy("sequence_id")
+        packed.where("sequence_id IS NOT NULL")
+        .groupBy("sequence_id")
         .agg(F.sum("length").alias("n_tokens"), parts)
         .select(
             "sequence_id",
