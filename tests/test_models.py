@@ -17,7 +17,7 @@ from lapsewise.models.network import NetworkModel, train_neural_net
 from lapsewise.models.trees import rank_importances, train_forest
 from lapsewise.operators.preparation import Preparation
 from lapsewise.operators.shuffling import epoch_batches, epoch_shards, row_draw
-from lapsewise.runtime import local_table
+from lapsewise.runtime import checkpoint, local_table, measured
 from tests import brute_force
 from tests.comparing import assert_rows, column
 
@@ -80,6 +80,12 @@ def test_a_forest_learns_and_ranks_the_planted_features(spark, training):
     assert column(ranked, "importance", order="importance_rank")[-1] == 0
 
 
+def test_a_forest_scores_in_a_session_that_has_measured_a_table(spark):
+    table, _ = measured(checkpoint, as_table(spark, *planted(1, 50)), F.count("*"))
+    model = train_forest(TrainingSet.of(table, FEATURES, "churn", ["id"]), n_trees=2)
+    assert len(column(model.score(table), "churn_probability")) == 50
+
+
 def test_boosted_trees_learn_the_planted_features(spark, training):
     assert_learned_the_rule(spark, train_boosted_trees(training, rounds=5, max_bins=32))
     assert_learned_the_rule(spark, train_boosted_trees(training, rounds=5), n_rows=8_000)
