@@ -9,11 +9,12 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.draws import gaussian_noise
-from lapsewise.runtime import checkpoint
+from lapsewise.runtime import checkpoint, shared_folder
 from lapsewise.sources.tables import read_table
 
 
@@ -79,3 +80,9 @@ def _same(value, other) -> bool:
     if isinstance(value, float) and isinstance(other, float):
         return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(value) and math.isnan(other))
     return value == other
+
+
+def staged_rows(spark) -> int:
+    """The rows of all tables that the session has staged so far."""
+    files = Path(shared_folder(spark).removeprefix("file:")).glob("staged-*/*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
