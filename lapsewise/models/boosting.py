@@ -227,11 +227,11 @@ class _Grower:
 
 def _summed(histograms: RDD[np.ndarray]) -> np.ndarray:
     """The sum of each partition's one histogram, flattened. Histograms travel without their many empty cells."""
-    parts, n_parts = histograms.map(_without_zeros), histograms.getNumPartitions()
+    parts, n_parts, fan_in = histograms.map(_without_zeros), histograms.getNumPartitions(), MERGE_FAN_IN
     while n_parts > MAX_COLLECTED:
         n_parts = math.ceil(n_parts / MERGE_FAN_IN)
-        keyed = parts.mapPartitionsWithIndex(lambda number, own: ((number, part) for part in own))
-        parts = keyed.partitionBy(n_parts).values().mapPartitions(lambda own: [_without_zeros(_total(own))])
+        teams = parts.mapPartitionsWithIndex(lambda number, own: ((number // fan_in, part) for part in own))
+        parts = teams.groupByKey(n_parts).values().map(_total).map(_without_zeros)
     return _total(parts.collect())
 
 
